@@ -1,0 +1,70 @@
+"""Writing Spark SQL over DataFrames."""
+
+import math
+import re
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def query(statement: str, **tables: DataFrame) -> DataFrame:
+    """Run a SELECT statement in which each keyword argument is a table of that name."""
+    spark = next(iter(tables.values())).sparkSession
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = statement.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} SELECT * FROM ({body})", **tables)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Turn a few rows, such as a model's parameters, into a table without starting a Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | datetime | None) -> str:
+    """A Python value as a SQL literal. Any text is safe, and a float stays an exact double."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        # The dollar sign is escaped because Spark would expand ${...} as a variable.
+        return "'" + re.sub(r"[\\'$\x00-\x1f]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
+    if isinstance(value, float):
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+    return str(value)
+
+
+def literals(values: Iterable[str | float]) -> str:
+    """Values as a comma-separated list of literals."""
+    return ", ".join(map(literal, values))
+
+
+def listed(*expressions: str) -> str:
+    """Expressions as a comma-separated list."""
+    return ", ".join(expressions)
+
+
+def leading(keys: Sequence[str]) -> str:
+    """Optional grouping keys as the start of a longer list."""
+    return "".join(f"{key}, " for key in keys)
+
+
+def partition_by(keys: Sequence[str]) -> str:
+    """The PARTITION BY clause of a window over optional grouping keys."""
+    return f"PARTITION BY {listed(*keys)}" if keys else ""
+
+
+def same_keys(left: str, right: str, keys: Sequence[str]) -> str:
+    """A join condition on ``keys`` under which null equals null, as it does in GROUP BY."""
+    return " AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys)
