@@ -25,7 +25,7 @@ _PAIR_COLUMNS = (*_PAIR_KEY, "department_match", pricing.COST, "current_load_nor
 
 def site_study(spark: SparkSession, data_dir: str, rules: PlanningRules = PlanningRules()) -> Study:
     """The reassignment study of every site in the task log."""
-    return Study.from_history(prepared_tasks(spark, data_dir, *STUDY_INPUTS), rules)
+    return Study(prepared_tasks(spark, data_dir, *STUDY_INPUTS), rules)
 
 
 def employee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,22 +112,21 @@ def plan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drafted(spark: SparkSession, data_dir: str) -> tuple[Study, DataFrame]:
-    """The study, and the choices of its original and its drafted assignment."""
+    """The study, and the pairs of its original and its drafted assignment."""
     study = site_study(spark, data_dir)
-    plan = drafts.drafted_plan(study, read_table(spark, data_dir, "draft_assignments"))
-    return study, comparison.before_and_after(study, plan)
+    return study, study.chosen_pairs(drafts.drafted_changes(study, read_table(spark, data_dir, "draft_assignments")))
 
 
 def _assessed(spark: SparkSession, data_dir: str) -> tuple[Study, DataFrame]:
     """The study, and its original and drafted assignments with their risks and costs."""
-    study, choices = _drafted(spark, data_dir)
-    return study, comparison.assess_choices(study, choices, current_scorecard(spark, data_dir))
+    study, pairs = _drafted(spark, data_dir)
+    return study, comparison.assess(pairs, current_scorecard(spark, data_dir))
 
 
 def _workloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates' loads under the original and the drafted assignment; needs no scorecard."""
-    study, choices = _drafted(spark, data_dir)
-    return comparison.employee_loads(study, comparison.timed_choices(study, choices))
+    study, pairs = _drafted(spark, data_dir)
+    return comparison.employee_loads(study, comparison.assess(pairs))
 
 
 def scenario_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +146,8 @@ def reassignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each site's original and drafted assignment on the weighted goal of risk, cost and balance."""
-    return comparison.plan_objectives(comparison.employee_loads(*_assessed(spark, data_dir)))
+    objectives = comparison.plan_objectives(comparison.employee_loads(*_assessed(spark, data_dir)))
+    return objectives.selectExpr("site_id", "scenario", "risk_term", "cost_term", "balance_term", "objective", "feasible")
 
 
 def scenario_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

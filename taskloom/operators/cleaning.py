@@ -16,6 +16,8 @@ OVERRAN = "actual_time_minutes > estimated_time_minutes"
 
 def _replace(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Recompute, in place, those of the named columns that the table has."""
+    if expressions.keys().isdisjoint(table.columns):
+        return table
     return table.selectExpr(*(f"{expressions.get(name, quote(name))} AS {quote(name)}" for name in table.columns))
 
 
@@ -81,22 +83,31 @@ def distinct_records(raw: DataFrame, columns: Sequence[str] | None = None) -> Da
     Only ``columns`` (default: all; may include ``ROW_KEY``) cross the shuffle. A 128-bit hash of the
     whole record stands in for the others, so a narrow report never shuffles long remarks.
     """
-    records = blank_missing_markers(conform_columns(raw))
-    texts = [f"{column} AS _{column}_text" for column in NUMERIC_COLUMNS]
-    junk = [f"IF({column} IS NULL, _{column}_text, NULL)" for column in NUMERIC_COLUMNS]
-    # xxhash64 skips nulls, so each value is followed by a mark that keeps it in its place.
-    content = listed(*(f"{value}, {value} IS NULL" for value in (*map(quote, records.columns), *junk)))
-    kept = list(records.columns if columns is None else columns)
-    carried = leading([quote(column) for column in kept if column != ROW_KEY])
+    records = conform_columns(raw)
+    values, content = [], []
+    # xxhash64 skips nulls, which would let values slide between columns, so every null gets a stand-in.
+    for name, kind in records.dtypes:
+        column = quote(name)
+        if name in NUMERIC_COLUMNS:
+            values += [f"{column} AS _{name}_text", f"{parse_number(column)} AS {column}"]
+            content += [column, f"IF({column} IS NULL, coalesce({null_if_missing(f'_{name}_text')}, ''), NULL)"]
+        elif kind == "string":
+            values.append(f"{null_if_missing(column)} AS {column}")
+            content.append(f"coalesce({column}, '')")
+        else:
+            values.append(column)
+            content.append(f"coalesce(string({column}), '')" if "<" in kind else f"{column}, {column} IS NULL")
+    kept = [quote(name) for name in (records.columns if columns is None else columns)]
+    carried = leading([column for column in kept if column != quote(ROW_KEY)])
     return query(
         f"""
         WITH hashed AS (
-            SELECT {carried} xxhash64(1, {content}) AS {ROW_KEY}, xxhash64(2, {content}) AS _row_check FROM parsed
+            SELECT {carried} xxhash64(1, _content) AS {ROW_KEY}, xxhash64(2, _content) AS _row_check
+            FROM (SELECT *, struct({listed(*content)}) AS _content FROM (SELECT {listed(*values)} FROM records))
         )
-        SELECT {leading([quote(column) for column in kept])} count(*) AS copies
-        FROM hashed GROUP BY {carried} {ROW_KEY}, _row_check
+        SELECT {leading(kept)} count(*) AS copies FROM hashed GROUP BY {carried} {ROW_KEY}, _row_check
         """,
-        parsed=parse_numbers(records.selectExpr("*", *texts)),
+        records=records,
     )
 
 

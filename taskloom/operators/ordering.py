@@ -16,23 +16,23 @@ from taskloom.sources.workspace import materialize
 MAGNITUDE_BLOCK = "floor(signum(value) * log1p(abs(value)) * 16384)"
 
 
-def _wanted_blocks(weighted: DataFrame, keys: Sequence[str], positions: Sequence[str]) -> DataFrame:
-    """The blocks that hold one of the positions, with their extremes and the weight before them."""
+def _wanted_blocks(values: DataFrame, keys: Sequence[str], positions: Sequence[str], block: str) -> DataFrame:
+    """The blocks that hold one of the positions, with their extremes and the number of values before them."""
     holds = " OR ".join(f"({position}) BETWEEN earlier AND earlier + size - 1" for position in positions)
+    in_order = f"{partition_by(keys)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return query(
         f"""
         WITH blocks AS (
-            SELECT {leading(keys)} block, sum(weight) AS size, min(value) AS low, max(value) AS high
-            FROM weighted GROUP BY ALL
+            SELECT {leading(keys)} {block} AS block, count(*) AS size, min(value) AS low, max(value) AS high
+            FROM entries WHERE value IS NOT NULL GROUP BY ALL
         ), placed AS (
-            SELECT *, sum(size) OVER ({partition_by(keys)} ORDER BY block ROWS UNBOUNDED PRECEDING) - size AS earlier,
-                   sum(size) OVER ({partition_by(keys)} ORDER BY block
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total
+            SELECT *, sum(size) OVER ({in_order} CURRENT ROW) - size AS earlier,
+                   sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS total
             FROM blocks
         )
         SELECT * FROM placed WHERE {holds}
         """,
-        weighted=weighted,
+        entries=values,
     )
 
 
@@ -45,18 +45,14 @@ def values_at(
     number of values, which is returned too. ``block`` is SQL over ``value`` that never decreases
     as the value grows and cuts its range finely.
     """
-    counted = query(
-        f"""
-        SELECT *, {block} AS block
-        FROM (SELECT {leading(keys)} value, count(*) AS weight FROM entries WHERE value IS NOT NULL GROUP BY ALL)
-        """,
-        entries=values,
-    )
     picks = (f"min(IF(reached > ({position}), value, NULL)) AS {name}" for name, position in positions.items())
     return query(
         f"""
-        WITH inside AS (
-            SELECT counted.*, earlier, total
+        WITH counted AS (
+            SELECT *, {block} AS block
+            FROM (SELECT {leading(keys)} value, count(*) AS weight FROM entries WHERE value IS NOT NULL GROUP BY ALL)
+        ), inside AS (
+            SELECT /*+ REPARTITION({listed(*keys) or 1}) */ counted.*, earlier, total
             FROM counted JOIN wanted ON {same_keys("counted", "wanted", [*keys, "block"])}
         ), running AS (
             SELECT *, earlier + sum(weight) OVER (PARTITION BY {leading(keys)} block ORDER BY value) AS reached
@@ -64,8 +60,8 @@ def values_at(
         )
         SELECT {leading(keys)} total, {listed(*picks)} FROM running GROUP BY {leading(keys)} total
         """,
-        counted=counted,
-        wanted=_wanted_blocks(counted, keys, list(positions.values())),
+        entries=values,
+        wanted=_wanted_blocks(values, keys, list(positions.values()), block),
     )
 
 
@@ -85,9 +81,8 @@ def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]
 
     One pass is enough when the middle blocks each hold a single value, as with minutes and cents.
     """
-    values = table.selectExpr(f"posexplode(array({listed(*columns)})) AS (slot, value)").where("value IS NOT NULL")
-    weighted = values.selectExpr("*", f"{MAGNITUDE_BLOCK} AS block", "1 AS weight")
-    middle = _wanted_blocks(weighted, ["slot"], ["(total - 1) div 2", "total div 2"])
+    values = table.selectExpr(f"posexplode(array({listed(*columns)})) AS (slot, value)")
+    middle = _wanted_blocks(values, ["slot"], ["(total - 1) div 2", "total div 2"], MAGNITUDE_BLOCK)
     medians = query(
         "SELECT slot, IF(every(low = high), avg(low), NULL) AS median FROM middle GROUP BY slot", middle=middle
     ).collect()

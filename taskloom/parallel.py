@@ -3,10 +3,10 @@
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +24,21 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Call independent actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for rows that are few but about to cause much work.
+
+    Adaptive execution judges partitions by their bytes and would merge them unless their number is fixed.
+    """
+    spark = rows.sparkSession
+    count = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(count, *keys)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

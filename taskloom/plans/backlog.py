@@ -15,8 +15,8 @@ from taskloom.functions.parsing import finite
 from taskloom.functions.sql import literal, query, small_table
 from taskloom.operators.features import derive_features
 from taskloom.operators.joins import Lookup
-from taskloom.operators.ordering import rank_rows
-from taskloom.parallel import map_concurrently
+from taskloom.operators.ordering import exact_quantiles, rank_rows
+from taskloom.parallel import map_concurrently, spread
 from taskloom.plans import pricing
 from taskloom.plans.comparison import objective_terms
 from taskloom.plans.rules import PlanningRules, Weights
@@ -25,6 +25,7 @@ from taskloom.prediction.frame import DelayPredictor
 from taskloom.schema import TEXT_FEATURES
 from taskloom.sources.workspace import materialize
 
+_CELL = ["site_id", "cell"]
 PLACEMENT_SCHEMA = (
     "site_id BIGINT, task_id STRING, employee_id STRING, "
     "predicted_delay_risk DOUBLE, estimated_cost DOUBLE, assigned_minutes DOUBLE"
@@ -58,7 +59,18 @@ def staff_for(tasks: DataFrame, workforce: DataFrame, rules: PlanningRules = Pla
     above the target; ``after_placing`` keeps them current.
     """
     candidates = pricing.as_candidates(workforce)
-    targets = pricing.site_targets(pricing.backlog_demand(tasks), candidates, rules.tasks_per_employee)
+    minutes = tasks.selectExpr("site_id", "estimated_time_minutes AS value")
+    sites = query(
+        f"""
+        SELECT * FROM (SELECT site_id, {pricing.DEMAND} FROM tasks GROUP BY site_id)
+        JOIN (SELECT site_id, {pricing.SUPPLY} FROM candidates GROUP BY site_id) USING (site_id)
+        JOIN medians USING (site_id)
+        """,
+        tasks=tasks,
+        candidates=candidates,
+        medians=exact_quantiles(minutes, ["site_id"], {"median": 0.5}),
+    )
+    targets = pricing.with_targets(sites, rules.tasks_per_employee).selectExpr("site_id", *pricing.TARGET_COLUMNS)
     return pricing.with_headroom(pricing.with_capacity(Lookup(targets, ["site_id"]).attach_to(candidates)))
 
 
@@ -109,24 +121,19 @@ def _deal(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool)
         staff=staff,
     )
     sites = Lookup(layout, ["site_id"])
-    return query(
+    dealt = sites.attach_to(tasks).selectExpr("* EXCEPT (position, cells, seats)", "(position - 1) % cells AS cell")
+    seated = query(
         """
-        WITH dealt AS (
-            SELECT * EXCEPT (position, cells, seats), (position - 1) % cells AS cell FROM tasks
-        ), seated AS (
-            SELECT *, (slots + seats - 1 - seat) div seats AS seat_slots
-            FROM staff LATERAL VIEW explode(sequence(0L, least(seats, slots) - 1)) AS seat
-        ), shared AS (
-            SELECT * EXCEPT (position, cells, seats, seat, seat_slots, slots, room, surplus),
-                   ((position - 1) * seats + (position - 1 + seat) % seats) % cells AS cell,
-                   room * (seat_slots / slots) AS room, surplus * (seat_slots / slots) AS surplus, seat_slots AS slots
-            FROM seated
-        )
-        SELECT /*+ MERGE(dealt) */ * FROM dealt JOIN shared USING (site_id, cell)
+        SELECT * EXCEPT (position, cells, seats, seat, seat_slots, slots, room, surplus),
+               ((position - 1) * seats + (position - 1 + seat) % seats) % cells AS cell,
+               room * (seat_slots / slots) AS room, surplus * (seat_slots / slots) AS surplus, seat_slots AS slots
+        FROM (SELECT *, (slots + seats - 1 - seat) div seats AS seat_slots
+              FROM staff LATERAL VIEW explode(sequence(0L, least(seats, slots) - 1)) AS seat)
         """,
-        tasks=sites.attach_to(tasks),
         staff=sites.attach_to(staff),
     )
+    # Joining without a broadcast leaves the pairs partitioned by cell, ready for the search.
+    return spread(dealt, *_CELL).join(spread(seated, *_CELL).hint("merge"), _CELL)
 
 
 def place_backlog(
@@ -148,7 +155,7 @@ def place_backlog(
         )
         pairs = pricing.with_risk(pricing.with_cost(_deal(*ranked, size, fit_longest=bool(passes))), predictor)
         weighted = pairs.selectExpr("*", *pricing.weight_columns(weights))
-        placed = materialize(choose_pairs(weighted, ["site_id", "cell"], whole_units=False).drop("cell"))
+        placed = materialize(choose_pairs(weighted, _CELL, whole_units=False).drop("cell"))
         passes.append(placed)
         remaining = (waiting.join(placed, ["site_id", "task_id"], "left_anti"), after_placing(free, placed).where("slots > 0"))
         waiting, free = map_concurrently(spark, materialize, remaining)
@@ -175,15 +182,12 @@ def site_outcomes(tasks: DataFrame, staff: DataFrame, placements: DataFrame, wei
             FROM loaded GROUP BY ALL
         )
         SELECT site_id, open_tasks, coalesce(placed, 0) AS placed_tasks, open_tasks - placed_tasks AS unplaced_tasks,
-               coalesce(employees, 0) AS employees, coalesce(risk, 0D) AS risk, coalesce(cost, 0D) AS cost,
-               imbalance, max_cost, balance_scale
+               coalesce(employees, 0) AS employees, coalesce(risk, 0D) AS total_risk,
+               coalesce(cost, 0D) AS total_cost, imbalance, max_cost, balance_scale
         FROM demand LEFT JOIN placed USING (site_id) LEFT JOIN balance USING (site_id)
         """,
         tasks=tasks,
         placements=placements,
         loaded=after_placing(staff, placements),
     )
-    counts = ("open_tasks", "placed_tasks", "unplaced_tasks", "employees")
-    return objective_terms(totals, weights).selectExpr(
-        "site_id", *counts, "risk AS total_predicted_delay_risk", "cost AS total_cost", "objective"
-    )
+    return objective_terms(totals, weights)

@@ -1,8 +1,7 @@
 """Judging plans, drafted or optimised, against the original assignment.
 
-A *plan* has ``site_id``, ``task_id`` and ``employee_id``. *Choices* add a ``scenario`` that names
-the plan, so that several are evaluated in one pass. A site without choices in a scenario is not
-planned there and gets no figures for it.
+*Assignments* are the rows of one or more plans, each named by its ``scenario``, so that all are
+evaluated in one pass. A site without rows in a scenario is not planned there and gets no figures.
 """
 
 from collections.abc import Mapping
@@ -14,7 +13,7 @@ from taskloom.functions.sql import listed, literal, query
 from taskloom.operators.distributions import QUARTILES, whiskers
 from taskloom.plans.pricing import BALANCE_PRICE, COST, PAIR_PRICE, RISK, weight_columns, with_risk
 from taskloom.plans.rules import Weights
-from taskloom.plans.study import Study
+from taskloom.plans.study import Study, each_candidate
 from taskloom.prediction.frame import DelayPredictor
 
 # The measures of a plan, and how reports label them.
@@ -33,19 +32,10 @@ def _in(scenario: str, value: str) -> str:
     return f"max(IF(scenario = '{scenario}', {value}, NULL))"
 
 
-def original_choices(study: Study) -> DataFrame:
-    """The choices of the original assignment, as scenario "Before"."""
-    return study.tasks.selectExpr("site_id", "'Before' AS scenario", "task_id", "original_employee_id AS employee_id")
-
-
-def before_and_after(study: Study, plan: DataFrame) -> DataFrame:
-    """The original choices, and those of a plan as scenario "After"."""
-    return original_choices(study).union(plan.selectExpr("site_id", "'After'", "task_id", "employee_id"))
-
-
-def assess_choices(study: Study, choices: DataFrame, predictor: DelayPredictor) -> DataFrame:
-    """*Assignments*: the choices with their minutes, adjusted risk and assignment cost."""
-    return with_risk(study.costed(choices), predictor).selectExpr(
+def assess(chosen_pairs: DataFrame, predictor: DelayPredictor | None = None) -> DataFrame:
+    """Assignments with their minutes, adjusted risk and cost. Without a predictor the risk is null."""
+    rated = with_risk(chosen_pairs, predictor) if predictor else chosen_pairs.selectExpr("*", f"double(NULL) AS {RISK}")
+    return rated.selectExpr(
         "site_id",
         "scenario",
         "task_id",
@@ -56,37 +46,28 @@ def assess_choices(study: Study, choices: DataFrame, predictor: DelayPredictor)
     )
 
 
-def timed_choices(study: Study, choices: DataFrame) -> DataFrame:
-    """Assignments with minutes only, for reports on workload that need no predictor."""
-    return choices.join(study.tasks, ["site_id", "task_id"]).selectExpr(
-        *choices.columns,
-        "estimated_time_minutes AS assigned_minutes",
-        "double(NULL) AS predicted_delay_risk",
-        "double(NULL) AS estimated_cost",
-    )
-
-
 def employee_loads(study: Study, assignments: DataFrame) -> DataFrame:
     """Per scenario and candidate, idle ones included: what they are given and their ``total_workload``."""
-    return query(
+    plans = query(
         """
         WITH given AS (
             SELECT site_id, scenario, employee_id, count(*) AS held, sum(assigned_minutes) AS minutes,
                    sum(predicted_delay_risk) AS risk, sum(estimated_cost) AS cost
             FROM (SELECT /*+ REPARTITION(site_id) */ * FROM assignments) GROUP BY ALL
-        ), plans AS (
-            SELECT site_id, scenario,
-                   map_from_entries(collect_list(struct(employee_id, struct(held, minutes, risk, cost)))) AS shares
-            FROM given GROUP BY site_id, scenario
         )
-        SELECT * EXCEPT (shares), coalesce(shares[employee_id].held, 0) AS held,
-               coalesce(shares[employee_id].minutes, 0D) AS assigned_minutes,
-               current_load_minutes + assigned_minutes AS total_workload,
-               shares[employee_id].risk AS risk, shares[employee_id].cost AS cost
-        FROM candidates JOIN plans USING (site_id)
+        SELECT site_id, scenario,
+               map_from_entries(collect_list(struct(employee_id, struct(held, minutes, risk, cost)))) AS shares
+        FROM given GROUP BY site_id, scenario
         """,
         assignments=assignments,
-        candidates=study.candidates,
+    )
+    return each_candidate(plans.join(study.sites.table, "site_id")).selectExpr(
+        "* EXCEPT (tasks, shares)",
+        "coalesce(shares[employee_id].held, 0) AS held",
+        "coalesce(shares[employee_id].minutes, 0D) AS assigned_minutes",
+        "current_load_minutes + assigned_minutes AS total_workload",
+        "shares[employee_id].risk AS risk",
+        "shares[employee_id].cost AS cost",
     )
 
 
@@ -160,29 +141,28 @@ def metric_changes(loads: DataFrame) -> DataFrame:
 
 
 def objective_terms(totals: DataFrame, weights: Weights) -> DataFrame:
-    """Add the objective and its three terms to a plan's total ``risk``, ``cost`` and ``imbalance``."""
+    """Add the objective and its three terms to a plan's ``total_risk``, ``total_cost`` and ``imbalance``."""
     return totals.selectExpr("*", *weight_columns(weights)).selectExpr(
-        *totals.columns,
-        f"{without_noise('risk_weight * risk')} AS risk_term",
-        f"{without_noise(ratio_or_zero('cost_weight * cost', 'max_cost'))} AS cost_term",
+        "* EXCEPT (risk_weight, cost_weight, balance_weight, max_cost, balance_scale, imbalance)",
+        f"{without_noise('risk_weight * total_risk')} AS risk_term",
+        f"{without_noise(ratio_or_zero('cost_weight * total_cost', 'max_cost'))} AS cost_term",
         f"{without_noise(f'{BALANCE_PRICE} * imbalance')} AS balance_term",
         "risk_term + cost_term + balance_term AS objective",
     )
 
 
 def plan_objectives(loads: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """Per site and scenario, the weighted objective (lower is better) and whether all limits hold."""
+    """Per site and scenario: totals, the weighted objective (lower is better) and whether all limits hold."""
     totals = query(
         f"""
-        SELECT site_id, scenario, max_cost, balance_scale, coalesce(sum(risk), 0D) AS risk,
-               coalesce(sum(cost), 0D) AS cost, sum(abs(total_workload - target_total_workload)) AS imbalance,
+        SELECT site_id, scenario, max_cost, balance_scale, sum(held) AS placed_tasks, sum(risk) AS total_risk,
+               sum(cost) AS total_cost, sum(abs(total_workload - target_total_workload)) AS imbalance,
                NOT any({exceeds("assigned_minutes", "planning_capacity_minutes")} OR held > task_limit) AS feasible
         FROM loads GROUP BY site_id, scenario, max_cost, balance_scale
         """,
         loads=loads,
     )
-    terms = ("risk_term", "cost_term", "balance_term", "objective")
-    return objective_terms(totals, weights).selectExpr("site_id", "scenario", *terms, "feasible")
+    return objective_terms(totals, weights)
 
 
 def objective_bounds(study: Study, predictor: DelayPredictor, weights: Weights = Weights()) -> DataFrame:

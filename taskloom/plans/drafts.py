@@ -7,66 +7,57 @@ from taskloom.functions.sql import query
 from taskloom.plans.study import Study
 
 
-def drafted_plan(study: Study, lines: DataFrame) -> DataFrame:
-    """The plan in which each task goes to the candidate of its latest usable line, or else stays put."""
+def _judged(study: Study, lines: DataFrame) -> DataFrame:
+    """The lines of the study's sites; ``permitted`` says whether a line names an allowed pair."""
+    permitted = """exists(tasks, t -> t.task_id = task_id AND exists(candidates, c -> c.employee_id = employee_id
+                       AND (c.primary_department = t.department OR NOT compatibility_enforced)))"""
+    return study.sites.attach_to(lines).selectExpr(*lines.columns, f"coalesce({permitted}, false) AS permitted")
+
+
+def drafted_changes(study: Study, lines: DataFrame) -> DataFrame:
+    """For each task with usable lines, the employee of the latest one."""
     return query(
         """
-        WITH proposals AS (
-            SELECT site_id, task_id, employee_id, max(struct(drafted_at, line_id)) AS latest FROM lines GROUP BY ALL
-        ), chosen AS (
-            SELECT site_id, task_id, max_by(employee_id, latest) AS employee_id
-            FROM proposals LEFT SEMI JOIN candidates USING (site_id, employee_id) GROUP BY site_id, task_id
-        )
-        SELECT site_id, task_id, coalesce(employee_id, original_employee_id) AS employee_id
-        FROM tasks LEFT JOIN chosen USING (site_id, task_id)
+        SELECT site_id, task_id, max_by(employee_id, struct(drafted_at, line_id)) AS employee_id
+        FROM judged WHERE permitted GROUP BY site_id, task_id
         """,
-        lines=lines,
-        tasks=study.tasks,
-        candidates=study.candidates,
+        judged=_judged(study, lines),
     )
 
 
 def draft_violations(study: Study, lines: DataFrame) -> DataFrame:
-    """Every breach of the assignment rules in the lines of ``site_id``, ``task_id`` and ``employee_id``.
+    """Every breach of the assignment rules in lines of ``site_id``, ``task_id`` and ``employee_id``.
 
     A draft must give each selected task to exactly one candidate, within their capacity and the
     task limit. Sites without lines are not audited.
     """
     return query(
         f"""
-        WITH drafted AS (
-            SELECT DISTINCT site_id, task_id, employee_id FROM lines
-        ), judged AS (
-            SELECT site_id, task_id, employee_id, estimated_time_minutes, planning_capacity_minutes, task_limit,
-                   estimated_time_minutes IS NOT NULL AND task_limit IS NOT NULL
-                       AND (department = primary_department OR NOT compatibility_enforced) AS permitted
-            FROM drafted LEFT JOIN tasks USING (site_id, task_id) LEFT JOIN candidates USING (site_id, employee_id)
-            WHERE task_id IS NOT NULL AND employee_id IS NOT NULL
-        ), per_task AS (
-            SELECT site_id, task_id, count_if(permitted) AS holders
-            FROM tasks LEFT SEMI JOIN (SELECT DISTINCT site_id FROM lines) USING (site_id)
-            LEFT JOIN (SELECT site_id, task_id, permitted FROM judged WHERE permitted) USING (site_id, task_id)
-            GROUP BY site_id, task_id
-        ), per_employee AS (
-            SELECT site_id, employee_id, planning_capacity_minutes, task_limit,
-                   sum(estimated_time_minutes) AS minutes, count(*) AS held
-            FROM judged WHERE permitted GROUP BY ALL
+        WITH drafts AS (
+            SELECT site_id, collect_list(IF(permitted, struct(task_id, employee_id), NULL)) AS drafted
+            FROM judged GROUP BY site_id
+        ), held AS (
+            SELECT site_id, task_id, estimated_time_minutes, filter(drafted, d -> d.task_id = task_id) AS holders
+            FROM tasks JOIN drafts USING (site_id)
+        ), loads AS (
+            SELECT site_id, holder.employee_id, sum(estimated_time_minutes) AS minutes, count(*) AS task_total
+            FROM held LATERAL VIEW explode(holders) AS holder GROUP BY ALL
         ), limits AS (
             SELECT site_id, employee_id, stack(2, 'over_capacity', minutes, planning_capacity_minutes,
-                   'over_task_limit', double(held), double(task_limit)) AS (violation, observed, allowed)
-            FROM per_employee
+                   'over_task_limit', double(task_total), double(task_limit)) AS (violation, observed, allowed)
+            FROM loads JOIN candidates USING (site_id, employee_id)
         )
         SELECT site_id, 'pair_not_allowed' AS violation, task_id, employee_id,
                double(NULL) AS observed, double(NULL) AS allowed
-        FROM judged LEFT SEMI JOIN tasks USING (site_id) WHERE NOT permitted
+        FROM judged WHERE NOT permitted AND task_id IS NOT NULL AND employee_id IS NOT NULL
         UNION ALL
-        SELECT site_id, IF(holders = 0, 'task_unassigned', 'task_repeated'), task_id, NULL, holders, 1
-        FROM per_task WHERE holders <> 1
+        SELECT site_id, IF(size(holders) = 0, 'task_unassigned', 'task_repeated'), task_id, NULL, size(holders), 1
+        FROM held WHERE size(holders) <> 1
         UNION ALL
         SELECT site_id, violation, NULL, employee_id, observed, allowed
         FROM limits WHERE {exceeds("observed", "allowed")}
         """,
-        lines=lines,
+        judged=_judged(study, lines.selectExpr("site_id", "task_id", "employee_id").distinct()),
         tasks=study.tasks,
         candidates=study.candidates,
     )

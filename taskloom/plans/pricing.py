@@ -3,29 +3,35 @@
 from pyspark.sql import DataFrame
 
 from taskloom.functions.arithmetic import ratio_or_zero
-from taskloom.functions.sql import literal, query
-from taskloom.operators.ordering import exact_quantiles
+from taskloom.functions.sql import literal
 from taskloom.plans import rules
 from taskloom.prediction.frame import DelayPredictor
 
 RISK = "adjusted_predicted_delay_risk"
 COST = "estimated_assignment_cost"
 
-_DEMAND = """count(*) AS task_count, sum(estimated_time_minutes) AS total_task_minutes,
-             min(estimated_time_minutes) AS shortest, max(estimated_time_minutes) AS longest"""
+# The aggregates of a site's tasks and of its candidates from which, with the tasks' median, its targets follow.
+DEMAND = """count(*) AS task_count, sum(estimated_time_minutes) AS total_task_minutes,
+            min(estimated_time_minutes) AS shortest, max(estimated_time_minutes) AS longest"""
+SUPPLY = """count(*) AS candidate_count,
+            avg(current_load_minutes) AS mean_load, max(current_load_minutes) AS highest_load,
+            min(average_cost_per_minute) AS cheapest, max(average_cost_per_minute) AS dearest"""
+TARGET_COLUMNS = (
+    "task_count",
+    "candidate_count",
+    "total_task_minutes",
+    "target_total_workload",
+    "balance_scale",
+    "overload_threshold",
+    "max_cost",
+    "task_limit",
+    "base_capacity_minutes",
+    "load_scale",
+)
 
-
-def study_demand(tasks: DataFrame) -> DataFrame:
-    """Per site, the count, sum, extremes and median of the estimated minutes of a few selected tasks."""
-    return query(
-        f"SELECT site_id, {_DEMAND}, median(estimated_time_minutes) AS median FROM tasks GROUP BY site_id", tasks=tasks
-    )
-
-
-def backlog_demand(tasks: DataFrame) -> DataFrame:
-    """The same figures for any number of tasks per site."""
-    medians = exact_quantiles(tasks.selectExpr("site_id", "estimated_time_minutes AS value"), ["site_id"], {"median": 0.5})
-    return query(f"SELECT site_id, {_DEMAND} FROM tasks GROUP BY site_id", tasks=tasks).join(medians, "site_id")
+# What a pair adds to the objective, and what each minute between a load and the target adds.
+PAIR_PRICE = f"risk_weight * {RISK} + cost_weight * {ratio_or_zero(COST, 'max_cost')}"
+BALANCE_PRICE = "balance_weight / balance_scale"
 
 
 def as_candidates(employees: DataFrame) -> DataFrame:
@@ -41,35 +47,24 @@ def as_candidates(employees: DataFrame) -> DataFrame:
     )
 
 
-def site_targets(demand: DataFrame, candidates: DataFrame, tasks_per_employee: int | None) -> DataFrame:
-    """Per site: the target load, the scales of the objective, the task limit and the base capacity.
+def with_targets(sites: DataFrame, tasks_per_employee: int | None) -> DataFrame:
+    """Add the target load, the objective's scales, the task limit and the base capacity to demand and supply.
 
     A pair's cost is rate times minutes, so the highest cost comes from their extremes, without
     forming any pairs.
     """
     even_split = "(task_count + candidate_count - 1) div candidate_count"
     task_limit = "task_count" if tasks_per_employee is None else f"greatest({tasks_per_employee}, {even_split})"
-    return query(
-        f"""
-        WITH supply AS (
-            SELECT site_id, count(*) AS candidate_count,
-                   avg(current_load_minutes) AS mean_load, max(current_load_minutes) AS highest_load,
-                   min(average_cost_per_minute) AS cheapest, max(average_cost_per_minute) AS dearest
-            FROM candidates GROUP BY site_id
-        )
-        SELECT site_id, task_count, candidate_count, total_task_minutes,
-               mean_load + total_task_minutes / candidate_count AS target_total_workload,
-               greatest(target_total_workload, 1D) AS balance_scale,
-               {literal(rules.OVERLOAD_FACTOR)} * target_total_workload AS overload_threshold,
-               greatest(dearest * longest, dearest * shortest, cheapest * longest, cheapest * shortest) AS max_cost,
-               {task_limit} AS task_limit,
-               greatest({literal(rules.CAPACITY_PER_EVEN_SHARE)} * total_task_minutes / candidate_count,
-                        {literal(rules.CAPACITY_PER_MEDIAN_TASK)} * greatest(median, 1D)) AS base_capacity_minutes,
-               greatest(highest_load, 1D) AS load_scale
-        FROM demand JOIN supply USING (site_id)
-        """,
-        demand=demand,
-        candidates=candidates,
+    return sites.selectExpr(
+        "*",
+        "mean_load + total_task_minutes / candidate_count AS target_total_workload",
+        "greatest(target_total_workload, 1D) AS balance_scale",
+        f"{literal(rules.OVERLOAD_FACTOR)} * target_total_workload AS overload_threshold",
+        "greatest(dearest * longest, dearest * shortest, cheapest * longest, cheapest * shortest) AS max_cost",
+        f"{task_limit} AS task_limit",
+        f"""greatest({literal(rules.CAPACITY_PER_EVEN_SHARE)} * total_task_minutes / candidate_count,
+                     {literal(rules.CAPACITY_PER_MEDIAN_TASK)} * greatest(median, 1D)) AS base_capacity_minutes""",
+        "greatest(highest_load, 1D) AS load_scale",
     )
 
 
@@ -123,8 +118,3 @@ def with_risk(pairs: DataFrame, predictor: DelayPredictor) -> DataFrame:
 def weight_columns(weights: rules.Weights) -> list[str]:
     """The objective's weights as the SQL columns that ``PAIR_PRICE`` and ``BALANCE_PRICE`` use."""
     return [f"{literal(float(getattr(weights, goal)))} AS {goal}_weight" for goal in ("risk", "cost", "balance")]
-
-
-# What a pair adds to the objective, and what each minute between a load and the target adds.
-PAIR_PRICE = f"risk_weight * {RISK} + cost_weight * {ratio_or_zero(COST, 'max_cost')}"
-BALANCE_PRICE = "balance_weight / balance_scale"

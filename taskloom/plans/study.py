@@ -1,15 +1,17 @@
 """The reassignment study: each site's latest tasks and the candidates who could take them.
 
-Selection is the only step that sees whole sites. Afterwards a site has at most ``task_count``
-tasks and ``task_count`` candidates more than its shortlist, so joins by site are bounded.
+Selection is the only step that sees whole sites. It leaves a site with ``task_count`` tasks at most,
+and with its shortlist and their original employees as candidates. So a site's problem is one
+small row, and its pairs come from unnesting that row rather than from a join.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from taskloom.functions.sql import query
-from taskloom.parallel import map_concurrently
+from taskloom.functions.sql import listed, query
+from taskloom.operators.joins import Lookup
+from taskloom.parallel import run_concurrently, spread
 from taskloom.plans import pricing, workforce
 from taskloom.plans.rules import PlanningRules
 from taskloom.schema import TEXT_FEATURES
@@ -19,84 +21,112 @@ _TASK_FACTS = ("task_id", *TEXT_FEATURES, "estimated_time_minutes", "task_start_
 # The prepared columns that a study reads.
 STUDY_INPUTS = tuple(dict.fromkeys((*workforce.PROFILE_INPUTS, *_TASK_FACTS)))
 
+_DEAREST_MATCH = """array_max(flatten(transform(tasks, t -> transform(candidates, c ->
+    IF(t.department = c.primary_department, c.average_cost_per_minute * t.estimated_time_minutes, NULL)))))"""
+
 
 @dataclass(frozen=True)
 class Selection:
-    """Stored employee profiles and selected tasks, and the employees eligible for those."""
+    """Employee profiles, the selected tasks as one row per site, and the employees eligible for them."""
 
     profiles: DataFrame
-    tasks: DataFrame
+    sites: DataFrame
     eligible: DataFrame
 
     @classmethod
     def from_history(cls, history: DataFrame, rules: PlanningRules = PlanningRules()) -> "Selection":
         """Select from prepared tasks."""
-        home = [column for column in history.columns if column == "home_site_id"]
-        facts = history.selectExpr("site_id", "assigned_employee_id", *_TASK_FACTS, *home)
-        parts = (workforce.employee_profiles(history), workforce.latest_tasks(facts, rules.task_count))
-        profiles, tasks = map_concurrently(history.sparkSession, materialize, parts)
-        return cls(profiles, tasks, workforce.eligible_pool(profiles, tasks, rules.shortlist_size))
+        facts = [*_TASK_FACTS, *(["home_site_id"] if "home_site_id" in history.columns else [])]
+        per_site = query(
+            f"""
+            SELECT site_id, {pricing.DEMAND}, median(estimated_time_minutes) AS median,
+                   collect_set(department) AS departments, collect_set(assigned_employee_id) AS originals,
+                   sort_array(collect_list(struct({listed(*facts)}, assigned_employee_id AS original_employee_id))) AS tasks
+            FROM latest GROUP BY site_id
+            """,
+            latest=workforce.latest_tasks(history.selectExpr("site_id", "assigned_employee_id", *facts), rules.task_count),
+        )
+        profiles, sites = run_concurrently(
+            history.sparkSession,
+            lambda: materialize(workforce.employee_profiles(history)),
+            lambda: Lookup(per_site, ["site_id"]),
+        )
+        return cls(profiles, sites.table, workforce.eligible_pool(profiles, sites, rules.shortlist_size))
 
 
-@dataclass(frozen=True)
 class Study:
     """One assignment problem per site.
 
-    ``tasks`` have their ``original_employee_id``. ``candidates`` have their capacity and repeat
-    the columns of ``targets``, which has one row per site.
+    ``sites`` has a row per site with the arrays ``tasks`` and ``candidates``, the targets, and
+    ``compatibility_enforced``, which is false if the rules or the lack of any match allow all pairs.
     """
 
-    tasks: DataFrame
-    candidates: DataFrame
-    targets: DataFrame
-
-    @classmethod
-    def from_history(cls, history: DataFrame, rules: PlanningRules = PlanningRules()) -> "Study":
-        """Pose the study for every site of the prepared tasks."""
+    def __init__(self, history: DataFrame, rules: PlanningRules = PlanningRules()):
         selection = Selection.from_history(history, rules)
         shortlisted = workforce.shortlist(selection.eligible, max(rules.task_count, rules.shortlist_size))
         rated = shortlisted.join(workforce.typical_cost_rates(selection.profiles, history), "site_id")
-        candidates = materialize(pricing.as_candidates(workforce.with_cost_rates(rated)))
-        tasks = selection.tasks.withColumnRenamed("assigned_employee_id", "original_employee_id")
-        targets = pricing.site_targets(pricing.study_demand(tasks), candidates, rules.tasks_per_employee)
-        if rules.within_departments:
-            targets = _keep_to_departments(targets, tasks, candidates)
-        else:
-            targets = targets.selectExpr("*", "false AS compatibility_enforced")
-        return cls(tasks, pricing.with_capacity(candidates.join(targets, "site_id")), targets)
-
-    def stored(self) -> "Study":
-        """The same study computed once, for jobs that write several reports from it."""
-        parts = map_concurrently(self.tasks.sparkSession, materialize, (self.candidates, self.targets))
-        return Study(self.tasks, *parts)
-
-    def pairs(self) -> DataFrame:
-        """Every allowed pairing of a task with a candidate, costed.
-
-        The pairs are formed after the shuffle by site, so they never cross the network themselves.
+        pools = query(
+            f"""
+            SELECT site_id, {pricing.SUPPLY}, sort_array(collect_list(struct(* EXCEPT (site_id)))) AS candidates
+            FROM shortlisted GROUP BY site_id
+            """,
+            shortlisted=pricing.as_candidates(workforce.with_cost_rates(rated)),
+        )
+        sites = pricing.with_targets(selection.sites.join(pools, "site_id"), rules.tasks_per_employee)
+        # Where departments are enforced, cost is scaled by the dearest pair that is still allowed.
+        dearest_match = _DEAREST_MATCH if rules.within_departments else "NULL"
+        targets = (f"coalesce({dearest_match}, {c}) AS {c}" if c == "max_cost" else c for c in pricing.TARGET_COLUMNS)
+        enforced = f"{dearest_match} IS NOT NULL AS compatibility_enforced"
+        self.sites = Lookup(sites.selectExpr("site_id", *targets, enforced, "tasks", "candidates"), ["site_id"])
+
+    @property
+    def targets(self) -> DataFrame:
+        """One row per site with its target load, scales and limits."""
+        return self.sites.table.drop("tasks", "candidates")
+
+    @property
+    def tasks(self) -> DataFrame:
+        """One row per selected task, with its ``original_employee_id``."""
+        return self.sites.table.selectExpr("site_id", "inline(tasks)")
+
+    @property
+    def candidates(self) -> DataFrame:
+        """One row per candidate, with their capacity and their site's targets."""
+        return each_candidate(self.sites.table.drop("tasks"))
+
+    def pairs(self, allowed_only: bool = True) -> DataFrame:
+        """The costed pairings of each task with its site's candidates, and whether each ``is_allowed``.
+
+        Sites are spread over the cluster before they are unnested, so the pairs are never shuffled.
         """
-        pairs = pricing.with_cost(self.tasks.hint("merge").join(self.candidates, "site_id"))
-        return pairs.where("department_match OR NOT compatibility_enforced")
-
-    def costed(self, choices: DataFrame) -> DataFrame:
-        """Join rows of ``site_id``, ``task_id`` and ``employee_id`` to their task and candidate; drop the others."""
-        joined = choices.join(self.tasks, ["site_id", "task_id"]).join(self.candidates, ["site_id", "employee_id"])
-        return pricing.with_cost(joined)
+        candidates = each_candidate(spread(self.sites.table, "site_id"))
+        pairs = pricing.with_cost(candidates.selectExpr("* EXCEPT (tasks)", "inline(tasks)"))
+        judged = pairs.selectExpr("*", "department_match OR NOT compatibility_enforced AS is_allowed")
+        return judged.where("is_allowed") if allowed_only else judged
 
+    def chosen_pairs(self, changes: DataFrame | None = None) -> DataFrame:
+        """The costed pairs of the original assignment, with ``scenario`` "Before".
 
-def _keep_to_departments(targets: DataFrame, tasks: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Enforce department matches at the sites that have any, and scale cost by the dearest such pair."""
-    return query(
+        ``changes`` gives some tasks another candidate, as rows of ``site_id``, ``task_id`` and
+        ``employee_id``. With it, the pairs of the assignment so changed follow as "After".
         """
-        WITH matches AS (
-            SELECT site_id, max(average_cost_per_minute * estimated_time_minutes) AS dearest_match
-            FROM tasks JOIN candidates USING (site_id) WHERE department = primary_department GROUP BY site_id
+        sites, choices = self.sites.table, "1, 'Before', original_employee_id"
+        if changes is not None:
+            moves = "SELECT site_id, map_from_entries(collect_list(struct(task_id, employee_id))) AS moves"
+            sites = sites.join(query(f"{moves} FROM changes GROUP BY site_id", changes=changes), "site_id", "left")
+            choices = "2, 'Before', original_employee_id, 'After', coalesce(moves[task_id], original_employee_id)"
+        chosen = query(
+            f"""
+            WITH choices AS (
+                SELECT *, stack({choices}) AS (scenario, choice) FROM (SELECT * EXCEPT (tasks), inline(tasks) FROM sites)
+            )
+            SELECT * EXCEPT (candidates), filter(candidates, c -> c.employee_id = choice) AS candidates FROM choices
+            """,
+            sites=sites,
         )
-        SELECT * EXCEPT (max_cost, dearest_match), coalesce(dearest_match, max_cost) AS max_cost,
-               dearest_match IS NOT NULL AS compatibility_enforced
-        FROM targets LEFT JOIN matches USING (site_id)
-        """,
-        targets=targets,
-        tasks=tasks,
-        candidates=candidates,
-    )
+        return pricing.with_cost(each_candidate(chosen))
+
+
+def each_candidate(sites: DataFrame) -> DataFrame:
+    """Unnest the ``candidates`` of rows that have their site's targets, and add each one's capacity."""
+    return pricing.with_capacity(sites.selectExpr("* EXCEPT (candidates)", "inline(candidates)"))

@@ -109,36 +109,35 @@ def latest_tasks(tasks: DataFrame, count: int) -> DataFrame:
     )
 
 
-def eligible_pool(profiles: DataFrame, selected: DataFrame, shortlist_size: int) -> DataFrame:
+def eligible_pool(profiles: DataFrame, sites: Lookup, shortlist_size: int) -> DataFrame:
     """The profiles of those who may take a site's selected tasks, with the first ``reason`` that applies.
 
-    They share a department with a task, are the original employee of one, or are among the site's
+    They belong to one of the site's ``departments``, are one of its ``originals``, or are among its
     busiest. ``shortlist_length`` is the shortlist size, raised to the number of original employees.
     """
-    criteria = query(
+    # The busiest come twice, and their second row counts only if no other reason applies.
+    entrants = query(
         f"""
-        WITH wanted AS (
-            SELECT site_id, collect_set(department) AS departments, collect_set(assigned_employee_id) AS originals
-            FROM selected GROUP BY site_id
-        ), busiest AS (
-            SELECT site_id, collect_list(assigned_employee_id) AS busiest
-            FROM (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY {BUSIEST_FIRST}) AS place FROM profiles)
-            WHERE place <= {shortlist_size} GROUP BY site_id
-        )
-        SELECT * FROM wanted LEFT JOIN busiest USING (site_id)
+        SELECT *, false AS is_busiest FROM profiles
+        UNION ALL
+        SELECT * EXCEPT (place), true
+        FROM (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY {BUSIEST_FIRST}) AS place FROM profiles)
+        WHERE place <= {shortlist_size}
         """,
-        selected=selected,
         profiles=profiles,
     )
-    judged = Lookup(criteria, ["site_id"]).attach_to(profiles).selectExpr(
-        *profiles.columns,
-        "array_contains(originals, assigned_employee_id) AS is_original",
-        """CASE WHEN array_contains(departments, primary_department) THEN 'department'
-                WHEN is_original THEN 'original'
-                WHEN array_contains(busiest, assigned_employee_id) THEN 'busiest' END AS reason""",
-        f"greatest(size(originals), {shortlist_size}) AS shortlist_length",
+    return query(
+        f"""
+        SELECT {listed(*profiles.columns)}, is_original, reason,
+               greatest(size(originals), {shortlist_size}) AS shortlist_length
+        FROM (SELECT *, array_contains(originals, assigned_employee_id) AS is_original,
+                     CASE WHEN array_contains(departments, primary_department) THEN 'department'
+                          WHEN is_original THEN 'original' ELSE 'busiest' END AS reason
+              FROM entrants)
+        WHERE is_busiest = (reason = 'busiest')
+        """,
+        entrants=sites.attach_to(entrants),
     )
-    return judged.where("reason IS NOT NULL")
 
 
 def shortlist(eligible: DataFrame, longest: int) -> DataFrame:

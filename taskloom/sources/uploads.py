@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from taskloom.functions.parsing import null_if_missing, parse_number, trimmed
 from taskloom.functions.sql import listed, literal, literals, query
+from taskloom.parallel import spread
 from taskloom.schema import TASK_COLUMNS
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -40,7 +41,7 @@ def split_uploads(files: DataFrame) -> DataFrame:
     The result feeds the other functions of this module. It has one row per data record, or one
     with a null ``record`` for a file without any, and each row carries its file's verdict.
     """
-    return query(
+    pieces = query(
         f"""
         WITH texts AS (
             SELECT file_id, site_id,
@@ -66,16 +67,19 @@ def split_uploads(files: DataFrame) -> DataFrame:
                         WHEN size(array_distinct(names)) < size(names) THEN 'colliding_columns'
                         ELSE 'accepted' END AS status
             FROM named
-        ), pieces AS (
-            SELECT /*+ REPARTITION(file_id, first_line) */ * EXCEPT (lines),
-                   slice(lines, first_line, {RECORDS_PER_PIECE}) AS records
-            FROM judged LATERAL VIEW explode(sequence(2, greatest(size(lines), 2), {RECORDS_PER_PIECE})) AS first_line
         )
+        SELECT * EXCEPT (lines), slice(lines, first_line, {RECORDS_PER_PIECE}) AS records
+        FROM judged LATERAL VIEW explode(sequence(2, greatest(size(lines), 2), {RECORDS_PER_PIECE})) AS first_line
+        """,
+        files=files,
+    )
+    return query(
+        f"""
         SELECT file_id, site_id, status, missing, extras, positions, first_line + step - 1 AS record_number, record,
                {_fields("record")} AS fields, record IS NOT NULL AND size(fields) > width AS overlong
         FROM pieces LATERAL VIEW OUTER posexplode(records) AS step, record
         """,
-        files=files,
+        pieces=spread(pieces, "file_id", "first_line"),
     )
 
 
