@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from taskloom.functions.parsing import finite
-from taskloom.functions.sql import leading, listed, literal, query
+from taskloom.functions.sql import leading, listed, literal, literals, query
 from taskloom.operators.ordering import exact_quantiles
 from taskloom.prediction.frame import with_all_features
 from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES
@@ -81,48 +81,44 @@ class Encoder:
         """Learn from training rows."""
         return cls({row.feature: row for row in feature_statistics(frame).collect()})
 
+    @property
+    def category_slots(self) -> list[str]:
+        """The leading slots, named like ``department=Billing``."""
+        return [f"{name}={value}" for name in TEXT_FEATURES for value in self.statistics[name].categories]
+
     @property
     def slot_names(self) -> list[str]:
-        """The slots in order, named like ``department=Billing`` or ``start_hour``."""
-        indicators = [f"{name}={value}" for name in TEXT_FEATURES for value in self.statistics[name].categories]
-        return [*indicators, *NUMERIC_FEATURES]
+        """All slots in order."""
+        return [*self.category_slots, *NUMERIC_FEATURES]
 
-    def _scaling_and_indexing(self) -> list[Transformer]:
-        """Stages that add ``_scaled_<number>`` and ``_index_<text>``; an unseen text gets the next free index."""
-        columns = []
+    def stages(self) -> list[Transformer]:
+        """Stock ML stages that add the vector ``_features``.
+
+        A task's four categories are counted against the slot names as a vocabulary. That sets one
+        indicator per text feature, or none for a value unseen in training.
+        """
+        categories, numbers = [], []
         for name in TEXT_FEATURES:
-            columns.append(f"{filled_text(name, literal(self.statistics[name].fill_category))} AS _filled_{name}")
+            categories.append(f"'{name}=' || {filled_text(name, literal(self.statistics[name].fill_category))}")
         for name in NUMERIC_FEATURES:
             learned = (literal(self.statistics[name][figure]) for figure in ("fill_number", "center", "scale"))
-            columns.append(f"{standardized_number(name, *learned)} AS _scaled_{name}")
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [self.statistics[name].categories for name in TEXT_FEATURES],
-            inputCols=[f"_filled_{name}" for name in TEXT_FEATURES],
-            outputCols=[f"_index_{name}" for name in TEXT_FEATURES],
-            handleInvalid="keep",
-        )
-        return [SQLTransformer(statement=f"SELECT *, {listed(*columns)} FROM __THIS__"), indexer]
-
-    def vectorizer(self, frame: DataFrame) -> PipelineModel:
-        """Stock ML stages that add the vector ``_features``; ``frame`` supplies only its schema."""
-        stages = self._scaling_and_indexing()
-        indicators = [f"_indicators_{name}" for name in TEXT_FEATURES]
-        # The encoder drops each feature's last index, which is that of unseen values.
-        one_hot = OneHotEncoder(inputCols=[f"_index_{name}" for name in TEXT_FEATURES], outputCols=indicators)
-        assembler = VectorAssembler(
-            inputCols=[*indicators, *(f"_scaled_{name}" for name in NUMERIC_FEATURES)], outputCol="_features"
-        )
-        return PipelineModel([*stages, one_hot.fit(PipelineModel(stages).transform(frame)), assembler])
+            numbers.append(f"{standardized_number(name, *learned)} AS _scaled_{name}")
+        filling = f"SELECT *, array({listed(*categories)}) AS _categories, {listed(*numbers)} FROM __THIS__"
+        scaled = [f"_scaled_{name}" for name in NUMERIC_FEATURES]
+        return [
+            SQLTransformer(statement=filling),
+            CountVectorizerModel.from_vocabulary(self.category_slots, inputCol="_categories", outputCol="_indicators"),
+            VectorAssembler(inputCols=["_indicators", *scaled], outputCol="_features"),
+        ]
 
     def slot_values(self, tasks: DataFrame, id_column: str) -> DataFrame:
         """The encoded tasks in long form: every numeric slot, and the category slots that are set."""
-        sizes = [len(self.statistics[name].categories) for name in TEXT_FEATURES]
-        *starts, first_number = accumulate(sizes, initial=0)
-        slots = [
-            f"{start} + int(_index_{name}), '{name}=' || _filled_{name}, IF(_index_{name} < {size}, 1D, NULL)"
-            for name, start, size in zip(TEXT_FEATURES, starts, sizes)
-        ]
-        slots += [f"{slot}, '{name}', _scaled_{name}" for slot, name in enumerate(NUMERIC_FEATURES, first_number)]
-        indexed = PipelineModel(self._scaling_and_indexing()).transform(with_all_features(tasks))
-        stacked = indexed.selectExpr(id_column, f"stack({len(slots)}, {listed(*slots)}) AS (slot, slot_name, value)")
-        return stacked.where("value IS NOT NULL")
+        encoded = PipelineModel(self.stages()).transform(with_all_features(tasks))
+        numbered = enumerate(NUMERIC_FEATURES, len(self.category_slots))
+        numbers = listed(*(f"struct({slot} AS slot, _scaled_{name} AS value)" for slot, name in numbered))
+        slots = f"inline(transform(_set_slots, slot -> struct(slot, 1D AS value)) || array({numbers})) AS (slot, value)"
+        return (
+            encoded.withColumn("_set_slots", F.unwrap_udt("_indicators").indices)
+            .selectExpr(id_column, slots)
+            .selectExpr(id_column, "slot", f"get(array({literals(self.slot_names)}), slot) AS slot_name", "value")
+        )
