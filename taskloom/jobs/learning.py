@@ -1,5 +1,7 @@
 """Jobs that prepare model input, train delay models and apply the saved winner."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taskloom.functions.sql import literal
@@ -74,10 +76,12 @@ def train_stochastic_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, training.STOCHASTIC_BOOSTING)
 
 
-def publish_best_model(tasks: DataFrame, folder: str) -> tuple[DelayModel, dict[str, DataFrame]]:
-    """Compare the standard models on prepared tasks, save the winner to ``delay_model`` and write the reports."""
+def publish_best_model(
+    tasks: DataFrame, folder: str, candidates: Sequence[training.Candidate] = training.STANDARD_CANDIDATES
+) -> tuple[DelayModel, dict[str, DataFrame]]:
+    """Compare the candidates on prepared tasks, save the winner to ``delay_model`` and write the reports."""
     spark = tasks.sparkSession
-    comparison = training.compare_models(split_by_class(tasks))
+    comparison = training.compare_models(split_by_class(tasks), candidates)
     leaderboard = comparison.leaderboard
     comparison.winner.save(spark, f"{folder}/delay_model")
     reports = {
@@ -142,10 +146,12 @@ def model_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def time_split_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_split_validation(
+    spark: SparkSession, data_dir: str, candidates: Sequence[training.Candidate] = training.STANDARD_CANDIDATES
+) -> DataFrame:
     """Test the delay models on later tasks than they were trained on."""
     split, cutoff = split_by_time(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS, "task_start_time"))
-    return training.compare_models(split).leaderboard.selectExpr(
+    return training.compare_models(split, candidates).leaderboard.selectExpr(
         "model_name",
         "model_rank",
         f"{literal(cutoff)} AS cutoff_time",

@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,11 @@ def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def sample_table(name: str, scale: str = "sf0.001") -> pa.Table:
+    """One of the sample tables."""
+    return pq.read_table(f"{sample_data(scale)}/{name}.parquet")
+
+
 def raw_task(**values) -> dict:
     """A sound raw record, made up for the tests, with some values replaced."""
     sound = ("W1", "Setup", "T1", "Intake", "Routine", "Billing", "E1", "2025-01-06 09:00:00", "2025-01-06 10:30:00")
@@ -37,6 +43,24 @@ def add_file(data_dir: Path, table: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def frame_of(table: DataFrame) -> pd.DataFrame:
+    """A small result as a pandas frame."""
+    return table.toArrow().to_pandas()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change some session settings for a while."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB with a view of every table in a folder."""
     with duckdb.connect() as connection:
