@@ -1 +1 @@
-"""Spark SQL expressions, built as text, that the operators share."""
+"""Column expressions that the operators share. All are built-in Spark functions, none is a Python UDF."""

@@ -1,21 +1,33 @@
-"""Guards for ratios and differences in reports."""
+"""Guards for ratios, differences and non-finite numbers."""
 
-from taskloom.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Differences below this are floating-point noise, not changes.
 TOLERANCE = 1e-9
 
 
-def ratio_or_zero(numerator: str, denominator: str) -> str:
+def finite(number: Column) -> Column:
+    """Null for NaN and the infinities, 0 for negative zero, else the number."""
+    # x - x is 0 for a finite x and NaN otherwise. Without a branch, Spark evaluates x only once.
+    return F.nanvl(number + (number - number), F.lit(None))
+
+
+def clip(number: Column, lowest: float, highest: float) -> Column:
+    """The number limited to a range. It must not be null."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
+
+
+def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where the denominator is 0."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def without_noise(number: str) -> str:
+def without_noise(number: Column) -> Column:
     """The number, or 0 where it is smaller in size than the tolerance."""
-    return f"IF(abs({number}) < {literal(TOLERANCE)}, 0D, {number})"
+    return F.when(F.abs(number) < TOLERANCE, 0.0).otherwise(number)
 
 
-def exceeds(amount: str, limit: str) -> str:
+def exceeds(amount: Column, limit: Column) -> Column:
     """Whether an amount is above its limit by more than the tolerance."""
-    return f"({amount} - {limit} > {literal(TOLERANCE)})"
+    return amount - limit > TOLERANCE

@@ -1,32 +1,41 @@
 """Calendar values of wall-clock times.
 
-``date_format`` and ``timestampdiff`` pass through the session's time zone, which shifts times
+``date_format`` and ``timestamp_diff`` pass through the session's time zone, which shifts times
 in a daylight-saving gap. These expressions do not.
 """
 
-from taskloom.functions.sql import literal
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from taskloom.schema import UNKNOWN
 
 # English day names, from Monday.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def day_name(time: str) -> str:
+def wall_clock(time: datetime | None) -> Column:
+    """A constant time without a zone; ``lit`` would read it in the machine's zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
+def day_name(time: Column) -> Column:
     """The full English name of the weekday."""
-    days = (f"WHEN {number} THEN {literal(name)}" for number, name in enumerate(DAY_NAMES))
-    return f"CASE weekday({time}) {' '.join(days)} END"
+    return F.get(F.lit(list(DAY_NAMES)), F.weekday(time))
 
 
-def day_label(time: str) -> str:
+def day_label(time: Column) -> Column:
     """The day as ``yyyy-MM-dd``, or "Unknown" without a time."""
-    return f"coalesce(string(date({time})), {literal(UNKNOWN)})"
+    return F.coalesce(time.cast("date").cast("string"), F.lit(UNKNOWN))
 
 
-def month_label(time: str) -> str:
+def month_label(time: Column) -> Column:
     """The month as ``yyyy-MM``, or "Unknown" without a time."""
-    return f"coalesce(left(string(date({time})), 7), {literal(UNKNOWN)})"
+    return F.coalesce(time.cast("date").cast("string").substr(1, 7), F.lit(UNKNOWN))
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: Column, end: Column) -> Column:
     """Signed fractional minutes from ``start`` to ``end``."""
-    return f"double(CAST({end} - {start} AS DECIMAL(18, 6))) / 60"
+    seconds = (end - start).cast("decimal(18, 6)")
+    return seconds.cast("double") / 60

@@ -1,10 +1,12 @@
 """Turning exported text into numbers, flags and times.
 
-Each function takes and returns a SQL expression. Unusable text gives null, never an error, and
-no result depends on the session's time zone or locale.
+Unusable text gives null, never an error, and no result depends on the session's time zone or locale.
 """
 
-from taskloom.functions.sql import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from taskloom.functions.arithmetic import finite
 
 # Texts that spreadsheets and export tools write for a missing value.
 MISSING_MARKERS = (
@@ -33,58 +35,47 @@ MISSING_MARKERS = (
 DELAYED_WORDS = ("1", "yes", "true", "y", "delayed")
 ON_TIME_WORDS = ("0", "no", "false", "n", "on time", "ontime")
 
-# Years outside this range are placeholders such as 9999, not readings of a clock.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_ISO_TIME = r"(\d{4})-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
-_MONTH_FIRST_TIME = r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)"
-_PADDING = r"\A\s+|\s+\z"
+# The years 1678 to 2261. Others are placeholders such as 9999, not readings of a clock.
+_YEAR = r"(2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89])"
+_ISO_TIME = _YEAR + r"-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
+_MONTH_FIRST_TIME = rf"(\d\d)/(\d\d)/{_YEAR} (\d\d:\d\d)"
 
 
-def _whole(pattern: str, ignore_case: bool = False) -> str:
-    """A regular expression literal for texts that are ``pattern`` between ASCII white space."""
-    return literal(rf"{'(?i)' if ignore_case else ''}\A\s*+(?:{pattern})\s*+\z")
+def _whole(*patterns: str) -> str:
+    """A regular expression for texts that are one of the patterns between ASCII white space."""
+    return rf"\A\s*+(?:{'|'.join(patterns)})\s*+\z"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: Column) -> Column:
     """The text without ASCII white space at either end; ``trim`` would leave tabs."""
-    return f"regexp_replace({text}, {literal(_PADDING)}, '')"
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
 
 
-def null_if_missing(text: str) -> str:
+def null_if_missing(text: Column) -> Column:
     """Null for a text that is exactly a missing marker, else the text."""
-    return f"CASE WHEN {text} NOT IN ({literals(MISSING_MARKERS)}) THEN {text} END"
-
-
-def finite(number: str) -> str:
-    """Null for NaN and the infinities, 0 for negative zero, else the number."""
-    # x - x is 0 for a finite x and NaN otherwise; in this form Spark evaluates x only once.
-    return f"nanvl({number} + ({number} - {number}), NULL)"
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def parse_number(text: str) -> str:
-    """A finite decimal number. The pattern keeps out what a cast would accept, such as ``1d``."""
-    return finite(f"CASE WHEN {text} RLIKE {_whole(_NUMBER)} THEN try_cast({text} AS DOUBLE) END")
+def parse_number(text: Column) -> Column:
+    """A finite decimal number. The pattern keeps out what a cast alone would accept, such as ``1d``."""
+    return finite(F.when(text.rlike(_whole(_NUMBER)), text.try_cast("double")))
 
 
-def parse_delay_flag(text: str) -> str:
+def parse_delay_flag(text: Column) -> Column:
     """1 for delayed and 0 for on time. A number that is no known spelling is delayed if above 0."""
-    delayed = _whole("|".join((*DELAYED_WORDS, r"\+?inf(?:inity)?")), ignore_case=True)
-    on_time = _whole("|".join((*ON_TIME_WORDS, "-inf(?:inity)?", "[+-]?nan")), ignore_case=True)
-    return f"""CASE
-        WHEN {text} RLIKE {delayed} THEN 1D
-        WHEN {text} RLIKE {on_time} THEN 0D
-        WHEN {text} RLIKE {_whole(_NUMBER)} THEN IF(try_cast({text} AS DOUBLE) > 0, 1D, 0D)
-    END"""
+    return (
+        F.when(text.rlike("(?i)" + _whole(*DELAYED_WORDS, r"\+?inf(?:inity)?")), 1.0)
+        .when(text.rlike("(?i)" + _whole(*ON_TIME_WORDS, "-inf(?:inity)?", "[+-]?nan")), 0.0)
+        .when(text.rlike(_whole(_NUMBER)), (text.try_cast("double") > 0).cast("double"))
+    )
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: Column) -> Column:
     """A wall-clock time written as ``yyyy-MM-dd[ HH:mm[:ss[.ffffff]]]`` or ``MM/dd/yyyy HH:mm``."""
-    iso, month_first = _whole(_ISO_TIME), _whole(_MONTH_FIRST_TIME)
-    plausible = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
-    return f"""CASE
-        WHEN regexp_extract({text}, {iso}, 1) {plausible} THEN try_cast({text} AS TIMESTAMP_NTZ)
-        WHEN regexp_extract({text}, {month_first}, 3) {plausible}
-            THEN try_cast(regexp_replace({text}, {month_first}, '$3-$1-$2 $4') AS TIMESTAMP_NTZ)
-    END"""
+    month_first = _whole(_MONTH_FIRST_TIME)
+    return (
+        F.when(text.rlike(_whole(_ISO_TIME)), text)
+        .when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2 $4"))
+        .try_cast("timestamp_ntz")
+    )

@@ -1,17 +1,40 @@
 """Jobs that report where delay, cost and workload concentrate."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taskloom.functions.calendar import month_label
 from taskloom.jobs.inputs import prepared_tasks
 from taskloom.operators import distributions, quality, summaries
 from taskloom.operators.features import DERIVED
+from taskloom.parallel import map_concurrently
 from taskloom.schema import LABEL, NUMERIC_COLUMNS
-from taskloom.sources.csv_files import write_reports
+from taskloom.sources.csv_files import write_csv
 from taskloom.sources.workspace import output_folder
 
 MEASURES = (*NUMERIC_COLUMNS, "delay_flag", *(name for name in DERIVED if name != "start_day_name"))
 
+# The tables of the operations report, by name, as functions of the prepared tasks.
+OPERATIONS_REPORTS = {
+    "correlation_matrix": partial(distributions.correlations, columns=MEASURES),
+    "actual_time_box_stats": partial(distributions.box_stats, by=["department"], column="actual_time_minutes"),
+    "duration_histogram": distributions.duration_bins,
+    "estimate_actual_density": distributions.estimate_grid,
+    "column_profile": quality.null_profile,
+    "kpis": summaries.headline_kpis,
+    "dataset_summary": summaries.dataset_counts,
+    "department_summary": summaries.summarize_departments,
+    "delay_distribution": summaries.delay_shares,
+    "delay_rate_breakdown": summaries.rank_delay_rates,
+    "delay_rate_by_workload": partial(summaries.delay_rates, by=["employee_workload"]),
+    "estimated_vs_actual": summaries.mean_times,
+    "top_workload_employees": summaries.most_loaded_employees,
+    "top_delayed_employees": summaries.most_delayed_employees,
+    "cost_by_department": summaries.rank_department_costs,
+}
+
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tasks, workflows and employees in the cleaned history."""
@@ -58,7 +81,7 @@ def site_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the six operations KPIs for every site and month."""
     measures = (*NUMERIC_COLUMNS, LABEL, "calculated_delay_minutes", "task_efficiency")
     tasks = prepared_tasks(spark, data_dir, "site_id", "task_start_time", "department", *measures)
-    dated = tasks.selectExpr("*", f"{month_label('task_start_time')} AS start_month")
+    dated = tasks.withColumn("start_month", month_label(F.col("task_start_time")))
     return summaries.operations_kpis(dated, ["site_id", "start_month"])
 
 
@@ -118,24 +141,11 @@ def approx_site_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_operations_reports(tasks: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the KPIs, the summaries and the table behind every chart as CSV, and return them by name."""
-    reports = {
-        "correlation_matrix": distributions.correlations(tasks, MEASURES),
-        "kpis": summaries.headline_kpis(tasks),
-        "department_summary": summaries.summarize_departments(tasks),
-        "dataset_summary": summaries.dataset_counts(tasks),
-        "column_profile": quality.null_profile(tasks),
-        "delay_distribution": summaries.delay_shares(tasks),
-        "delay_rate_breakdown": summaries.rank_delay_rates(tasks),
-        "delay_rate_by_workload": summaries.delay_rates(tasks, ["employee_workload"]),
-        "estimated_vs_actual": summaries.mean_times(tasks),
-        "top_workload_employees": summaries.most_loaded_employees(tasks),
-        "top_delayed_employees": summaries.most_delayed_employees(tasks),
-        "cost_by_department": summaries.rank_department_costs(tasks),
-        "estimate_actual_density": distributions.estimate_grid(tasks),
-        "duration_histogram": distributions.duration_bins(tasks),
-        "actual_time_box_stats": distributions.box_stats(tasks, ["department"], "actual_time_minutes"),
-    }
-    return write_reports(folder, reports)
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_csv(OPERATIONS_REPORTS[name](tasks), f"{folder}/{name}")
+
+    return dict(map_concurrently(tasks.sparkSession, write, OPERATIONS_REPORTS))
 
 
 def operations_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,21 @@
 """The inputs that most jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskloom.operators.features import prepare_history
+from taskloom.operators.history import History, prepare_history
 from taskloom.prediction.scorecards import Scorecard, load_scorecards
+from taskloom.sources.deliveries import first_deliveries
+from taskloom.sources.requests import parse_requests
+from taskloom.sources.stored_history import load_history
 from taskloom.sources.tables import read_table
 
 # The name of the scorecard in production.
 CURRENT_SCORECARD = "current"
+# The folder, beside the tables, in which a prepared copy of the task log may be kept.
+STORED_HISTORY = "prepared_history"
 
 
 def task_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +23,20 @@ def task_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "task_log")
 
 
+def prepared_history(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> History:
+    """The stored history if it is up to date, or else the task log, prepared now for the named columns."""
+    log = task_log(spark, data_dir)
+    return load_history(log, f"{data_dir}/{STORED_HISTORY}", columns) or prepare_history(log, columns)
+
+
 def prepared_tasks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The cleaned history with its derived features: the named columns, or all of them."""
-    return prepare_history(task_log(spark, data_dir), columns or None).tasks
+    return prepared_history(spark, data_dir, columns or None).tasks
+
+
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring request once, with the features read from its payload."""
+    return parse_requests(first_deliveries(read_table(spark, data_dir, "score_requests"), "request_id"))
 
 
 def stored_scorecards(spark: SparkSession, data_dir: str) -> dict[str, Scorecard]:
@@ -27,4 +46,5 @@ def stored_scorecards(spark: SparkSession, data_dir: str) -> dict[str, Scorecard
 
 def current_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
     """The scoring rule in production. Without terms it gives every task one half."""
-    return stored_scorecards(spark, data_dir).get(CURRENT_SCORECARD, Scorecard(()))
+    terms = read_table(spark, data_dir, "scorecards").where(F.col("model_name") == CURRENT_SCORECARD)
+    return load_scorecards(terms).get(CURRENT_SCORECARD, Scorecard(()))

@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import literal
-from taskloom.jobs.inputs import prepared_tasks
+from taskloom.functions.calendar import wall_clock
+from taskloom.functions.columns import named
+from taskloom.jobs.inputs import prepared_tasks, score_requests
 from taskloom.operators.joins import Lookup
+from taskloom.parallel import run_concurrently
 from taskloom.prediction import metrics, site_models, training
-from taskloom.prediction.frame import class_weights, require_both_classes, split_by_class, split_by_time
+from taskloom.prediction.frame import class_weights, require_both_classes
 from taskloom.prediction.models import DelayModel
 from taskloom.prediction.preprocessing import Encoder, feature_statistics
+from taskloom.prediction.splits import sides, split_by_class, split_by_time
 from taskloom.schema import FEATURES, LABEL, ROW_KEY
 from taskloom.sources.csv_files import write_reports
-from taskloom.sources.requests import invalid_requests, parse_requests
-from taskloom.sources.tables import read_table
+from taskloom.sources.requests import invalid_requests
 from taskloom.sources.workspace import materialize, output_folder, write_table
 
 FRAME_COLUMNS = ("site_id", "task_id", *FEATURES, LABEL)
@@ -41,19 +44,24 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the fill values, category counts and scaling that turn task features into model input."""
-    return feature_statistics(prepared_tasks(spark, data_dir, *FEATURES)).drop("categories")
+    return feature_statistics(prepared_tasks(spark, data_dir, *FEATURES))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, one-hot encode and standardise the scoring requests with statistics learned from history."""
-    requests = materialize(parse_requests(read_table(spark, data_dir, "score_requests")).drop("payload"))
-    return Encoder.fit(prepared_tasks(spark, data_dir, *FEATURES)).slot_values(requests.where("is_valid"), "request_id")
+    encoder, requests = run_concurrently(
+        spark,
+        lambda: Encoder.fit(prepared_tasks(spark, data_dir, *FEATURES)),
+        lambda: materialize(score_requests(spark, data_dir).select("request_id", "is_valid", *FEATURES)),
+    )
+    return encoder.slot_values(requests.where("is_valid"), "request_id")
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, candidate: training.Candidate) -> DataFrame:
     split = split_by_class(prepared_tasks(spark, data_dir, *FRAME_COLUMNS, ROW_KEY))
-    (model,) = training.fit_models(split.where("split = 'train'"), [candidate])
-    return model.score(split.drop(ROW_KEY)).selectExpr("*", "IF(delay_probability > 0.5D, 1, 0) AS predicted_class")
+    (model,) = training.fit_models(sides(split)[0], [candidate])
+    verdict = (F.col("delay_probability") > 0.5).cast("int")
+    return model.score(split.drop(ROW_KEY)).withColumn("predicted_class", verdict)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,40 +90,51 @@ def publish_best_model(
     """Compare the candidates on prepared tasks, save the winner to ``delay_model`` and write the reports."""
     spark = tasks.sparkSession
     comparison = training.compare_models(split_by_class(tasks), candidates)
-    leaderboard = comparison.leaderboard
-    comparison.winner.save(spark, f"{folder}/delay_model")
+    winner, leaderboard = comparison.winner, comparison.leaderboard
     reports = {
         "model_comparison": leaderboard.select("model_name", "model_rank", "train_rows", "test_rows", *_RESULTS),
         "confusion_matrices": metrics.confusion_cells(leaderboard, ["model_name"]),
         "classification_reports": metrics.class_report(leaderboard, ["model_name"]),
-        "feature_importance": comparison.winner.importances(spark),
+        "feature_importance": winner.importances(spark),
     }
-    return comparison.winner, write_reports(folder, reports)
+    written, _ = run_concurrently(
+        spark, lambda: write_reports(folder, reports), lambda: winner.save(spark, f"{folder}/delay_model")
+    )
+    return winner, written
 
 
-def train_delay_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_delay_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[training.Candidate] = training.STANDARD_CANDIDATES,
+) -> DataFrame:
     """Train three delay classifiers on one split, compare them on held-out tasks and save the best."""
     folder = output_folder(spark, output_dir, "train_delay_models")
-    _, reports = publish_best_model(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), folder)
+    _, reports = publish_best_model(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), folder, candidates)
     return reports["model_comparison"]
 
 
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and compare the models, and explain which encoded features drive the winner."""
-    folder = output_folder(spark, output_dir, "feature_importance")
-    _, reports = publish_best_model(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), folder)
-    return reports["feature_importance"]
+def _saved_model(spark: SparkSession, data_dir: str, folder: str, model_path: str | None) -> DelayModel:
+    """The model at ``model_path``. Without a path, the best model is first trained and saved in ``folder``."""
+    if model_path is None:
+        train_delay_models(spark, data_dir, folder)
+    return DelayModel.load(spark, model_path or f"{folder}/delay_model")
 
 
-def classify_requests(deliveries: DataFrame, model_path: str, folder: str) -> DataFrame:
-    """Predict every valid request from a saved model alone; writes ``predictions`` and ``invalid_requests``."""
-    model = DelayModel.load(deliveries.sparkSession, model_path)
-    requests = materialize(parse_requests(deliveries))
-    write_table(invalid_requests(requests), f"{folder}/invalid_requests")
-    predictions = model.score(requests.where("is_valid")).selectExpr(
-        "request_id", "task_id", "delay_probability", "IF(delay_probability >= 0.5D, 1, 0) AS predicted_class"
-    )
-    return write_table(predictions, f"{folder}/predictions")
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Explain which encoded features drive the winning delay model.
+
+    Uses the model saved at ``model_path``; without one, the best model is first trained and saved.
+    """
+    folder = output_folder(spark, output_dir, "feature_importance")
+    if model_path is None:
+        _, reports = publish_best_model(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), folder)
+    else:
+        reports = write_reports(folder, {"feature_importance": DelayModel.load(spark, model_path).importances(spark)})
+    return reports["feature_importance"]
 
 
 def classify_new_tasks(
@@ -123,27 +142,31 @@ def classify_new_tasks(
 ) -> DataFrame:
     """Predict for every scoring request whether its task will be delayed.
 
-    Uses the model saved at ``model_path``; without one, the best model is first trained and saved.
+    Uses the model saved at ``model_path`` and no training data; without a path, the best model is
+    first trained and saved. Writes ``predictions`` and the quarantine ``invalid_requests``.
     """
     folder = output_folder(spark, output_dir, "classify_new_tasks")
-    if model_path is None:
-        train_delay_models(spark, data_dir, folder)
-        model_path = f"{folder}/delay_model"
-    return classify_requests(read_table(spark, data_dir, "score_requests"), model_path, folder)
+    model, requests = run_concurrently(
+        spark,
+        lambda: _saved_model(spark, data_dir, folder, model_path),
+        lambda: materialize(score_requests(spark, data_dir)),
+    )
+    verdict = (F.col("delay_probability") >= 0.5).cast("int").alias("predicted_class")
+    predictions = model.score(requests.where("is_valid")).select("request_id", "task_id", "delay_probability", verdict)
+    tables = {"predictions": predictions, "invalid_requests": invalid_requests(requests)}
+    return write_reports(folder, tables, write_table)["predictions"]
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the logistic model, load it again and score every task with both copies."""
+    """Train the logistic model on all tasks, save it, load it again and score every task with both copies."""
     path = f"{output_folder(spark, output_dir, 'model_round_trip')}/delay_model"
     frame = prepared_tasks(spark, data_dir, *FRAME_COLUMNS, ROW_KEY)
-    (trained,) = training.fit_models(split_by_class(frame).where("split = 'train'"), [training.LOGISTIC])
+    (trained,) = training.fit_models(frame, [training.LOGISTIC])
     trained.save(spark, path)
     loaded = DelayModel.load(spark, path)
     scored = loaded.score(trained.score(frame).withColumnRenamed("delay_probability", "probability_before"))
-    named = f"{literal(loaded.name)} AS model_name"
-    return scored.selectExpr(
-        "site_id", "task_id", LABEL, named, "probability_before", "delay_probability AS probability_after"
-    )
+    after = F.col("delay_probability").alias("probability_after")
+    return scored.select("site_id", "task_id", LABEL, *named(model_name=loaded.name), "probability_before", after)
 
 
 def time_split_validation(
@@ -151,13 +174,13 @@ def time_split_validation(
 ) -> DataFrame:
     """Test the delay models on later tasks than they were trained on."""
     split, cutoff = split_by_time(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS, "task_start_time"))
-    return training.compare_models(split, candidates).leaderboard.selectExpr(
+    return training.compare_models(split, candidates).leaderboard.select(
         "model_name",
         "model_rank",
-        f"{literal(cutoff)} AS cutoff_time",
+        wall_clock(cutoff).alias("cutoff_time"),
         "train_rows",
         "test_rows",
-        "delayed_count AS test_delayed",
+        F.col("delayed_count").alias("test_delayed"),
         *_RESULTS,
     )
 
@@ -166,8 +189,10 @@ def train_site_models(spark: SparkSession, data_dir: str, output_dir: str | None
     """Train and evaluate a logistic model on each site's own history, and save them all to ``site_models``."""
     folder = output_folder(spark, output_dir, "train_site_models")
     frame = prepared_tasks(spark, data_dir, "site_id", *TRAINING_COLUMNS)
-    sites = Lookup(site_models.site_class_counts(frame), ["site_id"])
-    split = split_by_class(sites.attach_to(frame).where("trained").select(frame.columns), ["site_id"])
-    split = materialize(split)
-    models = write_table(site_models.fit_site_models(split.where("split = 'train'")), f"{folder}/site_models")
-    return site_models.evaluate_sites(sites.table, split.where("split = 'test'"), models)
+    sites, (train, test) = run_concurrently(
+        spark,
+        lambda: Lookup(site_models.site_class_counts(frame), ["site_id"]),
+        lambda: sides(split_by_class(frame, ["site_id"])),
+    )
+    models = write_table(site_models.fit_site_models(train, sites), f"{folder}/site_models")
+    return site_models.evaluate_sites(sites.table, test, models)

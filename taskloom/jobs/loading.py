@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskloom.jobs.inputs import prepared_tasks, task_log
+from taskloom.jobs.inputs import STORED_HISTORY, prepared_tasks, score_requests, task_log
 from taskloom.operators import cleaning, quality
 from taskloom.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TIME_COLUMNS
 from taskloom.sources import uploads
 from taskloom.sources.csv_files import write_csv, write_reports
-from taskloom.sources.requests import parse_requests
+from taskloom.sources.stored_history import store_history
 from taskloom.sources.tables import read_table
 from taskloom.sources.workspace import materialize, output_folder, write_table
 
@@ -25,17 +25,17 @@ def ingest_task_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir, "ingest_task_files")
     records = materialize(uploads.split_uploads(read_table(spark, data_dir, "task_files")))
-    quarantine = {
-        "rejected_files": uploads.rejected_files(uploads.upload_ledger(records)),
+    tables = {
+        "raw_tasks": uploads.loaded_tasks(records),
+        "rejected_files": uploads.rejected_files(records),
         "overlong_records": uploads.overlong_records(records),
     }
-    write_reports(folder, quarantine)
-    return write_table(uploads.loaded_tasks(records), f"{folder}/raw_tasks").drop("extra_values")
+    return write_reports(folder, tables, write_table)["raw_tasks"].drop("extra_values")
 
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the model's features from JSON scoring requests and flag the unusable ones."""
-    return parse_requests(read_table(spark, data_dir, "score_requests").drop("requested_at")).drop("payload")
+    return score_requests(spark, data_dir).drop("requested_at", "payload")
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,8 @@ def prepare_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Clean the task log, add the derived features and store the result as CSV in ``prepared_tasks``."""
     folder = output_folder(spark, output_dir, "prepare_tasks")
     return write_csv(prepared_tasks(spark, data_dir), f"{folder}/prepared_tasks")
+
+
+def store_prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a prepared copy of the task log beside it, which later jobs read for as long as the log is unchanged."""
+    return store_history(task_log(spark, data_dir), f"{data_dir}/{STORED_HISTORY}")

@@ -1,11 +1,13 @@
 """Jobs that profile employees, pose the reassignment study and judge planners' drafts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taskloom.jobs.inputs import current_scorecard, prepared_tasks
 from taskloom.plans import comparison, drafts, pricing, workforce
 from taskloom.plans.rules import PlanningRules
-from taskloom.plans.study import STUDY_INPUTS, Selection, Study
+from taskloom.plans.selection import STUDY_INPUTS, Selection, latest_tasks
+from taskloom.plans.study import Study
 from taskloom.sources.csv_files import write_reports
 from taskloom.sources.tables import read_table
 from taskloom.sources.workspace import materialize, output_folder
@@ -19,32 +21,39 @@ _PROFILE_COLUMNS = (
     "current_load_minutes",
     "position",
 )
+_TASK_COLUMNS = (
+    "task_start_time",
+    "department",
+    "task_type",
+    "priority_level",
+    "assigned_employee_id",
+    "estimated_time_minutes",
+)
 _PAIR_KEY = ("site_id", "task_id", "employee_id")
 _PAIR_COLUMNS = (*_PAIR_KEY, "department_match", pricing.COST, "current_load_normalized")
 
 
 def site_study(spark: SparkSession, data_dir: str, rules: PlanningRules = PlanningRules()) -> Study:
     """The reassignment study of every site in the task log."""
-    return Study(prepared_tasks(spark, data_dir, *STUDY_INPUTS), rules)
+    return Study.from_history(prepared_tasks(spark, data_dir, *STUDY_INPUTS), rules)
 
 
 def employee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every employee's workload, speed, lateness, cost rate and home department over all sites."""
     tasks = workforce.as_one_site(prepared_tasks(spark, data_dir, *workforce.PROFILE_INPUTS))
-    return workforce.rank_workforce(workforce.site_workforce(tasks)).selectExpr(*_PROFILE_COLUMNS)
+    return workforce.rank_workforce(workforce.site_workforce(tasks)).select(*_PROFILE_COLUMNS)
 
 
 def site_employee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each site's employees from that site's history, as the basis for planning it."""
     tasks = prepared_tasks(spark, data_dir, *workforce.PROFILE_INPUTS)
-    return workforce.rank_workforce(workforce.site_workforce(tasks)).selectExpr("site_id", *_PROFILE_COLUMNS)
+    return workforce.rank_workforce(workforce.site_workforce(tasks)).select("site_id", *_PROFILE_COLUMNS)
 
 
 def recent_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each site's 25 latest tasks for the reassignment study."""
-    facts = ("task_start_time", "department", "task_type", "priority_level", "assigned_employee_id", "estimated_time_minutes")
-    tasks = prepared_tasks(spark, data_dir, "site_id", "task_id", *facts)
-    return workforce.latest_tasks(tasks, PlanningRules.task_count).selectExpr("site_id", "task_id", "position", *facts)
+    tasks = prepared_tasks(spark, data_dir, "site_id", "task_id", *_TASK_COLUMNS)
+    return latest_tasks(tasks, PlanningRules.task_count).select("site_id", "task_id", "position", *_TASK_COLUMNS)
 
 
 def eligible_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +67,7 @@ def candidate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     history = prepared_tasks(spark, data_dir, *STUDY_INPUTS)
     selection = Selection.from_history(history)
     rates = workforce.typical_cost_rates(selection.profiles, history)
-    return workforce.with_cost_rates(workforce.ranked_shortlist(selection.eligible).join(rates, "site_id")).selectExpr(
+    return workforce.with_cost_rates(selection.ranked_candidates().join(rates, "site_id")).select(
         "site_id",
         "assigned_employee_id",
         "pool_position",
@@ -74,26 +83,25 @@ def candidate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assignment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost every possible pairing of a recent task with a candidate of its site."""
-    return site_study(spark, data_dir).pairs().selectExpr(*_PAIR_COLUMNS)
+    return site_study(spark, data_dir).pairs().select(*_PAIR_COLUMNS)
 
 
 def compatible_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow only pairings within a department, falling back to all pairings where a site has none."""
     study = site_study(spark, data_dir, PlanningRules(within_departments=True))
-    return study.pairs().selectExpr(*_PAIR_COLUMNS, "compatibility_enforced")
+    return study.pairs().select(*_PAIR_COLUMNS, "compatibility_enforced")
 
 
 def pair_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each recent task's delay risk under each candidate, adjusted for their record, load and department."""
     pairs = pricing.with_risk(site_study(spark, data_dir).pairs(), current_scorecard(spark, data_dir))
-    return pairs.selectExpr(*_PAIR_KEY, pricing.COST, "base_predicted_delay_risk", pricing.RISK)
+    return pairs.select(*_PAIR_KEY, pricing.COST, "base_predicted_delay_risk", pricing.RISK)
 
 
 def planning_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many new minutes each candidate can take."""
-    return site_study(spark, data_dir).candidates.selectExpr(
-        "site_id", "employee_id AS assigned_employee_id", "base_capacity_minutes", "planning_capacity_minutes"
-    )
+    candidates, employee = site_study(spark, data_dir).candidates, F.col("employee_id").alias("assigned_employee_id")
+    return candidates.select("site_id", employee, "base_capacity_minutes", "planning_capacity_minutes")
 
 
 def planning_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +155,7 @@ def reassignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each site's original and drafted assignment on the weighted goal of risk, cost and balance."""
     objectives = comparison.plan_objectives(comparison.employee_loads(*_assessed(spark, data_dir)))
-    return objectives.selectExpr("site_id", "scenario", "risk_term", "cost_term", "balance_term", "objective", "feasible")
+    return objectives.select("site_id", "scenario", "risk_term", "cost_term", "balance_term", "objective", "feasible")
 
 
 def scenario_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskloom.functions.sql import small_table
 from taskloom.jobs.inputs import current_scorecard, prepared_tasks, stored_scorecards
 from taskloom.prediction import metrics
 from taskloom.prediction.scorecards import score_with_each
@@ -12,12 +11,11 @@ _BY_MODEL = ["model_name"]
 
 
 def _scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every task under every scorecard, plus one unlabelled row that lists a scorecard even without tasks."""
+    """Every task under every scorecard, with probabilities to nine decimals."""
     scorecards = stored_scorecards(spark, data_dir)
     scored = score_with_each(prepared_tasks(spark, data_dir, *FEATURES, LABEL), scorecards)
-    names = small_table(spark, [(name,) for name in scorecards], "model_name STRING")
-    columns = ("model_name", "department", LABEL, f"{metrics.to_nine_decimals()} AS delay_probability")
-    return scored.selectExpr(*columns).unionByName(names, allowMissingColumns=True)
+    steady = scored.select("model_name", "department", LABEL, metrics.steady_probability().alias("delay_probability"))
+    return metrics.listing_all(steady, scorecards)
 
 
 def score_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskloom.functions.sql import small_table
-from taskloom.jobs.inputs import current_scorecard, task_log
+from taskloom.jobs.inputs import current_scorecard, prepared_history, prepared_tasks
+from taskloom.jobs.learning import TRAINING_COLUMNS
 from taskloom.operators.cleaning import clean_arrivals
-from taskloom.operators.features import prepare_history
 from taskloom.plans import backlog, workforce
+from taskloom.prediction.models import DelayModel
+from taskloom.prediction.training import LOGISTIC, fit_models
 from taskloom.schema import NUMERIC_COLUMNS
-from taskloom.sources.tables import stream_table
+from taskloom.sources.tables import small_table, stream_table
 from taskloom.sources.workspace import output_folder, write_once
 from taskloom.streaming import feed, intake
 from taskloom.streaming.dispatch import Dispatcher
@@ -27,7 +28,7 @@ def _starting_point(
 ) -> tuple[Callable[[], DataFrame], dict[str, float]]:
     """The prepared history, on demand, and its medians. A resumed job reads these back instead of the log."""
     wanted = None if columns is None else list(dict.fromkeys([*columns, *NUMERIC_COLUMNS]))
-    history = cache(lambda: prepare_history(task_log(spark, data_dir), wanted))
+    history = cache(lambda: prepared_history(spark, data_dir, wanted))
     medians = write_once(
         spark, f"{folder}/medians", lambda: small_table(spark, history().medians.items(), "name STRING, median DOUBLE")
     )
@@ -47,12 +48,32 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return scoring.read("predictions")
 
 
+def stream_classify_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Score arriving requests with a trained model and append each prediction once.
+
+    Uses the model saved at ``model_path``. Without one, the first run trains the logistic model on
+    the history and saves it, and later runs keep to that model.
+    """
+    folder = output_folder(spark, output_dir, "stream_classify_requests")
+    own_path = f"{folder}/delay_model"
+    if model_path is None and not DelayModel.is_saved(spark, own_path):
+        (trained,) = fit_models(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), [LOGISTIC])
+        trained.save(spark, own_path)
+    model = DelayModel.load(spark, model_path or own_path)
+    scoring = intake.request_scoring(stream_table(spark, data_dir, "score_requests"), model, folder)
+    catch_up(scoring.writer())
+    return scoring.read("predictions")
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV exports as they are uploaded and keep a ledger of what each one added."""
     folder = output_folder(spark, output_dir, "stream_ingest_files")
     loading = intake.upload_intake(stream_table(spark, data_dir, "task_files"), folder)
     catch_up(loading.writer())
-    return loading.read("ledger").select("file_id", "site_id", "status", "loaded_rows", "quarantined_rows", "loaded_cost")
+    ledger = loading.read("ledger")
+    return ledger.select("file_id", "site_id", "status", "loaded_rows", "quarantined_rows", "loaded_cost")
 
 
 def stream_prepare_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

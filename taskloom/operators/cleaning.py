@@ -1,24 +1,31 @@
-"""From exported text to a typed task table without repeated rows or gaps."""
+"""From exported text to a typed task table without repeated rows or gaps.
+
+The steps that convert or fill columns skip those that a table lacks, so they also serve narrow projections.
+"""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from taskloom.functions.columns import exact_column
 from taskloom.functions.parsing import null_if_missing, parse_delay_flag, parse_number, parse_time
-from taskloom.functions.sql import leading, listed, literal, query, quote
 from taskloom.operators.ordering import column_medians
 from taskloom.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, TASK_COLUMNS, TIME_COLUMNS, UNKNOWN
 from taskloom.sources.workspace import materialize
 
-OVERRAN = "actual_time_minutes > estimated_time_minutes"
+
+@cache
+def _conversion(function: Callable[[Column], Column], name: str) -> Column:
+    """``function`` of a column. Expressions are immutable and take many calls to the JVM, so each is built once."""
+    return function(exact_column(name))
 
 
-def _replace(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Recompute, in place, those of the named columns that the table has."""
-    if expressions.keys().isdisjoint(table.columns):
-        return table
-    return table.selectExpr(*(f"{expressions.get(name, quote(name))} AS {quote(name)}" for name in table.columns))
+def _convert(table: DataFrame, names: Iterable[str], function: Callable[[Column], Column]) -> DataFrame:
+    conversions = {name: _conversion(function, name) for name in names if name in table.columns}
+    return table.withColumns(conversions) if conversions else table
 
 
 def conformed_names(headers: Sequence[str]) -> list[str]:
@@ -37,43 +44,69 @@ def conformed_names(headers: Sequence[str]) -> list[str]:
 
 def conform_columns(raw: DataFrame) -> DataFrame:
     """Give the task columns their standard names and make them text, as in an export."""
-    renamed = zip(map(quote, raw.columns), conformed_names(raw.columns))
-    return raw.selectExpr(*(f"{f'string({old})' if new in TASK_COLUMNS else old} AS {quote(new)}" for old, new in renamed))
+    names = conformed_names(raw.columns)
+    renamed = raw if names == raw.columns else raw.toDF(*names)
+    typed = [name for name, kind in renamed.dtypes if name in TASK_COLUMNS and kind != "string"]
+    return renamed.withColumns({name: F.col(name).cast("string") for name in typed}) if typed else renamed
 
 
 def blank_missing_markers(raw: DataFrame) -> DataFrame:
     """Turn markers such as ``N/A`` into null in every text column."""
-    return _replace(raw, {name: null_if_missing(quote(name)) for name, kind in raw.dtypes if kind == "string"})
+    return _convert(raw, [name for name, kind in raw.dtypes if kind == "string"], null_if_missing)
 
 
 def parse_numbers(tasks: DataFrame) -> DataFrame:
     """Parse the minutes, workload and cost; junk becomes null."""
-    return _replace(tasks, {column: parse_number(column) for column in NUMERIC_COLUMNS})
+    return _convert(tasks, NUMERIC_COLUMNS, parse_number)
 
 
 def parse_times(tasks: DataFrame) -> DataFrame:
     """Parse the start and end times; junk becomes null."""
-    return _replace(tasks, {column: parse_time(column) for column in TIME_COLUMNS})
+    return _convert(tasks, TIME_COLUMNS, parse_time)
 
 
 def parse_flags(tasks: DataFrame) -> DataFrame:
     """Parse the delay flag to 0 or 1; an unknown spelling becomes null."""
-    return _replace(tasks, {"delay_flag": parse_delay_flag("delay_flag")})
+    return _convert(tasks, ["delay_flag"], parse_delay_flag)
 
 
-def fill_categories(tasks: DataFrame) -> DataFrame:
-    """Put "Unknown" in place of missing ids and categories."""
-    return _replace(tasks, {column: f"coalesce({column}, {literal(UNKNOWN)})" for column in CATEGORY_COLUMNS})
+def overran() -> Column:
+    """Whether a task took longer than its estimate."""
+    return F.col("actual_time_minutes") > F.col("estimated_time_minutes")
 
 
-def fill_numbers(tasks: DataFrame, medians: Mapping[str, float]) -> DataFrame:
-    """Put each numeric column's median in its gaps."""
-    return _replace(tasks, {column: f"coalesce({column}, {literal(median)})" for column, median in medians.items()})
+def fill_gaps(typed: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    """Fill numbers with their medians, ids and categories with "Unknown", and flags from the filled minutes.
 
+    A stated flag wins even if the minutes disagree. Times may stay null.
+    """
+    fills = {**medians, **dict.fromkeys(CATEGORY_COLUMNS, UNKNOWN)}
+    needed = {name: fill for name, fill in fills.items() if name in typed.columns}
+    filled = typed.fillna(needed) if needed else typed
+    if "delay_flag" not in typed.columns:
+        return filled
+    return filled.withColumn("delay_flag", F.coalesce("delay_flag", overran().cast("double")))
 
-def fill_flags(tasks: DataFrame) -> DataFrame:
-    """Derive a missing delay flag from the minutes. A stated flag wins even if they disagree."""
-    return _replace(tasks, {"delay_flag": f"coalesce(delay_flag, IF({OVERRAN}, 1D, 0D))"})
+
+@cache
+def _record_hashes(dtypes: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    """Two 64-bit hashes of a record whose numbers are parsed and whose ``_texts`` keeps their spellings.
+
+    ``xxhash64`` skips nulls, which would let values slide between columns, so every null gets a stand-in.
+    """
+    content, blank = [], F.lit("")
+    for name, kind in dtypes:
+        value = exact_column(name)
+        if name in NUMERIC_COLUMNS:
+            content += [value, F.when(value.isNull(), F.coalesce(f"_texts.{name}", blank))]
+        elif kind in ("string", "int", "bigint"):
+            # Integers count as their digits, so a record has one key whether it comes from a table or from CSV.
+            content.append(F.coalesce(value.cast("string"), blank))
+        elif kind.startswith(("array", "map", "struct")):
+            content.append(F.coalesce(F.to_json(value), blank))
+        else:
+            content += [value, value.isNull()]
+    return {ROW_KEY: F.xxhash64(F.lit(1), *content), "_row_check": F.xxhash64(F.lit(2), *content)}
 
 
 def distinct_records(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -81,34 +114,16 @@ def distinct_records(raw: DataFrame, columns: Sequence[str] | None = None) -> Da
 
     Records are compared on all their columns: numbers by value where they parse, the rest as text.
     Only ``columns`` (default: all; may include ``ROW_KEY``) cross the shuffle. A 128-bit hash of the
-    whole record stands in for the others, so a narrow report never shuffles long remarks.
+    whole record stands in for the others, so a narrow report never shuffles long remarks. Copies
+    are merged before the shuffle, so even a record that is a third of the table overloads no task.
     """
     records = conform_columns(raw)
-    values, content = [], []
-    # xxhash64 skips nulls, which would let values slide between columns, so every null gets a stand-in.
-    for name, kind in records.dtypes:
-        column = quote(name)
-        if name in NUMERIC_COLUMNS:
-            values += [f"{column} AS _{name}_text", f"{parse_number(column)} AS {column}"]
-            content += [column, f"IF({column} IS NULL, coalesce({null_if_missing(f'_{name}_text')}, ''), NULL)"]
-        elif kind == "string":
-            values.append(f"{null_if_missing(column)} AS {column}")
-            content.append(f"coalesce({column}, '')")
-        else:
-            values.append(column)
-            content.append(f"coalesce(string({column}), '')" if "<" in kind else f"{column}, {column} IS NULL")
-    kept = [quote(name) for name in (records.columns if columns is None else columns)]
-    carried = leading([column for column in kept if column != quote(ROW_KEY)])
-    return query(
-        f"""
-        WITH hashed AS (
-            SELECT {carried} xxhash64(1, _content) AS {ROW_KEY}, xxhash64(2, _content) AS _row_check
-            FROM (SELECT *, struct({listed(*content)}) AS _content FROM (SELECT {listed(*values)} FROM records))
-        )
-        SELECT {leading(kept)} count(*) AS copies FROM hashed GROUP BY {carried} {ROW_KEY}, _row_check
-        """,
-        records=records,
-    )
+    parsed = parse_numbers(blank_missing_markers(records).withColumn("_texts", F.struct(*NUMERIC_COLUMNS)))
+    hashes = _record_hashes(tuple(records.dtypes))
+    kept = records.columns if columns is None else columns
+    helpers = [name for name in hashes if name not in kept]
+    groups = parsed.withColumns(hashes).groupBy(*map(exact_column, kept), *helpers)
+    return groups.agg(F.count("*").alias("copies")).drop(*helpers)
 
 
 def complete_records(records: DataFrame) -> DataFrame:
@@ -126,11 +141,6 @@ def typed_history(raw: DataFrame, columns: Sequence[str] | None = None) -> tuple
     return typed, column_medians(typed, numeric) if numeric else {}
 
 
-def fill_gaps(typed: DataFrame, medians: Mapping[str, float]) -> DataFrame:
-    """Fill numbers, then flags from the filled minutes, then categories. Times may stay null."""
-    return fill_categories(fill_flags(fill_numbers(typed, medians)))
-
-
 def clean_history(raw: DataFrame) -> DataFrame:
     """Clean a whole export: drop repeats, parse values and fill gaps. Extra columns pass through."""
     return fill_gaps(*typed_history(raw))

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import leading, listed, literal, literals, query, quote
+from taskloom.functions.arithmetic import clip, finite
+from taskloom.functions.columns import exact_column
+from taskloom.operators.cleaning import overran
 from taskloom.operators.joins import Lookup
 from taskloom.operators.ordering import exact_quantiles
+from taskloom.schema import MINUTE_COLUMNS
+from taskloom.sources.tables import small_table
 
 BINS = 25
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -16,154 +21,121 @@ WHISKER_REACH = 1.5
 QUARTILE_ACCURACY = 500
 
 
-def _bin(position: str, bins: int) -> str:
-    return f"int(least(greatest(floor({position}), 0), {bins - 1}))"
+def _bin(offset: Column, width: float, bins: int) -> Column:
+    """Which of ``bins`` equal parts of ``width`` an offset falls in; the outer bins take what lies beyond."""
+    return clip(F.floor(bins * offset / width), 0, bins - 1).cast("int") if width > 0 else F.lit(0)
 
 
-def histogram(table: DataFrame, value: str, bins: int = BINS) -> DataFrame:
-    """Count a SQL expression's values in equal bins from its minimum to its maximum.
+def histogram(table: DataFrame, value: Column, bins: int = BINS) -> DataFrame:
+    """Count an expression's values in equal bins from its minimum to its maximum.
 
     Empty bins are listed, the last bin includes the maximum, and a constant is given a range of 1.
+    Without values there are no bins.
     """
-    values = table.selectExpr(f"double({value}) AS value").where("value IS NOT NULL")
-    low, high = values.selectExpr("coalesce(min(value), 0D)", "coalesce(max(value), 0D)").head()
+    values = table.select(value.cast("double").alias("value")).dropna()
+    size, low, high = values.agg(F.count("*"), F.min("value"), F.max("value")).fillna(0).head()
     if low == high:
         low, high = low - 0.5, high + 0.5
-    start, width = literal(low), literal(high - low)
-    return query(
-        f"""
-        WITH counts AS (
-            SELECT {_bin(f"try_divide({bins} * (value - {start}), {width})", bins)} AS bin, 1 AS weight FROM entries
-            UNION ALL
-            SELECT explode(sequence(0, {bins - 1})), 0 FROM (SELECT value FROM entries LIMIT 1)
+    hits = values.select(_bin(F.col("value") - low, high - low, bins).alias("bin"), F.lit(1).alias("weight"))
+    all_bins = table.sparkSession.range(0, bins if size else 0, numPartitions=1)
+    return (
+        hits.union(all_bins.select(F.col("id").cast("int"), F.lit(0)))
+        .groupBy("bin")
+        .agg(
+            (low + F.col("bin") * (high - low) / bins).alias("lower_edge"),
+            (low + (F.col("bin") + 1) * (high - low) / bins).alias("upper_edge"),
+            F.sum("weight").alias("task_count"),
         )
-        SELECT bin, {start} + bin * {width} / {bins} AS lower_edge,
-               {start} + (bin + 1) * {width} / {bins} AS upper_edge, sum(weight) AS task_count
-        FROM counts GROUP BY bin
-        """,
-        entries=values,
     )
 
 
 def duration_bins(tasks: DataFrame, bins: int = BINS) -> DataFrame:
     """The histogram of durations by the clock, or of the recorded minutes where times are unusable."""
-    return histogram(tasks, "coalesce(task_duration_from_timestamps, actual_time_minutes)", bins)
+    return histogram(tasks, F.coalesce("task_duration_from_timestamps", "actual_time_minutes"), bins)
 
 
 def estimate_grid(tasks: DataFrame, bins: int = BINS) -> DataFrame:
     """The scatter of actual against estimated minutes as counts in a square grid that starts at 0."""
-    (top,) = tasks.selectExpr("coalesce(max(greatest(estimated_time_minutes, actual_time_minutes)), 0D)").head()
-
-    def cell(column: str) -> str:
-        return _bin(f"IF({literal(top)} > 0, {bins} * {column} / {literal(top)}, 0)", bins)
-
-    return query(
-        f"""
-        SELECT {cell("estimated_time_minutes")} AS estimated_bin, {cell("actual_time_minutes")} AS actual_bin,
-               count(*) AS task_count, count_if(actual_time_minutes > estimated_time_minutes) AS overrun_count,
-               {literal(top)} AS axis_max
-        FROM tasks GROUP BY estimated_bin, actual_bin
-        """,
-        tasks=tasks,
+    top = tasks.agg(F.max(F.greatest(*MINUTE_COLUMNS))).head()[0] or 0.0
+    cell = {
+        "estimated_bin": _bin(F.col("estimated_time_minutes"), top, bins),
+        "actual_bin": _bin(F.col("actual_time_minutes"), top, bins),
+    }
+    return (
+        tasks.withColumns(cell)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("task_count"), F.count_if(overran()).alias("overrun_count"))
+        .withColumn("axis_max", F.lit(top))
     )
 
 
 def whiskers(values: DataFrame, by: Sequence[str], count_name: str) -> DataFrame:
     """Box-plot statistics from rows that hold a ``value`` and their group's quartiles."""
-    reach = f"{literal(WHISKER_REACH)} * (q3 - q1)"
-    return query(
-        f"""
-        SELECT {leading(by)} count(value) AS {count_name}, q1, median, q3,
-               least(min(IF(value >= q1 - {reach}, value, NULL)), q1) AS whisker_low,
-               greatest(max(IF(value <= q3 + {reach}, value, NULL)), q3) AS whisker_high,
-               count_if(value < q1 - {reach} OR value > q3 + {reach}) AS outlier_count
-        FROM entries GROUP BY {leading(by)} q1, median, q3
-        """,
-        entries=values,
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    low_fence, high_fence = q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
+    boxes = values.groupBy(*by, *QUARTILES).agg(
+        F.count(value).alias(count_name),
+        F.least(F.min(F.when(value >= low_fence, value)), q1).alias("whisker_low"),
+        F.greatest(F.max(F.when(value <= high_fence, value)), q3).alias("whisker_high"),
+        F.count_if(~value.between(low_fence, high_fence)).alias("outlier_count"),
     )
+    return boxes.select(*by, count_name, *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
 
 
 def box_stats(tasks: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of a column, for groups of any size."""
-    values = tasks.selectExpr(*by, f"{column} AS value")
+    values = tasks.select(*by, F.col(column).alias("value"))
     return whiskers(Lookup(exact_quantiles(values, by, QUARTILES), by).attach_to(values), by, "task_count")
 
 
 def outliers(tasks: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """The rows beyond their group's whiskers, with the ``side`` and the ``minutes_beyond``."""
-    bounds = Lookup(box_stats(tasks, by, column).select(*by, "whisker_low", "whisker_high"), by)
+    value, low, high = F.col(column), F.col("whisker_low"), F.col("whisker_high")
+    bounds = Lookup(box_stats(tasks, by, column).select(*by, low, high), by)
     return (
         bounds.attach_to(tasks)
-        .where(f"{column} < whisker_low OR {column} > whisker_high")
-        .selectExpr(
-            *map(quote, tasks.columns),
-            f"IF({column} < whisker_low, 'low', 'high') AS side",
-            f"greatest(whisker_low - {column}, {column} - whisker_high) AS minutes_beyond",
+        .where(~value.between(low, high))
+        .select(
+            *map(exact_column, tasks.columns),
+            F.when(value < low, "low").otherwise("high").alias("side"),
+            F.greatest(low - value, value - high).alias("minutes_beyond"),
         )
     )
 
 
 def sketched_quartiles(tasks: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Exact extremes and approximate quartiles of a column per group, in one pass."""
-    return query(
-        f"""
-        WITH sketched AS (
-            SELECT {leading(by)} count(*) AS task_count, min({column}) AS min_minutes, max({column}) AS max_minutes,
-                   percentile_approx({column}, array({literals(QUARTILES.values())}), {QUARTILE_ACCURACY}) AS quartiles
-            FROM tasks GROUP BY ALL
-        )
-        SELECT {leading(by)} task_count, min_minutes,
-               quartiles[0] AS q1, quartiles[1] AS median, quartiles[2] AS q3, max_minutes
-        FROM sketched
-        """,
-        tasks=tasks,
+    quartiles = F.percentile_approx(column, list(QUARTILES.values()), QUARTILE_ACCURACY)
+    return tasks.groupBy(*by).agg(
+        F.count("*").alias("task_count"),
+        F.min(column).alias("min_minutes"),
+        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+        F.max(column).alias("max_minutes"),
     )
 
 
 def correlations(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson's coefficient of every two columns (default: all int and double ones) where both are known.
 
-    One pass gives means and covariances for each pattern of nulls. A pair's coefficient pools the
-    few patterns in which both columns are known. It is null if either is constant there.
+    One pass aggregates the upper triangle, which is then mirrored. A coefficient is null if either
+    column is constant on the pair's rows, where Spark's ``corr`` would fail.
     """
     columns = columns or [name for name, kind in table.dtypes if kind in ("int", "double")]
-    numbers = [f"double({quote(column)})" for column in columns]
-    return query(
-        f"""
-        WITH spread AS (
-            SELECT concat({listed(*(f"IF({number} IS NULL, '-', 'x')" for number in numbers))}) AS _pattern, *
-            FROM measured
-        ), moments AS (
-            SELECT _pattern, _slot, count(*) AS size, avg(_value) AS mean, min(_value) AS low, max(_value) AS high,
-                   array({listed(*(f"covar_pop(_value, {number})" for number in numbers))}) AS covariances
-            FROM spread LATERAL VIEW posexplode(array({listed(*numbers)})) AS _slot, _value
-            GROUP BY _pattern, _slot
-        ), patterns AS (
-            SELECT size, collect_list(struct(_slot AS slot, mean, low, high, covariances)) AS measures
-            FROM moments GROUP BY _pattern, size
-        ), cells AS (
-            SELECT a.slot AS slot_a, b.slot AS slot_b, size, a, b,
-                   a.mean - sum(size * a.mean) OVER cell / sum(size) OVER cell AS shift_a,
-                   b.mean - sum(size * b.mean) OVER cell / sum(size) OVER cell AS shift_b
-            FROM patterns LATERAL VIEW explode(measures) AS a LATERAL VIEW explode(measures) AS b
-            WHERE a.mean IS NOT NULL AND b.mean IS NOT NULL
-            WINDOW cell AS (PARTITION BY a.slot, b.slot)
-        ), pooled AS (
-            SELECT slot_a, slot_b, sum(size) AS pair_count,
-                   IF(min(a.low) < max(a.high) AND min(b.low) < max(b.high), try_divide(
-                       sum(size * (a.covariances[slot_b] + shift_a * shift_b)),
-                       sqrt(sum(size * (a.covariances[slot_a] + shift_a * shift_a)))
-                           * sqrt(sum(size * (b.covariances[slot_b] + shift_b * shift_b)))), NULL) AS r
-            FROM cells WHERE slot_a <= slot_b GROUP BY slot_a, slot_b
-        ), matrix AS (
-            SELECT column_a, column_b, least(i, j) AS slot_a, greatest(i, j) AS slot_b
-            FROM (SELECT array({literals(columns)}) AS names)
-            LATERAL VIEW posexplode(names) AS i, column_a LATERAL VIEW posexplode(names) AS j, column_b
-        )
-        SELECT column_a, column_b, coalesce(pair_count, 0) AS pair_count,
-               CASE WHEN r IS NULL OR isnan(r) THEN NULL WHEN slot_a = slot_b THEN 1D
-                    ELSE greatest(least(r, 1D), -1D) END AS correlation
-        FROM matrix LEFT JOIN pooled USING (slot_a, slot_b)
-        """,
-        measured=table,
+    cells = (
+        table.select(F.array(*map(exact_column, columns)).cast("array<double>").alias("measures"))
+        .select("measures", F.posexplode("measures").alias("slot_a", "a"))
+        .select("slot_a", "a", F.posexplode("measures").alias("slot_b", "b"))
+        .where("slot_a <= slot_b AND a IS NOT NULL AND b IS NOT NULL")
+    )
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = finite(F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
+    exact = F.when(F.col("slot_a") == F.col("slot_b"), 1.0).otherwise(clip(pearson, -1.0, 1.0))
+    triangle = cells.groupBy("slot_a", "slot_b").agg(
+        F.count("*").alias("pair_count"), F.when(both_vary & pearson.isNotNull(), exact).alias("correlation")
+    )
+    matrix = small_table(
+        table.sparkSession,
+        [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "column_a STRING, column_b STRING, slot_a INT, slot_b INT",
     )
+    return matrix.join(triangle, ["slot_a", "slot_b"], "left").drop("slot_a", "slot_b").fillna({"pair_count": 0})

@@ -1,70 +1,54 @@
 """Delay, duration, calendar, efficiency and cost features of cleaned tasks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from taskloom.functions.calendar import day_name, minutes_between
-from taskloom.functions.sql import quote
-from taskloom.operators.cleaning import fill_gaps, typed_history
-from taskloom.schema import TIME_COLUMNS
+from taskloom.schema import LABEL, MINUTE_COLUMNS, TIME_COLUMNS
 
 
 class Derivation(NamedTuple):
-    """A feature's SQL over a cleaned task, and the raw columns that its value depends on."""
+    """The cleaned columns that a feature depends on, and the function of them that gives it."""
 
-    expression: str
     inputs: tuple[str, ...]
+    compute: Callable[..., Column]
 
 
-class History(NamedTuple):
-    """Prepared tasks and the medians that filled their numeric gaps."""
+def _overrun(estimated: Column, actual: Column) -> Column:
+    return actual - estimated
 
-    tasks: DataFrame
-    medians: dict[str, float]
 
+def _positive_overrun(estimated: Column, actual: Column) -> Column:
+    return F.when(actual < estimated, 0.0).otherwise(actual - estimated)
 
-_MINUTES = ("estimated_time_minutes", "actual_time_minutes")
-_START = ("task_start_time",)
-_OVERRUN = "actual_time_minutes - estimated_time_minutes"
 
-DERIVED = {
-    "calculated_delay_minutes": Derivation(_OVERRUN, _MINUTES),
-    "is_delayed_binary": Derivation("IF(delay_flag > 0, 1, 0)", ("delay_flag",)),
-    "task_duration_from_timestamps": Derivation(
-        f"IF(task_end_time >= task_start_time, {minutes_between(*TIME_COLUMNS)}, NULL)", TIME_COLUMNS
-    ),
-    "start_hour": Derivation("hour(task_start_time)", _START),
-    "start_dayofweek": Derivation("weekday(task_start_time)", _START),
-    "start_day_name": Derivation(day_name("task_start_time"), _START),
-    "task_efficiency": Derivation("try_divide(estimated_time_minutes, actual_time_minutes)", _MINUTES),
-    "cost_per_minute": Derivation(
-        "try_divide(cost_per_task, actual_time_minutes)", ("cost_per_task", "actual_time_minutes")
-    ),
-    "positive_delay_minutes": Derivation(f"IF({_OVERRUN} < 0, 0D, {_OVERRUN})", _MINUTES),
-}
+def _label(flag: Column) -> Column:
+    return F.when(flag > 0, 1).otherwise(0)
 
 
-def derive_features(tasks: DataFrame, names: Iterable[str] = DERIVED) -> DataFrame:
-    """Append the named features (default: all nine) to a table or stream of cleaned tasks."""
-    return tasks.selectExpr("*", *(f"{DERIVED[name].expression} AS {name}" for name in names))
+def _duration(start: Column, end: Column) -> Column:
+    return F.when(end >= start, minutes_between(start, end))
 
 
-def _raw_inputs(columns: Sequence[str]) -> list[str]:
-    """The raw columns behind some prepared ones. A flag needs the minutes that fill its gaps."""
-    inputs = [source for name in columns for source in (DERIVED[name].inputs if name in DERIVED else (name,))]
-    return list(dict.fromkeys([*inputs, *(_MINUTES if "delay_flag" in inputs else ())]))
+_START = ("task_start_time",)
 
+DERIVED = {
+    "calculated_delay_minutes": Derivation(MINUTE_COLUMNS, _overrun),
+    LABEL: Derivation(("delay_flag",), _label),
+    "task_duration_from_timestamps": Derivation(TIME_COLUMNS, _duration),
+    "start_hour": Derivation(_START, F.hour),
+    "start_dayofweek": Derivation(_START, F.weekday),
+    "start_day_name": Derivation(_START, day_name),
+    "task_efficiency": Derivation(MINUTE_COLUMNS, F.try_divide),
+    "cost_per_minute": Derivation(("cost_per_task", "actual_time_minutes"), F.try_divide),
+    "positive_delay_minutes": Derivation(MINUTE_COLUMNS, _positive_overrun),
+}
 
-def prepare_history(raw: DataFrame, columns: Sequence[str] | None = None) -> History:
-    """Clean an export and derive its features.
 
-    Naming the wanted ``columns`` changes no value but shuffles, parses and stores only what they need.
-    """
-    if columns is None:
-        typed, medians = typed_history(raw)
-        return History(derive_features(fill_gaps(typed, medians)), medians)
-    typed, medians = typed_history(raw, _raw_inputs(columns))
-    tasks = derive_features(fill_gaps(typed, medians), [name for name in columns if name in DERIVED])
-    return History(tasks.selectExpr(*map(quote, columns)), medians)
+def derive_features(tasks: DataFrame, names: Iterable[str] = tuple(DERIVED)) -> DataFrame:
+    """Append the named features (default: all nine) to a table or stream of cleaned tasks."""
+    features = {name: DERIVED[name].compute(*map(F.col, DERIVED[name].inputs)) for name in names}
+    return tasks.withColumns(features) if features else tasks

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.sources.workspace import materialize, scratch_path, stored_bytes, write_table
+from taskloom.sources.workspace import materialize, reads_at_most
 
 # A lookup is broadcast whole only if its Parquet files are no larger than this.
 BROADCAST_BYTES = 8 * 1024**2
@@ -17,18 +17,28 @@ class Lookup:
     """A stored table with at most one row per key, to be joined to a large and skewed one."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        path = scratch_path(table.sparkSession)
         self.keys = list(keys)
-        self.table = write_table(table, path)
-        self._fits_broadcast = stored_bytes(table.sparkSession, path) <= BROADCAST_BYTES
+        self.table = materialize(table)
+        self._fits_broadcast = reads_at_most(self.table, BROADCAST_BYTES)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the lookup without sending all rows of a frequent key to one task."""
+        """Join ``rows`` to the lookup without sending all rows of a frequent key to one task.
+
+        If the lookup is too large to broadcast, the rows of the most frequent keys still stay where
+        they are and meet a broadcast of their few entries. Only the other rows are shuffled.
+        """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         busiest = rows.groupBy(self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot_keys = F.broadcast(materialize(busiest.select(self.keys)))
-        hot_lookup = F.broadcast(self.table.join(hot_keys, self.keys, "left_semi"))
-        hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_lookup, self.keys, how)
+        hot_entries = F.broadcast(self.table.join(hot_keys, self.keys, "left_semi"))
+        hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_entries, self.keys, how)
         rest = rows.join(hot_keys, self.keys, "left_anti").join(self.table, self.keys, how)
         return hot.unionByName(rest)
+
+
+def join_groups(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on ``keys`` under which null equals null, as it does in ``groupBy``."""
+    twins = {key: f"_same_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(figures.withColumnsRenamed(twins), same_group).drop(*twins.values())

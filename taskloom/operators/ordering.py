@@ -1,113 +1,127 @@
-"""Exact quantiles and ranks for groups of any size.
+"""Exact quantiles, ranks and top rows for groups of any size.
 
 Spark's ``percentile`` gathers a group's distinct values in one buffer, and a window sorts a whole
-group in one task. Here values are counted in narrow ordered blocks instead. The block totals tell
-which block holds a wanted position, and only that block is sorted.
+group in one task. Here values are counted in narrow ordered *blocks* instead. The block sizes tell
+which block holds a wanted position, and only that block's distinct values are sorted.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
-
-from taskloom.functions.sql import leading, listed, literal, partition_by, query, same_keys
-from taskloom.sources.workspace import materialize
-
-# Never decreases as the value grows. Numbers in one block agree in about their first four digits.
-MAGNITUDE_BLOCK = "floor(signum(value) * log1p(abs(value)) * 16384)"
-
-
-def _wanted_blocks(values: DataFrame, keys: Sequence[str], positions: Sequence[str], block: str) -> DataFrame:
-    """The blocks that hold one of the positions, with their extremes and the number of values before them."""
-    holds = " OR ".join(f"({position}) BETWEEN earlier AND earlier + size - 1" for position in positions)
-    in_order = f"{partition_by(keys)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return query(
-        f"""
-        WITH blocks AS (
-            SELECT {leading(keys)} {block} AS block, count(*) AS size, min(value) AS low, max(value) AS high
-            FROM entries WHERE value IS NOT NULL GROUP BY ALL
-        ), placed AS (
-            SELECT *, sum(size) OVER ({in_order} CURRENT ROW) - size AS earlier,
-                   sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS total
-            FROM blocks
-        )
-        SELECT * FROM placed WHERE {holds}
-        """,
-        entries=values,
-    )
+import operator
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from taskloom.functions.columns import named
+from taskloom.operators.joins import join_groups
+from taskloom.sources.workspace import materialize, reads_at_most
+
+# What is read from files of this size cannot overload a task, so ``percentile`` and windows are safe for it.
+SMALL_INPUT_BYTES = 16 * 1024**2
+
+
+def magnitude_block(value: Column, resolution: int = 16_384) -> Column:
+    """A block number that never falls as the value grows. A block spans 1/``resolution`` of its values' size."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+
+
+def with_offsets(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """To rows of ``block`` and ``size``, add the group's ``total`` size and that of its ``earlier`` blocks."""
+    in_order = Window.partitionBy(*keys).orderBy("block")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.sum("size")
+    return blocks.withColumns({"earlier": size.over(so_far) - F.col("size"), "total": size.over(whole)})
+
+
+def holds_any(positions: Iterable[Column]) -> Column:
+    """Whether a block of ``with_offsets`` holds one of some zero-based positions."""
+    first = F.col("earlier")
+    last = first + F.col("size") - 1
+    return reduce(operator.or_, (position.between(first, last) for position in positions))
 
 
 def values_at(
-    values: DataFrame, keys: Sequence[str], positions: Mapping[str, str], block: str = MAGNITUDE_BLOCK
+    values: DataFrame,
+    keys: Sequence[str],
+    positions: Mapping[str, Column],
+    block: Callable[[Column], Column] = magnitude_block,
 ) -> DataFrame:
     """Per group, the non-null entries of the column ``value`` at given places in ascending order.
 
-    ``positions`` maps result columns to zero-based positions, as SQL over ``total``, the group's
-    number of values, which is returned too. ``block`` is SQL over ``value`` that never decreases
-    as the value grows and cuts its range finely.
+    ``positions`` maps result columns to zero-based positions, which may refer to the column ``total``,
+    the group's number of values. ``block`` must never fall as the value grows and cut its range finely.
     """
-    picks = (f"min(IF(reached > ({position}), value, NULL)) AS {name}" for name, position in positions.items())
-    return query(
-        f"""
-        WITH counted AS (
-            SELECT *, {block} AS block
-            FROM (SELECT {leading(keys)} value, count(*) AS weight FROM entries WHERE value IS NOT NULL GROUP BY ALL)
-        ), inside AS (
-            SELECT /*+ REPARTITION({listed(*keys) or 1}) */ counted.*, earlier, total
-            FROM counted JOIN wanted ON {same_keys("counted", "wanted", [*keys, "block"])}
-        ), running AS (
-            SELECT *, earlier + sum(weight) OVER (PARTITION BY {leading(keys)} block ORDER BY value) AS reached
-            FROM inside
-        )
-        SELECT {leading(keys)} total, {listed(*picks)} FROM running GROUP BY {leading(keys)} total
-        """,
-        entries=values,
-        wanted=_wanted_blocks(values, keys, list(positions.values()), block),
-    )
+    counted = values.dropna(subset="value").groupBy(*keys, "value").count().withColumn("block", block(F.col("value")))
+    blocks = counted.groupBy(*keys, "block").agg(F.sum("count").alias("size"))
+    wanted = with_offsets(blocks, keys).where(holds_any(positions.values()))
+    reached = F.col("earlier") + F.sum("count").over(Window.partitionBy(*keys, "block").orderBy("value"))
+    picks = {name: F.min(F.when(F.col("reached") > position, F.col("value"))) for name, position in positions.items()}
+    inside = join_groups(counted, wanted, [*keys, "block"]).withColumn("reached", reached)
+    return inside.groupBy(*keys, "total").agg(*named(**picks))
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Per group, linearly interpolated quantiles of the column ``value``, named as in ``fractions``."""
-    positions, quantiles = {}, []
+    """Per group with a non-null ``value``, linearly interpolated quantiles, named as in ``fractions``."""
+    if reads_at_most(values, SMALL_INPUT_BYTES):
+        together = F.percentile("value", list(fractions.values())).alias("quantiles")
+        grouped = values.dropna(subset="value").groupBy(*keys).agg(together)
+        return grouped.select(*keys, *(F.get("quantiles", index).alias(name) for index, name in enumerate(fractions)))
+    positions, quantiles = {}, {}
     for name, fraction in fractions.items():
-        place = f"{literal(fraction)} * (total - 1)"
-        below, above, share = f"{name}_below", f"{name}_above", f"({place} % 1)"
-        positions |= {below: f"floor({place})", above: f"ceil({place})"}
-        quantiles.append(f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share}) AS {name}")
-    return values_at(values, keys, positions).selectExpr(*keys, *quantiles)
+        place = fraction * (F.col("total") - 1)
+        positions |= {f"{name}_below": F.floor(place), f"{name}_above": F.ceil(place)}
+        below, above, share = F.col(f"{name}_below"), F.col(f"{name}_above"), place % 1
+        quantiles[name] = F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+    return values_at(values, keys, positions).select(*keys, *named(**quantiles))
 
 
 def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each numeric column's non-null values, or 0 where there are none.
 
-    One pass is enough when the middle blocks each hold a single value, as with minutes and cents.
+    Counting the blocks is enough when the middle ones each hold a single value, as with minutes and cents.
+    """
+    if reads_at_most(table, SMALL_INPUT_BYTES):
+        (medians,) = table.agg(*map(F.median, columns)).collect()
+        return {column: median or 0.0 for column, median in zip(columns, medians)}
+    values = table.select(F.posexplode(F.array(*columns)).alias("slot", "value")).dropna()
+    blocks = values.groupBy("slot", magnitude_block(F.col("value")).alias("block")).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    centre = (F.col("total") - 1) / 2
+    middle = with_offsets(blocks, ["slot"]).where(holds_any([F.floor(centre), F.ceil(centre)]))
+    found = dict(middle.groupBy("slot").agg(F.when(F.every(F.col("low") == F.col("high")), F.avg("low"))).collect())
+    if unsettled := [slot for slot, median in found.items() if median is None]:
+        found.update(exact_quantiles(values.where(F.col("slot").isin(unsettled)), ["slot"], {"median": 0.5}).collect())
+    return {column: found.get(slot, 0.0) for slot, column in enumerate(columns)}
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each group's first ``count`` rows, with their ``position`` from 1.
+
+    Spark trims every partition to ``count`` rows per group before the shuffle, so a huge group does
+    not end up in one task. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows;
+    larger counts are ranked by ``rank_rows``.
     """
-    values = table.selectExpr(f"posexplode(array({listed(*columns)})) AS (slot, value)")
-    middle = _wanted_blocks(values, ["slot"], ["(total - 1) div 2", "total div 2"], MAGNITUDE_BLOCK)
-    medians = query(
-        "SELECT slot, IF(every(low = high), avg(low), NULL) AS median FROM middle GROUP BY slot", middle=middle
-    ).collect()
-    if any(row.median is None for row in medians):
-        medians = exact_quantiles(values, ["slot"], {"median": 0.5}).collect()
-    return dict.fromkeys(columns, 0.0) | {columns[row.slot]: row.median for row in medians}
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rank_rows(rows, keys, order)
+    else:
+        ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("position") <= count)
 
 
-def rank_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str = "position") -> DataFrame:
-    """Number each group's rows from 1 by ``order``, an ORDER BY list that leaves no ties.
+def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Number each group's rows from 1 by ``order``.
 
     The rows are sorted by range over the whole cluster and stored with their place in their
     partition. Adding the group's rows in earlier partitions gives the rank.
     """
-    ordered = query(f"SELECT * FROM unordered ORDER BY {leading(keys)} {order}", unordered=rows)
-    numbered = ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place")
-    return query(
-        f"""
-        WITH runs AS (
-            SELECT {leading(keys)} _part, count(*) AS size, min(_place) AS start FROM numbered GROUP BY ALL
-        ), shifts AS (
-            SELECT *, sum(size) OVER ({partition_by(keys)} ORDER BY _part) - size - start + 1 AS shift FROM runs
-        )
-        SELECT numbered.* EXCEPT (_part, _place), _place + shifts.shift AS {name}
-        FROM numbered JOIN shifts ON {same_keys("numbered", "shifts", [*keys, "_part"])}
-        """,
-        numbered=materialize(numbered),
-    )
+    if reads_at_most(rows, SMALL_INPUT_BYTES):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*keys, *order).withColumns(places))
+    runs = numbered.groupBy(*keys, "_part").agg(F.count("*").alias("size"), F.min("_place").alias("start"))
+    earlier = F.sum("size").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("size")
+    shifts = runs.select(*keys, "_part", (earlier - F.col("start") + 1).alias("_shift"))
+    ranked = join_groups(numbered, shifts, [*keys, "_part"]).withColumn(name, F.col("_place") + F.col("_shift"))
+    return ranked.drop("_part", "_place", "_shift")

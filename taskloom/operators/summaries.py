@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from taskloom.functions.calendar import month_label
-from taskloom.functions.sql import leading, listed, literal, query, quote
+from taskloom.functions.columns import as_rows
+from taskloom.schema import DELAYED, LABEL, ON_TIME
 
 # The headline measures. The last is a fraction from 0 to 1, despite its name.
 KPI_NAMES = (
@@ -24,153 +26,132 @@ SKETCH_PRECISION = 14
 
 def dataset_counts(tasks: DataFrame) -> DataFrame:
     """The exact numbers of rows, workflows and employees."""
-    return tasks.selectExpr(
-        "count(*) AS number_of_rows",
-        "count(DISTINCT workflow_id) AS number_of_unique_workflows",
-        "count(DISTINCT assigned_employee_id) AS number_of_employees",
+    return tasks.agg(
+        F.count("*").alias("number_of_rows"),
+        F.count_distinct("workflow_id").alias("number_of_unique_workflows"),
+        F.count_distinct("assigned_employee_id").alias("number_of_employees"),
     )
 
 
 def sketched_monthly_counts(tasks: DataFrame) -> DataFrame:
     """Rows and estimated distinct workflows and employees per month. "All" merges the months' sketches."""
-    return query(
-        f"""
-        WITH months AS (
-            SELECT {month_label("task_start_time")} AS start_month, count(*) AS number_of_rows,
-                   hll_sketch_agg(workflow_id, {SKETCH_PRECISION}) AS workflows,
-                   hll_sketch_agg(assigned_employee_id, {SKETCH_PRECISION}) AS employees
-            FROM tasks GROUP BY ALL
-        ), periods AS (
-            SELECT * FROM months
-            UNION ALL
-            SELECT 'All', coalesce(sum(number_of_rows), 0), hll_union_agg(workflows), hll_union_agg(employees)
-            FROM months
-        )
-        SELECT start_month, number_of_rows, hll_sketch_estimate(workflows) AS approx_workflows,
-               hll_sketch_estimate(employees) AS approx_employees
-        FROM periods
-        """,
-        tasks=tasks,
+    months = tasks.groupBy(month_label(F.col("task_start_time")).alias("start_month")).agg(
+        F.count("*").alias("number_of_rows"),
+        F.hll_sketch_agg("workflow_id", SKETCH_PRECISION).alias("workflows"),
+        F.hll_sketch_agg("assigned_employee_id", SKETCH_PRECISION).alias("employees"),
+    )
+    overall = months.agg(
+        F.lit("All"),
+        F.coalesce(F.sum("number_of_rows"), F.lit(0)),
+        F.hll_union_agg("workflows"),
+        F.hll_union_agg("employees"),
+    )
+    return months.union(overall).select(
+        "start_month",
+        "number_of_rows",
+        F.hll_sketch_estimate("workflows").alias("approx_workflows"),
+        F.hll_sketch_estimate("employees").alias("approx_employees"),
     )
 
 
 def delay_shares(tasks: DataFrame) -> DataFrame:
     """The number and share of on-time and of delayed tasks; a class without tasks is listed too."""
-    return query(
-        """
-        SELECT stack(2, 'On Time', 0, total - delayed, try_divide(total - delayed, total),
-                        'Delayed', 1, delayed, try_divide(delayed, total))
-               AS (status, is_delayed_binary, task_count, share)
-        FROM (SELECT count(*) AS total, count_if(is_delayed_binary = 1) AS delayed FROM tasks)
-        """,
-        tasks=tasks,
+    counts = tasks.agg(F.count("*").alias("total"), F.count_if(F.col(LABEL) == 1).alias("delayed"))
+    classes = as_rows(
+        {"status": ON_TIME, LABEL: 0, "task_count": F.col("total") - F.col("delayed")},
+        {"status": DELAYED, LABEL: 1, "task_count": F.col("delayed")},
     )
+    return counts.select("total", classes).withColumn("share", F.try_divide("task_count", "total")).drop("total")
 
 
 def mean_times(tasks: DataFrame) -> DataFrame:
     """The mean estimated and the mean actual minutes."""
-    means = tasks.selectExpr("avg(estimated_time_minutes) AS estimated", "avg(actual_time_minutes) AS actual")
-    return means.selectExpr("stack(2, 'Estimated Time', estimated, 'Actual Time', actual) AS (metric, minutes)")
+    means = tasks.agg(
+        F.avg("estimated_time_minutes").alias("Estimated Time"), F.avg("actual_time_minutes").alias("Actual Time")
+    )
+    return means.unpivot([], None, "metric", "minutes")
 
 
 def operations_kpis(tasks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The task count and the six KPIs as columns, per group or for the whole table, in one pass."""
-    return query(
-        f"""
-        WITH departments AS (
-            SELECT {leading(by)} department, count(*) AS size, sum(actual_time_minutes) AS minutes,
-                   sum(calculated_delay_minutes) AS delay, sum(task_efficiency) AS efficiency,
-                   count(task_efficiency) AS timed, avg(employee_workload) AS workload,
-                   sum(cost_per_task) AS cost, sum(is_delayed_binary) AS delayed
-            FROM tasks GROUP BY ALL
-        )
-        SELECT {leading(by)} sum(size) AS task_count,
-               sum(minutes) / sum(size) AS average_cycle_time_minutes,
-               sum(delay) / sum(size) AS average_delay_minutes,
-               try_divide(sum(efficiency), sum(timed)) AS average_task_efficiency,
-               try_divide(avg(workload), max(workload)) AS average_department_utilization_proxy,
-               coalesce(sum(cost), 0D) AS total_operational_cost,
-               sum(delayed) / sum(size) AS percent_delayed_tasks
-        FROM departments GROUP BY ALL
-        """,
-        tasks=tasks,
+    """The task count and the six KPIs as columns, per group or for the whole table.
+
+    Utilization compares departments, so all measures are first summed per department: one pass serves all.
+    """
+    departments = tasks.groupBy(*by, "department").agg(
+        F.count("*").alias("size"),
+        F.sum("actual_time_minutes").alias("minutes"),
+        F.sum("calculated_delay_minutes").alias("delay"),
+        F.sum("task_efficiency").alias("efficiency"),
+        F.count("task_efficiency").alias("timed"),
+        F.avg("employee_workload").alias("workload"),
+        F.sum("cost_per_task").alias("cost"),
+        F.sum(LABEL).alias("delayed"),
+    )
+    task_count = F.sum("size")
+    return departments.groupBy(*by).agg(
+        task_count.alias("task_count"),
+        (F.sum("minutes") / task_count).alias("average_cycle_time_minutes"),
+        (F.sum("delay") / task_count).alias("average_delay_minutes"),
+        F.try_divide(F.sum("efficiency"), F.sum("timed")).alias("average_task_efficiency"),
+        F.try_divide(F.avg("workload"), F.max("workload")).alias("average_department_utilization_proxy"),
+        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("total_operational_cost"),
+        (F.sum("delayed") / task_count).alias("percent_delayed_tasks"),
     )
 
 
 def headline_kpis(tasks: DataFrame) -> DataFrame:
     """The whole table's six KPIs as rows of ``metric`` and ``value``."""
-    return operations_kpis(tasks).unpivot([], list(KPI_NAMES), "metric", "value")
+    return operations_kpis(tasks).unpivot([], KPI_NAMES, "metric", "value")
 
 
 def summarize_departments(tasks: DataFrame) -> DataFrame:
     """Each department's size, delay rate, mean time, total cost and mean workload."""
-    return query(
-        """
-        SELECT department, count(*) AS task_count, avg(is_delayed_binary) AS delay_rate,
-               avg(actual_time_minutes) AS average_actual_time, sum(cost_per_task) AS total_cost,
-               avg(employee_workload) AS average_workload
-        FROM tasks GROUP BY department
-        """,
-        tasks=tasks,
+    return tasks.groupBy("department").agg(
+        F.count("*").alias("task_count"),
+        F.avg(LABEL).alias("delay_rate"),
+        F.avg("actual_time_minutes").alias("average_actual_time"),
+        F.sum("cost_per_task").alias("total_cost"),
+        F.avg("employee_workload").alias("average_workload"),
     )
 
 
 def utilization_by_department(tasks: DataFrame) -> DataFrame:
     """Each department's mean workload, and that as a share of the busiest department's."""
-    return query(
-        """
-        WITH means AS (SELECT department, avg(employee_workload) AS average_workload FROM tasks GROUP BY department)
-        SELECT *, try_divide(average_workload, (SELECT max(average_workload) FROM means)) AS utilization_proxy
-        FROM means
-        """,
-        tasks=tasks,
-    )
+    means = tasks.groupBy("department").agg(F.avg("employee_workload").alias("average_workload"))
+    busiest = means.agg(F.max("average_workload")).scalar()
+    return means.withColumn("utilization_proxy", F.try_divide("average_workload", busiest))
 
 
 def rank_department_costs(tasks: DataFrame) -> DataFrame:
     """Departments by total cost. Totals are compared to four decimals, so summation order breaks no tie."""
-    return query(
-        """
-        SELECT *, row_number() OVER (ORDER BY round(total_cost, 4) DESC, department) AS position
-        FROM (SELECT department, sum(cost_per_task) AS total_cost FROM tasks GROUP BY department)
-        """,
-        tasks=tasks,
-    )
+    totals = tasks.groupBy("department").agg(F.sum("cost_per_task").alias("total_cost"))
+    dearest_first = Window.orderBy(F.round("total_cost", 4).desc(), "department")
+    return totals.withColumn("position", F.row_number().over(dearest_first))
 
 
 def delay_rates(tasks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of tasks and the share of delayed ones per group."""
-    return query(
-        f"SELECT {leading(by)} count(*) AS task_count, avg(is_delayed_binary) AS delay_rate FROM tasks GROUP BY ALL",
-        tasks=tasks,
-    )
+    return tasks.groupBy(*by).agg(F.count("*").alias("task_count"), F.avg(LABEL).alias("delay_rate"))
 
 
 def rank_delay_rates(tasks: DataFrame, dimensions: Sequence[str] = DELAY_DIMENSIONS) -> DataFrame:
     """The categories of several text columns, each column's ranked by delay rate, in one pass."""
-    pairs = listed(*(f"{literal(name)}, {quote(name)}" for name in dimensions))
-    stacked = tasks.selectExpr(f"stack({len(dimensions)}, {pairs}) AS (dimension, category)", "is_delayed_binary")
-    return delay_rates(stacked, ["dimension", "category"]).selectExpr(
-        "*", "row_number() OVER (PARTITION BY dimension ORDER BY delay_rate DESC, category) AS position"
-    )
+    rates = delay_rates(tasks.unpivot(LABEL, list(dimensions), "dimension", "category"), ["dimension", "category"])
+    latest_first = Window.partitionBy("dimension").orderBy(F.desc("delay_rate"), "category")
+    return rates.withColumn("position", F.row_number().over(latest_first))
 
 
-def _top_employees(tasks: DataFrame, aggregate: str, name: str, count: int) -> DataFrame:
-    return query(
-        f"""
-        SELECT *, row_number() OVER (ORDER BY {name} DESC, assigned_employee_id) AS position
-        FROM (SELECT assigned_employee_id, {aggregate} AS {name} FROM tasks GROUP BY assigned_employee_id
-              ORDER BY {name} DESC, assigned_employee_id LIMIT {count})
-        """,
-        tasks=tasks,
-    )
+def _top_employees(tasks: DataFrame, name: str, aggregate: Column, count: int) -> DataFrame:
+    order = (F.desc(name), "assigned_employee_id")
+    top = tasks.groupBy("assigned_employee_id").agg(aggregate.alias(name)).orderBy(*order).limit(count)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
 def most_loaded_employees(tasks: DataFrame, count: int = 15) -> DataFrame:
     """The employees with the highest mean workload."""
-    return _top_employees(tasks, "avg(employee_workload)", "average_workload", count)
+    return _top_employees(tasks, "average_workload", F.avg("employee_workload"), count)
 
 
 def most_delayed_employees(tasks: DataFrame, count: int = 10) -> DataFrame:
     """The employees with the most delayed tasks; those without any are not listed."""
-    return _top_employees(tasks.where("is_delayed_binary = 1"), "count(*)", "delayed_tasks", count)
+    return _top_employees(tasks.where(F.col(LABEL) == 1), "delayed_tasks", F.count("*"), count)

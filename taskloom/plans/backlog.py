@@ -10,21 +10,24 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.parsing import finite
-from taskloom.functions.sql import literal, query, small_table
+from taskloom.functions.arithmetic import finite
+from taskloom.functions.columns import named
 from taskloom.operators.features import derive_features
 from taskloom.operators.joins import Lookup
 from taskloom.operators.ordering import exact_quantiles, rank_rows
-from taskloom.parallel import map_concurrently, spread
+from taskloom.parallel import map_concurrently, run_concurrently, spread
 from taskloom.plans import pricing
-from taskloom.plans.comparison import objective_terms
+from taskloom.plans.comparison import with_objective
 from taskloom.plans.rules import PlanningRules, Weights
 from taskloom.plans.search import SLACK, choose_pairs
 from taskloom.prediction.frame import DelayPredictor
-from taskloom.schema import TEXT_FEATURES
+from taskloom.schema import START_FEATURES, TEXT_FEATURES
 from taskloom.sources.workspace import materialize
 
+_MINUTES = "estimated_time_minutes"
+_TASK = ["site_id", "task_id"]
 _CELL = ["site_id", "cell"]
 PLACEMENT_SCHEMA = (
     "site_id BIGINT, task_id STRING, employee_id STRING, "
@@ -42,14 +45,8 @@ class CellSize:
 
 def queued_tasks(open_tasks: DataFrame, typical_minutes: float) -> DataFrame:
     """The features of open tasks, in a table or stream. An unusable estimate becomes ``typical_minutes``."""
-    return derive_features(open_tasks, ["start_hour", "start_dayofweek"]).selectExpr(
-        "site_id",
-        "task_id",
-        *TEXT_FEATURES,
-        f"coalesce({finite('estimated_time_minutes')}, {literal(typical_minutes)}) AS estimated_time_minutes",
-        "start_hour",
-        "start_dayofweek",
-    )
+    minutes = F.coalesce(finite(F.col(_MINUTES)), F.lit(typical_minutes)).alias(_MINUTES)
+    return derive_features(open_tasks, START_FEATURES).select(*_TASK, *TEXT_FEATURES, minutes, *START_FEATURES)
 
 
 def staff_for(tasks: DataFrame, workforce: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
@@ -59,83 +56,86 @@ def staff_for(tasks: DataFrame, workforce: DataFrame, rules: PlanningRules = Pla
     above the target; ``after_placing`` keeps them current.
     """
     candidates = pricing.as_candidates(workforce)
-    minutes = tasks.selectExpr("site_id", "estimated_time_minutes AS value")
-    sites = query(
-        f"""
-        SELECT * FROM (SELECT site_id, {pricing.DEMAND} FROM tasks GROUP BY site_id)
-        JOIN (SELECT site_id, {pricing.SUPPLY} FROM candidates GROUP BY site_id) USING (site_id)
-        JOIN medians USING (site_id)
-        """,
-        tasks=tasks,
-        candidates=candidates,
-        medians=exact_quantiles(minutes, ["site_id"], {"median": 0.5}),
-    )
-    targets = pricing.with_targets(sites, rules.tasks_per_employee).selectExpr("site_id", *pricing.TARGET_COLUMNS)
-    return pricing.with_headroom(pricing.with_capacity(Lookup(targets, ["site_id"]).attach_to(candidates)))
+    demand = tasks.groupBy("site_id").agg(*pricing.demand())
+    supply = candidates.groupBy("site_id").agg(*pricing.supply())
+    medians = exact_quantiles(tasks.select("site_id", F.col(_MINUTES).alias("value")), ["site_id"], {"median": 0.5})
+    sites = pricing.with_targets(demand.join(supply, "site_id").join(medians, "site_id"), rules.tasks_per_employee)
+    targets = Lookup(sites.select("site_id", *pricing.TARGET_COLUMNS), ["site_id"])
+    return pricing.with_headroom(pricing.with_capacity(targets.attach_to(candidates)))
 
 
 def after_placing(staff: DataFrame, placements: DataFrame) -> DataFrame:
     """The staff with their room, slots and surplus once they hold the placed tasks."""
-    return query(
-        """
-        SELECT * EXCEPT (room, slots, surplus, minutes, held), greatest(room - coalesce(minutes, 0D), 0D) AS room,
-               slots - coalesce(held, 0) AS slots, surplus + coalesce(minutes, 0D) AS surplus
-        FROM staff LEFT JOIN (
-            SELECT site_id, employee_id, sum(assigned_minutes) AS minutes, count(*) AS held FROM placements GROUP BY ALL
-        ) USING (site_id, employee_id)
-        """,
-        staff=staff,
-        placements=placements,
-    )
+    employee = ["site_id", "employee_id"]
+    given = placements.groupBy(employee).agg(F.sum("assigned_minutes").alias("minutes"), F.count("*").alias("held"))
+    minutes = F.coalesce("minutes", F.lit(0.0))
+    headroom = {
+        "room": F.greatest(F.col("room") - minutes, F.lit(0.0)),
+        "slots": F.col("slots") - F.coalesce("held", F.lit(0)),
+        "surplus": F.col("surplus") + minutes,
+    }
+    return staff.join(given, employee, "left").withColumns(headroom).drop("minutes", "held")
+
+
+def _layout(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool) -> DataFrame:
+    """Per site, the number of ``cells`` and of ``seats``, the cells that each employee takes part in.
+
+    There are several seats only where employees are too few to go around. ``fit_longest`` keeps the
+    roomiest employee's seats large enough for the longest task.
+    """
+    demand = tasks.groupBy("site_id").agg(F.count("*").alias("task_count"), F.max(_MINUTES).alias("longest"))
+    supply = staff.groupBy("site_id").agg(F.count("*").alias("head_count"), F.max("room").alias("most_room"))
+    cells = F.ceil(F.greatest(F.col("task_count") / size.tasks, F.col("head_count") / size.employees))
+    seats = F.least(F.ceil(cells * (size.employees // 2) / F.col("head_count")), cells)
+    if fit_longest:
+        seats = F.least(seats, F.when(F.col("longest") > 0, F.floor(F.col("most_room") / F.col("longest"))))
+    return demand.join(supply, "site_id").select("site_id", *named(cells=cells, seats=F.greatest(seats, F.lit(1))))
 
 
-def _open_sites(waiting: DataFrame, free: DataFrame) -> DataFrame:
-    """The sites at which some task fits somebody, with their shortest task and largest room."""
-    return query(
-        f"""
-        SELECT * FROM (SELECT site_id, min(estimated_time_minutes) AS shortest FROM waiting GROUP BY site_id)
-        JOIN (SELECT site_id, max(room) AS most_room FROM free GROUP BY site_id) USING (site_id)
-        WHERE shortest <= most_room + {literal(SLACK)}
-        """,
-        waiting=waiting,
-        free=free,
-    )
+def _seated(staff: DataFrame) -> DataFrame:
+    """One row per seat of employees with a ``position`` and their site's layout, with the seat's ``cell``.
+
+    An employee's slots, room and surplus are divided between their seats, so no choice in one
+    cell can break their limits. Turning the seats by position spreads the larger first ones over all cells.
+    """
+    place, seat, seats, slots = F.col("position") - 1, F.col("seat"), F.col("seats"), F.col("slots")
+    seat_slots = F.ceil((slots - seat) / seats)
+    share = {
+        "cell": (place * seats + (place + seat) % seats) % F.col("cells"),
+        "room": F.col("room") * (seat_slots / slots),
+        "surplus": F.col("surplus") * (seat_slots / slots),
+        "slots": seat_slots,
+    }
+    each_seat = staff.withColumn("seat", F.explode(F.sequence(F.lit(0), F.least(seats, slots) - 1)))
+    return each_seat.withColumns(share).drop("position", "cells", "seats", "seat")
 
 
 def _deal(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool) -> DataFrame:
-    """The pairs within cells, from tasks and employees that are numbered by ``position`` in their site.
+    """The pairs within cells.
 
-    Where employees are too few to go around, each takes a seat in several cells and divides their
-    slots, room and surplus between them. ``fit_longest`` keeps seats large enough for the longest
-    task, which meets the roomiest employee in the first cell; so at least one task gets placed.
+    A site's longest task meets its roomiest employee in the first cell. So with ``fit_longest``, at
+    least one task gets placed wherever that task fits anybody.
     """
-    whole_tasks = "IF(longest > 0, floor(most_room / longest), cells)" if fit_longest else "cells"
-    layout = query(
-        f"""
-        SELECT site_id, greatest(ceil(task_count / {size.tasks}), ceil(head_count / {size.employees})) AS cells,
-               greatest(least(ceil(cells * {size.employees // 2} / head_count), cells, {whole_tasks}), 1) AS seats
-        FROM (SELECT site_id, count(*) AS task_count, max(estimated_time_minutes) AS longest FROM tasks GROUP BY site_id)
-        JOIN (SELECT site_id, count(*) AS head_count, max(room) AS most_room FROM staff GROUP BY site_id) USING (site_id)
-        """,
-        tasks=tasks,
-        staff=staff,
-    )
-    sites = Lookup(layout, ["site_id"])
-    dealt = sites.attach_to(tasks).selectExpr("* EXCEPT (position, cells, seats)", "(position - 1) % cells AS cell")
-    seated = query(
-        """
-        SELECT * EXCEPT (position, cells, seats, seat, seat_slots, slots, room, surplus),
-               ((position - 1) * seats + (position - 1 + seat) % seats) % cells AS cell,
-               room * (seat_slots / slots) AS room, surplus * (seat_slots / slots) AS surplus, seat_slots AS slots
-        FROM (SELECT *, (slots + seats - 1 - seat) div seats AS seat_slots
-              FROM staff LATERAL VIEW explode(sequence(0L, least(seats, slots) - 1)) AS seat)
-        """,
-        staff=sites.attach_to(staff),
+    layout, tasks_in_order, staff_in_order = run_concurrently(
+        tasks.sparkSession,
+        lambda: Lookup(_layout(tasks, staff, size, fit_longest), ["site_id"]),
+        lambda: rank_rows(tasks, ["site_id"], [F.desc(_MINUTES), "task_id"]),
+        lambda: rank_rows(staff, ["site_id"], [F.desc("room"), "surplus", "employee_id"]),
     )
+    cell = (F.col("position") - 1) % F.col("cells")
+    dealt = layout.attach_to(tasks_in_order).select(*tasks.columns, cell.alias("cell"))
+    seated = _seated(layout.attach_to(staff_in_order))
     # Joining without a broadcast leaves the pairs partitioned by cell, ready for the search.
     return spread(dealt, *_CELL).join(spread(seated, *_CELL).hint("merge"), _CELL)
 
 
+def _open_sites(waiting: DataFrame, free: DataFrame) -> DataFrame:
+    """The sites at which some task fits somebody, with their shortest task and largest room."""
+    shortest = waiting.groupBy("site_id").agg(F.min(_MINUTES).alias("shortest"))
+    most_room = free.groupBy("site_id").agg(F.max("room").alias("most_room"))
+    return shortest.join(most_room, "site_id").where(F.col("shortest") <= F.col("most_room") + SLACK)
+
+
 def place_backlog(
     tasks: DataFrame,
     staff: DataFrame,
@@ -143,51 +143,48 @@ def place_backlog(
     weights: Weights = Weights(),
     size: CellSize = CellSize(),
 ) -> DataFrame:
-    """*Placements*: the employee, minutes, risk and cost of every task for which somebody has room."""
-    spark, slack = tasks.sparkSession, literal(SLACK)
-    waiting, free, passes = tasks, staff.where("slots > 0"), []
-    while not (sites := Lookup(_open_sites(waiting, free), ["site_id"])).table.isEmpty():
-        fitting = sites.attach_to(waiting).where(f"estimated_time_minutes <= most_room + {slack}")
-        able = sites.attach_to(free).where(f"shortest <= room + {slack}")
-        decks = ((fitting, "estimated_time_minutes DESC, task_id"), (able, "room DESC, surplus, employee_id"))
-        ranked = map_concurrently(
-            spark, lambda deck: rank_rows(deck[0].drop("shortest", "most_room"), ["site_id"], deck[1]), decks
-        )
-        pairs = pricing.with_risk(pricing.with_cost(_deal(*ranked, size, fit_longest=bool(passes))), predictor)
-        weighted = pairs.selectExpr("*", *pricing.weight_columns(weights))
-        placed = materialize(choose_pairs(weighted, _CELL, whole_units=False).drop("cell"))
+    """*Placements*: the employee, minutes, risk and cost of every task for which somebody has room.
+
+    Each pass is stored, and later passes see only the sites that still have something to gain.
+    """
+    prices = {"price": pricing.pair_price(weights), "balance_price": pricing.balance_price(weights)}
+    waiting = fitting = tasks
+    free = able = materialize(staff.where("slots > 0"))
+    passes = []
+    while True:
+        pairs = pricing.with_risk(pricing.with_cost(_deal(fitting, able, size, fit_longest=bool(passes))), predictor)
+        placed = materialize(choose_pairs(pairs.withColumns(prices), _CELL, whole_units=False).drop("cell"))
         passes.append(placed)
-        remaining = (waiting.join(placed, ["site_id", "task_id"], "left_anti"), after_placing(free, placed).where("slots > 0"))
-        waiting, free = map_concurrently(spark, materialize, remaining)
-    return reduce(DataFrame.unionByName, passes, small_table(spark, [], PLACEMENT_SCHEMA))
+
+        left_over = (waiting.join(placed, _TASK, "left_anti"), after_placing(free, placed).where("slots > 0"))
+        sites = Lookup(_open_sites(*left_over), ["site_id"])
+        if sites.table.isEmpty():
+            return reduce(DataFrame.unionByName, passes)
+        waiting, free = map_concurrently(tasks.sparkSession, lambda rows: materialize(sites.attach_to(rows)), left_over)
+        fitting = waiting.where(F.col(_MINUTES) <= F.col("most_room") + SLACK)
+        able = free.where(F.col("shortest") <= F.col("room") + SLACK)
+        waiting, free, fitting, able = (rows.drop("shortest", "most_room") for rows in (waiting, free, fitting, able))
 
 
 def with_placements(tasks: DataFrame, placements: DataFrame) -> DataFrame:
     """One row per task with its estimate and its placement's columns, which are null if it has none."""
-    listing = tasks.select("task_id", "site_id", "estimated_time_minutes")
+    listing = tasks.select("task_id", "site_id", _MINUTES)
     return listing.join(placements.drop("assigned_minutes"), ["task_id", "site_id"], "left")
 
 
 def site_outcomes(tasks: DataFrame, staff: DataFrame, placements: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """Per site: its open, placed and unplaced tasks and the objective; null for a site without employees."""
-    totals = query(
-        """
-        WITH demand AS (
-            SELECT site_id, count(*) AS open_tasks FROM tasks GROUP BY site_id
-        ), placed AS (
-            SELECT site_id, count(*) AS placed, sum(predicted_delay_risk) AS risk, sum(estimated_cost) AS cost
-            FROM placements GROUP BY site_id
-        ), balance AS (
-            SELECT site_id, max_cost, balance_scale, count(*) AS employees, sum(abs(surplus)) AS imbalance
-            FROM loaded GROUP BY ALL
-        )
-        SELECT site_id, open_tasks, coalesce(placed, 0) AS placed_tasks, open_tasks - placed_tasks AS unplaced_tasks,
-               coalesce(employees, 0) AS employees, coalesce(risk, 0D) AS total_risk,
-               coalesce(cost, 0D) AS total_cost, imbalance, max_cost, balance_scale
-        FROM demand LEFT JOIN placed USING (site_id) LEFT JOIN balance USING (site_id)
-        """,
-        tasks=tasks,
-        placements=placements,
-        loaded=after_placing(staff, placements),
+    """Per site: its open, placed and unplaced tasks and the objective, which is null without employees."""
+    work = with_placements(tasks, placements).groupBy("site_id").agg(
+        F.count("*").alias("open_tasks"),
+        F.count("employee_id").alias("placed_tasks"),
+        F.count_if(F.isnull("employee_id")).alias("unplaced_tasks"),
+        F.sum("predicted_delay_risk").alias("total_risk"),
+        F.sum("estimated_cost").alias("total_cost"),
+    )
+    balance = (
+        after_placing(staff, placements)
+        .groupBy("site_id", "max_cost", "balance_scale")
+        .agg(F.count("*").alias("employees"), F.sum(F.abs("surplus")).alias("imbalance"))
     )
-    return objective_terms(totals, weights)
+    totals = work.join(balance, "site_id", "left").fillna(0, ["employees", "total_risk", "total_cost"])
+    return with_objective(totals, weights)

@@ -1,18 +1,19 @@
 """Judging plans, drafted or optimised, against the original assignment.
 
-*Assignments* are the rows of one or more plans, each named by its ``scenario``, so that all are
-evaluated in one pass. A site without rows in a scenario is not planned there and gets no figures.
+*Assignments* are the rows of one or more plans for a study, each named by its ``scenario``, so that
+all are evaluated in one pass. A site without rows in a scenario is not planned there and gets no
+figures. A study bounds each site's tasks and candidates, so grouping by site is safe here.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from taskloom.functions.arithmetic import exceeds, ratio_or_zero, without_noise
-from taskloom.functions.sql import listed, literal, query
+from taskloom.functions.columns import named, translate
 from taskloom.operators.distributions import QUARTILES, whiskers
-from taskloom.plans.pricing import BALANCE_PRICE, COST, PAIR_PRICE, RISK, weight_columns, with_risk
-from taskloom.plans.rules import Weights
+from taskloom.operators.ordering import first_rows
+from taskloom.plans.pricing import COST, RISK, balance_price, pair_price, with_risk
+from taskloom.plans.rules import AFTER, BEFORE, Weights
 from taskloom.plans.study import Study, each_candidate
 from taskloom.prediction.frame import DelayPredictor
 
@@ -26,201 +27,182 @@ METRIC_LABELS = {
     "number_of_overloaded_employees": "Overloaded Employees",
 }
 
+_PLAN = ("site_id", "scenario")
+
 
-def _in(scenario: str, value: str) -> str:
-    """An aggregate that picks a value from the row of one scenario."""
-    return f"max(IF(scenario = '{scenario}', {value}, NULL))"
+def in_scenario(scenario: str, column: str) -> Column:
+    """An aggregate that picks a column's value from the row of one scenario."""
+    return F.max(F.when(F.col("scenario") == scenario, F.col(column)))
 
 
 def assess(chosen_pairs: DataFrame, predictor: DelayPredictor | None = None) -> DataFrame:
     """Assignments with their minutes, adjusted risk and cost. Without a predictor the risk is null."""
-    rated = with_risk(chosen_pairs, predictor) if predictor else chosen_pairs.selectExpr("*", f"double(NULL) AS {RISK}")
-    return rated.selectExpr(
-        "site_id",
-        "scenario",
-        "task_id",
-        "employee_id",
-        "estimated_time_minutes AS assigned_minutes",
-        f"{RISK} AS predicted_delay_risk",
-        f"{COST} AS estimated_cost",
+    if predictor is None:
+        rated = chosen_pairs.withColumn(RISK, F.lit(None).cast("double"))
+    else:
+        rated = with_risk(chosen_pairs, predictor)
+    figures = named(
+        assigned_minutes=F.col("estimated_time_minutes"), predicted_delay_risk=F.col(RISK), estimated_cost=F.col(COST)
     )
+    return rated.select(*_PLAN, "task_id", "employee_id", *figures)
 
 
 def employee_loads(study: Study, assignments: DataFrame) -> DataFrame:
-    """Per scenario and candidate, idle ones included: what they are given and their ``total_workload``."""
-    plans = query(
-        """
-        WITH given AS (
-            SELECT site_id, scenario, employee_id, count(*) AS held, sum(assigned_minutes) AS minutes,
-                   sum(predicted_delay_risk) AS risk, sum(estimated_cost) AS cost
-            FROM (SELECT /*+ REPARTITION(site_id) */ * FROM assignments) GROUP BY ALL
-        )
-        SELECT site_id, scenario,
-               map_from_entries(collect_list(struct(employee_id, struct(held, minutes, risk, cost)))) AS shares
-        FROM given GROUP BY site_id, scenario
-        """,
-        assignments=assignments,
+    """Per scenario and candidate, idle ones included: what they are given and their ``total_workload``.
+
+    The assignments are shuffled by site once. Both groupings, the join and every later report by site reuse that.
+    """
+    share = F.struct(
+        F.count("*").alias("held"),
+        F.sum("assigned_minutes").alias("minutes"),
+        F.sum("predicted_delay_risk").alias("risk"),
+        F.sum("estimated_cost").alias("cost"),
     )
-    return each_candidate(plans.join(study.sites.table, "site_id")).selectExpr(
-        "* EXCEPT (tasks, shares)",
-        "coalesce(shares[employee_id].held, 0) AS held",
-        "coalesce(shares[employee_id].minutes, 0D) AS assigned_minutes",
-        "current_load_minutes + assigned_minutes AS total_workload",
-        "shares[employee_id].risk AS risk",
-        "shares[employee_id].cost AS cost",
+    plans = (
+        assignments.repartition("site_id")
+        .groupBy(*_PLAN, "employee_id")
+        .agg(share.alias("share"))
+        .groupBy(*_PLAN)
+        .agg(F.map_from_entries(F.collect_list(F.struct("employee_id", "share"))).alias("shares"))
     )
+    given = F.try_element_at("shares", "employee_id")
+    minutes = F.coalesce(given["minutes"], F.lit(0.0))
+    loads = {
+        "held": F.coalesce(given["held"], F.lit(0)),
+        "assigned_minutes": minutes,
+        "total_workload": F.col("current_load_minutes") + minutes,
+        "risk": given["risk"],
+        "cost": given["cost"],
+    }
+    return each_candidate(plans.join(study.sites.table.drop("tasks"), "site_id")).withColumns(loads).drop("shares")
 
 
 def workload_comparison(loads: DataFrame) -> DataFrame:
     """Each candidate's assigned minutes and total workload before and after, beside their capacity."""
-    return query(
-        f"""
-        SELECT site_id, employee_id AS assigned_employee_id, current_load_minutes,
-               {_in("Before", "assigned_minutes")} AS before_assigned_minutes,
-               {_in("After", "assigned_minutes")} AS after_assigned_minutes,
-               {_in("Before", "total_workload")} AS before_total_workload,
-               {_in("After", "total_workload")} AS after_total_workload, planning_capacity_minutes
-        FROM loads GROUP BY ALL
-        """,
-        loads=loads,
+    return loads.groupBy("site_id", F.col("employee_id").alias("assigned_employee_id")).agg(
+        F.max("current_load_minutes").alias("current_load_minutes"),
+        in_scenario(BEFORE, "assigned_minutes").alias("before_assigned_minutes"),
+        in_scenario(AFTER, "assigned_minutes").alias("after_assigned_minutes"),
+        in_scenario(BEFORE, "total_workload").alias("before_total_workload"),
+        in_scenario(AFTER, "total_workload").alias("after_total_workload"),
+        F.max("planning_capacity_minutes").alias("planning_capacity_minutes"),
     )
 
 
 def most_loaded_after(loads: DataFrame, count: int = 15) -> DataFrame:
     """Each site's candidates with the highest total workload after the plan."""
-    return query(
-        f"""
-        SELECT site_id, assigned_employee_id, position, before_total_workload, after_total_workload
-        FROM (SELECT *, row_number() OVER (PARTITION BY site_id
-                            ORDER BY round(after_total_workload, 6) DESC, assigned_employee_id) AS position
-              FROM compared WHERE after_total_workload IS NOT NULL)
-        WHERE position <= {count}
-        """,
-        compared=workload_comparison(loads),
-    )
+    planned = workload_comparison(loads).dropna(subset="after_total_workload")
+    top = first_rows(planned, ["site_id"], [F.round("after_total_workload", 6).desc(), "assigned_employee_id"], count)
+    return top.select("site_id", "assigned_employee_id", "position", "before_total_workload", "after_total_workload")
 
 
 def workload_spread(loads: DataFrame) -> DataFrame:
     """Box-plot statistics of the candidates' total workloads per site and scenario."""
-    quartiles = (
-        f"percentile(total_workload, {fraction}) OVER (PARTITION BY site_id, scenario) AS {name}"
-        for name, fraction in QUARTILES.items()
-    )
-    values = loads.selectExpr("site_id", "scenario", "total_workload AS value", *quartiles)
-    return whiskers(values, ["site_id", "scenario"], "employee_count")
+    plan = Window.partitionBy(*_PLAN)
+    quartiles = {name: F.percentile("total_workload", fraction).over(plan) for name, fraction in QUARTILES.items()}
+    return whiskers(loads.select(*_PLAN, *named(value=F.col("total_workload"), **quartiles)), _PLAN, "employee_count")
 
 
 def plan_metrics(loads: DataFrame) -> DataFrame:
     """The six measures of load, risk, cost and overload per site and scenario."""
-    return query(
-        """
-        SELECT site_id, scenario, avg(total_workload) AS average_workload,
-               IF(min(total_workload) = max(total_workload), 0D, stddev_pop(total_workload))
-                   AS workload_standard_deviation,
-               sum(risk) / sum(held) AS average_predicted_delay_risk, sum(risk) AS total_predicted_delay_risk,
-               sum(cost) AS total_cost, count_if(total_workload > overload_threshold) AS number_of_overloaded_employees
-        FROM loads GROUP BY site_id, scenario
-        """,
-        loads=loads,
+    load = F.col("total_workload")
+    return loads.groupBy(*_PLAN).agg(
+        F.avg(load).alias("average_workload"),
+        F.when(F.min(load) == F.max(load), 0.0).otherwise(F.stddev_pop(load)).alias("workload_standard_deviation"),
+        (F.sum("risk") / F.sum("held")).alias("average_predicted_delay_risk"),
+        F.sum("risk").alias("total_predicted_delay_risk"),
+        F.sum("cost").alias("total_cost"),
+        F.count_if(load > F.col("overload_threshold")).alias("number_of_overloaded_employees"),
     )
 
 
 def metric_changes(loads: DataFrame) -> DataFrame:
     """Per site and measure, the value before and after and by how much it fell."""
-    rows = listed(*(f"'{name}', double({name}), {literal(label)}" for name, label in METRIC_LABELS.items()))
-    before, after = _in("Before", "value"), _in("After", "value")
-    return query(
-        f"""
-        SELECT site_id, metric, {before} AS before, {after} AS after,
-               {without_noise(f"{before} - {after}")} AS improvement, metric_label
-        FROM (SELECT site_id, scenario, stack({len(METRIC_LABELS)}, {rows}) AS (metric, value, metric_label) FROM measured)
-        GROUP BY site_id, metric, metric_label
-        """,
-        measured=plan_metrics(loads),
+    before, after = in_scenario(BEFORE, "value"), in_scenario(AFTER, "value")
+    return (
+        plan_metrics(loads)
+        .unpivot(_PLAN, list(METRIC_LABELS), "metric", "value")
+        .groupBy("site_id", "metric")
+        .agg(*named(before=before, after=after, improvement=without_noise(before - after)))
+        .withColumn("metric_label", translate(F.col("metric"), METRIC_LABELS))
     )
 
 
-def objective_terms(totals: DataFrame, weights: Weights) -> DataFrame:
-    """Add the objective and its three terms to a plan's ``total_risk``, ``total_cost`` and ``imbalance``."""
-    return totals.selectExpr("*", *weight_columns(weights)).selectExpr(
-        "* EXCEPT (risk_weight, cost_weight, balance_weight, max_cost, balance_scale, imbalance)",
-        f"{without_noise('risk_weight * total_risk')} AS risk_term",
-        f"{without_noise(ratio_or_zero('cost_weight * total_cost', 'max_cost'))} AS cost_term",
-        f"{without_noise(f'{BALANCE_PRICE} * imbalance')} AS balance_term",
-        "risk_term + cost_term + balance_term AS objective",
-    )
+def with_objective(totals: DataFrame, weights: Weights) -> DataFrame:
+    """Turn a plan's ``total_risk``, ``total_cost``, ``imbalance`` and scales into the objective and its terms."""
+    terms = {
+        "risk_term": without_noise(weights.risk * F.col("total_risk")),
+        "cost_term": without_noise(ratio_or_zero(weights.cost * F.col("total_cost"), F.col("max_cost"))),
+        "balance_term": without_noise(balance_price(weights) * F.col("imbalance")),
+    }
+    objective = F.col("risk_term") + F.col("cost_term") + F.col("balance_term")
+    return totals.withColumns(terms).withColumn("objective", objective).drop("max_cost", "balance_scale", "imbalance")
 
 
 def plan_objectives(loads: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """Per site and scenario: totals, the weighted objective (lower is better) and whether all limits hold."""
-    totals = query(
-        f"""
-        SELECT site_id, scenario, max_cost, balance_scale, sum(held) AS placed_tasks, sum(risk) AS total_risk,
-               sum(cost) AS total_cost, sum(abs(total_workload - target_total_workload)) AS imbalance,
-               NOT any({exceeds("assigned_minutes", "planning_capacity_minutes")} OR held > task_limit) AS feasible
-        FROM loads GROUP BY site_id, scenario, max_cost, balance_scale
-        """,
-        loads=loads,
+    over_capacity = exceeds(F.col("assigned_minutes"), F.col("planning_capacity_minutes"))
+    totals = loads.groupBy(*_PLAN, "max_cost", "balance_scale").agg(
+        F.sum("held").alias("placed_tasks"),
+        F.sum("risk").alias("total_risk"),
+        F.sum("cost").alias("total_cost"),
+        F.sum(F.abs(F.col("total_workload") - F.col("target_total_workload"))).alias("imbalance"),
+        F.every(~over_capacity & (F.col("held") <= F.col("task_limit"))).alias("feasible"),
     )
-    return objective_terms(totals, weights)
+    return with_objective(totals, weights)
 
 
 def objective_bounds(study: Study, predictor: DelayPredictor, weights: Weights = Weights()) -> DataFrame:
     """Per site, a value that no plan's objective can beat, and the number of tasks that fit nobody.
 
-    Each task costs at least its cheapest pair. Loads above the target cannot fall, and as
+    Each task costs at least its cheapest allowed pair. Loads above the target cannot fall, and as
     deviations from the target sum to zero, each such minute counts twice.
     """
-    return query(
-        f"""
-        WITH per_task AS (
-            SELECT site_id, min({PAIR_PRICE}) AS cheapest,
-                   sum(2 * {BALANCE_PRICE} * greatest(current_load_minutes - target_total_workload, 0D)) AS imbalance,
-                   every({exceeds("estimated_time_minutes", "planning_capacity_minutes")}) AS fits_nobody
-            FROM pairs GROUP BY site_id, task_id
-        )
-        SELECT site_id, sum(cheapest) AS assignment_bound, max(imbalance) AS balance_bound,
-               assignment_bound + balance_bound AS lower_bound, count_if(fits_nobody) AS unplaceable_tasks
-        FROM per_task GROUP BY site_id
-        """,
-        pairs=with_risk(study.pairs(), predictor).selectExpr("*", *weight_columns(weights)),
+    allowed = F.col("is_allowed")
+    surplus = F.greatest(F.col("current_load_minutes") - F.col("target_total_workload"), F.lit(0.0))
+    too_long = exceeds(F.col("estimated_time_minutes"), F.col("planning_capacity_minutes"))
+    pairs = with_risk(study.pairs(allowed_only=False), predictor)
+    per_task = pairs.groupBy("site_id", "task_id").agg(
+        F.min(F.when(allowed, pair_price(weights))).alias("cheapest"),
+        F.sum(2 * balance_price(weights) * surplus).alias("site_imbalance"),
+        F.every(too_long | ~allowed).alias("fits_nobody"),
+    )
+    assignment_bound, balance_bound = F.sum("cheapest"), F.max("site_imbalance")
+    return per_task.groupBy("site_id").agg(
+        assignment_bound.alias("assignment_bound"),
+        balance_bound.alias("balance_bound"),
+        (assignment_bound + balance_bound).alias("lower_bound"),
+        F.count_if("fits_nobody").alias("unplaceable_tasks"),
     )
 
 
 def reassignments(study: Study, assignments: DataFrame) -> DataFrame:
     """Per selected task: its own columns, who had it, who gets it, and how risk and cost change."""
     sides = (
-        f"{_in(scenario, column)} AS {side}_{column}"
+        in_scenario(scenario, column).alias(f"{side}_{column}")
         for column in ("employee_id", "predicted_delay_risk", "estimated_cost")
-        for scenario, side in (("Before", "original"), ("After", "optimized"))
+        for scenario, side in ((BEFORE, "original"), (AFTER, "optimized"))
     )
-    return query(
-        f"""
-        WITH compared AS (SELECT site_id, task_id, {listed(*sides)} FROM assignments GROUP BY site_id, task_id)
-        SELECT *, {without_noise("original_predicted_delay_risk - optimized_predicted_delay_risk")} AS risk_improvement,
-               {without_noise("optimized_estimated_cost - original_estimated_cost")} AS cost_change
-        FROM tasks JOIN compared USING (site_id, task_id)
-        """,
-        tasks=study.tasks.selectExpr(
-            "site_id", "task_id", "department", "task_type", "priority_level", "estimated_time_minutes"
-        ),
-        assignments=assignments,
+    fall_in_risk = F.col("original_predicted_delay_risk") - F.col("optimized_predicted_delay_risk")
+    rise_in_cost = F.col("optimized_estimated_cost") - F.col("original_estimated_cost")
+    return (
+        study.tasks.select("site_id", "task_id", "department", "task_type", "priority_level", "estimated_time_minutes")
+        .join(assignments.groupBy("site_id", "task_id").agg(*sides), ["site_id", "task_id"])
+        .withColumns({"risk_improvement": without_noise(fall_in_risk), "cost_change": without_noise(rise_in_cost)})
     )
 
 
 def organisation_totals(assignments: DataFrame) -> DataFrame:
     """Each scenario's sites, tasks, total risk and total cost."""
-    return query(
-        """
-        SELECT scenario, count(DISTINCT site_id) AS site_count, count(*) AS task_count,
-               sum(predicted_delay_risk) AS total_predicted_delay_risk, sum(estimated_cost) AS total_cost
-        FROM assignments GROUP BY scenario
-        """,
-        assignments=assignments,
+    return assignments.groupBy("scenario").agg(
+        F.count_distinct("site_id").alias("site_count"),
+        F.count("*").alias("task_count"),
+        F.sum("predicted_delay_risk").alias("total_predicted_delay_risk"),
+        F.sum("estimated_cost").alias("total_cost"),
     )
 
 
-def comparison_reports(assignments: DataFrame, loads: DataFrame) -> Mapping[str, DataFrame]:
+def comparison_reports(assignments: DataFrame, loads: DataFrame) -> dict[str, DataFrame]:
     """The before-and-after tables of a plan, by report name."""
     return {
         "before_vs_after": metric_changes(loads),

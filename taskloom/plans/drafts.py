@@ -1,63 +1,78 @@
 """Reassignments that planners typed by hand: reading them as plans and auditing them."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from taskloom.functions.arithmetic import exceeds
-from taskloom.functions.sql import query
+from taskloom.functions.columns import as_rows, named
 from taskloom.plans.study import Study
+from taskloom.sources.workspace import materialize
+
+_PAIR = ("site_id", "task_id", "employee_id")
+_VIOLATION_COLUMNS = ("site_id", "violation", "task_id", "employee_id", "observed", "allowed")
 
 
 def _judged(study: Study, lines: DataFrame) -> DataFrame:
     """The lines of the study's sites; ``permitted`` says whether a line names an allowed pair."""
-    permitted = """exists(tasks, t -> t.task_id = task_id AND exists(candidates, c -> c.employee_id = employee_id
-                       AND (c.primary_department = t.department OR NOT compatibility_enforced)))"""
-    return study.sites.attach_to(lines).selectExpr(*lines.columns, f"coalesce({permitted}, false) AS permitted")
+
+    def entry(array: str, key: str) -> Column:
+        return F.get(F.filter(array, lambda item: item[key] == F.col(key)), 0)
+
+    same_department = F.col("task.department") == F.col("candidate.primary_department")
+    permitted = F.isnotnull("task") & F.isnotnull("candidate") & (same_department | ~F.col("compatibility_enforced"))
+    return (
+        study.sites.attach_to(lines)
+        .withColumns({"task": entry("tasks", "task_id"), "candidate": entry("candidates", "employee_id")})
+        .select(*lines.columns, permitted.alias("permitted"))
+    )
 
 
 def drafted_changes(study: Study, lines: DataFrame) -> DataFrame:
     """For each task with usable lines, the employee of the latest one."""
-    return query(
-        """
-        SELECT site_id, task_id, max_by(employee_id, struct(drafted_at, line_id)) AS employee_id
-        FROM judged WHERE permitted GROUP BY site_id, task_id
-        """,
-        judged=_judged(study, lines),
+    latest = F.max_by("employee_id", F.struct("drafted_at", "line_id"))
+    return _judged(study, lines).where("permitted").groupBy("site_id", "task_id").agg(latest.alias("employee_id"))
+
+
+def _forbidden_pairs(drafted: DataFrame) -> DataFrame:
+    return drafted.where(~F.col("permitted")).dropna().select(*_PAIR, *named(violation="pair_not_allowed"))
+
+
+def _tasks_not_held_once(study: Study, drafted: DataFrame) -> DataFrame:
+    holders = drafted.where("permitted").groupBy("site_id", "task_id").count()
+    audited = study.tasks.join(drafted.select("site_id").distinct(), "site_id")
+    observed = F.coalesce("count", F.lit(0)).cast("double")
+    violation = F.when(observed == 0, "task_unassigned").otherwise("task_repeated")
+    return (
+        audited.join(holders, ["site_id", "task_id"], "left")
+        .where(observed != 1)
+        .select("site_id", "task_id", *named(violation=violation, observed=observed, allowed=1.0))
     )
 
 
+def _broken_limits(study: Study, drafted: DataFrame) -> DataFrame:
+    loads = (
+        drafted.where("permitted")
+        .join(study.tasks, ["site_id", "task_id"])
+        .groupBy("site_id", "employee_id")
+        .agg(F.sum("estimated_time_minutes").alias("minutes"), F.count("*").alias("held"))
+    )
+    limits = as_rows(
+        {"violation": "over_capacity", "observed": F.col("minutes"), "allowed": F.col("planning_capacity_minutes")},
+        {"violation": "over_task_limit", "observed": F.col("held"), "allowed": F.col("task_limit")},
+    )
+    checked = loads.join(study.candidates, ["site_id", "employee_id"]).select("site_id", "employee_id", limits)
+    return checked.where(exceeds(F.col("observed"), F.col("allowed")))
+
+
 def draft_violations(study: Study, lines: DataFrame) -> DataFrame:
     """Every breach of the assignment rules in lines of ``site_id``, ``task_id`` and ``employee_id``.
 
     A draft must give each selected task to exactly one candidate, within their capacity and the
     task limit. Sites without lines are not audited.
     """
-    return query(
-        f"""
-        WITH drafts AS (
-            SELECT site_id, collect_list(IF(permitted, struct(task_id, employee_id), NULL)) AS drafted
-            FROM judged GROUP BY site_id
-        ), held AS (
-            SELECT site_id, task_id, estimated_time_minutes, filter(drafted, d -> d.task_id = task_id) AS holders
-            FROM tasks JOIN drafts USING (site_id)
-        ), loads AS (
-            SELECT site_id, holder.employee_id, sum(estimated_time_minutes) AS minutes, count(*) AS task_total
-            FROM held LATERAL VIEW explode(holders) AS holder GROUP BY ALL
-        ), limits AS (
-            SELECT site_id, employee_id, stack(2, 'over_capacity', minutes, planning_capacity_minutes,
-                   'over_task_limit', double(task_total), double(task_limit)) AS (violation, observed, allowed)
-            FROM loads JOIN candidates USING (site_id, employee_id)
-        )
-        SELECT site_id, 'pair_not_allowed' AS violation, task_id, employee_id,
-               double(NULL) AS observed, double(NULL) AS allowed
-        FROM judged WHERE NOT permitted AND task_id IS NOT NULL AND employee_id IS NOT NULL
-        UNION ALL
-        SELECT site_id, IF(size(holders) = 0, 'task_unassigned', 'task_repeated'), task_id, NULL, size(holders), 1
-        FROM held WHERE size(holders) <> 1
-        UNION ALL
-        SELECT site_id, violation, NULL, employee_id, observed, allowed
-        FROM limits WHERE {exceeds("observed", "allowed")}
-        """,
-        judged=_judged(study, lines.selectExpr("site_id", "task_id", "employee_id").distinct()),
-        tasks=study.tasks,
-        candidates=study.candidates,
-    )
+    drafted = materialize(_judged(study, lines.select(*_PAIR).distinct()))
+    breaches = (_forbidden_pairs(drafted), _tasks_not_held_once(study, drafted), _broken_limits(study, drafted))
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), breaches)
+    return together.select(*_VIOLATION_COLUMNS)

@@ -1,21 +1,16 @@
 """Targets and capacities of a site, and the risk and cost of giving a task to an employee."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.arithmetic import ratio_or_zero
-from taskloom.functions.sql import literal
+from taskloom.functions.arithmetic import clip, ratio_or_zero
+from taskloom.functions.columns import named
 from taskloom.plans import rules
 from taskloom.prediction.frame import DelayPredictor
 
 RISK = "adjusted_predicted_delay_risk"
 COST = "estimated_assignment_cost"
 
-# The aggregates of a site's tasks and of its candidates from which, with the tasks' median, its targets follow.
-DEMAND = """count(*) AS task_count, sum(estimated_time_minutes) AS total_task_minutes,
-            min(estimated_time_minutes) AS shortest, max(estimated_time_minutes) AS longest"""
-SUPPLY = """count(*) AS candidate_count,
-            avg(current_load_minutes) AS mean_load, max(current_load_minutes) AS highest_load,
-            min(average_cost_per_minute) AS cheapest, max(average_cost_per_minute) AS dearest"""
 TARGET_COLUMNS = (
     "task_count",
     "candidate_count",
@@ -28,22 +23,38 @@ TARGET_COLUMNS = (
     "base_capacity_minutes",
     "load_scale",
 )
-
-# What a pair adds to the objective, and what each minute between a load and the target adds.
-PAIR_PRICE = f"risk_weight * {RISK} + cost_weight * {ratio_or_zero(COST, 'max_cost')}"
-BALANCE_PRICE = "balance_weight / balance_scale"
+CANDIDATE_COLUMNS = (
+    "employee_id",
+    "primary_department",
+    "employee_delay_rate",
+    "average_workload",
+    "average_cost_per_minute",
+    "current_load_minutes",
+)
 
 
 def as_candidates(employees: DataFrame) -> DataFrame:
     """The part of a profile with its cost rate that planning uses."""
-    return employees.selectExpr(
-        "site_id",
-        "assigned_employee_id AS employee_id",
-        "primary_department",
-        "employee_delay_rate",
-        "average_workload",
-        "average_cost_per_minute",
-        "current_load_minutes",
+    return employees.withColumnRenamed("assigned_employee_id", "employee_id").select("site_id", *CANDIDATE_COLUMNS)
+
+
+def demand() -> list[Column]:
+    """The aggregates of a site's tasks that its targets depend on, besides their ``median`` minutes."""
+    minutes = F.col("estimated_time_minutes")
+    return named(
+        task_count=F.count("*"), total_task_minutes=F.sum(minutes), shortest=F.min(minutes), longest=F.max(minutes)
+    )
+
+
+def supply() -> list[Column]:
+    """The aggregates of a site's candidates that its targets depend on."""
+    load, rate = F.col("current_load_minutes"), F.col("average_cost_per_minute")
+    return named(
+        candidate_count=F.count("*"),
+        mean_load=F.avg(load),
+        highest_load=F.max(load),
+        cheapest=F.min(rate),
+        dearest=F.max(rate),
     )
 
 
@@ -51,50 +62,57 @@ def with_targets(sites: DataFrame, tasks_per_employee: int | None) -> DataFrame:
     """Add the target load, the objective's scales, the task limit and the base capacity to demand and supply.
 
     A pair's cost is rate times minutes, so the highest cost comes from their extremes, without
-    forming any pairs.
+    forming any pairs. Either may be negative, hence all four products.
     """
-    even_split = "(task_count + candidate_count - 1) div candidate_count"
-    task_limit = "task_count" if tasks_per_employee is None else f"greatest({tasks_per_employee}, {even_split})"
-    return sites.selectExpr(
-        "*",
-        "mean_load + total_task_minutes / candidate_count AS target_total_workload",
-        "greatest(target_total_workload, 1D) AS balance_scale",
-        f"{literal(rules.OVERLOAD_FACTOR)} * target_total_workload AS overload_threshold",
-        "greatest(dearest * longest, dearest * shortest, cheapest * longest, cheapest * shortest) AS max_cost",
-        f"{task_limit} AS task_limit",
-        f"""greatest({literal(rules.CAPACITY_PER_EVEN_SHARE)} * total_task_minutes / candidate_count,
-                     {literal(rules.CAPACITY_PER_MEDIAN_TASK)} * greatest(median, 1D)) AS base_capacity_minutes""",
-        "greatest(highest_load, 1D) AS load_scale",
+    tasks, candidates, one = F.col("task_count"), F.col("candidate_count"), F.lit(1.0)
+    even_share = F.col("total_task_minutes") / candidates
+    target = F.col("mean_load") + even_share
+    costs = (F.col(rate) * F.col(minutes) for rate in ("cheapest", "dearest") for minutes in ("shortest", "longest"))
+    wanted_limit = tasks if tasks_per_employee is None else F.lit(tasks_per_employee)
+    return sites.withColumns(
+        {
+            "target_total_workload": target,
+            "balance_scale": F.greatest(target, one),
+            "overload_threshold": rules.OVERLOAD_FACTOR * target,
+            "max_cost": F.greatest(*costs),
+            "task_limit": F.greatest(wanted_limit, F.ceil(tasks / candidates)),
+            "base_capacity_minutes": F.greatest(
+                rules.CAPACITY_PER_EVEN_SHARE * even_share, rules.CAPACITY_PER_MEDIAN_TASK * F.greatest("median", one)
+            ),
+            "load_scale": F.greatest("highest_load", one),
+        }
     )
 
 
 def with_capacity(candidates: DataFrame) -> DataFrame:
     """Add the capacity for new minutes and the relative load to candidates joined to their site's targets."""
-    lost = f"{literal(rules.CAPACITY_BONUS_LOST_PER_DELAY_RATE)} * employee_delay_rate"
-    bonus = f"greatest(0D, {literal(rules.CAPACITY_BONUS)} - {lost})"
-    return candidates.selectExpr(
-        "*",
-        f"base_capacity_minutes * (1 + {bonus}) AS planning_capacity_minutes",
-        "current_load_minutes / load_scale AS current_load_normalized",
+    bonus = rules.CAPACITY_BONUS - rules.CAPACITY_BONUS_LOST_PER_DELAY_RATE * F.col("employee_delay_rate")
+    return candidates.withColumns(
+        {
+            "planning_capacity_minutes": F.col("base_capacity_minutes") * (1 + F.greatest(bonus, F.lit(0.0))),
+            "current_load_normalized": F.col("current_load_minutes") / F.col("load_scale"),
+        }
     )
 
 
 def with_headroom(candidates: DataFrame) -> DataFrame:
     """Add what the search tracks: free minutes (``room``), free ``slots`` and load above the target (``surplus``)."""
-    return candidates.selectExpr(
-        "*",
-        "planning_capacity_minutes AS room",
-        "task_limit AS slots",
-        "current_load_minutes - target_total_workload AS surplus",
+    return candidates.withColumns(
+        {
+            "room": F.col("planning_capacity_minutes"),
+            "slots": F.col("task_limit"),
+            "surplus": F.col("current_load_minutes") - F.col("target_total_workload"),
+        }
     )
 
 
 def with_cost(pairs: DataFrame) -> DataFrame:
     """Add ``department_match`` and the assignment cost to rows that join a task and a candidate."""
-    return pairs.selectExpr(
-        "*",
-        "coalesce(department = primary_department, false) AS department_match",
-        f"average_cost_per_minute * estimated_time_minutes AS {COST}",
+    return pairs.withColumns(
+        {
+            "department_match": F.coalesce(F.col("department") == F.col("primary_department"), F.lit(False)),
+            COST: F.col("average_cost_per_minute") * F.col("estimated_time_minutes"),
+        }
     )
 
 
@@ -104,17 +122,22 @@ def with_risk(pairs: DataFrame, predictor: DelayPredictor) -> DataFrame:
     The predictor sees the task with the candidate's usual workload and the pair's cost. Its
     answer is then adjusted for the candidate's record, load and department.
     """
-    what_if = pairs.selectExpr("*", "average_workload AS employee_workload", f"{COST} AS cost_per_task")
-    adjusted = f"""delay_probability + {literal(rules.RISK_PER_DELAY_RATE)} * employee_delay_rate
-        + {literal(rules.RISK_PER_RELATIVE_LOAD)} * current_load_normalized
-        + IF(department_match, 0D, {literal(rules.RISK_OUTSIDE_DEPARTMENT)})"""
-    return predictor.score(what_if).selectExpr(
-        "* EXCEPT (employee_workload, cost_per_task, delay_probability)",
-        "delay_probability AS base_predicted_delay_risk",
-        f"least(greatest({adjusted}, 0D), 1D) AS {RISK}",
+    what_if = {"employee_workload": F.col("average_workload"), "cost_per_task": F.col(COST)}
+    adjusted = (
+        F.col("delay_probability")
+        + rules.RISK_PER_DELAY_RATE * F.col("employee_delay_rate")
+        + rules.RISK_PER_RELATIVE_LOAD * F.col("current_load_normalized")
+        + F.when(F.col("department_match"), 0.0).otherwise(rules.RISK_OUTSIDE_DEPARTMENT)
     )
+    risks = {"base_predicted_delay_risk": F.col("delay_probability"), RISK: clip(adjusted, 0.0, 1.0)}
+    return predictor.score(pairs.withColumns(what_if)).withColumns(risks).drop(*what_if, "delay_probability")
+
+
+def pair_price(weights: rules.Weights) -> Column:
+    """What choosing a pair adds to the objective through its risk and cost."""
+    return weights.risk * F.col(RISK) + weights.cost * ratio_or_zero(F.col(COST), F.col("max_cost"))
 
 
-def weight_columns(weights: rules.Weights) -> list[str]:
-    """The objective's weights as the SQL columns that ``PAIR_PRICE`` and ``BALANCE_PRICE`` use."""
-    return [f"{literal(float(getattr(weights, goal)))} AS {goal}_weight" for goal in ("risk", "cost", "balance")]
+def balance_price(weights: rules.Weights) -> Column:
+    """What each minute between an employee's load and the target adds to the objective."""
+    return weights.balance / F.col("balance_scale")

@@ -18,6 +18,9 @@ CAPACITY_BONUS_LOST_PER_DELAY_RATE = 0.10
 # An employee counts as overloaded above this multiple of the target load.
 OVERLOAD_FACTOR = 1.15
 
+# The scenario names of the original assignment and of the plan that is compared with it.
+BEFORE, AFTER = "Before", "After"
+
 
 @dataclass(frozen=True)
 class Weights:

@@ -1,59 +1,47 @@
 """The reassignment study: each site's latest tasks and the candidates who could take them.
 
-Selection is the only step that sees whole sites. It leaves a site with ``task_count`` tasks at most,
-and with its shortlist and their original employees as candidates. So a site's problem is one
-small row, and its pairs come from unnesting that row rather than from a join.
+Selection leaves a site with ``task_count`` tasks at most, and with its shortlist and their original
+employees as candidates: by default no more than 25 and 50, however large the site. So a site's
+problem is one small row, and its pairs come from unnesting that row rather than from a join.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import listed, query
+from taskloom.functions.columns import as_rows
 from taskloom.operators.joins import Lookup
-from taskloom.parallel import run_concurrently, spread
+from taskloom.parallel import spread
 from taskloom.plans import pricing, workforce
-from taskloom.plans.rules import PlanningRules
-from taskloom.schema import TEXT_FEATURES
-from taskloom.sources.workspace import materialize
+from taskloom.plans.rules import AFTER, BEFORE, PlanningRules
+from taskloom.plans.selection import Selection
 
-_TASK_FACTS = ("task_id", *TEXT_FEATURES, "estimated_time_minutes", "task_start_time", "start_hour", "start_dayofweek")
-# The prepared columns that a study reads.
-STUDY_INPUTS = tuple(dict.fromkeys((*workforce.PROFILE_INPUTS, *_TASK_FACTS)))
 
-_DEAREST_MATCH = """array_max(flatten(transform(tasks, t -> transform(candidates, c ->
-    IF(t.department = c.primary_department, c.average_cost_per_minute * t.estimated_time_minutes, NULL)))))"""
+def _unnest(sites: DataFrame, array: str) -> DataFrame:
+    return sites.select("*", F.inline(array)).drop(array)
 
 
-@dataclass(frozen=True)
-class Selection:
-    """Employee profiles, the selected tasks as one row per site, and the employees eligible for them."""
+def each_candidate(sites: DataFrame) -> DataFrame:
+    """Unnest the ``candidates`` of rows that have their site's targets, and add each one's capacity."""
+    return pricing.with_capacity(_unnest(sites, "candidates"))
 
-    profiles: DataFrame
-    sites: DataFrame
-    eligible: DataFrame
 
-    @classmethod
-    def from_history(cls, history: DataFrame, rules: PlanningRules = PlanningRules()) -> "Selection":
-        """Select from prepared tasks."""
-        facts = [*_TASK_FACTS, *(["home_site_id"] if "home_site_id" in history.columns else [])]
-        per_site = query(
-            f"""
-            SELECT site_id, {pricing.DEMAND}, median(estimated_time_minutes) AS median,
-                   collect_set(department) AS departments, collect_set(assigned_employee_id) AS originals,
-                   sort_array(collect_list(struct({listed(*facts)}, assigned_employee_id AS original_employee_id))) AS tasks
-            FROM latest GROUP BY site_id
-            """,
-            latest=workforce.latest_tasks(history.selectExpr("site_id", "assigned_employee_id", *facts), rules.task_count),
-        )
-        profiles, sites = run_concurrently(
-            history.sparkSession,
-            lambda: materialize(workforce.employee_profiles(history)),
-            lambda: Lookup(per_site, ["site_id"]),
-        )
-        return cls(profiles, sites.table, workforce.eligible_pool(profiles, sites, rules.shortlist_size))
+def _within_departments(sites: DataFrame) -> DataFrame:
+    """Enforce departments at the sites that have a matching pair, and scale cost by the dearest such pair."""
 
+    def dearest_for(task: Column) -> Column:
+        colleagues = F.filter("candidates", lambda candidate: candidate["primary_department"] == task["department"])
+        rates = colleagues["average_cost_per_minute"]
+        return F.array_max(F.transform(rates, lambda rate: rate * task["estimated_time_minutes"]))
 
+    matched = sites.withColumn("dearest_match", F.array_max(F.transform("tasks", dearest_for)))
+    return matched.withColumns(
+        {"compatibility_enforced": F.isnotnull("dearest_match"), "max_cost": F.coalesce("dearest_match", "max_cost")}
+    )
+
+
+@dataclass(frozen=True)
 class Study:
     """One assignment problem per site.
 
@@ -61,23 +49,23 @@ class Study:
     ``compatibility_enforced``, which is false if the rules or the lack of any match allow all pairs.
     """
 
-    def __init__(self, history: DataFrame, rules: PlanningRules = PlanningRules()):
+    sites: Lookup
+
+    @classmethod
+    def from_history(cls, history: DataFrame, rules: PlanningRules = PlanningRules()) -> "Study":
+        """Pose and store the study of every site of some prepared tasks."""
         selection = Selection.from_history(history, rules)
-        shortlisted = workforce.shortlist(selection.eligible, max(rules.task_count, rules.shortlist_size))
-        rated = shortlisted.join(workforce.typical_cost_rates(selection.profiles, history), "site_id")
-        pools = query(
-            f"""
-            SELECT site_id, {pricing.SUPPLY}, sort_array(collect_list(struct(* EXCEPT (site_id)))) AS candidates
-            FROM shortlisted GROUP BY site_id
-            """,
-            shortlisted=pricing.as_candidates(workforce.with_cost_rates(rated)),
-        )
-        sites = pricing.with_targets(selection.sites.join(pools, "site_id"), rules.tasks_per_employee)
-        # Where departments are enforced, cost is scaled by the dearest pair that is still allowed.
-        dearest_match = _DEAREST_MATCH if rules.within_departments else "NULL"
-        targets = (f"coalesce({dearest_match}, {c}) AS {c}" if c == "max_cost" else c for c in pricing.TARGET_COLUMNS)
-        enforced = f"{dearest_match} IS NOT NULL AS compatibility_enforced"
-        self.sites = Lookup(sites.selectExpr("site_id", *targets, enforced, "tasks", "candidates"), ["site_id"])
+        typical_rates = workforce.typical_cost_rates(selection.profiles, history)
+        candidates = workforce.with_cost_rates(selection.candidates().join(typical_rates, "site_id"))
+        pool = F.sort_array(F.collect_list(F.struct(*pricing.CANDIDATE_COLUMNS)))
+        pools = pricing.as_candidates(candidates).groupBy("site_id").agg(*pricing.supply(), pool.alias("candidates"))
+        sites = pricing.with_targets(pools.join(selection.sites, "site_id"), rules.tasks_per_employee)
+        if rules.within_departments:
+            sites = _within_departments(sites)
+        else:
+            sites = sites.withColumn("compatibility_enforced", F.lit(False))
+        columns = ("site_id", *pricing.TARGET_COLUMNS, "compatibility_enforced", "tasks", "candidates")
+        return cls(Lookup(sites.select(*columns), ["site_id"]))
 
     @property
     def targets(self) -> DataFrame:
@@ -87,7 +75,7 @@ class Study:
     @property
     def tasks(self) -> DataFrame:
         """One row per selected task, with its ``original_employee_id``."""
-        return self.sites.table.selectExpr("site_id", "inline(tasks)")
+        return self.sites.table.select("site_id", F.inline("tasks"))
 
     @property
     def candidates(self) -> DataFrame:
@@ -99,34 +87,23 @@ class Study:
 
         Sites are spread over the cluster before they are unnested, so the pairs are never shuffled.
         """
-        candidates = each_candidate(spread(self.sites.table, "site_id"))
-        pairs = pricing.with_cost(candidates.selectExpr("* EXCEPT (tasks)", "inline(tasks)"))
-        judged = pairs.selectExpr("*", "department_match OR NOT compatibility_enforced AS is_allowed")
+        pairs = pricing.with_cost(_unnest(each_candidate(spread(self.sites.table, "site_id")), "tasks"))
+        judged = pairs.withColumn("is_allowed", F.col("department_match") | ~F.col("compatibility_enforced"))
         return judged.where("is_allowed") if allowed_only else judged
 
     def chosen_pairs(self, changes: DataFrame | None = None) -> DataFrame:
         """The costed pairs of the original assignment, with ``scenario`` "Before".
 
-        ``changes`` gives some tasks another candidate, as rows of ``site_id``, ``task_id`` and
+        ``changes`` gives some selected tasks another candidate, as rows of ``site_id``, ``task_id`` and
         ``employee_id``. With it, the pairs of the assignment so changed follow as "After".
         """
-        sites, choices = self.sites.table, "1, 'Before', original_employee_id"
+        tasks, original = _unnest(self.sites.table, "tasks"), F.col("original_employee_id")
+        choices = [{"scenario": BEFORE, "choice": original}]
         if changes is not None:
-            moves = "SELECT site_id, map_from_entries(collect_list(struct(task_id, employee_id))) AS moves"
-            sites = sites.join(query(f"{moves} FROM changes GROUP BY site_id", changes=changes), "site_id", "left")
-            choices = "2, 'Before', original_employee_id, 'After', coalesce(moves[task_id], original_employee_id)"
-        chosen = query(
-            f"""
-            WITH choices AS (
-                SELECT *, stack({choices}) AS (scenario, choice) FROM (SELECT * EXCEPT (tasks), inline(tasks) FROM sites)
-            )
-            SELECT * EXCEPT (candidates), filter(candidates, c -> c.employee_id = choice) AS candidates FROM choices
-            """,
-            sites=sites,
-        )
+            moves = F.map_from_entries(F.collect_list(F.struct("task_id", "employee_id")))
+            per_site = changes.groupBy("site_id").agg(moves.alias("moves"))
+            tasks = _unnest(self.sites.table.join(per_site, "site_id", "left"), "tasks")
+            choices.append({"scenario": AFTER, "choice": F.coalesce(F.try_element_at("moves", "task_id"), original)})
+        the_chosen = F.filter("candidates", lambda candidate: candidate["employee_id"] == F.col("choice"))
+        chosen = tasks.select("*", as_rows(*choices)).withColumn("candidates", the_chosen)
         return pricing.with_cost(each_candidate(chosen))
-
-
-def each_candidate(sites: DataFrame) -> DataFrame:
-    """Unnest the ``candidates`` of rows that have their site's targets, and add each one's capacity."""
-    return pricing.with_capacity(sites.selectExpr("* EXCEPT (candidates)", "inline(candidates)"))

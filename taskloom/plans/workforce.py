@@ -1,13 +1,14 @@
-"""What the history says about each employee, and which tasks and people a study considers."""
+"""What the history says about each employee of each site."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import leading, listed, literal, literals, query
+from taskloom.functions.columns import named
 from taskloom.operators.joins import Lookup
 from taskloom.operators.ordering import exact_quantiles, rank_rows
-from taskloom.schema import LABEL, UNKNOWN
+from taskloom.schema import LABEL
 from taskloom.sources.workspace import materialize
 
 # The prepared columns that profiles are made from, and the name of each one's mean.
@@ -19,60 +20,46 @@ PROFILE_MEANS = {
 }
 PROFILE_INPUTS = ("site_id", "assigned_employee_id", "department", *PROFILE_MEANS)
 
-REASONS = ("department", "original", "busiest")
-BUSIEST_FIRST = "historical_task_count DESC, employee_delay_rate, assigned_employee_id"
-MOST_RELIABLE_FIRST = (
-    "employee_delay_rate, average_workload, historical_task_count DESC, "
-    f"array_position(array({literals(REASONS)}), reason), assigned_employee_id"
-)
-
 
 def as_one_site(tasks: DataFrame) -> DataFrame:
     """Put all tasks in site 0, to plan the organisation as a whole. Their own site becomes ``home_site_id``."""
-    return tasks.withColumnRenamed("site_id", "home_site_id").selectExpr("*", "0L AS site_id")
+    return tasks.withColumnRenamed("site_id", "home_site_id").withColumn("site_id", F.lit(0).cast("bigint"))
 
 
 def profiles_from_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Employee profiles from ``task_count`` and the sums of the profile inputs per employee and department."""
-    means = (f"try_divide(sum({column}), sum(task_count)) AS {name}" for column, name in PROFILE_MEANS.items())
-    return query(
-        f"""
-        SELECT {leading(by)} assigned_employee_id, sum(task_count) AS historical_task_count, {listed(*means)},
-               min_by(department, struct(-task_count, department)) AS primary_department,
-               average_workload * average_actual_task_time AS current_load_minutes
-        FROM totals GROUP BY {leading(by)} assigned_employee_id
-        """,
-        totals=totals,
+    task_count = F.sum("task_count")
+    profiles = totals.groupBy(*by, "assigned_employee_id").agg(
+        task_count.alias("historical_task_count"),
+        *(F.try_divide(F.sum(column), task_count).alias(name) for column, name in PROFILE_MEANS.items()),
+        F.min_by("department", F.struct(-F.col("task_count"), "department")).alias("primary_department"),
     )
+    return profiles.withColumn("current_load_minutes", F.col("average_workload") * F.col("average_actual_task_time"))
 
 
 def employee_profiles(tasks: DataFrame) -> DataFrame:
-    """Per site and employee: task count, four means, most frequent department and load in minutes."""
-    sums = listed(*(f"sum({column}) AS {column}" for column in PROFILE_MEANS))
-    totals = query(
-        f"SELECT site_id, assigned_employee_id, department, count(*) AS task_count, {sums} FROM tasks GROUP BY ALL",
-        tasks=tasks,
-    )
+    """Per site and employee: task count, four means, most frequent department and load in minutes.
+
+    Tasks are summed before the shuffle, so a shared account with a large part of them overloads no task.
+    """
+    sums = (F.sum(column).alias(column) for column in PROFILE_MEANS)
+    totals = tasks.groupBy("site_id", "assigned_employee_id", "department").agg(F.count("*").alias("task_count"), *sums)
     return profiles_from_totals(totals, ["site_id"])
 
 
 def typical_cost_rates(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per site, the median employee's cost per task over the median task's minutes (at least 1)."""
-    costs = profiles.selectExpr("site_id", "true AS is_cost", "average_cost_per_task AS value")
-    minutes = tasks.selectExpr("site_id", "false AS is_cost", "actual_time_minutes AS value")
-    return query(
-        """
-        SELECT site_id, max(IF(is_cost, median, NULL)) / greatest(max(IF(is_cost, NULL, median)), 1D) AS typical_rate
-        FROM medians GROUP BY site_id
-        """,
-        medians=exact_quantiles(costs.union(minutes), ["site_id", "is_cost"], {"median": 0.5}),
-    )
+    costs = profiles.select("site_id", *named(is_cost=True, value=F.col("average_cost_per_task")))
+    minutes = tasks.select("site_id", *named(is_cost=False, value=F.col("actual_time_minutes")))
+    medians = exact_quantiles(costs.union(minutes), ["site_id", "is_cost"], {"median": 0.5})
+    typical_cost, typical_minutes = F.max_by("median", "is_cost"), F.greatest(F.min_by("median", "is_cost"), F.lit(1.0))
+    return medians.groupBy("site_id").agg((typical_cost / typical_minutes).alias("typical_rate"))
 
 
 def with_cost_rates(profiles: DataFrame) -> DataFrame:
     """Add ``average_cost_per_minute``. The joined ``typical_rate`` stands in where the mean time is 0."""
-    rate = "coalesce(try_divide(average_cost_per_task, average_actual_task_time), typical_rate)"
-    return profiles.selectExpr("*", f"{rate} AS average_cost_per_minute").drop("typical_rate")
+    own_rate = F.try_divide("average_cost_per_task", "average_actual_task_time")
+    return profiles.withColumn("average_cost_per_minute", F.coalesce(own_rate, "typical_rate")).drop("typical_rate")
 
 
 def site_workforce(tasks: DataFrame) -> DataFrame:
@@ -81,84 +68,11 @@ def site_workforce(tasks: DataFrame) -> DataFrame:
     return with_cost_rates(Lookup(typical_cost_rates(profiles, tasks), ["site_id"]).attach_to(profiles))
 
 
-def rank_workforce(workforce: DataFrame) -> DataFrame:
-    """Add each employee's ``position`` in their site, the busiest first."""
-    return rank_rows(workforce, ["site_id"], BUSIEST_FIRST)
-
-
-def latest_tasks(tasks: DataFrame, count: int) -> DataFrame:
-    """Each site's latest tasks with their ``position``, leaving out missing and repeated ids.
-
-    Spark trims every partition to ``count`` rows per site before it shuffles for the ranking.
-    """
-    others = [column for column in tasks.columns if column not in ("site_id", "task_id")]
-    return query(
-        f"""
-        WITH unambiguous AS (
-            SELECT site_id, task_id, {listed(*(f"any_value({column}) AS {column}" for column in others))}
-            FROM tasks WHERE task_id <> {literal(UNKNOWN)}
-            GROUP BY site_id, task_id HAVING count(*) = 1
-        ), ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY site_id
-                                         ORDER BY task_start_time DESC NULLS LAST, task_id DESC) AS position
-            FROM unambiguous
-        )
-        SELECT * FROM ranked WHERE position <= {count}
-        """,
-        tasks=tasks,
-    )
-
+def busiest_first() -> list[Column | str]:
+    """The order of profiles by task count, then by reliability."""
+    return [F.desc("historical_task_count"), "employee_delay_rate", "assigned_employee_id"]
 
-def eligible_pool(profiles: DataFrame, sites: Lookup, shortlist_size: int) -> DataFrame:
-    """The profiles of those who may take a site's selected tasks, with the first ``reason`` that applies.
 
-    They belong to one of the site's ``departments``, are one of its ``originals``, or are among its
-    busiest. ``shortlist_length`` is the shortlist size, raised to the number of original employees.
-    """
-    # The busiest come twice, and their second row counts only if no other reason applies.
-    entrants = query(
-        f"""
-        SELECT *, false AS is_busiest FROM profiles
-        UNION ALL
-        SELECT * EXCEPT (place), true
-        FROM (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY {BUSIEST_FIRST}) AS place FROM profiles)
-        WHERE place <= {shortlist_size}
-        """,
-        profiles=profiles,
-    )
-    return query(
-        f"""
-        SELECT {listed(*profiles.columns)}, is_original, reason,
-               greatest(size(originals), {shortlist_size}) AS shortlist_length
-        FROM (SELECT *, array_contains(originals, assigned_employee_id) AS is_original,
-                     CASE WHEN array_contains(departments, primary_department) THEN 'department'
-                          WHEN is_original THEN 'original' ELSE 'busiest' END AS reason
-              FROM entrants)
-        WHERE is_busiest = (reason = 'busiest')
-        """,
-        entrants=sites.attach_to(entrants),
-    )
-
-
-def shortlist(eligible: DataFrame, longest: int) -> DataFrame:
-    """Each site's candidates: its most reliable eligible employees and all original ones.
-
-    ``longest`` bounds every ``shortlist_length``, which lets Spark trim before it shuffles.
-    """
-    return query(
-        f"""
-        WITH ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY {MOST_RELIABLE_FIRST}) AS place FROM eligible
-        )
-        SELECT * EXCEPT (place) FROM ranked WHERE place <= {longest} AND place <= shortlist_length AND NOT is_original
-        UNION ALL
-        SELECT * FROM eligible WHERE is_original
-        """,
-        eligible=eligible,
-    )
-
-
-def ranked_shortlist(eligible: DataFrame) -> DataFrame:
-    """The same candidates with their ``pool_position`` among all eligible employees, which takes a full sort."""
-    ranked = rank_rows(eligible, ["site_id"], MOST_RELIABLE_FIRST, "pool_position")
-    return ranked.selectExpr("*", "pool_position <= shortlist_length AS shortlisted").where("shortlisted OR is_original")
+def rank_workforce(workforce: DataFrame) -> DataFrame:
+    """Add each employee's ``position`` in their site, the busiest first."""
+    return rank_rows(workforce, ["site_id"], busiest_first())

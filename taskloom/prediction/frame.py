@@ -1,21 +1,12 @@
-"""The rows that delay models learn from, and their division into training and test rows."""
+"""The rows that delay models learn from and are applied to."""
 
-from collections.abc import Sequence
-from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import listed, literal, partition_by, query, quote
-from taskloom.operators.joins import Lookup
-from taskloom.operators.ordering import values_at
-from taskloom.schema import FEATURES, LABEL, ROW_KEY, TEXT_FEATURES
-
-SEED = 42
-# One row in this many is held out for testing.
-TEST_ONE_IN = 5
-# Copies of one row are numbered in pieces of this many, each on its own.
-COPIES_PER_PIECE = 10_000
+from taskloom.operators.summaries import delay_shares
+from taskloom.schema import FEATURES, LABEL, TEXT_FEATURES
 
 
 class DelayPredictor(Protocol):
@@ -27,20 +18,16 @@ class DelayPredictor(Protocol):
 
 def with_all_features(tasks: DataFrame) -> DataFrame:
     """Add the feature columns that a table lacks, as nulls."""
-    absent = [name for name in FEATURES if name not in map(str.lower, tasks.columns)]
-    nulls = [f"CAST(NULL AS {'STRING' if name in TEXT_FEATURES else 'DOUBLE'}) AS {name}" for name in absent]
-    return tasks.selectExpr("*", *nulls) if nulls else tasks
+    present = {name.lower() for name in tasks.columns}
+    absent = [name for name in FEATURES if name not in present]
+    nulls = {name: F.lit(None).cast("string" if name in TEXT_FEATURES else "double") for name in absent}
+    return tasks.withColumns(nulls) if nulls else tasks
 
 
 def class_weights(frame: DataFrame) -> DataFrame:
-    """Each class's size, and the weight that makes both classes count equally."""
-    return query(
-        f"""
-        SELECT *, sum(class_count) OVER () / (2 * class_count) AS class_weight
-        FROM (SELECT {LABEL}, count(*) AS class_count FROM frame GROUP BY {LABEL})
-        """,
-        frame=frame,
-    )
+    """Each occurring class's size, and the weight that makes both classes count equally."""
+    classes = delay_shares(frame).where("task_count > 0")
+    return classes.select(LABEL, F.col("task_count").alias("class_count"), (0.5 / F.col("share")).alias("class_weight"))
 
 
 def require_both_classes(frame: DataFrame) -> dict[int, int]:
@@ -49,72 +36,3 @@ def require_both_classes(frame: DataFrame) -> dict[int, int]:
     if len(counts) < 2:
         raise ValueError("The label has only one class; a delay model needs both on-time and delayed tasks.")
     return counts
-
-
-def with_row_keys(frame: DataFrame) -> DataFrame:
-    """Give every row, equal ones too, its own ``ROW_KEY`` that does not depend on row order."""
-    columns = listed(*map(quote, frame.columns))
-    return query(
-        f"""
-        WITH pieces AS (
-            SELECT /*+ REPARTITION(_content, _first) */ *
-            FROM (SELECT {columns}, xxhash64(to_json(struct({columns}))) AS _content, count(*) AS _copies
-                  FROM frame GROUP BY {columns})
-            LATERAL VIEW explode(sequence(1L, _copies, {COPIES_PER_PIECE})) AS _first
-        )
-        SELECT {columns}, xxhash64(_content, {columns}, _copy) AS {ROW_KEY}
-        FROM pieces LATERAL VIEW explode(sequence(_first, least(_first + {COPIES_PER_PIECE - 1}, _copies))) AS _copy
-        """,
-        frame=frame,
-    )
-
-
-def split_by_class(frame: DataFrame, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
-    """Add ``split``: "test" for exactly a fifth of each group's rows, taken upwards, else "train".
-
-    The classes share the test rows by largest remainder. Every row draws a seeded hash of its
-    ``ROW_KEY`` (added if absent), and a class holds out its lowest draws. Draws are counted in
-    65,536 ranges, so only the range in which a class's quota ends is sorted.
-    """
-    keyed = frame if ROW_KEY in frame.columns else with_row_keys(frame)
-    drawn = keyed.selectExpr("*", f"xxhash64({ROW_KEY}, {seed}) AS _draw", "shiftright(_draw, 48) AS _range")
-    stratum = listed(*by, LABEL)
-    cutoffs = query(
-        f"""
-        WITH ranges AS (
-            SELECT {stratum}, _range, count(*) AS size FROM drawn GROUP BY ALL
-        ), sized AS (
-            SELECT *, sum(size) OVER ({partition_by(by)}) AS total,
-                   CAST(sum(size) OVER (PARTITION BY {stratum}) AS DECIMAL(16, 0)) AS class_size,
-                   sum(size) OVER (PARTITION BY {stratum} ORDER BY _range) - size AS earlier
-            FROM ranges
-        ), quotas AS (
-            -- With two classes, largest remainder is the nearest whole number; a tie goes to the delayed class.
-            SELECT *, (total + {TEST_ONE_IN - 1}) div {TEST_ONE_IN} AS held_out,
-                   (2 * held_out * class_size + total - 1 + {LABEL}) div (2 * total) AS quota
-            FROM sized
-        ), last_range AS (
-            SELECT {stratum}, _range, quota - earlier AS wanted FROM quotas WHERE quota - earlier BETWEEN 1 AND size
-        ), numbered AS (
-            SELECT {stratum}, _draw, wanted, row_number() OVER (PARTITION BY {stratum}, _range ORDER BY _draw) AS place
-            FROM (SELECT {stratum}, _range, _draw FROM drawn) JOIN last_range USING ({stratum}, _range)
-        )
-        SELECT {stratum}, _draw AS _cutoff FROM numbered WHERE place = wanted
-        """,
-        drawn=drawn,
-    )
-    marked = Lookup(cutoffs, [*by, LABEL]).attach_to(drawn, "left")
-    return marked.selectExpr(*map(quote, keyed.columns), "IF(_draw <= _cutoff, 'test', 'train') AS split")
-
-
-def split_by_time(tasks: DataFrame) -> tuple[DataFrame, datetime | None]:
-    """Add ``split`` so that the latest fifth of the tasks is "test", and return the last training start.
-
-    Tasks without a start are left out, and those that tie with the cutoff train.
-    """
-    dated = tasks.where("task_start_time IS NOT NULL")
-    last_training_place = f"total - total div {TEST_ONE_IN} - 1"
-    by_hour = "unix_date(date(value)) * 24 + hour(value)"
-    found = values_at(dated.selectExpr("task_start_time AS value"), [], {"cutoff": last_training_place}, by_hour).head()
-    cutoff = found.cutoff if found else None
-    return dated.selectExpr("*", f"IF(task_start_time <= {literal(cutoff)}, 'train', 'test') AS split"), cutoff

@@ -4,161 +4,175 @@ Functions that take ``scored`` expect the label, ``delay_probability`` and the g
 A row with a null label counts nowhere but makes its group appear in the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from taskloom.functions.arithmetic import ratio_or_zero
-from taskloom.functions.sql import leading, listed, literals, partition_by, query
-from taskloom.schema import LABEL
+from taskloom.functions.columns import as_rows, named
+from taskloom.schema import DELAYED, LABEL, ON_TIME
+from taskloom.sources.tables import small_table
 
 CONFUSION_COUNTS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
-QUALITY_MEASURES = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
+CLASS_MEASURES = ("precision", "recall", "f1_score")
+QUALITY_MEASURES = ("accuracy", *CLASS_MEASURES, "roc_auc")
 # Models are compared on these measures, in this order.
 RANKING = ("f1_score", "recall", "roc_auc")
 
 # The range of probabilities is cut into this many blocks, each sorted on its own.
-SCORE_BLOCKS = 32_768
+SCORE_BLOCKS = 16_384
 # A class's scores are summed up by this many quantiles, each off by at most 1/SKETCH_ACCURACY in rank.
 SKETCH_POINTS = 500
 SKETCH_ACCURACY = 2000
 
-_F1 = ratio_or_zero("2 * true_positives", "2 * true_positives + false_positives + false_negatives")
 
+def _billionths() -> Column:
+    return F.floor(F.col("delay_probability") * 1e9 + 0.5)
 
-def to_nine_decimals(probability: str = "delay_probability") -> str:
-    """A probability without the last digits, which depend on the order of summation, as SQL."""
-    return f"floor({probability} * 1e9 + 0.5D) / 1e9"
+
+def steady_probability() -> Column:
+    """``delay_probability`` to nine decimals: without the last digits, which depend on the order of summation."""
+    return _billionths() / 1e9
+
+
+def listing_all(scored: DataFrame, model_names: Iterable[str]) -> DataFrame:
+    """Add one unlabelled row per model, so that each is reported even if it scored nothing."""
+    names = small_table(scored.sparkSession, [(name,) for name in model_names], "model_name STRING")
+    return scored.unionByName(names.coalesce(1), allowMissingColumns=True)
+
+
+def _class_sizes() -> list[Column]:
+    return named(delayed=F.count_if(F.col(LABEL) == 1), on_time=F.count_if(F.col(LABEL) == 0))
+
+
+def _confusion_sums(predicted_delayed: Column, delayed: Column, on_time: Column) -> list[Column]:
+    """The four confusion counts over rows that each stand for ``delayed`` and ``on_time`` tasks."""
+    cells = [(verdict, size) for verdict in (predicted_delayed, ~predicted_delayed) for size in (delayed, on_time)]
+    return [F.sum(F.when(*cell).otherwise(0)).alias(name) for cell, name in zip(cells, CONFUSION_COUNTS)]
+
+
+def confusion_aggregates(predicted_delayed: Column) -> list[Column]:
+    """The four confusion counts of a prediction about labelled tasks, as aggregates."""
+    return _confusion_sums(predicted_delayed, F.col(LABEL), 1 - F.col(LABEL))
+
+
+def _class_measures(right: Column, wrongly_in: Column, wrongly_out: Column) -> dict[str, Column]:
+    return {
+        "precision": ratio_or_zero(right, right + wrongly_in),
+        "recall": ratio_or_zero(right, right + wrongly_out),
+        "f1_score": ratio_or_zero(2 * right, 2 * right + wrongly_in + wrongly_out),
+    }
+
+
+def _delayed_measures() -> dict[str, Column]:
+    return _class_measures(F.col("true_positives"), F.col("false_positives"), F.col("false_negatives"))
+
+
+def _on_time_measures() -> dict[str, Column]:
+    return _class_measures(F.col("true_negatives"), F.col("false_negatives"), F.col("false_positives"))
+
+
+def _accuracy() -> Column:
+    right = F.col("true_positives") + F.col("true_negatives")
+    return ratio_or_zero(right, right + F.col("false_positives") + F.col("false_negatives"))
+
+
+def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the four confusion counts above 0.5. Cheaper than ``evaluate``: nothing is sorted."""
+    return scored.groupBy(*by).agg(*confusion_aggregates(F.col("delay_probability") > 0.5))
 
 
 def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: class sizes, confusion counts above 0.5, the measures from them, and the exact ROC AUC.
 
     The AUC counts, for every delayed row, the on-time rows with a lower score, ties as half. These
-    are the on-time rows of all lower blocks plus those found by sorting the row's own block.
+    are the on-time rows of all lower blocks plus those found by sorting the row's own block, so
+    no task sorts more than one block's distinct scores or one group's block totals.
     """
-    return query(
-        f"""
-        WITH scores AS (
-            SELECT {leading(by)} delay_probability AS score, floor(delay_probability * {SCORE_BLOCKS}) AS block,
-                   count_if({LABEL} = 1) AS delayed, count_if({LABEL} = 0) AS on_time
-            FROM scored GROUP BY ALL
-        ), within_blocks AS (
-            SELECT *, sum(on_time) OVER (PARTITION BY {leading(by)} block ORDER BY score) - on_time / 2 AS beaten
-            FROM scores
-        ), blocks AS (
-            SELECT {leading(by)} block, sum(delayed) AS delayed, sum(on_time) AS on_time, sum(delayed * beaten) AS wins,
-                   sum(IF(score > 0.5D, delayed, 0)) AS hits, sum(IF(score > 0.5D, on_time, 0)) AS false_alarms
-            FROM within_blocks GROUP BY {leading(by)} block
-        ), across_blocks AS (
-            SELECT *, double(sum(on_time) OVER ({partition_by(by)} ORDER BY block) - on_time) AS beaten FROM blocks
-        ), totals AS (
-            SELECT {leading(by)} sum(delayed) AS delayed_count, sum(on_time) AS on_time_count,
-                   sum(hits) AS true_positives, sum(false_alarms) AS false_positives,
-                   sum(delayed - hits) AS false_negatives, sum(on_time - false_alarms) AS true_negatives,
-                   try_divide(sum(wins + delayed * beaten), double(sum(delayed)) * sum(on_time)) AS roc_auc
-            FROM across_blocks GROUP BY ALL
+    score, delayed, on_time = F.col("delay_probability"), F.col("delayed"), F.col("on_time")
+    blocks = (
+        scored.groupBy(*by, score)
+        .agg(*_class_sizes())
+        .withColumn("block", F.floor(score * SCORE_BLOCKS))
+        .withColumn("beaten", F.sum(on_time).over(Window.partitionBy(*by, "block").orderBy(score)) - on_time / 2)
+        .groupBy(*by, "block")
+        .agg(
+            *named(delayed=F.sum(delayed), on_time=F.sum(on_time), wins=F.sum(delayed * F.col("beaten"))),
+            *_confusion_sums(score > 0.5, delayed, on_time),
         )
-        SELECT *, {ratio_or_zero("true_positives + true_negatives", "delayed_count + on_time_count")} AS accuracy,
-               {ratio_or_zero("true_positives", "true_positives + false_positives")} AS precision,
-               {ratio_or_zero("true_positives", "delayed_count")} AS recall, {_F1} AS f1_score
-        FROM totals
-        """,
-        scored=scored,
+    )
+    in_lower_blocks = F.sum(on_time).over(Window.partitionBy(*by).orderBy("block")) - on_time
+    wins, pairs = F.sum(F.col("wins") + delayed * F.col("beaten")), F.sum(delayed).cast("double") * F.sum(on_time)
+    return (
+        blocks.withColumn("beaten", in_lower_blocks.cast("double"))
+        .groupBy(*by)
+        .agg(
+            *named(delayed_count=F.sum(delayed), on_time_count=F.sum(on_time), roc_auc=F.try_divide(wins, pairs)),
+            *(F.sum(name).alias(name) for name in CONFUSION_COUNTS),
+        )
+        .withColumns({"accuracy": _accuracy(), **_delayed_measures()})
     )
 
 
-def rank_models(evaluation: DataFrame, ranking: Sequence[str] = RANKING, tie_break: str = "model_name") -> DataFrame:
+def rank_models(
+    evaluation: DataFrame, ranking: Sequence[str] = RANKING, tie_break: Column | str = "model_name"
+) -> DataFrame:
     """Add ``model_rank`` to one evaluation row per model."""
-    order = listed(*(f"{measure} DESC NULLS LAST" for measure in ranking), tie_break)
-    return evaluation.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS model_rank")
-
-
-def confusion_aggregates(predicted_delayed: str) -> list[str]:
-    """The four confusion counts for a prediction, as SQL aggregates."""
-    cells = ((1, predicted_delayed), (0, predicted_delayed), (1, f"NOT {predicted_delayed}"), (0, f"NOT {predicted_delayed}"))
-    return [f"count_if({LABEL} = {label} AND {said}) AS {name}" for (label, said), name in zip(cells, CONFUSION_COUNTS)]
-
-
-def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the four confusion counts above 0.5. Cheaper than ``evaluate``: nothing is sorted."""
-    counts = listed(*confusion_aggregates("delay_probability > 0.5D"))
-    return query(f"SELECT {leading(by)} {counts} FROM scored GROUP BY ALL", scored=scored)
+    best_first = Window.orderBy(*map(F.desc_nulls_last, ranking), tie_break)
+    return evaluation.withColumn("model_rank", F.row_number().over(best_first))
 
 
 def confusion_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts as four rows of actual and predicted label."""
-    return counts.selectExpr(
-        *by,
-        """stack(4, 'On Time', 'On Time', true_negatives, 'On Time', 'Delayed', false_positives,
-                    'Delayed', 'On Time', false_negatives, 'Delayed', 'Delayed', true_positives)
-           AS (actual_label, predicted_label, task_count)""",
+    cells = as_rows(
+        {"actual_label": ON_TIME, "predicted_label": ON_TIME, "task_count": F.col("true_negatives")},
+        {"actual_label": ON_TIME, "predicted_label": DELAYED, "task_count": F.col("false_positives")},
+        {"actual_label": DELAYED, "predicted_label": ON_TIME, "task_count": F.col("false_negatives")},
+        {"actual_label": DELAYED, "predicted_label": DELAYED, "task_count": F.col("true_positives")},
     )
+    return counts.select(*by, cells)
 
 
 def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """From confusion counts: precision, recall and F1 of each class, the accuracy, and two averages."""
-    measures = ("precision", "recall", "f1_score")
-
-    def of_class(right: str, wrongly_in: str, wrongly_out: str) -> str:
-        return f"""struct(
-            {ratio_or_zero(right, f"{right} + {wrongly_in}")} AS precision,
-            {ratio_or_zero(right, f"{right} + {wrongly_out}")} AS recall,
-            {ratio_or_zero(f"2 * {right}", f"2 * {right} + {wrongly_in} + {wrongly_out}")} AS f1_score,
-            {right} + {wrongly_out} AS support)"""
-
-    plain = (f"(on_time.{m} + delayed.{m}) / 2" for m in measures)
-    weighted = (ratio_or_zero(f"on_time.{m} * on_time.support + delayed.{m} * delayed.support", "n") for m in measures)
-    return query(
-        f"""
-        WITH classes AS (
-            SELECT *, {of_class("true_negatives", "false_negatives", "false_positives")} AS on_time,
-                   {of_class("true_positives", "false_positives", "false_negatives")} AS delayed,
-                   {" + ".join(CONFUSION_COUNTS)} AS n
-            FROM counts
-        )
-        SELECT {leading(by)} stack(5,
-            'On Time', on_time.precision, on_time.recall, on_time.f1_score, on_time.support,
-            'Delayed', delayed.precision, delayed.recall, delayed.f1_score, delayed.support,
-            'accuracy', NULL, NULL, {ratio_or_zero("true_positives + true_negatives", "n")}, n,
-            'macro avg', {listed(*plain)}, n,
-            'weighted avg', {listed(*weighted)}, n) AS (line, precision, recall, f1_score, support)
-        FROM classes
-        """,
-        counts=counts.select(*by, *CONFUSION_COUNTS),
+    on_time, on_time_rows = _on_time_measures(), F.col("true_negatives") + F.col("false_positives")
+    delayed, delayed_rows = _delayed_measures(), F.col("true_positives") + F.col("false_negatives")
+    rows = on_time_rows + delayed_rows
+    plain = {name: (on_time[name] + delayed[name]) / 2 for name in CLASS_MEASURES}
+    weighted = {
+        name: ratio_or_zero(on_time[name] * on_time_rows + delayed[name] * delayed_rows, rows)
+        for name in CLASS_MEASURES
+    }
+    lines = as_rows(
+        {"line": ON_TIME, **on_time, "support": on_time_rows},
+        {"line": DELAYED, **delayed, "support": delayed_rows},
+        {"line": "accuracy", "precision": None, "recall": None, "f1_score": _accuracy(), "support": rows},
+        {"line": "macro avg", **plain, "support": rows},
+        {"line": "weighted avg", **weighted, "support": rows},
     )
+    return counts.select(*by, lines)
 
 
 def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Confusion counts, F1 and balanced accuracy at every threshold from 1% to 99%, in one pass.
+    """Confusion counts, F1 and balanced accuracy at every threshold from 1% to 99%.
 
-    A row is predicted delayed at or above the threshold. ``is_best`` marks the lowest threshold
-    with the highest balanced accuracy.
+    Rows are counted per whole percent first, so the thresholds multiply only 101 rows per group. A
+    row is predicted delayed at or above the threshold. ``is_best`` marks the lowest threshold with
+    the highest balanced accuracy.
     """
-    sensitivity = ratio_or_zero("true_positives", "true_positives + false_negatives")
-    specificity = ratio_or_zero("true_negatives", "true_negatives + false_positives")
-    return query(
-        f"""
-        WITH counted AS (
-            SELECT {leading(by)} int(floor(delay_probability * 1e9 + 0.5D) div 10000000) AS percent,
-                   count_if({LABEL} = 1) AS delayed, count_if({LABEL} = 0) AS on_time
-            FROM scored GROUP BY ALL
-        ), thresholds AS (
-            SELECT {leading(by)} threshold_percent,
-                   sum(IF(percent >= threshold_percent, delayed, 0)) AS true_positives,
-                   sum(IF(percent >= threshold_percent, on_time, 0)) AS false_positives,
-                   sum(IF(percent < threshold_percent, delayed, 0)) AS false_negatives,
-                   sum(IF(percent < threshold_percent, on_time, 0)) AS true_negatives
-            FROM counted LATERAL VIEW explode(sequence(1, 99)) AS threshold_percent
-            GROUP BY ALL
-        ), measured AS (
-            SELECT *, {_F1} AS f1_score, ({sensitivity} + {specificity}) / 2 AS balanced_accuracy FROM thresholds
-        )
-        SELECT *, row_number() OVER ({partition_by(by)}
-                                     ORDER BY round(balanced_accuracy, 9) DESC, threshold_percent) = 1 AS is_best
-        FROM measured
-        """,
-        scored=scored,
+    percents = scored.groupBy(*by, F.floor(_billionths() / 10_000_000).alias("percent")).agg(*_class_sizes())
+    reached = F.col("percent") >= F.col("threshold_percent")
+    delayed, on_time = _delayed_measures(), _on_time_measures()
+    best_first = Window.partitionBy(*by).orderBy(F.round("balanced_accuracy", 9).desc(), "threshold_percent")
+    return (
+        percents.withColumn("threshold_percent", F.explode(F.sequence(F.lit(1), F.lit(99))))
+        .groupBy(*by, "threshold_percent")
+        .agg(*_confusion_sums(reached, F.col("delayed"), F.col("on_time")))
+        .withColumn("f1_score", delayed["f1_score"])
+        .withColumn("balanced_accuracy", (delayed["recall"] + on_time["recall"]) / 2)
+        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
 
@@ -168,22 +182,14 @@ def sketched_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     Each class's scores shrink to evenly spaced quantiles before the shuffle, and those are compared.
     Unlike with fixed bins, the error does not grow when the scores bunch together.
     """
-    fractions = literals((point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS))
-    points = query(
-        f"""
-        WITH sketches AS (
-            SELECT {leading(by)} count_if({LABEL} = 1) AS delayed_rows, count_if({LABEL} = 0) AS on_time_rows, array(
-                percentile_approx(IF({LABEL} = 0, delay_probability, NULL), array({fractions}), {SKETCH_ACCURACY}),
-                percentile_approx(IF({LABEL} = 1, delay_probability, NULL), array({fractions}), {SKETCH_ACCURACY})
-            ) AS classes
-            FROM scored GROUP BY ALL
-        )
-        SELECT {leading(by)} delayed_rows, on_time_rows, {LABEL}, delay_probability
-        FROM sketches LATERAL VIEW posexplode(classes) AS {LABEL}, quantiles
-        LATERAL VIEW explode(quantiles) AS delay_probability
-        """,
-        scored=scored,
+    fractions = F.lit((np.arange(SKETCH_POINTS) + 0.5) / SKETCH_POINTS)
+    sketches = scored.groupBy(*by, LABEL).agg(
+        *_class_sizes(), F.percentile_approx("delay_probability", fractions, SKETCH_ACCURACY).alias("quantiles")
     )
-    return evaluate(points, [*by, "delayed_rows", "on_time_rows"]).selectExpr(
-        *by, "delayed_rows AS delayed_count", "on_time_rows AS on_time_count", "roc_auc AS approx_auc"
+    group = Window.partitionBy(*by)
+    sizes = {"delayed_rows": F.sum("delayed").over(group), "on_time_rows": F.sum("on_time").over(group)}
+    points = sketches.withColumns(sizes).withColumn("delay_probability", F.explode("quantiles"))
+    return evaluate(points, [*by, *sizes]).select(
+        *by,
+        *named(delayed_count=F.col("delayed_rows"), on_time_count=F.col("on_time_rows"), approx_auc=F.col("roc_auc")),
     )

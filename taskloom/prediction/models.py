@@ -3,19 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import quote, small_table
+from taskloom.functions.columns import exact_column
 from taskloom.prediction.frame import with_all_features
 from taskloom.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
+from taskloom.sources.tables import small_table
 from taskloom.sources.workspace import matching_paths
 
 _DESCRIPTION = (
     "model_name STRING, feature_columns ARRAY<STRING>, text_features ARRAY<STRING>, "
     "numeric_features ARRAY<STRING>, slot_names ARRAY<STRING>"
 )
+_IMPORTANCES = "feature STRING, model_name STRING, importance DOUBLE, position INT, in_top_15 BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -23,36 +25,43 @@ class DelayModel:
     """A classifier together with the preprocessing it was trained with, all as stock Spark ML stages."""
 
     name: str
-    stages: PipelineModel
+    transformer: PipelineModel
     slot_names: list[str]
 
+    @property
+    def classifier(self) -> ProbabilisticClassificationModel:
+        """The last stage."""
+        return self.transformer.stages[-1]
+
     def score(self, tasks: DataFrame) -> DataFrame:
         """Add ``delay_probability`` to a table or stream. An absent feature column counts as null."""
-        scored = self.stages.transform(with_all_features(tasks))
-        unpacked = scored.withColumn("_probabilities", vector_to_array("_probabilities"))
-        return unpacked.selectExpr(*map(quote, tasks.columns), "_probabilities[1] AS delay_probability")
+        scored = self.transformer.transform(with_all_features(tasks))
+        probability = F.unwrap_udt(self.classifier.getProbabilityCol())["values"][1]
+        return scored.select(*map(exact_column, tasks.columns), probability.alias("delay_probability"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The slots ranked by signed coefficient or, for trees, by share of impurity reduction."""
-        classifier = self.stages.stages[-1]
-        linear = isinstance(classifier, LogisticRegressionModel)
-        values = (classifier.coefficients if linear else classifier.featureImportances).toArray().tolist()
+        linear = isinstance(self.classifier, LogisticRegressionModel)
+        values = (self.classifier.coefficients if linear else self.classifier.featureImportances).toArray().tolist()
         ranked = sorted(zip(self.slot_names, values), key=lambda slot: (-slot[1], slot[0]))
         rows = [(slot, self.name, value, place, place <= 15) for place, (slot, value) in enumerate(ranked, 1)]
-        return small_table(
-            spark, rows, "feature STRING, model_name STRING, importance DOUBLE, position INT, in_top_15 BOOLEAN"
-        )
+        return small_table(spark, rows, _IMPORTANCES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the stages and then, to mark the model complete, its name and feature lists."""
-        self.stages.write().overwrite().save(f"{path}/stages")
+        self.transformer.write().overwrite().save(f"{path}/stages")
         description = [(self.name, FEATURES, TEXT_FEATURES, NUMERIC_FEATURES, self.slot_names)]
         small_table(spark, description, _DESCRIPTION).write.json(f"{path}/description", mode="overwrite")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a model was saved to ``path`` in full."""
+        return bool(matching_paths(spark, f"{path}/description/*.json"))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":
         """Read a saved model; no training data is needed. Raises ``FileNotFoundError`` if there is none."""
-        if not matching_paths(spark, f"{path}/description/*.json"):
+        if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"No saved delay model at {path}")
         description = spark.read.json(f"{path}/description", _DESCRIPTION).head()
         return cls(description.model_name, PipelineModel.load(f"{path}/stages"), description.slot_names)

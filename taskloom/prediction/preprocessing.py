@@ -1,112 +1,138 @@
 """Filling, one-hot encoding and standardising features with statistics from training rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.functions.parsing import finite
-from taskloom.functions.sql import leading, listed, literal, literals, query
+from taskloom.functions.columns import named
 from taskloom.operators.ordering import exact_quantiles
+from taskloom.parallel import run_concurrently
 from taskloom.prediction.frame import with_all_features
-from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES
+from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES, UNKNOWN
+from taskloom.sources.tables import small_table
 
-# A feature's categories become model parameters, which every executor holds, so their number is checked.
-MAX_CATEGORIES = 100_000
+# Categories become model parameters, which every executor holds, so their number is checked.
+MAX_CATEGORIES = 200_000
 
 
-def _by_feature(frame: DataFrame, by: Sequence[str], features: Sequence[str], kind: str) -> DataFrame:
-    pairs = listed(*(f"{literal(name)}, {kind}({name})" for name in features))
-    return frame.selectExpr(*by, f"stack({len(features)}, {pairs}) AS (feature, value)")
+class Vocabulary(NamedTuple):
+    """What is learned about a text feature: its most frequent value, and all its values in order."""
 
+    fill_category: str
+    categories: list[str]
 
-def feature_statistics(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What preprocessing learns, as one row per group and feature.
 
-    A text feature has its most frequent value, its number of categories and their sorted list. A
-    numeric one has its exact median, and the mean and population deviation with gaps so filled.
+class Scaling(NamedTuple):
+    """What is learned about a numeric feature: its median, and its mean and deviation with gaps so filled."""
+
+    fill_number: float
+    center: float
+    scale: float
+
+
+def _category_uses(frame: DataFrame) -> DataFrame:
+    """How many rows have each ``value`` of each text ``feature``."""
+    values = frame.unpivot([], TEXT_FEATURES, "feature", "value").dropna()
+    return values.groupBy("feature", "value").agg(F.count("*").alias("uses"))
+
+
+def _scalings(frame: DataFrame) -> DataFrame:
+    """The fields of ``Scaling`` for each numeric ``feature``. A constant feature has scale 1.
+
+    The filled column is a mixture of the known values and a constant, so its mean and variance
+    follow from theirs without another pass.
     """
-    numbers = _by_feature(frame, by, NUMERIC_FEATURES, "double")
-    keys = f"{leading(by)} feature"
-    too_many = f"raise_error(feature || ' has more than {MAX_CATEGORIES} categories')"
-    return query(
-        f"""
-        WITH categories AS (
-            SELECT *, count(*) OVER (PARTITION BY {keys}) AS category_count
-            FROM (SELECT {keys}, value, count(*) AS uses FROM texts WHERE value IS NOT NULL GROUP BY ALL)
-        ), known AS (
-            SELECT {keys}, count(value) / count(*) AS share, coalesce(avg(value), 0D) AS mean,
-                   var_pop(value) AS variance, min(value) < max(value) AS varies
-            FROM numbers GROUP BY ALL
-        ), filled AS (
-            SELECT *, coalesce(median, 0D) AS fill_number, fill_number - mean AS gap
-            FROM known LEFT JOIN medians USING ({keys})
-        )
-        SELECT {keys}, min_by(value, struct(-uses, value)) AS fill_category, category_count,
-               double(NULL) AS fill_number, double(NULL) AS center, double(NULL) AS scale,
-               sort_array(collect_list(IF(category_count > {MAX_CATEGORIES}, {too_many}, value))) AS categories
-        FROM categories GROUP BY {keys}, category_count
-        UNION ALL
-        SELECT {keys}, NULL, NULL, fill_number, IF(varies, mean + (1 - share) * gap, fill_number),
-               IF(varies, sqrt(share * variance + share * (1 - share) * gap * gap), 1D), NULL
-        FROM filled
-        """,
-        texts=_by_feature(frame, by, TEXT_FEATURES, "string"),
-        numbers=numbers,
-        medians=exact_quantiles(numbers, [*by, "feature"], {"median": 0.5}),
+    values = frame.select(F.posexplode(F.array(*NUMERIC_FEATURES).cast("array<double>")).alias("slot", "value"))
+    known = values.groupBy("slot").agg(
+        (F.count("value") / F.count("*")).alias("share"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        (F.min("value") < F.max("value")).alias("varies"),
     )
+    median, share, varies = F.coalesce("median", F.lit(0.0)), F.col("share"), F.col("varies")
+    gap = F.col("mean") - median
+    deviation = F.sqrt(share * F.col("variance") + share * (1 - share) * gap * gap)
+    return known.join(exact_quantiles(values, ["slot"], {"median": 0.5}), "slot", "left").select(
+        F.get(F.lit(list(NUMERIC_FEATURES)), "slot").alias("feature"),
+        median.alias("fill_number"),
+        F.when(varies, median + share * gap).otherwise(median).alias("center"),
+        F.when(varies & (deviation > 0), deviation).otherwise(1.0).alias("scale"),
+    )
+
+
+def feature_statistics(frame: DataFrame) -> DataFrame:
+    """What preprocessing learns from training rows, as one row per feature."""
+    texts = _category_uses(frame).groupBy("feature").agg(
+        F.min_by("value", F.struct(-F.col("uses"), "value")).alias("fill_category"),
+        F.count("*").alias("category_count"),
+    )
+    return texts.unionByName(_scalings(frame), allowMissingColumns=True)
 
 
-def filled_text(feature: str, fill_category: str) -> str:
-    """A text feature with its gaps filled, as SQL."""
-    return f"coalesce({feature}, {fill_category})"
+def _vocabularies(frame: DataFrame) -> dict[str, Vocabulary]:
+    uses = _category_uses(frame).orderBy(F.desc("uses"), "value").limit(MAX_CATEGORIES + 1).collect()
+    if len(uses) > MAX_CATEGORIES:
+        raise ValueError(f"The text features have more than {MAX_CATEGORIES} categories, too many to encode.")
+    commonest_first = defaultdict(list)
+    for row in uses:
+        commonest_first[row.feature].append(row.value)
+    values = {name: commonest_first[name] or [UNKNOWN] for name in TEXT_FEATURES}
+    return {name: Vocabulary(found[0], sorted(found)) for name, found in values.items()}
 
 
-def standardized_number(feature: str, fill_number: str, center: str, scale: str) -> str:
-    """A numeric feature with its gaps filled, in deviations from the mean, as SQL."""
-    return f"(coalesce({finite(f'double({feature})')}, {fill_number}) - {center}) / {scale}"
+def _sql_text(text: str) -> str:
+    """A text as a SQL constant. In hexadecimal, no character needs escaping."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
 
 
 @dataclass(frozen=True)
 class Encoder:
     """Maps features to model slots: one per training category, in order, then one per number."""
 
-    statistics: dict[str, Row]
+    vocabularies: dict[str, Vocabulary]
+    scalings: dict[str, Scaling]
 
     @classmethod
     def fit(cls, frame: DataFrame) -> "Encoder":
         """Learn from training rows."""
-        return cls({row.feature: row for row in feature_statistics(frame).collect()})
+        spark = frame.sparkSession
+        vocabularies, rows = run_concurrently(spark, lambda: _vocabularies(frame), _scalings(frame).collect)
+        found = {feature: Scaling(*figures) for feature, *figures in rows}
+        return cls(vocabularies, {name: found.get(name, Scaling(0.0, 0.0, 1.0)) for name in NUMERIC_FEATURES})
 
     @property
     def category_slots(self) -> list[str]:
         """The leading slots, named like ``department=Billing``."""
-        return [f"{name}={value}" for name in TEXT_FEATURES for value in self.statistics[name].categories]
+        return [f"{name}={value}" for name, learned in self.vocabularies.items() for value in learned.categories]
 
     @property
     def slot_names(self) -> list[str]:
         """All slots in order."""
-        return [*self.category_slots, *NUMERIC_FEATURES]
+        return [*self.category_slots, *self.scalings]
 
     def stages(self) -> list[Transformer]:
-        """Stock ML stages that add the vector ``_features``.
+        """Stock ML stages that add the vector ``_features``, so that a saved model loads without this library.
 
         A task's four categories are counted against the slot names as a vocabulary. That sets one
         indicator per text feature, or none for a value unseen in training.
         """
-        categories, numbers = [], []
-        for name in TEXT_FEATURES:
-            categories.append(f"'{name}=' || {filled_text(name, literal(self.statistics[name].fill_category))}")
-        for name in NUMERIC_FEATURES:
-            learned = (literal(self.statistics[name][figure]) for figure in ("fill_number", "center", "scale"))
-            numbers.append(f"{standardized_number(name, *learned)} AS _scaled_{name}")
-        filling = f"SELECT *, array({listed(*categories)}) AS _categories, {listed(*numbers)} FROM __THIS__"
-        scaled = [f"_scaled_{name}" for name in NUMERIC_FEATURES]
+        categories = ", ".join(
+            f"'{name}=' || coalesce({name}, {_sql_text(learned.fill_category)})"
+            for name, learned in self.vocabularies.items()
+        )
+        numbers = ", ".join(
+            f"(IF(abs({name}) < double('inf'), {name}, double('{fill}')) - double('{center}')) / double('{scale}')"
+            f" AS _scaled_{name}"
+            for name, (fill, center, scale) in self.scalings.items()
+        )
+        scaled = [f"_scaled_{name}" for name in self.scalings]
         return [
-            SQLTransformer(statement=filling),
+            SQLTransformer(statement=f"SELECT *, array({categories}) AS _categories, {numbers} FROM __THIS__"),
             CountVectorizerModel.from_vocabulary(self.category_slots, inputCol="_categories", outputCol="_indicators"),
             VectorAssembler(inputCols=["_indicators", *scaled], outputCol="_features"),
         ]
@@ -114,11 +140,10 @@ class Encoder:
     def slot_values(self, tasks: DataFrame, id_column: str) -> DataFrame:
         """The encoded tasks in long form: every numeric slot, and the category slots that are set."""
         encoded = PipelineModel(self.stages()).transform(with_all_features(tasks))
-        numbered = enumerate(NUMERIC_FEATURES, len(self.category_slots))
-        numbers = listed(*(f"struct({slot} AS slot, _scaled_{name} AS value)" for slot, name in numbered))
-        slots = f"inline(transform(_set_slots, slot -> struct(slot, 1D AS value)) || array({numbers})) AS (slot, value)"
-        return (
-            encoded.withColumn("_set_slots", F.unwrap_udt("_indicators").indices)
-            .selectExpr(id_column, slots)
-            .selectExpr(id_column, "slot", f"get(array({literals(self.slot_names)}), slot) AS slot_name", "value")
-        )
+        set_slots = F.unwrap_udt("_indicators")["indices"]
+        indicators = F.transform(set_slots, lambda slot: F.struct(*named(slot=slot, value=1.0)))
+        numbered = enumerate(self.scalings, len(self.category_slots))
+        numbers = F.array(*(F.struct(*named(slot=slot, value=F.col(f"_scaled_{name}"))) for slot, name in numbered))
+        names = small_table(tasks.sparkSession, enumerate(self.slot_names), "slot INT, slot_name STRING")
+        slots = encoded.select(id_column, F.inline(F.concat(indicators, numbers)))
+        return slots.join(F.broadcast(names), "slot").select(id_column, "slot", "slot_name", "value")

@@ -5,57 +5,60 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import listed, literal
+from taskloom.functions.columns import translate
 from taskloom.prediction.frame import with_all_features
-from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES
+from taskloom.schema import FEATURES, NUMERIC_FEATURES
 
 # Scorecards are model parameters and become part of the query plan, so their size is checked.
 MAX_TERMS = 10_000
 
 
 class Term(NamedTuple):
-    """One summand of a rule: ``weight`` times the feature's value, or times ``fill_value`` if it is null."""
+    """One summand of a rule: ``weight`` times the feature's value, or times ``fill_value`` if it is null.
+
+    The value of "intercept" is 1, and that of a text feature is 1 for the term's ``category`` and else 0.
+    """
 
     feature: str
     category: str | None
     weight: float
     fill_value: float
 
-    def expression(self) -> str:
-        """The summand as SQL. A text feature's value is 1 for the term's category and else 0."""
-        if self.feature in NUMERIC_FEATURES:
-            value = f"coalesce({self.feature}, {literal(self.fill_value)})"
-        elif self.feature in TEXT_FEATURES:
-            matches = f"IF({self.feature} = {literal(self.category)}, 1D, 0D)"
-            value = f"IF({self.feature} IS NULL, {literal(self.fill_value)}, {matches})"
-        else:
-            value = "1D" if self.feature == "intercept" else "0D"
-        return f"{literal(self.weight)} * {value}"
-
 
-def _total(summands: Sequence[str]) -> str:
-    """A sum nested by halves, which keeps the expression of a long rule shallow."""
-    if len(summands) <= 32:
-        return " + ".join(summands) or "0D"
-    half = len(summands) // 2
-    return f"({_total(summands[:half])}) + ({_total(summands[half:])})"
+def _contribution(feature: str, terms: Sequence[Term]) -> Column:
+    """The sum of all terms about one feature. However many they are, it is one product or one lookup."""
+    value = F.col(feature)
+    if feature in NUMERIC_FEATURES:
+        if_known = value * sum(term.weight for term in terms)
+    else:
+        weights = defaultdict(float)
+        for term in terms:
+            if term.category is not None:
+                weights[term.category] += term.weight
+        if_known = F.coalesce(translate(value, weights), F.lit(0.0))
+    return F.when(value.isNull(), sum(term.weight * term.fill_value for term in terms)).otherwise(if_known)
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A logistic rule over the model features."""
+    """A logistic rule over the model features. Terms about anything else add nothing."""
 
     terms: tuple[Term, ...]
 
-    def probability(self) -> str:
-        """The probability of delay as SQL."""
-        return f"1 / (1 + exp(-({_total([term.expression() for term in self.terms])})))"
+    def probability(self) -> Column:
+        """The probability of delay for a row with all features."""
+        margin = F.lit(float(sum(term.weight for term in self.terms if term.feature == "intercept")))
+        for feature in FEATURES:
+            if terms := [term for term in self.terms if term.feature == feature]:
+                margin += _contribution(feature, terms)
+        return 1 / (1 + F.exp(-margin))
 
     def score(self, tasks: DataFrame) -> DataFrame:
         """Add ``delay_probability`` to a table or stream. An absent feature column counts as null."""
-        return with_all_features(tasks).selectExpr("*", f"{self.probability()} AS delay_probability")
+        return with_all_features(tasks).withColumn("delay_probability", self.probability())
 
 
 def load_scorecards(terms: DataFrame) -> dict[str, Scorecard]:
@@ -71,6 +74,6 @@ def load_scorecards(terms: DataFrame) -> dict[str, Scorecard]:
 
 def score_with_each(tasks: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
     """One row per task and scorecard, with ``model_name`` and ``delay_probability``, in one scan."""
-    scores = listed(*(f"struct({literal(name)}, {card.probability()})" for name, card in scorecards.items()))
-    typed = f"CAST(array({scores}) AS ARRAY<STRUCT<model_name: STRING, delay_probability: DOUBLE>>)"
-    return with_all_features(tasks).selectExpr("*", f"inline({typed})")
+    scores = F.array(*(F.struct(F.lit(name), card.probability()) for name, card in scorecards.items()))
+    typed = scores.cast("array<struct<model_name: string, delay_probability: double>>")
+    return with_all_features(tasks).select("*", F.inline(typed))

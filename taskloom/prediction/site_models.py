@@ -1,72 +1,64 @@
 """A separate logistic delay model for every site.
 
-Splitting, preprocessing, scoring and evaluation run for all sites at once as grouped Spark work.
-Fitting takes one of two ways to the same optimum: an ordinary site is solved inside one task, and
-a site too large for that is given to Spark ML.
+Splitting, scoring and evaluation run for all sites at once as grouped Spark work. Fitting takes one
+of two ways to the same optimum: an ordinary site is solved inside one task, and a site with too
+many rows or categories for that is given to Spark ML.
+
+A model is one row: ``site_id``, ``intercept`` and, per feature, a struct of its preprocessing and weights.
 """
 
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from taskloom.functions.sql import listed, query, small_table
+from taskloom.functions.arithmetic import finite
+from taskloom.functions.columns import exact_column
 from taskloom.operators.joins import Lookup
-from taskloom.parallel import CONCURRENT_ACTIONS, map_concurrently, ship_with_tasks
+from taskloom.parallel import CONCURRENT_ACTIONS, map_concurrently, ship_with_tasks, spread
 from taskloom.prediction import metrics
 from taskloom.prediction.frame import with_all_features
-from taskloom.prediction.preprocessing import Encoder, feature_statistics, filled_text, standardized_number
+from taskloom.prediction.preprocessing import Encoder
 from taskloom.prediction.training import LOGISTIC, fit_models
 from taskloom.schema import FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
-from taskloom.sources.workspace import materialize, scratch_path
+from taskloom.sources.workspace import scratch_path, write_table
 
 ship_with_tasks(__name__)
 
 # A site is trained if each class has this many rows, so that one is left after the split.
 MIN_CLASS_ROWS = 2
-# A site with more training rows than this is never gathered in one task.
-MAX_ROWS_IN_TASK = 40_000
+# A site with more rows, or more encoded features, than this is not fitted inside one task.
+MAX_ROWS_IN_TASK = 50_000
+MAX_SLOTS_IN_TASK = 400
 
-_FITTED = "site_id BIGINT, intercept DOUBLE, coefficients ARRAY<DOUBLE>"
+_TEXT_TERM = pa.struct({"fill_category": pa.string(), "weights": pa.map_(pa.string(), pa.float64())})
+_NUMBER_TERM = pa.struct(dict.fromkeys(("fill_number", "center", "scale", "weight"), pa.float64()))
+_TERMS = pa.struct(dict.fromkeys(TEXT_FEATURES, _TEXT_TERM) | dict.fromkeys(NUMERIC_FEATURES, _NUMBER_TERM))
+_MODEL = pa.schema({"site_id": pa.int64(), "intercept": pa.float64(), "terms": _TERMS})
 
 
 def site_class_counts(frame: DataFrame) -> DataFrame:
     """Each site's rows and delayed rows, and whether they are enough for a model."""
-    return query(
-        f"""
-        SELECT site_id, count(*) AS row_count, count_if({LABEL} = 1) AS delayed_count,
-               least(delayed_count, row_count - delayed_count) >= {MIN_CLASS_ROWS} AS trained
-        FROM frame GROUP BY site_id
-        """,
-        frame=frame,
+    rows, delayed = F.count("*"), F.count_if(F.col(LABEL) == 1)
+    trained = F.least(delayed, rows - delayed) >= MIN_CLASS_ROWS
+    return frame.groupBy("site_id").agg(
+        rows.alias("row_count"), delayed.alias("delayed_count"), trained.alias("trained")
     )
 
 
-def _site_preprocessing(training: DataFrame) -> DataFrame:
-    """One row per site, whose struct ``preprocessing`` has the statistics of each feature."""
-    learned = "struct(fill_category, categories, fill_number, center, scale)"
-    fields = (f"any_value(IF(feature = '{name}', {learned}, NULL), true) AS {name}" for name in FEATURES)
-    return query(
-        f"SELECT site_id, struct({listed(*fields)}) AS preprocessing FROM statistics GROUP BY site_id",
-        statistics=feature_statistics(training, ["site_id"]),
-    )
-
-
-def _encode(rows: DataFrame) -> DataFrame:
-    """Add the slots of the rows' categories (null if unseen) and their standardised numbers."""
-    slots, start = [], "0"
-    for name in TEXT_FEATURES:
-        value = filled_text(name, f"preprocessing.{name}.fill_category")
-        slots.append(f"int({start} + nullif(array_position(preprocessing.{name}.categories, {value}), 0) - 1)")
-        start += f" + size(preprocessing.{name}.categories)"
-    numbers = (
-        standardized_number(name, *(f"preprocessing.{name}.{figure}" for figure in ("fill_number", "center", "scale")))
-        for name in NUMERIC_FEATURES
-    )
-    return rows.selectExpr(
-        "*", f"array({listed(*slots)}) AS _slots", f"array({listed(*numbers)}) AS _numbers", f"{start} AS _first_number"
-    )
+def _model_row(site_id: int, vocabularies: dict, scalings: dict, coefficients: np.ndarray, intercept: float) -> dict:
+    """A site's model from the two parts of an ``Encoder`` and one coefficient per slot."""
+    weights = iter(coefficients.tolist())
+    texts = {
+        name: (fill_category, [(category, next(weights)) for category in categories])
+        for name, (fill_category, categories) in vocabularies.items()
+    }
+    numbers = {name: (*scaling, next(weights)) for name, scaling in scalings.items()}
+    return {"site_id": site_id, "intercept": intercept, "terms": texts | numbers}
 
 
 def newton_logistic(design: np.ndarray, delayed: np.ndarray) -> np.ndarray:
@@ -93,63 +85,76 @@ def newton_logistic(design: np.ndarray, delayed: np.ndarray) -> np.ndarray:
     return solution
 
 
-def _fit_site(rows: pa.Table) -> pa.Table:
-    def matrix(column: str) -> np.ndarray:
-        return rows[column].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-    slots = matrix("_slots")
-    indicators = np.zeros((len(rows), slots.max() + 1))
-    np.put_along_axis(indicators, slots, 1, axis=1)
-    design = np.column_stack([indicators, matrix("_numbers"), np.ones(len(rows))])
-    solution = newton_logistic(design, rows[LABEL].to_numpy())
-    return pa.table({"site_id": rows["site_id"][:1], "intercept": solution[-1:], "coefficients": [solution[:-1]]})
-
-
-def _fit_large_sites(training: DataFrame, sites: DataFrame) -> DataFrame:
-    """Fit each site with Spark ML, a few at a time, reading only its own part of the training rows."""
-    spark, fitted = training.sparkSession, []
-    if not sites.isEmpty():
-        path = scratch_path(spark)
-        training.write.partitionBy("site_id").parquet(path)
-
-        def fit(site) -> tuple:
-            rows = spark.read.parquet(f"{path}/site_id={site.site_id}")
-            (model,) = fit_models(rows, [LOGISTIC], Encoder(site.preprocessing.asDict()))
-            classifier = model.stages.stages[-1]
-            return site.site_id, classifier.intercept, classifier.coefficients.toArray().tolist()
-
-        waiting = sites.toLocalIterator()
-        while batch := list(islice(waiting, CONCURRENT_ACTIONS)):
-            fitted += map_concurrently(spark, fit, batch)
-    return small_table(spark, fitted, _FITTED)
-
-
-def fit_site_models(training: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
-    """One row per site with its ``preprocessing``, ``intercept`` and ``coefficients``.
-
-    Every site in ``training`` must have rows of both classes.
-    """
-    sizes = training.groupBy("site_id").count().selectExpr("site_id", f"count > {max_rows_in_task} AS large")
-    sites = Lookup(_site_preprocessing(training).join(sizes, "site_id"), ["site_id"])
-    rows = sites.attach_to(training)
-    ordinary = _encode(rows.where("NOT large")).select("site_id", LABEL, "_slots", "_numbers")
-    large = _fit_large_sites(rows.where("large").select(training.columns), sites.table.where("large"))
-    fitted = ordinary.groupBy("site_id").applyInArrow(_fit_site, _FITTED).union(large)
-    return sites.table.drop("large").join(fitted, "site_id")
+def _fit_in_task(rows: pa.Table) -> pa.Table:
+    """The model of one site's cleaned training rows, or no row if they have too many categories."""
+    vocabularies, scalings, columns = {}, {}, []
+    if sum(pc.count_distinct(rows[name]).as_py() for name in TEXT_FEATURES) > MAX_SLOTS_IN_TASK:
+        return _MODEL.empty_table()
+    for name in TEXT_FEATURES:
+        categories, codes, uses = np.unique(rows[name].to_numpy(), return_inverse=True, return_counts=True)
+        vocabularies[name] = (categories[uses.argmax()], categories)
+        columns.append(np.eye(len(categories))[codes])
+    for name in NUMERIC_FEATURES:
+        median = pc.quantile(rows[name], 0.5)[0].as_py() or 0.0
+        filled = rows[name].cast(pa.float64()).fill_null(median).to_numpy()
+        center, scale = (filled.mean(), filled.std() or 1.0) if np.ptp(filled) else (median, 1.0)
+        scalings[name] = (median, center, scale)
+        columns.append((filled - center) / scale)
+    solution = newton_logistic(np.column_stack([*columns, np.ones(len(rows))]), rows[LABEL].to_numpy())
+    model = _model_row(rows["site_id"][0].as_py(), vocabularies, scalings, solution[:-1], solution[-1])
+    return pa.Table.from_pylist([model], _MODEL)
+
+
+def _fit_across_cluster(training: DataFrame, site_id: int) -> dict:
+    """The model of one site's training rows, however many they are."""
+    encoder = Encoder.fit(training)
+    fitted = fit_models(training, [LOGISTIC], encoder)[0].classifier
+    return _model_row(site_id, encoder.vocabularies, encoder.scalings, fitted.coefficients.toArray(), fitted.intercept)
+
+
+def _append_large_sites(training: DataFrame, sites: DataFrame, models_path: str) -> None:
+    """Fit the sites a few at a time, each reading only its own part of the training rows."""
+    spark, rows_path, large = training.sparkSession, scratch_path(training.sparkSession), Lookup(sites, ["site_id"])
+    large.attach_to(training, "left_semi").write.partitionBy("site_id").parquet(rows_path)
+
+    def fit(site_id: int) -> dict:
+        return _fit_across_cluster(spark.read.parquet(f"{rows_path}/site_id={site_id}"), site_id)
+
+    for batch in batched((site.site_id for site in large.table.toLocalIterator()), CONCURRENT_ACTIONS):
+        models = pa.Table.from_pylist(map_concurrently(spark, fit, batch), _MODEL)
+        spark.createDataFrame(models).write.parquet(models_path, mode="append")
+
+
+def fit_site_models(training: DataFrame, sites: Lookup, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
+    """The model of every site that ``sites``, a lookup of ``site_class_counts``, marks as ``trained``."""
+    spark, schema = training.sparkSession, from_arrow_schema(_MODEL)
+    path = scratch_path(spark)
+    ordinary = sites.attach_to(training).where(F.col("trained") & (F.col("row_count") <= max_rows_in_task))
+    by_site = spread(ordinary.select("site_id", LABEL, *FEATURES), "site_id").groupBy("site_id")
+    fitted = write_table(by_site.applyInArrow(_fit_in_task, schema), path)
+    remaining = sites.table.where("trained").join(fitted, "site_id", "left_anti")
+    if not remaining.isEmpty():
+        _append_large_sites(training, remaining, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def score_by_site(tasks: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``delay_probability`` from each task's own site's model; tasks of other sites are left out."""
-    encoded = _encode(Lookup(models, ["site_id"]).attach_to(with_all_features(tasks)))
-    categories = (f"coalesce(get(coefficients, _slots[{i}]), 0D)" for i in range(len(TEXT_FEATURES)))
-    numbers = (f"coefficients[_first_number + {i}] * _numbers[{i}]" for i in range(len(NUMERIC_FEATURES)))
-    margin = " + ".join(("intercept", *categories, *numbers))
-    return encoded.selectExpr(*tasks.columns, f"1 / (1 + exp(-({margin}))) AS delay_probability")
+    margin = F.col("intercept")
+    for name in TEXT_FEATURES:
+        term = F.col("terms")[name]
+        margin += F.coalesce(F.try_element_at(term["weights"], F.coalesce(name, term["fill_category"])), F.lit(0.0))
+    for name in NUMERIC_FEATURES:
+        term = F.col("terms")[name]
+        filled = F.coalesce(finite(F.col(name).cast("double")), term["fill_number"])
+        margin += term["weight"] * (filled - term["center"]) / term["scale"]
+    joined = Lookup(models, ["site_id"]).attach_to(with_all_features(tasks))
+    return joined.select(*map(exact_column, tasks.columns), (1 / (1 + F.exp(-margin))).alias("delay_probability"))
 
 
 def evaluate_sites(sites: DataFrame, test: DataFrame, models: DataFrame) -> DataFrame:
     """Add each model's results on its site's test rows to the rows of ``site_class_counts``."""
-    results = metrics.evaluate(score_by_site(test, models), ["site_id"]).selectExpr(
-        "site_id", "delayed_count + on_time_count AS test_rows", *metrics.CONFUSION_COUNTS, "f1_score", "roc_auc"
-    )
-    return sites.join(results, "site_id", "left")
+    test_rows = (F.col("delayed_count") + F.col("on_time_count")).alias("test_rows")
+    results = metrics.evaluate(score_by_site(test, models), ["site_id"])
+    figures = results.select("site_id", test_rows, *metrics.CONFUSION_COUNTS, "f1_score", "roc_auc")
+    return sites.join(figures, "site_id", "left")

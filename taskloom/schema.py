@@ -18,7 +18,8 @@ TASK_COLUMNS = (
     "employee_workload",
     "cost_per_task",
 )
-NUMERIC_COLUMNS = ("estimated_time_minutes", "actual_time_minutes", "employee_workload", "cost_per_task")
+MINUTE_COLUMNS = ("estimated_time_minutes", "actual_time_minutes")
+NUMERIC_COLUMNS = (*MINUTE_COLUMNS, "employee_workload", "cost_per_task")
 TIME_COLUMNS = ("task_start_time", "task_end_time")
 CATEGORY_COLUMNS = tuple(c for c in TASK_COLUMNS if c not in (*NUMERIC_COLUMNS, *TIME_COLUMNS, "delay_flag"))
 
@@ -27,9 +28,13 @@ UNKNOWN = "Unknown"
 
 # The delay models' inputs: only what is known before a task ends.
 TEXT_FEATURES = ("task_type", "priority_level", "department", "approval_level")
-NUMERIC_FEATURES = ("employee_workload", "estimated_time_minutes", "cost_per_task", "start_hour", "start_dayofweek")
+START_FEATURES = ("start_hour", "start_dayofweek")
+NUMERIC_FEATURES = ("employee_workload", "estimated_time_minutes", "cost_per_task", *START_FEATURES)
 FEATURES = (*TEXT_FEATURES, *NUMERIC_FEATURES)
+
+# What the models predict, and how reports name its values 0 and 1.
 LABEL = "is_delayed_binary"
+ON_TIME, DELAYED = "On Time", "Delayed"
 
 # Optional column with a hash that identifies a distinct raw record, whatever the row order.
 ROW_KEY = "row_key"

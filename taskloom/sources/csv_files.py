@@ -1,8 +1,8 @@
 """CSV files on storage: task exports in, report tables out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from taskloom.operators.cleaning import blank_missing_markers, conformed_names
 from taskloom.parallel import map_concurrently
@@ -30,13 +30,14 @@ def read_task_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     if not matching_paths(spark, str(path)):
         raise FileNotFoundError(f"No task export at {path}")
 
-    def reader():
-        return spark.read.options(**_DIALECT, multiLine=multi_line)
+    def reader(**options: bool) -> DataFrameReader:
+        return spark.read.options(**{**_DIALECT, "multiLine": multi_line, **options})
 
     # Spark renames repeated headers, so the header is checked as a record.
-    header = reader().option("header", False).csv(str(path)).head() or ()
+    header = reader(header=False).csv(str(path)).head() or ()
     names = conformed_names([name or f"unnamed_{index}" for index, name in enumerate(header)])
-    return blank_missing_markers(reader().option("enforceSchema", not all(header)).csv(str(path)).toDF(*names))
+    # Unless a column is unnamed, Spark can verify that every file has that same header.
+    return blank_missing_markers(reader(enforceSchema=not all(header)).csv(str(path)).toDF(*names))
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
@@ -45,8 +46,10 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.options(**_DIALECT, multiLine=True, lineSep="\n").csv(path, table.schema)
 
 
-def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each table as CSV to ``<folder>/<name>``, side by side, and return them as read back."""
+def write_reports(
+    folder: str, reports: Mapping[str, DataFrame], write: Callable[[DataFrame, str], DataFrame] = write_csv
+) -> dict[str, DataFrame]:
+    """Write each table to ``<folder>/<name>``, side by side, and return them as read back."""
     spark = next(iter(reports.values())).sparkSession
-    written = map_concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}"), reports)
+    written = map_concurrently(spark, lambda name: write(reports[name], f"{folder}/{name}"), reports)
     return dict(zip(reports, written))

@@ -1,54 +1,48 @@
 """Requests to predict a task's delay, delivered as JSON payloads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taskloom.functions.parsing import parse_number
-from taskloom.functions.sql import listed, query
 
 # The payload's keys; each fills the column of its lower-case name.
 TEXT_KEYS = ("Task_ID", "Task_Type", "Priority_Level", "Department", "Approval_Level")
 NUMBER_KEYS = ("Employee_Workload", "Estimated_Time_Minutes", "Cost_Per_Task", "Start_Hour", "Start_DayOfWeek")
 
+_BODY = ", ".join(f"{key}: STRING" for key in (*TEXT_KEYS, *NUMBER_KEYS))
+_ENVELOPE = f"ARRAY<STRUCT<bodies: ARRAY<STRUCT<{_BODY}>>, seal: BIGINT>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def first_deliveries(deliveries: DataFrame, id_column: str) -> DataFrame:
-    """Drop redeliveries, which are exact copies, from a table or a stream.
 
-    A stream remembers ids without a watermark, because a copy may come any time later.
+def _with_body(requests: DataFrame) -> DataFrame:
+    """Add ``body``: the payload's keys as text, or null unless the payload is exactly one JSON object.
+
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed inside an
+    envelope that ends in a seal, which trailing text would break or displace.
     """
-    return deliveries.dropDuplicates([id_column]) if deliveries.isStreaming else deliveries.distinct()
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit('[{"bodies":['), "payload", F.lit(']},{"seal":'), seal.cast("string"), F.lit("}]"))
+    bodies = F.get("envelope", 0)["bodies"]
+    intact = (F.size("envelope") == 2) & (F.get("envelope", 1)["seal"] == seal) & (F.size(bodies) == 1)
+    return (
+        requests.withColumn("envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
+        .withColumn("body", F.when(intact, bodies[0]))
+        .drop("envelope")
+    )
 
 
-def parse_requests(deliveries: DataFrame) -> DataFrame:
-    """One row per request, with ``is_valid`` and the features read from its payload.
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Add ``is_valid`` and the features in the payload to a table or stream of requests.
 
     A payload is valid if it is exactly one well-formed JSON object. An unusable number nulls its
     own column only.
     """
-    body = listed(*(f"{key}: STRING" for key in (*TEXT_KEYS, *NUMBER_KEYS)))
-    texts = (f"body.{key} AS {key.lower()}" for key in TEXT_KEYS)
-    numbers = (f"{parse_number(f'body.{key}')} AS {key.lower()}" for key in NUMBER_KEYS)
-    # from_json ignores whatever follows the first value. Inside an envelope that ends in a seal,
-    # trailing text breaks the envelope or displaces the seal.
-    return query(
-        f"""
-        WITH opened AS (
-            SELECT *, from_json(
-                concat('[{{"body":[', payload, ']}},{{"seal":', xxhash64(payload), '}}]'),
-                'ARRAY<STRUCT<body: ARRAY<STRUCT<{body}>>, seal: BIGINT>>',
-                map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')) AS envelope
-            FROM requests
-        ), checked AS (
-            SELECT *, CASE WHEN size(envelope) = 2 AND get(envelope, 1).seal = xxhash64(payload)
-                                AND size(get(envelope, 0).body) = 1
-                           THEN get(envelope, 0).body[0] END AS body
-            FROM opened
-        )
-        SELECT * EXCEPT (envelope, body), body IS NOT NULL AS is_valid, {listed(*texts, *numbers)} FROM checked
-        """,
-        requests=first_deliveries(deliveries, "request_id"),
-    )
+    body = F.col("body")
+    texts = {key.lower(): body[key] for key in TEXT_KEYS}
+    numbers = {key.lower(): parse_number(body[key]) for key in NUMBER_KEYS}
+    return _with_body(requests).withColumns({"is_valid": body.isNotNull(), **texts, **numbers}).drop("body")
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
     """The parsed requests that cannot be scored, with their payloads, for quarantine."""
-    return requests.where("NOT is_valid").select("request_id", "requested_at", "payload")
+    return requests.where(~F.col("is_valid")).select("request_id", "requested_at", "payload")

@@ -1,12 +1,18 @@
 """The Parquet input tables and their declared schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from taskloom.schema import TASK_COLUMNS
 
 _RAW_TASK = ", ".join(f"{column} STRING" for column in TASK_COLUMNS)
 
-STREAM_SCHEMAS = {
+# task_log is not declared: its headers may be spelled in any way, and its extra columns pass through.
+SCHEMAS = {
     "task_files": "file_id BIGINT, site_id BIGINT, file_name STRING, uploaded_at TIMESTAMP_NTZ, csv_text STRING",
     "task_feed": f"message_id BIGINT, sent_at TIMESTAMP_NTZ, {_RAW_TASK}, site_id BIGINT, remarks STRING",
     "score_requests": "request_id BIGINT, requested_at TIMESTAMP_NTZ, payload STRING",
@@ -15,6 +21,10 @@ STREAM_SCHEMAS = {
         "priority_level STRING, department STRING, approval_level STRING, task_start_time TIMESTAMP_NTZ, "
         "estimated_time_minutes DOUBLE"
     ),
+    "draft_assignments": "line_id BIGINT, site_id BIGINT, task_id STRING, employee_id STRING, drafted_at TIMESTAMP_NTZ",
+    "scorecards": (
+        "term_id BIGINT, model_name STRING, feature STRING, category STRING, weight DOUBLE, fill_value DOUBLE"
+    ),
 }
 
 # A stream takes about this much new input into one batch, so that catching up stays restartable.
@@ -23,11 +33,18 @@ BYTES_PER_BATCH = 256 * 1024**3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream; files added to its folder arrive as new batches."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source refuses the path of a single file but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Turn a few rows, such as a model's parameters, into a table without starting a Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

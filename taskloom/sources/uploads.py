@@ -4,35 +4,71 @@ Spark's CSV reader needs files with a common header, so uploads are split by reg
 inside the JVM. Their quantifiers are possessive: they neither backtrack nor recurse on long fields.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from taskloom.functions.columns import named
 from taskloom.functions.parsing import null_if_missing, parse_number, trimmed
-from taskloom.functions.sql import listed, literal, literals, query
+from taskloom.operators.cleaning import blank_missing_markers
 from taskloom.parallel import spread
 from taskloom.schema import TASK_COLUMNS
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = literal(rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)")
-_FIELD_AND_COMMA = literal(f"({_FIELD}),")
-_REQUIRED = f"array({literals(TASK_COLUMNS)})"
-_BYTE_ORDER_MARK = literal("\ufeff")
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # A long file's records are spread over the cluster in pieces of this many.
 RECORDS_PER_PIECE = 1000
 
 
-def _fields(record: str) -> str:
+def _fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
-    return f"regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}, 1)"
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
 
 
-def _unquoted(field: str) -> str:
-    return f"""IF({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _value(column: str) -> str:
+def _task_value(column: str) -> Column:
     """A task column's text in a row of ``split_uploads``."""
-    return _unquoted(f"get(fields, positions[{TASK_COLUMNS.index(column)}])")
+    return _unquoted(F.get("fields", F.get("positions", TASK_COLUMNS.index(column))))
+
+
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Each file's records, the header among them, as the array ``lines``."""
+    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), rf"\A{_BYTE_ORDER_MARK}", "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
+    return files.select("file_id", "site_id", lines.alias("lines"))
+
+
+def _with_header_verdict(files: DataFrame) -> DataFrame:
+    """Add each file's ``status``, its ``missing`` and extra columns, and where the task columns stand."""
+    required = F.lit(list(TASK_COLUMNS))
+
+    def conformed(header: Column) -> Column:
+        plain = trimmed(_unquoted(header))
+        folded = F.translate(F.lower(plain), " ", "_")
+        return F.when(F.array_contains(required, folded), folded).otherwise(plain)
+
+    names = F.coalesce(F.transform(_fields(F.get("lines", 0)), conformed), F.array())
+    placed_names = F.transform("names", lambda name, position: F.struct(*named(label=name, position=position)))
+    missing = F.array_except(required, "names")
+    status = (
+        F.when(F.size("names") == 0, "empty")
+        .when(F.size(missing) > 0, "missing_columns")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "colliding_columns")
+        .otherwise("accepted")
+    )
+    verdict = {
+        "status": status,
+        "missing": missing,
+        "extras": F.filter(placed_names, lambda column: ~F.array_contains(required, column["label"])),
+        "positions": F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1),
+        "width": F.size("names"),
+    }
+    return files.withColumn("names", names).withColumns(verdict).drop("names")
 
 
 def split_uploads(files: DataFrame) -> DataFrame:
@@ -41,85 +77,54 @@ def split_uploads(files: DataFrame) -> DataFrame:
     The result feeds the other functions of this module. It has one row per data record, or one
     with a null ``record`` for a file without any, and each row carries its file's verdict.
     """
-    pieces = query(
-        f"""
-        WITH texts AS (
-            SELECT file_id, site_id,
-                   IF(startswith(csv_text, {_BYTE_ORDER_MARK}), substr(csv_text, 2), coalesce(csv_text, '')) AS text
-            FROM files
-        ), lined AS (
-            SELECT file_id, site_id, array_remove(regexp_extract_all(text, {_RECORD}, 1), '') AS lines FROM texts
-        ), headed AS (
-            SELECT *, coalesce(transform({_fields("get(lines, 0)")}, h -> {trimmed(_unquoted("h"))}), array()) AS header
-            FROM lined
-        ), named AS (
-            SELECT *, transform(header, h -> IF(array_contains({_REQUIRED}, replace(lower(h), ' ', '_')),
-                                                replace(lower(h), ' ', '_'), h)) AS names
-            FROM headed
-        ), judged AS (
-            SELECT file_id, site_id, lines, size(names) AS width,
-                   array_except({_REQUIRED}, names) AS missing,
-                   filter(transform(names, (name, position) -> named_struct('name', name, 'position', position)),
-                          c -> NOT array_contains({_REQUIRED}, c.name)) AS extras,
-                   transform({_REQUIRED}, name -> int(array_position(names, name)) - 1) AS positions,
-                   CASE WHEN size(names) = 0 THEN 'empty'
-                        WHEN size(missing) > 0 THEN 'missing_columns'
-                        WHEN size(array_distinct(names)) < size(names) THEN 'colliding_columns'
-                        ELSE 'accepted' END AS status
-            FROM named
-        )
-        SELECT * EXCEPT (lines), slice(lines, first_line, {RECORDS_PER_PIECE}) AS records
-        FROM judged LATERAL VIEW explode(sequence(2, greatest(size(lines), 2), {RECORDS_PER_PIECE})) AS first_line
-        """,
-        files=files,
+    piece_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RECORDS_PER_PIECE))
+    pieces = (
+        _with_header_verdict(_with_lines(files))
+        .withColumn("first_line", F.explode(piece_starts))
+        .withColumn("lines", F.slice("lines", "first_line", RECORDS_PER_PIECE))
     )
-    return query(
-        f"""
-        SELECT file_id, site_id, status, missing, extras, positions, first_line + step - 1 AS record_number, record,
-               {_fields("record")} AS fields, record IS NOT NULL AND size(fields) > width AS overlong
-        FROM pieces LATERAL VIEW OUTER posexplode(records) AS step, record
-        """,
-        pieces=spread(pieces, "file_id", "first_line"),
+    return (
+        spread(pieces, "file_id", "first_line")
+        .select("*", F.posexplode_outer("lines").alias("step", "record"))
+        .withColumns({"record_number": F.col("first_line") + F.col("step") - 1, "fields": _fields(F.col("record"))})
+        .withColumn("overlong", F.col("record").isNotNull() & (F.size("fields") > F.col("width")))
+        .drop("lines", "first_line", "step", "width")
     )
 
 
 def upload_ledger(records: DataFrame) -> DataFrame:
     """One row per file: its status, what its header lacks or adds, and what loading it yields."""
-    return query(
-        f"""
-        WITH counted AS (
-            SELECT file_id, site_id, status,
-                   array_join(missing, '|') AS missing_columns, array_join(extras.name, '|') AS extra_columns,
-                   count(record) AS record_count, count_if(overlong) AS overlong_count,
-                   sum(IF(overlong, NULL, cost)) AS cost
-            FROM (SELECT *, {_value("cost_per_task")} AS cost_text, {parse_number("cost_text")} AS cost FROM records)
-            GROUP BY ALL
+    header = named(missing_columns=F.array_join("missing", "|"), extra_columns=F.array_join("extras.label", "|"))
+    record_count, overlong_count = F.count("record"), F.count_if("overlong")
+    cost = F.sum(F.when(~F.col("overlong"), F.col("cost")))
+
+    def if_accepted(figure: Column) -> Column:
+        return F.coalesce(F.when(F.col("status") == "accepted", figure), F.lit(0))
+
+    return (
+        records.withColumn("cost", _task_value("cost_per_task"))
+        .withColumn("cost", parse_number(F.col("cost")))
+        .groupBy("file_id", "site_id", "status", *header)
+        .agg(
+            record_count.alias("record_count"),
+            overlong_count.alias("overlong_count"),
+            if_accepted(record_count - overlong_count).alias("loaded_rows"),
+            if_accepted(overlong_count).alias("quarantined_rows"),
+            if_accepted(cost).alias("loaded_cost"),
         )
-        SELECT * EXCEPT (cost),
-               IF(status = 'accepted', record_count - overlong_count, 0) AS loaded_rows,
-               IF(status = 'accepted', overlong_count, 0) AS quarantined_rows,
-               IF(status = 'accepted', coalesce(cost, 0D), 0D) AS loaded_cost
-        FROM counted
-        """,
-        records=records,
     )
 
 
 def loaded_tasks(records: DataFrame) -> DataFrame:
     """The accepted files' records as raw task rows; ``extra_values`` maps other columns to their text."""
-    extra_value = null_if_missing(_unquoted("get(fields, c.position)"))
-    return query(
-        f"""
-        SELECT file_id, site_id, {listed(*(f"{null_if_missing(c)} AS {c}" for c in TASK_COLUMNS))}, extra_values
-        FROM (
-            SELECT file_id, site_id, {listed(*(f"{_value(c)} AS {c}" for c in TASK_COLUMNS))},
-                   map_from_arrays(extras.name, transform(extras, c -> {extra_value})) AS extra_values
-            FROM records
-            WHERE CASE WHEN status = 'accepted' THEN record IS NOT NULL AND NOT overlong END
-        )
-        """,
-        records=records,
+    extra_values = F.transform("extras", lambda extra: null_if_missing(_unquoted(F.get("fields", extra["position"]))))
+    rows = records.where("status = 'accepted' AND record IS NOT NULL AND NOT overlong").select(
+        "file_id",
+        "site_id",
+        *(_task_value(column).alias(column) for column in TASK_COLUMNS),
+        F.map_from_arrays("extras.label", extra_values).alias("extra_values"),
     )
+    return blank_missing_markers(rows)
 
 
 def overlong_records(records: DataFrame) -> DataFrame:
@@ -127,8 +132,7 @@ def overlong_records(records: DataFrame) -> DataFrame:
     return records.where("status = 'accepted' AND overlong").select("file_id", "site_id", "record_number", "record")
 
 
-def rejected_files(ledger: DataFrame) -> DataFrame:
-    """The files of a ledger that were not loaded, and why."""
-    return ledger.where("status <> 'accepted'").select(
-        "file_id", "site_id", "status", "missing_columns", "extra_columns", "record_count"
-    )
+def rejected_files(records: DataFrame) -> DataFrame:
+    """The files that are not loaded, and why."""
+    ledger = upload_ledger(records.where("status <> 'accepted'"))
+    return ledger.select("file_id", "site_id", "status", "missing_columns", "extra_columns", "record_count")

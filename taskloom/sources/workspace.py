@@ -1,31 +1,39 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 Intermediate tables are written there as Parquet. Unlike cached blocks they outlive any
-executor, and later steps read only the columns they need.
+executor, their size is known, and later steps read only the columns they need.
 """
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.RLock()
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_scratch: dict[tuple[str, str], str] = {}
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach. Only a local session may do without the setting.
+
+    Spark ML checkpoints its iterations there too, so the context is pointed to it if need be.
+    """
     context = spark.sparkContext
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="taskloom-"))
-        return context.getCheckpointDir()
+        if not folder:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            folder = tempfile.mkdtemp(prefix="taskloom-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -34,16 +42,22 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in this application's own scratch folder, which is removed when it ends."""
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
-    with _lock:
-        if key not in _scratch_folders:
-            folder = f"{key[1]}/taskloom-scratch-{uuid.uuid4().hex}"
-            file_system, path = _locate(spark, folder)
-            file_system.mkdirs(path)
-            file_system.deleteOnExit(path)
-            _scratch_folders[key] = folder
-    return f"{_scratch_folders[key]}/{uuid.uuid4().hex}"
+    """A new path that is removed at the end of the current ``scratch_scope``, or else of the application."""
+    return f"{_scoped_scratch.get() or _scratch_of_application(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in this block when it ends, so that a long-lived job piles up none."""
+    folder = scratch_path(spark)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        file_system.delete(path, True)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
@@ -54,7 +68,7 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, which is built and written only if no earlier run has completed it."""
-    return spark.read.parquet(path) if matching_paths(spark, f"{path}/_SUCCESS") else write_table(build(), path)
+    return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -62,10 +76,9 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_table(table, scratch_path(table.sparkSession))
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder."""
-    file_system, path = _locate(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` in full."""
+    return bool(matching_paths(spark, f"{path}/_SUCCESS"))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -74,7 +87,37 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def _locate(spark: SparkSession, location: str):
+def input_files(table: DataFrame) -> Iterator[tuple[str, int, int]]:
+    """The address, size in bytes and time of last change of each file that a table reads."""
+    spark = table.sparkSession
+    for address in table.inputFiles():
+        file_system, path = _locate(spark, spark._jvm.java.net.URI(address))
+        status = file_system.getFileStatus(path)
+        yield address, status.getLen(), status.getModificationTime()
+
+
+def reads_at_most(table: DataFrame, byte_count: int) -> bool:
+    """Whether a table is computed from files, and these together are no larger than ``byte_count``."""
+    total = None
+    for total in accumulate(size for _, size, _ in input_files(table)):
+        if total > byte_count:
+            return False
+    return total is not None
+
+
+def _scratch_of_application(spark: SparkSession) -> str:
+    application, shared = key = (spark.sparkContext.applicationId, shared_folder(spark))
+    with _lock:
+        if key not in _application_scratch:
+            folder = f"{shared}/taskloom-scratch-{application}-{uuid.uuid4().hex}"
+            file_system, path = _locate(spark, folder)
+            file_system.mkdirs(path)
+            file_system.deleteOnExit(path)
+            _application_scratch[key] = folder
+        return _application_scratch[key]
+
+
+def _locate(spark: SparkSession, location):
     """The Hadoop file system and path of a location, so that any storage Spark reads will do."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

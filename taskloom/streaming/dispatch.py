@@ -17,7 +17,7 @@ class Dispatcher:
 
     A site's targets and capacities follow from all tasks it has received, so they grow with its
     queue. A task for which nobody has room waits and is tried again when its site next gets work.
-    A task that arrives again in a later batch is ignored.
+    A task that arrives again is ignored.
     """
 
     def __init__(self, tasks: DataFrame, workforce: DataFrame, predictor: DelayPredictor, folder: str):
@@ -28,12 +28,12 @@ class Dispatcher:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Place the new and the waiting tasks of the sites in a batch."""
-        self.arrivals.write(batch.join(self.arrivals.before(batch_id), _TASK, "left_anti"), batch_id)
         active_sites = Lookup(batch.select("site_id").distinct(), ["site_id"])
-        received = active_sites.attach_to(self.arrivals.before(batch_id + 1))
+        known = active_sites.attach_to(self.arrivals.before(batch_id))
         placed = active_sites.attach_to(self.placements.before(batch_id))
-        staff = backlog.after_placing(backlog.staff_for(received, self.workforce), placed)
-        waiting = received.join(placed, _TASK, "left_anti")
+        new = self.arrivals.write(batch.dropDuplicates(_TASK).join(known, _TASK, "left_anti"), batch_id)
+        staff = backlog.after_placing(backlog.staff_for(new.unionByName(known), self.workforce), placed)
+        waiting = new.unionByName(known.join(placed, _TASK, "left_anti"))
         self.placements.write(backlog.place_backlog(waiting, staff, self.predictor), batch_id)
 
     def writer(self) -> DataStreamWriter:

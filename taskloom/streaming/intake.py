@@ -5,9 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from taskloom.operators.features import derive_features
 from taskloom.prediction.frame import DelayPredictor
-from taskloom.prediction.metrics import to_nine_decimals
+from taskloom.prediction.metrics import steady_probability
 from taskloom.sources import uploads
-from taskloom.sources.requests import first_deliveries, invalid_requests, parse_requests
+from taskloom.sources.deliveries import first_deliveries
+from taskloom.sources.requests import invalid_requests, parse_requests
 from taskloom.streaming.sinks import FanOut
 
 
@@ -16,7 +17,7 @@ def upload_intake(files: DataFrame, folder: str) -> FanOut:
     outputs = {
         "raw_tasks": uploads.loaded_tasks,
         "ledger": uploads.upload_ledger,
-        "rejected_files": lambda records: uploads.rejected_files(uploads.upload_ledger(records)),
+        "rejected_files": uploads.rejected_files,
         "overlong_records": uploads.overlong_records,
     }
     return FanOut(uploads.split_uploads(files), folder, outputs)
@@ -26,11 +27,12 @@ def request_scoring(deliveries: DataFrame, predictor: DelayPredictor, folder: st
     """Append each valid request once to ``predictions``, and each other one to ``invalid_requests``."""
 
     def predictions(requests: DataFrame) -> DataFrame:
-        verdict = f"IF({to_nine_decimals()} >= 0.5D, 1, 0) AS predicted_class"
+        verdict = (steady_probability() >= 0.5).cast("int").alias("predicted_class")
         scored = predictor.score(requests.where("is_valid"))
-        return scored.selectExpr("request_id", "requested_at", "task_id", "delay_probability", verdict)
+        return scored.select("request_id", "requested_at", "task_id", "delay_probability", verdict)
 
-    return FanOut(parse_requests(deliveries), folder, {"predictions": predictions, "invalid_requests": invalid_requests})
+    requests = parse_requests(first_deliveries(deliveries, "request_id"))
+    return FanOut(requests, folder, {"predictions": predictions, "invalid_requests": invalid_requests})
 
 
 class PreparedMessages:

@@ -1,14 +1,14 @@
 """Watching a model's predictions against real outcomes over a sliding week."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from taskloom.functions.sql import listed, query
 from taskloom.operators.features import derive_features
 from taskloom.prediction.frame import DelayPredictor
-from taskloom.prediction.metrics import confusion_aggregates, to_nine_decimals
-from taskloom.schema import LABEL
-from taskloom.sources.requests import first_deliveries
+from taskloom.prediction.metrics import confusion_aggregates, steady_probability
+from taskloom.schema import LABEL, START_FEATURES
+from taskloom.sources.deliveries import first_deliveries
 from taskloom.streaming.sinks import UpsertTable, for_each_batch
 
 
@@ -20,17 +20,16 @@ class ModelMonitor:
     """
 
     def __init__(self, messages: DataFrame, predictor: DelayPredictor, folder: str):
-        scored = predictor.score(derive_features(messages)).selectExpr("message_id", "sent_at", LABEL, "delay_probability")
-        self.periods = query(
-            f"""
-            SELECT date(window.start) AS period_start, count(*) AS message_count,
-                   {listed(*confusion_aggregates(f"{to_nine_decimals()} > 0.5D"))},
-                   avg({LABEL}) AS delay_rate, avg(delay_probability) AS mean_probability
-            FROM outcomes GROUP BY window(sent_at, '7 days', '1 day')
-            """,
-            outcomes=first_deliveries(scored, "message_id"),
+        scored = predictor.score(derive_features(messages, [LABEL, *START_FEATURES]))
+        outcomes = first_deliveries(scored.select("message_id", "sent_at", LABEL, "delay_probability"), "message_id")
+        weeks = outcomes.groupBy(F.window("sent_at", "7 days", "1 day")).agg(
+            F.col("window.start").cast("date").alias("period_start"),
+            F.count("*").alias("message_count"),
+            *confusion_aggregates(steady_probability() > 0.5),
+            F.avg(LABEL).alias("delay_rate"),
+            F.avg("delay_probability").alias("mean_probability"),
         )
-        self.folder = folder
+        self.periods, self.folder = weeks.drop("window"), folder
         self.table = UpsertTable(messages.sparkSession, f"{folder}/periods", self.periods.schema, ["period_start"])
 
     def writer(self) -> DataStreamWriter:

@@ -4,34 +4,37 @@ Every batch writes its own folder and reads only the folders of earlier batches.
 failure therefore sees the same input and replaces its own output.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from taskloom.functions.sql import listed, query
 from taskloom.parallel import map_concurrently
-from taskloom.sources.workspace import matching_paths, scratch_path, write_table
+from taskloom.sources.workspace import matching_paths, scratch_path, scratch_scope, write_table
 
 # An upsert table writes a new snapshot once this many batches of changes have piled up.
 BATCHES_PER_SNAPSHOT = 50
 _BEFORE_FIRST_BATCH = -1
 
 
-def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that calls ``handle`` with each batch and its id, and keeps its progress in ``folder``.
 
-    The batch is stored first, so that several reads of it compute it once and its size is known to joins.
+    The batch is stored first, so that several reads of it compute it once and its size is known to
+    joins. It and all other intermediate tables are removed when the batch is done.
     """
     spark = stream.sparkSession
 
-    def stored(batch: DataFrame, batch_id: int) -> None:
-        path = scratch_path(spark)
-        batch.write.parquet(path)
-        handle(spark.read.schema(batch.schema).parquet(path), batch_id)
+    def store_and_handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            path = scratch_path(spark)
+            batch.write.parquet(path)
+            handle(spark.read.schema(batch.schema).parquet(path), batch_id)
 
-    return stream.writeStream.foreachBatch(stored).option("checkpointLocation", f"{folder}/checkpoint")
+    return stream.writeStream.foreachBatch(store_and_handle).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -50,9 +53,9 @@ class BatchTable:
         markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, replacing any from an earlier attempt."""
-        write_table(rows, f"{self.path}/batch={batch_id}")
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, replacing any from an earlier attempt, and return them as stored."""
+        return write_table(rows, f"{self.path}/batch={batch_id}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches (default: all complete ones), with their ``batch``."""
@@ -75,7 +78,7 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], live: str = "true"):
         self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self.key, self.live = list(key), live
+        self.columns, self.key, self.live = schema.names, list(key), live
 
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Store the table's first rows, unless an earlier run has done so."""
@@ -84,10 +87,10 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Apply a batch's changes, one row per key, and return them as stored."""
-        self.changes.write(rows, batch_id)
+        stored = self.changes.write(rows, batch_id)
         if len(self._parts(batch_id + 1)[1]) >= BATCHES_PER_SNAPSHOT:
             self.snapshots.write(self.read(before=batch_id + 1), batch_id)
-        return self.changes.read([batch_id]).drop("batch")
+        return stored
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the later changes that make up the table before a batch."""
@@ -95,21 +98,17 @@ class UpsertTable:
         newest = max(snapshot, default=_BEFORE_FIRST_BATCH)
         return snapshot, [batch for batch in self.changes.batches() if newest < batch < before]
 
-    def read(self, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table now or just before a batch; with ``matching``, only rows that agree with it on its key columns."""
         snapshot_ids, change_ids = self._parts(before)
-        snapshot, changes = self.snapshots.read(snapshot_ids).drop("batch"), self.changes.read(change_ids)
+        rows, changes = self.snapshots.read(snapshot_ids), self.changes.read(change_ids)
         if matching is not None:
-            snapshot, changes = (rows.join(matching, matching.columns, "left_semi") for rows in (snapshot, changes))
+            rows, changes = (part.join(matching, matching.columns, "left_semi") for part in (rows, changes))
         if len(change_ids) > 1:
-            newest = f"max_by(struct({listed(*snapshot.columns)}), batch)"
-            changes = query(
-                f"SELECT newest.* FROM (SELECT {newest} AS newest FROM changes GROUP BY {listed(*self.key)})",
-                changes=changes,
-            )
+            changes = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), "batch").alias("last")).select("last.*")
         if change_ids:
-            snapshot = snapshot.join(changes, self.key, "left_anti").unionByName(changes.drop("batch"))
-        return snapshot.where(self.live).selectExpr(*self.changes.schema.names)
+            rows = rows.join(changes, self.key, "left_anti").unionByName(changes)
+        return rows.where(self.live).select(self.columns)
 
 
 class FanOut:
@@ -117,16 +116,18 @@ class FanOut:
 
     def __init__(self, stream: DataFrame, folder: str, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]):
         self.stream, self.folder, self.outputs = stream, folder, outputs
-        self.tables = {
-            name: BatchTable(stream.sparkSession, f"{folder}/{name}", derive(stream).schema)
-            for name, derive in outputs.items()
-        }
+
+    def _table(self, name: str, rows: DataFrame) -> BatchTable:
+        return BatchTable(self.stream.sparkSession, f"{self.folder}/{name}", rows.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write a batch to all tables."""
-        map_concurrently(
-            batch.sparkSession, lambda name: self.tables[name].write(self.outputs[name](batch), batch_id), self.tables
-        )
+
+        def append(name: str) -> None:
+            rows = self.outputs[name](batch)
+            self._table(name, rows).write(rows, batch_id)
+
+        map_concurrently(batch.sparkSession, append, self.outputs)
 
     def writer(self) -> DataStreamWriter:
         """Append batches as they arrive."""
@@ -134,4 +135,4 @@ class FanOut:
 
     def read(self, name: str) -> DataFrame:
         """One of the tables as it stands."""
-        return self.tables[name].read().drop("batch")
+        return self._table(name, self.outputs[name](self.stream)).read().drop("batch")

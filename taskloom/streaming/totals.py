@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import leading, listed, query
-
-_DECIMAL_LIMIT = "1e15"
+_DECIMAL_LIMIT = 1e15
 
 
 @dataclass(frozen=True)
@@ -22,32 +21,36 @@ class Totals:
     keys: Sequence[str]
     measures: Sequence[str]
 
-    def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
-        parts = [f"{sign}L AS task_count"]
+    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*self.keys, *self.measures, F.lit(sign).alias("task_count"))
+
+    def _contributions(self, signed: DataFrame) -> DataFrame:
+        sign, parts = F.col("task_count"), []
         for name in self.measures:
-            ordinary = f"abs({name}) < {_DECIMAL_LIMIT}"
+            value = sign * F.col(name).cast("double")
+            huge = F.abs(name) >= _DECIMAL_LIMIT
             parts += [
-                f"CAST(IF({ordinary}, {sign} * {name}, 0) AS DECIMAL(28, 12)) AS {name}_exact",
-                f"IF({ordinary}, 0D, {sign} * {name}) AS {name}_huge",
-                f"IF({ordinary}, 0L, {sign}L) AS {name}_huge_count",
+                F.when(huge, 0).otherwise(value).cast("decimal(28, 12)").alias(f"{name}_exact"),
+                F.when(huge, value).otherwise(0).alias(f"{name}_huge"),
+                F.when(huge, sign).otherwise(0).alias(f"{name}_huge_count"),
             ]
-        return rows.selectExpr(*self.keys, *parts)
+        return signed.select(*self.keys, sign, *parts)
 
     def _add_up(self, contributions: DataFrame) -> DataFrame:
-        sums = (f"sum({part}) AS {part}" for part in contributions.columns if part not in self.keys)
-        summed = query(f"SELECT {leading(self.keys)} {listed(*sums)} FROM parts GROUP BY ALL", parts=contributions)
-        cleared = {f"{name}_huge": f"IF({name}_huge_count = 0, 0D, {name}_huge)" for name in self.measures}
-        return summed.selectExpr(*(f"{cleared.get(column, column)} AS {column}" for column in summed.columns))
+        sums = {part: F.sum(part) for part in contributions.columns if part not in self.keys}
+        for name in self.measures:
+            sums[f"{name}_huge"] = F.when(sums[f"{name}_huge_count"] > 0, sums[f"{name}_huge"]).otherwise(0)
+        return contributions.groupBy(*self.keys).agg(*(total.alias(part) for part, total in sums.items()))
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The totals of some rows."""
-        return self._add_up(self._contributions(rows, 1))
+        return self._add_up(self._contributions(self._signed(rows, 1)))
 
     def updated(self, totals: DataFrame, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
         """Earlier totals with rows added and withdrawn. A group left empty has ``task_count`` 0."""
-        changes = self._contributions(added, 1).union(self._contributions(withdrawn, -1))
-        return self._add_up(changes.union(totals.selectExpr(*changes.columns)))
+        changes = self._contributions(self._signed(added, 1).union(self._signed(withdrawn, -1)))
+        return self._add_up(changes.union(totals.select(changes.columns)))
 
     def with_sums(self, totals: DataFrame) -> DataFrame:
         """Add each measure's sum as a double, under the measure's name."""
-        return totals.selectExpr("*", *(f"double({name}_exact) + {name}_huge AS {name}" for name in self.measures))
+        return totals.withColumns({name: F.col(f"{name}_exact") + F.col(f"{name}_huge") for name in self.measures})

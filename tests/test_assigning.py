@@ -7,7 +7,7 @@ import pytest
 
 from taskloom.jobs import assigning, assigning_sql, streams
 from taskloom.jobs.inputs import current_scorecard, task_log
-from taskloom.operators.features import prepare_history
+from taskloom.operators.history import prepare_history
 from taskloom.plans import backlog, workforce
 from taskloom.plans.rules import PRIORITY_SCENARIOS, PlanningRules, Weights
 from taskloom.plans.study import Study
@@ -113,7 +113,7 @@ def test_each_weighting_is_planned_near_its_own_optimum(spark, awkward_tables, s
 def test_the_rules_set_the_size_of_a_study(spark):
     rows = (raw_task(task_id=f"T{n:02}", assigned_employee_id=f"E{n // 3}") for n in range(30))
     rules = PlanningRules(task_count=6, shortlist_size=3, tasks_per_employee=None)
-    study = Study(prepare_history(raw_table(spark, *rows)).tasks, rules)
+    study = Study.from_history(prepare_history(raw_table(spark, *rows)).tasks, rules)
     assert sorted(row.employee_id for row in study.candidates.collect()) == ["E0", "E1", "E2", "E8", "E9"]
     assert study.targets.select("task_count", "task_limit").head() == (6, 6)
 

@@ -5,9 +5,10 @@ from datetime import datetime
 import pytest
 
 from taskloom.functions.parsing import parse_delay_flag, parse_number, parse_time
-from taskloom.functions.sql import literal, small_table
 from taskloom.operators.cleaning import clean_history, conform_columns, distinct_records
-from taskloom.operators.features import DERIVED, prepare_history
+from taskloom.operators.features import DERIVED
+from taskloom.operators.history import prepare_history
+from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, raw_table, raw_task
 
 NUMBERS = {"90.": 90, ".5": 0.5, " +1E2\t": 100, "-0": 0, "07": 7, "1e300": 1e300, "\x0b3\n": 3}
@@ -29,12 +30,12 @@ TIMES |= dict.fromkeys(["31/03/2025 14:00", "2025-01-01T10:00:00Z", "2025-01-01
 @pytest.mark.parametrize(("parse", "expected"), [(parse_number, NUMBERS), (parse_delay_flag, FLAGS), (parse_time, TIMES)])
 def test_texts_parse_or_become_null(spark, parse, expected):
     texts = small_table(spark, [(text,) for text in expected], "text STRING").repartition(1)
-    assert dict(texts.selectExpr("text", parse("text")).collect()) == expected
+    assert dict(texts.select("text", parse(texts.text)).collect()) == expected
 
 
-def test_literals_survive_the_sql_parser(spark):
-    values = ["it's \\ ${env:HOME} {x}\n\\u0041 😀", -0.1, 1e-300, float("inf"), datetime(2025, 3, 9, 2, 30), None]
-    assert list(spark.range(1).selectExpr(*map(literal, values)).head()) == values
+def test_exactly_the_years_1678_to_2261_are_plausible(spark):
+    years = spark.range(10_000).selectExpr("id", "lpad(id, 4, '0') || '-06-01' AS text")
+    assert [row.id for row in years.where(parse_time(years.text).isNotNull()).collect()] == list(range(1678, 2262))
 
 
 def test_headers_match_whatever_their_case_padding_and_spaces(spark):

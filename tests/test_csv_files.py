@@ -4,11 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from taskloom.functions.sql import small_table
 from taskloom.jobs.inputs import task_log
 from taskloom.operators.cleaning import blank_missing_markers
 from taskloom.schema import TASK_COLUMNS
 from taskloom.sources.csv_files import read_task_csv, write_csv
+from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows
 
 HEADER = ",".join(name.title().replace("_", " ") for name in TASK_COLUMNS)

@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from taskloom.functions.sql import small_table
 from taskloom.operators import joins
 from taskloom.operators.distributions import correlations, histogram
 from taskloom.operators.ordering import column_medians, exact_quantiles, rank_rows
+from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, session_settings
 
 FRACTIONS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "highest": 1.0}
@@ -69,6 +70,6 @@ def test_correlation_uses_the_rows_where_both_columns_are_known(spark):
 
 
 def test_a_constant_gets_a_histogram_of_width_one(spark):
-    bins = histogram(spark.range(3), "7").orderBy("bin").collect()
+    bins = histogram(spark.range(3), F.lit(7)).orderBy("bin").collect()
     assert (bins[0].lower_edge, bins[-1].upper_edge) == (6.5, 7.5)
     assert [row.task_count for row in bins] == [0] * 12 + [3] + [0] * 12

@@ -1,7 +1,8 @@
 """Reading JSON scoring requests. The broken payloads are made up."""
 
-from taskloom.functions.sql import small_table
+from taskloom.sources.deliveries import first_deliveries
 from taskloom.sources.requests import parse_requests
+from taskloom.sources.tables import small_table
 
 VALID = {
     ' {"Task_ID": "\\u00e9 ", "Cost_Per_Task": 1.50}\n': ("é ", 1.5),
@@ -19,7 +20,7 @@ INVALID += ['{"Task_ID": "T",, "x": 1}', '{"Task_ID": tru}', '{"Task_ID": "a\tb"
 
 def test_only_one_well_formed_object_is_valid_and_a_bad_number_nulls_only_itself(spark):
     deliveries = small_table(spark, list(enumerate([*VALID, *INVALID])) * 2, "request_id BIGINT, payload STRING")
-    rows = parse_requests(deliveries).collect()
+    rows = parse_requests(first_deliveries(deliveries, "request_id")).collect()
     assert len(rows) == len(VALID) + len(INVALID)
     expected = {payload: (True, *values) for payload, values in VALID.items()} | dict.fromkeys(INVALID, (False, None, None))
     assert {row.payload: (row.is_valid, row.task_id, row.cost_per_task) for row in rows} == expected

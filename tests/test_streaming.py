@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from taskloom.functions.sql import small_table
 from taskloom.jobs import streams, streams_sql
+from taskloom.sources.tables import small_table
 from taskloom.streaming import sinks
 from taskloom.streaming.totals import Totals
 from tests.support import add_file, assert_same_rows, run_sql

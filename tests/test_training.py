@@ -7,14 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taskloom.functions.sql import small_table
 from taskloom.jobs import learning, learning_sql, loading_sql
 from taskloom.jobs.inputs import prepared_tasks
+from taskloom.operators.joins import Lookup
 from taskloom.prediction import metrics, site_models, training
-from taskloom.prediction.frame import split_by_class
 from taskloom.prediction.models import DelayModel
 from taskloom.prediction.scorecards import Scorecard, Term
+from taskloom.prediction.splits import sides, split_by_class
 from taskloom.schema import LABEL, NUMERIC_FEATURES, ROW_KEY, TEXT_FEATURES
+from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, frame_of, run_sql, sample_data
 
 
@@ -170,7 +171,8 @@ def test_site_models_skip_untrainable_sites_and_rank_well_elsewhere(spark, awkwa
 def test_large_and_ordinary_sites_both_reach_their_own_optimum(spark):
     tasks = prepared_tasks(spark, sample_data("sf0.001"), *learning.TRAINING_COLUMNS)
     split = split_by_class(tasks.selectExpr("*", f"least(pmod({ROW_KEY}, 5), 2) AS site_id"), ["site_id"])
-    models = site_models.fit_site_models(split.where("split = 'train'"), max_rows_in_task=500)
+    counts = Lookup(site_models.site_class_counts(split), ["site_id"])
+    models = site_models.fit_site_models(sides(split)[0], counts, max_rows_in_task=625)
     sites = frame_of(site_models.score_by_site(split, models)).groupby("site_id")
     assert sorted(len(rows) > 625 for _, rows in sites) == [False, False, True]
     for _, rows in sites:

@@ -73,7 +73,7 @@ def test_accepted_records_are_loaded_and_the_rest_quarantined(spark, files, expe
     assert Counter(map(tuple, loaded)) == Counter((key, *row) for key, file in expected.items() for row in file["rows"])
 
     def report(name: str):
-        return spark.read.csv(str(tmp_path / "out" / name), header=True, multiLine=True, escape='"')
+        return spark.read.parquet(str(tmp_path / "out" / name))
 
     verdicts = [file["verdict"] for file in expected.values()]
     assert report("rejected_files").count() == sum(verdict[0] != "accepted" for verdict in verdicts)
