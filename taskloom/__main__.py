@@ -1,60 +1,5 @@
-"""The command line: ``python -m taskloom run EXPORT`` or ``python -m taskloom job MODULE.NAME TABLES``."""
+"""Runs the command line for ``python -m taskloom`` and ``spark-submit``."""
 
-import argparse
-import importlib
-import inspect
-from collections.abc import Callable, Sequence
+from taskloom.cli import main
 
-from pyspark.sql import DataFrame
-
-from taskloom.jobs.end_to_end import run_all
-from taskloom.plans.rules import PlanningRules
-from taskloom.session import build_session
-from taskloom.sources.workspace import write_table
-
-
-def _job(dotted_name: str) -> Callable[..., DataFrame]:
-    module, _, name = dotted_name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"taskloom.jobs.{module}"), name)
-    except (ImportError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no job {dotted_name}") from None
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="taskloom", description="Task analytics, delay prediction and planning.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    run = commands.add_parser("run", help="go from a CSV export to reports, a delay model and a new assignment")
-    run.add_argument("data_path", help="CSV file, or folder of CSV files with the same header")
-    run.add_argument("--task-count", type=int, default=PlanningRules.task_count, help="latest tasks to replan")
-    run.add_argument("--shortlist-size", type=int, default=PlanningRules.shortlist_size, help="employees to shortlist")
-    run.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
-
-    job = commands.add_parser("job", help="run one job over a folder of Parquet tables")
-    job.add_argument("job", type=_job, help="for example analysis.department_summary")
-    job.add_argument("data_dir", help="folder that holds task_log.parquet and the other tables")
-
-    for command in (run, job):
-        command.add_argument("--output-dir", help="folder for the results; those of an earlier run are replaced")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command and show the start of its result."""
-    options = _parser().parse_args(arguments)
-    spark = build_session()
-    if options.command == "run":
-        sizes = (options.task_count, options.shortlist_size)
-        result = run_all(spark, options.data_path, options.output_dir, *sizes, multi_line=not options.single_line)
-    elif "output_dir" in inspect.signature(options.job).parameters:
-        result = options.job(spark, options.data_dir, options.output_dir)
-    else:
-        result = options.job(spark, options.data_dir)
-        if options.output_dir:
-            result = write_table(result, f"{options.output_dir}/{options.job.__name__}")
-    result.show(truncate=40)
-
-
-if __name__ == "__main__":
-    main()
+main()

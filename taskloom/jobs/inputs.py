@@ -10,7 +10,7 @@ from taskloom.prediction.scorecards import Scorecard, load_scorecards
 from taskloom.sources.deliveries import first_deliveries
 from taskloom.sources.requests import parse_requests
 from taskloom.sources.stored_history import load_history
-from taskloom.sources.tables import read_table
+from taskloom.sources.tables import read_table, table_path
 
 # The name of the scorecard in production.
 CURRENT_SCORECARD = "current"
@@ -25,8 +25,8 @@ def task_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_history(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> History:
     """The stored history if it is up to date, or else the task log, prepared now for the named columns."""
-    log = task_log(spark, data_dir)
-    return load_history(log, f"{data_dir}/{STORED_HISTORY}", columns) or prepare_history(log, columns)
+    stored = load_history(spark, table_path(data_dir, "task_log"), f"{data_dir}/{STORED_HISTORY}", columns)
+    return stored or prepare_history(task_log(spark, data_dir), columns)
 
 
 def prepared_tasks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

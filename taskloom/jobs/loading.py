@@ -8,7 +8,7 @@ from taskloom.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TIME_COLUMNS
 from taskloom.sources import uploads
 from taskloom.sources.csv_files import write_csv, write_reports
 from taskloom.sources.stored_history import store_history
-from taskloom.sources.tables import read_table
+from taskloom.sources.tables import read_table, table_path
 from taskloom.sources.workspace import materialize, output_folder, write_table
 
 
@@ -104,4 +104,4 @@ def prepare_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def store_prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a prepared copy of the task log beside it, which later jobs read for as long as the log is unchanged."""
-    return store_history(task_log(spark, data_dir), f"{data_dir}/{STORED_HISTORY}")
+    return store_history(spark, table_path(data_dir, "task_log"), f"{data_dir}/{STORED_HISTORY}")

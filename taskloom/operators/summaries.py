@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.calendar import month_label
 from taskloom.functions.columns import as_rows
+from taskloom.operators.ordering import rank_rows
 from taskloom.schema import DELAYED, LABEL, ON_TIME
 
 # The headline measures. The last is a fraction from 0 to 1, despite its name.
@@ -122,11 +123,14 @@ def utilization_by_department(tasks: DataFrame) -> DataFrame:
     return means.withColumn("utilization_proxy", F.try_divide("average_workload", busiest))
 
 
+def _rank_categories(categories: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return rank_rows(categories, keys, order).withColumn("position", F.col("position").cast("int"))
+
+
 def rank_department_costs(tasks: DataFrame) -> DataFrame:
     """Departments by total cost. Totals are compared to four decimals, so summation order breaks no tie."""
     totals = tasks.groupBy("department").agg(F.sum("cost_per_task").alias("total_cost"))
-    dearest_first = Window.orderBy(F.round("total_cost", 4).desc(), "department")
-    return totals.withColumn("position", F.row_number().over(dearest_first))
+    return _rank_categories(totals, [], [F.round("total_cost", 4).desc(), "department"])
 
 
 def delay_rates(tasks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -137,8 +141,7 @@ def delay_rates(tasks: DataFrame, by: Sequence[str]) -> DataFrame:
 def rank_delay_rates(tasks: DataFrame, dimensions: Sequence[str] = DELAY_DIMENSIONS) -> DataFrame:
     """The categories of several text columns, each column's ranked by delay rate, in one pass."""
     rates = delay_rates(tasks.unpivot(LABEL, list(dimensions), "dimension", "category"), ["dimension", "category"])
-    latest_first = Window.partitionBy("dimension").orderBy(F.desc("delay_rate"), "category")
-    return rates.withColumn("position", F.row_number().over(latest_first))
+    return _rank_categories(rates, ["dimension"], [F.desc("delay_rate"), "category"])
 
 
 def _top_employees(tasks: DataFrame, name: str, aggregate: Column, count: int) -> DataFrame:

@@ -26,6 +26,9 @@ from taskloom.prediction.frame import DelayPredictor
 from taskloom.schema import START_FEATURES, TEXT_FEATURES
 from taskloom.sources.workspace import materialize
 
+# A cell's search ends at its first vain attempt. Further ones take far longer than they are worth.
+CELL_PATIENCE = 1
+
 _MINUTES = "estimated_time_minutes"
 _TASK = ["site_id", "task_id"]
 _CELL = ["site_id", "cell"]
@@ -153,7 +156,8 @@ def place_backlog(
     passes = []
     while True:
         pairs = pricing.with_risk(pricing.with_cost(_deal(fitting, able, size, fit_longest=bool(passes))), predictor)
-        placed = materialize(choose_pairs(pairs.withColumns(prices), _CELL, whole_units=False).drop("cell"))
+        picks = choose_pairs(pairs.withColumns(prices), _CELL, whole_units=False, patience=CELL_PATIENCE)
+        placed = materialize(picks.drop("cell"))
         passes.append(placed)
 
         left_over = (waiting.join(placed, _TASK, "left_anti"), after_placing(free, placed).where("slots > 0"))

@@ -37,4 +37,4 @@ LABEL = "is_delayed_binary"
 ON_TIME, DELAYED = "On Time", "Delayed"
 
 # Optional column with a hash that identifies a distinct raw record, whatever the row order.
-ROW_KEY = "row_key"
+ROW_KEY = "_row_key"

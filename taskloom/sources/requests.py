@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from taskloom.functions.parsing import parse_number
 
@@ -9,24 +10,23 @@ from taskloom.functions.parsing import parse_number
 TEXT_KEYS = ("Task_ID", "Task_Type", "Priority_Level", "Department", "Approval_Level")
 NUMBER_KEYS = ("Employee_Workload", "Estimated_Time_Minutes", "Cost_Per_Task", "Start_Hour", "Start_DayOfWeek")
 
-_BODY = ", ".join(f"{key}: STRING" for key in (*TEXT_KEYS, *NUMBER_KEYS))
-_ENVELOPE = f"ARRAY<STRUCT<bodies: ARRAY<STRUCT<{_BODY}>>, seal: BIGINT>>"
+_SEAL = "_seal"
+_ENVELOPE = ArrayType(StructType([StructField(key, StringType()) for key in (*TEXT_KEYS, *NUMBER_KEYS, _SEAL)]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_body(requests: DataFrame) -> DataFrame:
     """Add ``body``: the payload's keys as text, or null unless the payload is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the payload is parsed inside an
-    envelope that ends in a seal, which trailing text would break or displace.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first item
+    of an array whose second is a seal, the payload's hash, which trailing text would break or displace.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit('[{"bodies":['), "payload", F.lit(']},{"seal":'), seal.cast("string"), F.lit("}]"))
-    bodies = F.get("envelope", 0)["bodies"]
-    intact = (F.size("envelope") == 2) & (F.get("envelope", 1)["seal"] == seal) & (F.size(bodies) == 1)
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    intact = (F.size("envelope") == 2) & (F.get("envelope", 1)[_SEAL] == seal)
     return (
         requests.withColumn("envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
-        .withColumn("body", F.when(intact, bodies[0]))
+        .withColumn("body", F.when(intact, F.get("envelope", 0)))
         .drop("envelope")
     )
 

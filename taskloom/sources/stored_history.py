@@ -3,10 +3,10 @@
 The copy records which files of the log it was made from and is ignored once they have changed.
 """
 
-import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taskloom.functions.columns import exact_column
 from taskloom.operators.cleaning import conformed_names
@@ -14,19 +14,21 @@ from taskloom.operators.features import DERIVED
 from taskloom.operators.history import History, prepare_history
 from taskloom.schema import ROW_KEY
 from taskloom.sources.tables import small_table
-from taskloom.sources.workspace import input_files, is_complete, write_table
+from taskloom.sources.workspace import is_complete, write_table
 
-_ORIGIN = "log_version STRING, medians MAP<STRING, DOUBLE>"
+_ORIGIN = "log_version BIGINT, medians MAP<STRING, DOUBLE>"
 
 
-def _version(log: DataFrame) -> str:
-    """A digest of the addresses, sizes and change times of the log's files."""
-    return hashlib.sha256(repr(sorted(input_files(log))).encode()).hexdigest()
+def _version(spark: SparkSession, log_path: str) -> int:
+    """A hash of the addresses, sizes and change times of the log's files. Their content is not read."""
+    files = spark.read.load(log_path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).head()[0]
 
 
-def store_history(log: DataFrame, folder: str) -> DataFrame:
-    """Prepare a log, replace the copy in ``folder`` with it and return the stored tasks."""
-    spark, version = log.sparkSession, _version(log)
+def store_history(spark: SparkSession, log_path: str, folder: str) -> DataFrame:
+    """Prepare the Parquet log at ``log_path``, replace the copy in ``folder`` and return the stored tasks."""
+    version = _version(spark, log_path)
+    log = spark.read.parquet(log_path)
     history = prepare_history(log, [*conformed_names(log.columns), *DERIVED, ROW_KEY])
     # The origin is cleared first and written last, so a copy that was cut short is never used.
     write_table(small_table(spark, [], _ORIGIN), f"{folder}/origin")
@@ -35,13 +37,14 @@ def store_history(log: DataFrame, folder: str) -> DataFrame:
     return tasks.drop(ROW_KEY)
 
 
-def load_history(log: DataFrame, folder: str, columns: Sequence[str] | None = None) -> History | None:
+def load_history(
+    spark: SparkSession, log_path: str, folder: str, columns: Sequence[str] | None = None
+) -> History | None:
     """The copy in ``folder`` with the named columns (default: all), or ``None`` unless it is of this log."""
-    spark = log.sparkSession
     if not is_complete(spark, f"{folder}/origin"):
         return None
     origin = spark.read.schema(_ORIGIN).parquet(f"{folder}/origin").head()
-    if origin is None or origin.log_version != _version(log):
+    if origin is None or origin.log_version != _version(spark, log_path):
         return None
     tasks = spark.read.parquet(f"{folder}/tasks")
     wanted = tasks.drop(ROW_KEY) if columns is None else tasks.select(*map(exact_column, columns))

@@ -31,9 +31,14 @@ SCHEMAS = {
 BYTES_PER_BATCH = 256 * 1024**3
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
+    """Read one of the input tables."""
+    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

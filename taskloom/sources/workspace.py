@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,22 +86,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def input_files(table: DataFrame) -> Iterator[tuple[str, int, int]]:
-    """The address, size in bytes and time of last change of each file that a table reads."""
-    spark = table.sparkSession
-    for address in table.inputFiles():
-        file_system, path = _locate(spark, spark._jvm.java.net.URI(address))
-        status = file_system.getFileStatus(path)
-        yield address, status.getLen(), status.getModificationTime()
-
-
 def reads_at_most(table: DataFrame, byte_count: int) -> bool:
     """Whether a table is computed from files, and these together are no larger than ``byte_count``."""
-    total = None
-    for total in accumulate(size for _, size, _ in input_files(table)):
+    # The list stays in the JVM, so of a large table's files only the first few are looked at.
+    spark, addresses, total = table.sparkSession, table._jdf.inputFiles(), 0
+    for address in addresses:
+        file_system, path = _locate(spark, getattr(spark._jvm, "java.net.URI")(address))
+        total += file_system.getFileStatus(path).getLen()
         if total > byte_count:
             return False
-    return total is not None
+    return len(addresses) > 0
 
 
 def _scratch_of_application(spark: SparkSession) -> str:

@@ -15,9 +15,9 @@ _TASK = ["site_id", "task_id"]
 class Dispatcher:
     """Plans each batch of queued tasks on top of the placements made so far, which never change.
 
-    A site's targets and capacities follow from all tasks it has received, so they grow with its
-    queue. A task for which nobody has room waits and is tried again when its site next gets work.
-    A task that arrives again is ignored.
+    A site's targets and capacities follow from all tasks it has received so far. Should a capacity
+    fall below what an employee already holds, they get no more minutes. A task for which nobody has
+    room waits and is tried again when its site next gets work. A task that arrives again is ignored.
     """
 
     def __init__(self, tasks: DataFrame, workforce: DataFrame, predictor: DelayPredictor, folder: str):

@@ -87,10 +87,10 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Apply a batch's changes, one row per key, and return them as stored."""
-        stored = self.changes.write(rows, batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= BATCHES_PER_SNAPSHOT:
-            self.snapshots.write(self.read(before=batch_id + 1), batch_id)
-        return stored
+        # A snapshot holds only earlier batches, as this one may yet be replayed.
+        if len(self._parts(batch_id)[1]) >= BATCHES_PER_SNAPSHOT:
+            self.snapshots.write(self.read(before=batch_id), batch_id - 1)
+        return self.changes.write(rows, batch_id)
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the later changes that make up the table before a batch."""
@@ -103,7 +103,7 @@ class UpsertTable:
         snapshot_ids, change_ids = self._parts(before)
         rows, changes = self.snapshots.read(snapshot_ids), self.changes.read(change_ids)
         if matching is not None:
-            rows, changes = (part.join(matching, matching.columns, "left_semi") for part in (rows, changes))
+            rows, changes = (part.join(matching.distinct(), matching.columns, "left_semi") for part in (rows, changes))
         if len(change_ids) > 1:
             changes = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), "batch").alias("last")).select("last.*")
         if change_ids:

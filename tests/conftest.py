@@ -37,6 +37,10 @@ def _odd_history() -> list[dict]:
             for n in range(size)
         ]
 
+    def one_new_department(n: int) -> str:
+        return "Payroll" if n else "New ${unit}"
+
+    across_a_clock_change = {"task_start_time": "2025-03-09T02:30:00.000001", "task_end_time": "03/09/2025 03:30"}
     return [
         *site(901, 9, cost_per_task="0"),
         *site(902, 30, task_start_time=None, estimated_time_minutes=lambda n: str(20 + 7 * n)),
@@ -44,8 +48,8 @@ def _odd_history() -> list[dict]:
         *site(904, 7, assigned_employee_id="solo", employee_workload="0"),
         *site(905, 4, task_id="N/A", workflow_id=lambda n: f"W{n}"),
         *site(906, 8, estimated_time_minutes=lambda n: "5e3" if n == 0 else "-1", cost_per_task="-35.5"),
-        *site(907, 10, task_id=lambda n: "twice" if n else "once", department=lambda n: "Payroll" if n else "New ${unit}"),
-        *site(908, 3, task_start_time="2025-03-09T02:30:00.000001", task_end_time="03/09/2025 03:30", task_type="😀 'x' \\"),
+        *site(907, 10, task_id=lambda n: "twice" if n else "once", department=one_new_department, workflow_id=str),
+        *site(908, 3, task_type="😀 'x' \\", **across_a_clock_change),
         *site(909, 3, remarks=lambda n: (' "a",\r\nb\\', "\r", "# \n")[n], workflow_id="#1", task_type="～"),
         *[raw_task(site_id=910)] * 600,
         dict.fromkeys(RAW_SCHEMA.names) | {"site_id": 911},
@@ -55,7 +59,8 @@ def _odd_history() -> list[dict]:
 def _odd_rows() -> dict[str, list[dict]]:
     """Made-up rows to add to each sample table."""
     noon = datetime(2026, 1, 15, 12)
-    restated = [(907, "twice", "first"), (907, "twice", "second"), (905, None, "a"), (905, None, "a"), (910, "T1", "heir")]
+    restated = [(907, "twice", "first"), (907, "twice", "second")]
+    restated += [(905, None, "a"), (905, None, "a"), (910, "T1", "heir")]
     drafted = [(901, "T901-0", "E901-1"), (901, "T901-0", "E901-2"), (902, None, None), (999, "T1", "E1")]
     drafted += [(903, f"T903-{n}", "E903-0") for n in range(6)]
     terms = [("current", "department", "New ${unit}"), ("current", "task_type", None), ("it's odd", "colour", "red")]
@@ -77,7 +82,7 @@ def _odd_rows() -> dict[str, list[dict]]:
             for n, (site, task, employee) in enumerate(drafted, 1)
         ],
         "scorecards": [
-            {"term_id": -n, "model_name": name, "feature": feature, "category": category, "weight": 0.3, "fill_value": 1.0}
+            dict(term_id=-n, model_name=name, feature=feature, category=category, weight=0.3, fill_value=1.0)
             for n, (name, feature, category) in enumerate(terms, 1)
         ],
     }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taskloom.schema import TASK_COLUMNS
 
-RAW_SCHEMA = pa.schema([*((name, pa.string()) for name in TASK_COLUMNS), ("site_id", pa.int64()), ("remarks", pa.string())])
+RAW_SCHEMA = pa.schema(dict.fromkeys(TASK_COLUMNS, pa.string()) | {"site_id": pa.int64(), "remarks": pa.string()})
 
 
 def sample_data(scale: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 from taskloom.jobs import assigning, assigning_sql, streams
 from taskloom.jobs.inputs import current_scorecard, task_log
 from taskloom.operators.history import prepare_history
+from taskloom.parallel import map_concurrently
 from taskloom.plans import backlog, workforce
 from taskloom.plans.rules import PRIORITY_SCENARIOS, PlanningRules, Weights
 from taskloom.plans.study import Study
@@ -57,7 +58,8 @@ def assert_unplanned_only_if_too_tight(plan: pd.DataFrame, options: pd.DataFrame
 
 def assert_nobody_has_room_left(plan: pd.DataFrame, options: pd.DataFrame) -> None:
     loads = plan.groupby(["site_id", "employee_id"]).estimated_time_minutes.agg(["sum", "size"]).reset_index()
-    waiting = options.merge(plan.loc[plan.employee_id.isna(), PAIR[:2]]).merge(loads, how="left").fillna({"sum": 0, "size": 0})
+    waiting = options.merge(plan.loc[plan.employee_id.isna(), PAIR[:2]]).merge(loads, how="left")
+    waiting = waiting.fillna({"sum": 0, "size": 0})
     assert not ((waiting["sum"] + waiting.minutes <= waiting.capacity) & (waiting["size"] < waiting.task_limit)).any()
 
 
@@ -74,10 +76,25 @@ def test_every_site_is_planned_near_its_optimum(spark, awkward_tables, site_opti
     assert results.objective.sum() <= 1.02 * results.bound.sum()
     assert_unplanned_only_if_too_tight(chosen(report), site_options)
     assert report.plan_found.equals(report.risk_improvement.notna()) and not report.plan_found.all()
-    unplaceable = spark.read.csv(str(tmp_path / "unplaceable_tasks"), header=True).collect()
+    unplaceable = spark.read.parquet(str(tmp_path / "unplaceable_tasks")).collect()
     assert "T906-0" in {row.task_id for row in unplaceable}
-    statuses = dict(spark.read.csv(str(tmp_path / "plan_summary"), header=True).select("site_id", "status").collect())
-    assert (statuses["901"], statuses["906"]) == ("planned", "not_planned")
+    summary = frame_of(spark.read.parquet(str(tmp_path / "plan_summary"))).set_index("site_id")
+    assert (summary.status[901], summary.status[906]) == ("planned", "not_planned")
+    assert summary.objective_after.sum() == pytest.approx(results.objective.sum())
+
+
+def test_the_summary_and_the_evaluation_describe_the_same_plans(spark, awkward_tables, site_options):
+    jobs = (assigning.site_plan_summary, assigning.optimized_before_vs_after)
+    summary, changes = map_concurrently(spark, lambda job: frame_of(job(spark, awkward_tables)), jobs)
+    summary, changes = summary.set_index("site_id").sort_index(), changes.pivot(index="site_id", columns="metric")
+    original = site_options[site_options.is_original].groupby("site_id")
+    np.testing.assert_allclose(summary.total_risk_before, original.risk.sum())
+    np.testing.assert_allclose(changes.before.total_cost, original.cost.sum())
+    np.testing.assert_allclose(changes.after.total_cost, summary.total_cost_after)
+    planned = summary.status == "planned"
+    assert changes.after.notna().all(axis=1).eq(planned).all()
+    assert changes.improvement.average_workload[planned].eq(0).all()
+    assert (summary.lower_bound <= summary.objective_after + 1e-9)[planned & (original.minutes.min() >= 0)].all()
 
 
 def test_the_organisation_is_planned_as_one_site(spark, awkward_tables):
@@ -91,7 +108,8 @@ def test_the_organisation_is_planned_as_one_site(spark, awkward_tables):
 def test_departments_are_planned_on_their_own(spark, awkward_tables, site_options):
     report = frame_of(assigning.optimize_within_departments(spark, awkward_tables))
     enforced = site_options.groupby("site_id").department_match.transform("any")
-    options = site_options.assign(team=site_options.department.where(enforced, ""))[site_options.department_match | ~enforced]
+    options = site_options.assign(team=site_options.department.where(enforced, ""))
+    options = options[options.department_match | ~enforced]
     options = options.assign(max_cost=options.groupby("site_id").cost.transform("max"))
     assert len(report) == site_options.is_original.sum()
     assert set(report.site_id[~report.compatibility_enforced]) == set(site_options.site_id[~enforced]) != set()
@@ -126,7 +144,7 @@ def test_the_backlog_is_placed_wherever_there_is_room(spark, awkward_tables, tmp
     results = judge(plan, options)
     assert results.objective.sum() <= 1.05 * results.bound.sum()
     assert_nobody_has_room_left(plan, options)
-    outcomes = frame_of(spark.read.csv(str(tmp_path / "site_outcomes"), header=True, inferSchema=True))
+    outcomes = frame_of(spark.read.parquet(str(tmp_path / "site_outcomes")))
     assert outcomes.objective.sum() == pytest.approx(results.objective.sum())
     assert outcomes.unplaced_tasks.sum() == plan.employee_id.isna().sum()
 
@@ -135,7 +153,7 @@ def in_site_one(table: pa.Table) -> pa.Table:
     return table.set_column(table.column_names.index("site_id"), "site_id", pa.array([1] * len(table)))
 
 
-@pytest.mark.parametrize(("history_rows", "open_rows"), [(1200, 700), (14, 900)], ids=["many employees", "few employees"])
+@pytest.mark.parametrize(("history_rows", "open_rows"), [(1200, 700), (14, 900)], ids=["large staff", "small staff"])
 def test_a_site_dealt_into_many_cells_is_still_planned_well(spark, tmp_path, history_rows, open_rows):
     add_file(tmp_path, "task_log", in_site_one(sample_table("task_log", "sf0.01")[:history_rows]))
     add_file(tmp_path, "open_tasks", in_site_one(sample_table("open_tasks", "sf0.01")[:open_rows]))
@@ -153,17 +171,27 @@ def test_a_site_dealt_into_many_cells_is_still_planned_well(spark, tmp_path, his
 
 
 def test_arriving_tasks_are_placed_on_top_of_earlier_ones(spark, tmp_path):
-    queue, plans = sample_table("open_tasks"), []
+    queue = sample_table("open_tasks")
+    once_each = assigning_sql.BACKLOG_OPTIONS.replace("FROM open_tasks", "FROM (SELECT DISTINCT * FROM open_tasks)")
     for name in ("task_log", "scorecards"):
         add_file(tmp_path, name, sample_table(name))
-    for arrivals in (queue[:120], queue[110:]):
-        add_file(tmp_path, "open_tasks", arrivals)
-        plans.append(frame_of(streams.stream_assign_tasks(spark, str(tmp_path), tmp_path / "out")))
-    early, final = plans
+
+    def deliver(*files: pa.Table) -> tuple[pd.DataFrame, pd.DataFrame]:
+        for arrivals in files:
+            add_file(tmp_path, "open_tasks", arrivals)
+        plan = streams.stream_assign_tasks(spark, str(tmp_path), tmp_path / "out")
+        return frame_of(plan), run_sql(tmp_path, once_each).to_pandas()
+
+    early, options = deliver(queue[:120])
+    results = judge(early, options)
+    assert results.objective.sum() <= 1.05 * results.bound.sum()
+
+    final, options = deliver(queue[110:], queue[150:160])
     assert sorted(final.task_id) == sorted(queue["task_id"].to_pylist())
     assert len(early.dropna().merge(final)) == early.employee_id.count()
-    once_each = assigning_sql.BACKLOG_OPTIONS.replace("FROM open_tasks", "FROM (SELECT DISTINCT * FROM open_tasks)")
-    options = run_sql(tmp_path, once_each).to_pandas()
+    # Capacities fall with the median task. Whoever holds more than the new one may keep it but get no more.
+    held = early.groupby(["site_id", "employee_id"], as_index=False).agg(held=("estimated_time_minutes", "sum"))
+    options = options.merge(held, how="left").assign(capacity=lambda pairs: np.fmax(pairs.capacity, pairs.held))
     results = judge(final, options)
     assert results.objective.sum() <= 1.10 * results.bound.sum()
     assert_nobody_has_room_left(final, options)

@@ -12,7 +12,8 @@ from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, raw_table, raw_task
 
 NUMBERS = {"90.": 90, ".5": 0.5, " +1E2\t": 100, "-0": 0, "07": 7, "1e300": 1e300, "\x0b3\n": 3}
-NUMBERS |= dict.fromkeys(["1d", "1f", "1,250", "0x1F", "inf", "NAN", "1e999", "４５", ".", "1 2", "\xa01", "\x011", " ", None])
+NUMBERS |= dict.fromkeys(["1d", "1f", "1,250", "0x1F", "inf", "NAN", "1e999", "４５"])
+NUMBERS |= dict.fromkeys([".", "1 2", "\xa01", "\x011", " ", None])
 FLAGS = dict.fromkeys(["1", " YES ", "\tTrue", "y", "Delayed", "0.5", "2", "1e999", "+Infinity"], 1)
 FLAGS |= dict.fromkeys(["0", "No", "FALSE\t", "n", "On Time", "ontime", "-1", "0.0", "NAN", "-inf"], 0)
 FLAGS |= dict.fromkeys(["on  time", "on-time", "late", "1d", "yes no", " ", None])
@@ -27,7 +28,7 @@ TIMES |= dict.fromkeys(["2025", "09:30", "2025-1-5", "2025-02-29", "2025-01-01 2
 TIMES |= dict.fromkeys(["31/03/2025 14:00", "2025-01-01T10:00:00Z", "2025-01-01 10:00:00.1234567", "2262-01-01", None])
 
 
-@pytest.mark.parametrize(("parse", "expected"), [(parse_number, NUMBERS), (parse_delay_flag, FLAGS), (parse_time, TIMES)])
+@pytest.mark.parametrize("parse, expected", [(parse_number, NUMBERS), (parse_delay_flag, FLAGS), (parse_time, TIMES)])
 def test_texts_parse_or_become_null(spark, parse, expected):
     texts = small_table(spark, [(text,) for text in expected], "text STRING").repartition(1)
     assert dict(texts.select("text", parse(texts.text)).collect()) == expected
@@ -40,7 +41,8 @@ def test_exactly_the_years_1678_to_2261_are_plausible(spark):
 
 def test_headers_match_whatever_their_case_padding_and_spaces(spark):
     raw = raw_table(spark, raw_task())
-    shouted = raw.toDF(*(f" {name.upper().replace('_', ' ')} " for name in raw.columns[:15]), "site_id", " Clerk.`Note` ")
+    headers = [f" {name.upper().replace('_', ' ')} " for name in raw.columns[:15]]
+    shouted = raw.toDF(*headers, "site_id", " Clerk.`Note` ")
     assert clean_history(shouted).columns == [*raw.columns[:16], "Clerk.`Note`"]
 
 

@@ -15,7 +15,8 @@ HEADER = ",".join(name.title().replace("_", " ") for name in TASK_COLUMNS)
 
 
 def test_writing_loses_nothing_and_a_rerun_replaces(spark, tmp_path):
-    texts = [" padded\t", '"', '""', 'a "b", c', "a\r\nb", "a\rb", "\n", "end\\", '\\"', "#hash", " ", "é😀", "x" * 40_000, None]
+    texts = [" padded\t", '"', '""', 'a "b", c', "a\r\nb", "a\rb", "\n", "end\\", '\\"']
+    texts += ["#hash", " ", "é😀", "x" * 40_000, None]
     rows = [(text, n / 7, datetime(1700, 3, 9, 2, 30, 0, n)) for n, text in enumerate(texts)]
     table = small_table(spark, [*rows, ("inf", float("inf"), None)], "text STRING, number DOUBLE, time TIMESTAMP_NTZ")
     write_csv(table, str(tmp_path / "report"))
@@ -32,7 +33,7 @@ def test_an_exported_log_reads_back_as_the_same_records(spark, awkward_tables, t
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_a_spreadsheet_export_is_read(spark, tmp_path, multi_line):
     path = tmp_path / "export.csv"
-    path.write_bytes(f'﻿{HEADER}, Note ,\r\nW1,"Returns, ""fast""",N/A\r\n\r\n'.encode())
+    path.write_bytes(f'\ufeff{HEADER}, Note ,\r\nW1,"Returns, ""fast""",N/A\r\n\r\n'.encode())
     (row,) = read_task_csv(spark, path, multi_line).collect()
     expected = dict.fromkeys((*TASK_COLUMNS, "Note", "unnamed_16"))
     assert row.asDict() == expected | {"workflow_id": "W1", "process_name": 'Returns, "fast"'}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taskloom.operators import joins
 from taskloom.operators.distributions import correlations, histogram
-from taskloom.operators.ordering import column_medians, exact_quantiles, rank_rows
+from taskloom.operators.ordering import column_medians, exact_quantiles, first_rows, rank_rows
 from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, session_settings
 
@@ -39,10 +39,17 @@ def test_ranks_continue_across_partitions(spark, keys):
     rows = spark.range(5000).selectExpr("id", "IF(id % 2 = 0, 0, id % 37) AS site", "hash(id) % 5 AS score")
     window = f"{'PARTITION BY site' if keys else ''} ORDER BY score DESC, id"
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = rank_rows(rows, keys, "score DESC, id")
+        ranked = rank_rows(rows, keys, [F.desc("score"), "id"])
     assert_same_rows(ranked, rows.selectExpr("*", f"bigint(row_number() OVER ({window})) AS position"))
 
 
+@pytest.mark.parametrize("count", [0, 3, 1500])
+def test_first_rows_are_found_for_any_count(spark, count):
+    rows = spark.range(5000).selectExpr("id", "IF(id < 10, 1, 0) AS site")
+    found = first_rows(rows, ["site"], ["id"], count).collect()
+    assert sorted(row.id for row in found) == [*range(min(count, 10)), *range(10, 10 + count)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_still_spreads_the_hot_key(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -58,7 +65,8 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_the_hot_key(spark, monkey
 def test_correlation_uses_the_rows_where_both_columns_are_known(spark):
     chance = np.random.default_rng(3)
     base = chance.normal(size=400)
-    frame = pd.DataFrame({"base": base, "shifted": 1e7 + base + chance.normal(size=400), "constant": 0.1, "absent": np.nan})
+    frame = pd.DataFrame({"base": base, "shifted": 1e7 + base + chance.normal(size=400)})
+    frame["constant"], frame["absent"] = 0.1, np.nan
     frame["gappy"] = np.where(base > 0.3, np.nan, base**2)
     frame["flat_where_gappy_is_known"] = np.where(base > 0.3, 1e15, 0.7)
     table = spark.createDataFrame(pa.Table.from_pandas(frame)).repartition(7)

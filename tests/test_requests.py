@@ -1,5 +1,7 @@
 """Reading JSON scoring requests. The broken payloads are made up."""
 
+import json
+
 from taskloom.sources.deliveries import first_deliveries
 from taskloom.sources.requests import parse_requests
 from taskloom.sources.tables import small_table
@@ -14,13 +16,31 @@ VALID = {
     "{}": (None, None),
 }
 INVALID = [None, "", "null", "3", '"text"', '[{"Task_ID": "T"}]', '{"Task_ID": "T"', '{"Task_ID": "T", "x": {"y": 1}']
-INVALID += ["{} x", "{}{}", "{},{}", "{}]", '{}],"x":[1', "{'Task_ID': 1}", '{"x": NaN}', '{"x": 1,}', '{"x": 01}', '{"x" 1}']
-INVALID += ['{"Task_ID": "T",, "x": 1}', '{"Task_ID": tru}', '{"Task_ID": "a\tb"}', '{"x": [1,]}', '{"Task_ID": {"a":}}']
+INVALID += ["{} x", "{}{}", "{},{}", "{}]", '{}],"x":[1', "{'Task_ID': 1}"]
+INVALID += ['{"x": NaN}', '{"x": 1,}', '{"x": 01}', '{"x" 1}']
+INVALID += ['{"Task_ID": "T",, "x": 1}', '{"Task_ID": tru}', '{"Task_ID": "a\tb"}']
+INVALID += ['{"x": [1,]}', '{"Task_ID": {"a":}}']
+
+
+def test_damaged_payloads_are_valid_exactly_if_a_strict_parser_finds_an_object(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    sound = '{"Task_ID": "T\\"1", "x": {"y": [1, null]}, "Start_Hour": -1.5e1, "Department": true}'
+    cuts = [(sound[:at], sound[at:]) for at in range(len(sound) + 1)]
+    insertions = ("", *'{}[],:"\\0x')
+    damaged = {head + extra + tail[skip:] for head, tail in cuts for extra in insertions for skip in (0, 1, 99)}
+    rows = parse_requests(small_table(spark, [(text,) for text in damaged], "payload STRING").repartition(4)).collect()
+    assert [row.payload for row in rows if row.is_valid != is_object(row.payload)] == []
 
 
 def test_only_one_well_formed_object_is_valid_and_a_bad_number_nulls_only_itself(spark):
     deliveries = small_table(spark, list(enumerate([*VALID, *INVALID])) * 2, "request_id BIGINT, payload STRING")
     rows = parse_requests(first_deliveries(deliveries, "request_id")).collect()
     assert len(rows) == len(VALID) + len(INVALID)
-    expected = {payload: (True, *values) for payload, values in VALID.items()} | dict.fromkeys(INVALID, (False, None, None))
+    expected = {payload: (True, *values) for payload, values in VALID.items()}
+    expected |= dict.fromkeys(INVALID, (False, None, None))
     assert {row.payload: (row.is_valid, row.task_id, row.cost_per_task) for row in rows} == expected

@@ -68,7 +68,9 @@ def test_auc_per_department(spark, data_dir):
 
 def test_auc_is_close_even_if_the_scores_bunch_together(spark):
     scored = spark.range(60_000).selectExpr(
-        "'m' AS model", "int(id % 3 = 0) AS is_delayed_binary", "0.9 + 1e-7 * (rand(1) + is_delayed_binary / 4) AS delay_probability"
+        "'m' AS model",
+        "int(id % 3 = 0) AS is_delayed_binary",
+        "0.9 + 1e-7 * (rand(1) + is_delayed_binary / 4) AS delay_probability",
     )
     exact = evaluate(scored, ["model"]).head().roc_auc
     assert sketched_auc(scored, ["model"]).head().approx_auc == pytest.approx(exact, abs=0.003)

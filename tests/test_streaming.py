@@ -38,9 +38,10 @@ def test_shuffled_overlapping_batches_and_a_failure_change_nothing(spark, awkwar
     write = sinks.BatchTable.write
 
     def write_and_fail(table, batch, batch_id):
-        write(table, batch, batch_id)
+        stored = write(table, batch, batch_id)
         if table.path.endswith(FAILS_AFTER[job]):
             raise OSError("made-up failure")
+        return stored
 
     add_file(tmp_path, source, shuffled[: len(rows) // 2])
     job(spark, str(tmp_path), tmp_path / "out")

@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taskloom.jobs import learning, learning_sql, loading_sql
+from taskloom.jobs import learning, learning_sql, loading_sql, streams
 from taskloom.jobs.inputs import prepared_tasks
 from taskloom.operators.joins import Lookup
 from taskloom.prediction import metrics, site_models, training
-from taskloom.prediction.models import DelayModel
+from taskloom.prediction.frame import with_all_features
+from taskloom.prediction.preprocessing import Encoder
 from taskloom.prediction.scorecards import Scorecard, Term
 from taskloom.prediction.splits import sides, split_by_class
 from taskloom.schema import LABEL, NUMERIC_FEATURES, ROW_KEY, TEXT_FEATURES
@@ -57,6 +58,18 @@ def test_a_scorecard_fills_absent_features_and_may_be_long(spark):
     assert scored.delay_probability == pytest.approx(1 / (1 + math.exp(-1.3)))
 
 
+def test_any_category_text_is_encoded_and_unusable_numbers_take_the_median(spark):
+    odd = "it's \\ ${env:HOME} __THIS__\n😀"
+    columns = "id INT, department STRING, cost_per_task DOUBLE"
+    history = small_table(spark, [(1, odd, 1.0), (2, odd, 2.0), (3, "A", 6.0)], columns)
+    arrivals = small_table(spark, [(4, None, math.nan), (5, "unseen", -math.inf)], columns)
+    slots = Encoder.fit(with_all_features(history)).slot_values(arrivals, "id").collect()
+    departments = [(row.id, row.slot_name) for row in slots if row.slot_name.startswith("department")]
+    assert departments == [(4, f"department={odd}")]
+    costs = [row.value for row in slots if row.slot_name == "cost_per_task"]
+    assert costs == pytest.approx([(2 - 3) / np.std([1, 2, 6])] * 2)
+
+
 def test_the_split_keeps_every_row_and_is_even_across_features(spark):
     split = learning.stratified_split(spark, sample_data("sf0.01"))
     assert_same_rows(split.drop("split"), run_sql(sample_data("sf0.01"), learning_sql.MODEL_FRAME))
@@ -140,7 +153,7 @@ class TestStandardModels:
 
     def test_workload_is_a_leading_numeric_feature_of_the_winner(self, spark, trained):
         leaderboard, path = trained
-        slots = frame_of(DelayModel.load(spark, path).importances(spark)).sort_values("position")
+        slots = frame_of(learning.feature_importance(spark, "no data needed", model_path=path)).sort_values("position")
         assert set(slots.model_name) == {leaderboard.model_name.iloc[0]}
         assert slots.importance.is_monotonic_decreasing and slots.in_top_15.sum() == 15
         assert "employee_workload" in slots.feature[slots.feature.isin(NUMERIC_FEATURES)].head(2).tolist()
@@ -156,6 +169,11 @@ class TestStandardModels:
         busy, idle = (joined.query(f"employee_workload {test}").delay_probability.mean() for test in (">= 8", "<= 3"))
         assert busy >= idle + 0.1
 
+    def test_the_saved_winner_scores_a_stream_as_it_scores_the_table(self, spark, trained, awkward_tables):
+        streamed = streams.stream_classify_requests(spark, awkward_tables, model_path=trained[1])
+        at_once = learning.classify_new_tasks(spark, awkward_tables, model_path=trained[1])
+        assert_same_rows(streamed.drop("requested_at"), at_once)
+
 
 def test_site_models_skip_untrainable_sites_and_rank_well_elsewhere(spark, awkward_tables, tmp_path):
     sites = frame_of(learning.train_site_models(spark, awkward_tables, tmp_path))

@@ -19,7 +19,8 @@ HEADER = ",".join(TASK_COLUMNS)
 
 def made_up_texts() -> list[str | None]:
     """Deliberately awkward files, made up for the test."""
-    texts = [None, "", "﻿", "\r\n\n", HEADER, f"\n\n{HEADER}\n \n\"\"\n,\n", f"{HEADER},Task ID\nx", "task_id\n1,2"]
+    texts = [None, "", "\ufeff", "\r\n\n", HEADER, f"\n\n{HEADER}\n \n\"\"\n,\n"]
+    texts += [f"{HEADER},Task ID\nx", "task_id\n1,2"]
     texts += [f"{HEADER},Note, Note \n", f"{HEADER},Note,note,\n{',' * 15}a,b,c", f'{HEADER}\n5" disk,back\\,"end\\"']
     texts += [HEADER + "".join(f"\nW{n}" for n in range(2 * RECORDS_PER_PIECE + 1)), f'{HEADER}\n"{'""x' * 50_000}"']
     chance = random.Random(7)
@@ -29,14 +30,15 @@ def made_up_texts() -> list[str | None]:
         writer.writerow(chance.sample([*map(str.upper, TASK_COLUMNS), "Unit, local"], 16))
         for _ in range(chance.randrange(12)):
             pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "7", ".5", "é😀", "N/A"]
-            writer.writerow("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randint(12, 17)))
+            width = chance.randint(12, 17)
+            writer.writerow("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width))
         texts.append(text.getvalue())
     return texts
 
 
 def read_by_hand(text: str | None) -> dict:
     """One file's verdict and loaded rows."""
-    lines = [line for line in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")) if line]
+    lines = [line for line in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if line]
     header, records = [name.strip() for name in (lines or [[]])[0]], lines[1:]
     names = [folded if (folded := name.lower().replace(" ", "_")) in TASK_COLUMNS else name for name in header]
     missing = [column for column in TASK_COLUMNS if column not in names]
