@@ -9,7 +9,8 @@ DEPARTMENT_MEASURES = """count(*) AS task_count, avg(is_delayed_binary) AS delay
     avg(actual_time_minutes) AS average_actual_time, sum(cost_per_task) AS total_cost,
     avg(employee_workload) AS average_workload"""
 
-_KPIS = """avg(actual_time_minutes) AS average_cycle_time_minutes, avg(calculated_delay_minutes) AS average_delay_minutes,
+_KPIS = """avg(actual_time_minutes) AS average_cycle_time_minutes,
+    avg(calculated_delay_minutes) AS average_delay_minutes,
     avg(task_efficiency) AS average_task_efficiency, any_value(utilization) AS average_department_utilization_proxy,
     coalesce(sum(cost_per_task), 0) AS total_operational_cost, avg(is_delayed_binary) AS percent_delayed_tasks"""
 
@@ -66,7 +67,9 @@ SELECT department, sum(cost_per_task) AS total_cost,
 FROM prepared GROUP BY department"""
 
 HEADLINE_KPIS = f"""{WITH_PREPARED},
-kpis AS (SELECT {_KPIS} FROM (SELECT *, (SELECT avg(utilization_proxy) FROM ({_UTILIZATION})) AS utilization FROM prepared))
+kpis AS (
+    SELECT {_KPIS} FROM (SELECT *, (SELECT avg(utilization_proxy) FROM ({_UTILIZATION})) AS utilization FROM prepared)
+)
 SELECT * FROM kpis UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))"""
 
 SITE_MONTHLY_KPIS = f"""{WITH_PREPARED},
@@ -113,7 +116,8 @@ ESTIMATE_ACTUAL_DENSITY = f"""{WITH_PREPARED},
 bounded AS (SELECT *, max(greatest(estimated_time_minutes, actual_time_minutes)) OVER () AS axis_max FROM prepared)
 SELECT CAST(IF(axis_max > 0, least(24, greatest(0, floor(25 * estimated_time_minutes / axis_max))), 0) AS INT)
            AS estimated_bin,
-       CAST(IF(axis_max > 0, least(24, greatest(0, floor(25 * actual_time_minutes / axis_max))), 0) AS INT) AS actual_bin,
+       CAST(IF(axis_max > 0, least(24, greatest(0, floor(25 * actual_time_minutes / axis_max))), 0) AS INT)
+           AS actual_bin,
        count(*) AS task_count, count(*) FILTER (actual_time_minutes > estimated_time_minutes) AS overrun_count, axis_max
 FROM bounded GROUP BY ALL"""
 

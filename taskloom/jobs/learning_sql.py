@@ -8,7 +8,8 @@ SELECT unnest({list(TEXT_FEATURES)}) AS feature, unnest([{", ".join(TEXT_FEATURE
 
 _NUMBER_STATISTICS = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, fill_number, avg(x) AS center, IF(min(x) = max(x), 1, stddev_pop(x)) AS scale
-        FROM (SELECT coalesce(median({name}) OVER (), 0) AS fill_number, coalesce({name}, fill_number) AS x FROM prepared)
+        FROM (SELECT coalesce(median({name}) OVER (), 0) AS fill_number, coalesce({name}, fill_number) AS x
+              FROM prepared)
         GROUP BY fill_number"""
     for name in NUMERIC_FEATURES
 )

@@ -38,7 +38,8 @@ def _time(text: str) -> str:
     shape = rf"\d{{4}}-\d\d-\d\d([ T]{clock}(:[0-5]\d(\.\d{{1,6}})?)?)?|\d\d/\d\d/\d{{4}} {clock}"
     layouts = ["%Y-%m-%d", "%Y-%m-%d %H:%M", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%m/%d/%Y %H:%M"]
     value = f"try_strptime(replace({_trim(text)}, 'T', ' '), {layouts})"
-    return f"CASE WHEN regexp_full_match({_trim(text)}, '{shape}') AND year({value}) BETWEEN 1678 AND 2261 THEN {value} END"
+    plausible = f"year({value}) BETWEEN 1678 AND 2261"
+    return f"CASE WHEN regexp_full_match({_trim(text)}, '{shape}') AND {plausible} THEN {value} END"
 
 
 def marked(table: str) -> str:
@@ -67,7 +68,8 @@ def derived(table: str) -> str:
            CAST(delay_flag > 0 AS INT) AS is_delayed_binary,
            CASE WHEN task_end_time >= task_start_time
                 THEN (epoch_us(task_end_time) - epoch_us(task_start_time)) / 6e7 END AS task_duration_from_timestamps,
-           CAST(hour(task_start_time) AS INT) AS start_hour, CAST(isodow(task_start_time) - 1 AS INT) AS start_dayofweek,
+           CAST(hour(task_start_time) AS INT) AS start_hour,
+           CAST(isodow(task_start_time) - 1 AS INT) AS start_dayofweek,
            dayname(task_start_time) AS start_day_name,
            estimated_time_minutes / nullif(actual_time_minutes, 0) AS task_efficiency,
            cost_per_task / nullif(actual_time_minutes, 0) AS cost_per_minute,

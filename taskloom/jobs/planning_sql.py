@@ -16,11 +16,12 @@ def profiled(table: str) -> str:
         FROM (SELECT *, count(*) OVER (PARTITION BY site_id, assigned_employee_id, department) AS uses FROM {table})
         GROUP BY site_id, assigned_employee_id
     ), typical AS (SELECT site_id, greatest(median(actual_time_minutes), 1) AS minutes FROM {table} GROUP BY site_id)
-    SELECT means.*, IF(average_actual_task_time = 0, median(average_cost_per_task) OVER (PARTITION BY site_id) / minutes,
-                       average_cost_per_task / average_actual_task_time) AS average_cost_per_minute,
+    SELECT means.*,
+           IF(average_actual_task_time = 0, median(average_cost_per_task) OVER (PARTITION BY site_id) / minutes,
+              average_cost_per_task / average_actual_task_time) AS average_cost_per_minute,
            average_workload * average_actual_task_time AS current_load_minutes,
            row_number() OVER (PARTITION BY site_id
-                              ORDER BY historical_task_count DESC, employee_delay_rate, assigned_employee_id) AS position
+               ORDER BY historical_task_count DESC, employee_delay_rate, assigned_employee_id) AS position
     FROM means JOIN typical USING (site_id)"""
 
 
@@ -50,7 +51,8 @@ targets AS MATERIALIZED (
            greatest(1.6 * s / e, 2.5 * greatest(m, 1)) AS base_capacity_minutes
     FROM (SELECT site_id, count(*) AS n, sum(estimated_time_minutes) AS s, median(estimated_time_minutes) AS m
           FROM tasks GROUP BY site_id)
-    JOIN (SELECT site_id, count(*) AS e, avg(current_load_minutes) AS l FROM candidates GROUP BY site_id) USING (site_id)
+    JOIN (SELECT site_id, count(*) AS e, avg(current_load_minutes) AS l
+          FROM candidates GROUP BY site_id) USING (site_id)
     JOIN (SELECT site_id, max(estimated_assignment_cost) AS max_cost FROM pairs GROUP BY site_id) USING (site_id)
 ),
 capacities AS (
@@ -74,8 +76,9 @@ eligible AS (
     SELECT *, list_contains(originals, assigned_employee_id) AS is_original,
            CASE WHEN list_contains(departments, primary_department) THEN 'department'
                 WHEN is_original THEN 'original' WHEN position <= 12 THEN 'busiest' END AS reason
-    FROM profiles JOIN (SELECT site_id, list(DISTINCT assigned_employee_id) AS originals, list(department) AS departments
-                        FROM tasks GROUP BY site_id) USING (site_id)
+    FROM profiles
+    JOIN (SELECT site_id, list(DISTINCT assigned_employee_id) AS originals, list(department) AS departments
+          FROM tasks GROUP BY site_id) USING (site_id)
     WHERE reason IS NOT NULL
 ),
 candidates AS MATERIALIZED (
@@ -152,7 +155,8 @@ SELECT {_PAIR}, bool_or(department_match) OVER (PARTITION BY site_id) AS compati
 FROM pairs QUALIFY department_match OR NOT compatibility_enforced"""
 
 PAIR_RISK = f"""{_WITH_STUDY}
-SELECT site_id, task_id, employee_id, estimated_assignment_cost, base_predicted_delay_risk, adjusted_predicted_delay_risk
+SELECT site_id, task_id, employee_id, estimated_assignment_cost,
+       base_predicted_delay_risk, adjusted_predicted_delay_risk
 FROM risks"""
 
 PLANNING_CAPACITY = f"""{_WITH_STUDY}
@@ -163,7 +167,8 @@ PLANNING_TARGETS = f"{_WITH_STUDY} SELECT * EXCLUDE (base_capacity_minutes) FROM
 PLAN_LOWER_BOUND = f"""{_WITH_STUDY},
 cheapest AS (
     SELECT site_id, task_id, estimated_time_minutes,
-           min(0.60 * adjusted_predicted_delay_risk + coalesce(0.15 * estimated_assignment_cost / nullif(max_cost, 0), 0))
+           min(0.60 * adjusted_predicted_delay_risk
+               + coalesce(0.15 * estimated_assignment_cost / nullif(max_cost, 0), 0))
                AS price
     FROM risks JOIN targets USING (site_id) GROUP BY ALL
 ),
@@ -183,7 +188,8 @@ draft AS (
 ),
 sound AS (SELECT * FROM draft JOIN pairs USING (site_id, task_id, employee_id)),
 held AS (
-    SELECT site_id, employee_id, planning_capacity_minutes, task_limit, sum(estimated_time_minutes) AS minutes, count(*) AS n
+    SELECT site_id, employee_id, planning_capacity_minutes, task_limit,
+           sum(estimated_time_minutes) AS minutes, count(*) AS n
     FROM sound JOIN capacities USING (site_id, employee_id) GROUP BY ALL
 )
 SELECT site_id, 'pair_not_allowed' AS violation, task_id, employee_id,
@@ -209,7 +215,8 @@ FROM assignments GROUP BY scenario"""
 REASSIGNMENT_REPORT = f"""{_WITH_SCENARIOS}
 SELECT site_id, task_id, department, task_type, priority_level, estimated_time_minutes,
        b.employee_id AS original_employee_id, a.employee_id AS optimized_employee_id,
-       b.predicted_delay_risk AS original_predicted_delay_risk, a.predicted_delay_risk AS optimized_predicted_delay_risk,
+       b.predicted_delay_risk AS original_predicted_delay_risk,
+       a.predicted_delay_risk AS optimized_predicted_delay_risk,
        b.estimated_cost AS original_estimated_cost, a.estimated_cost AS optimized_estimated_cost,
        {_denoised("b.predicted_delay_risk - a.predicted_delay_risk")} AS risk_improvement,
        {_denoised("a.estimated_cost - b.estimated_cost")} AS cost_change

@@ -8,7 +8,7 @@ _VALUES = " ".join(
     [
         *(f"WHEN '{name}' THEN coalesce({name}, term.fill_value)" for name in NUMERIC_FEATURES),
         *(
-            f"WHEN '{name}' THEN CASE WHEN {name} IS NULL THEN term.fill_value WHEN {name} = term.category THEN 1 ELSE 0 END"
+            f"WHEN '{name}' THEN IF({name} IS NULL, term.fill_value, IF({name} = term.category, 1, 0))"
             for name in TEXT_FEATURES
         ),
     ]
@@ -52,7 +52,8 @@ def _rank_sum_auc(keys: str) -> str:
     GROUP BY {keys}"""
 
 
-TASK_SCORES = f"{WITH_PREPARED} SELECT site_id, task_id, is_delayed_binary, delay_probability FROM ({scored('prepared')})"
+TASK_SCORES = f"""{WITH_PREPARED}
+SELECT site_id, task_id, is_delayed_binary, delay_probability FROM ({scored("prepared")})"""
 
 CONFUSION_MATRIX = f"""{_WITH_SCORES}
 SELECT model_name, unnest(['Delayed', 'On Time', 'Delayed', 'On Time']) AS actual_label,

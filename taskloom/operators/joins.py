@@ -11,6 +11,13 @@ from taskloom.sources.workspace import materialize, reads_at_most
 BROADCAST_BYTES = 8 * 1024**2
 # Beyond that, only this many of its rows are. No other key has over 1/HOT_KEYS of the table.
 HOT_KEYS = 2000
+# Should even those rows be larger than this, the split is left to Spark's adaptive skew join.
+HOT_BROADCAST_BYTES = 64 * 1024**2
+
+
+def _hot_side(table: DataFrame) -> DataFrame:
+    stored = materialize(table)
+    return F.broadcast(stored) if reads_at_most(stored, HOT_BROADCAST_BYTES) else stored
 
 
 class Lookup:
@@ -29,12 +36,13 @@ class Lookup:
         """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        busiest = rows.groupBy(self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot_keys = F.broadcast(materialize(busiest.select(self.keys)))
-        hot_entries = F.broadcast(self.table.join(hot_keys, self.keys, "left_semi"))
-        hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_entries, self.keys, how)
-        rest = rows.join(hot_keys, self.keys, "left_anti").join(self.table, self.keys, how)
-        return hot.unionByName(rest)
+        uses = rows.groupBy(self.keys).agg(F.count("*").alias("_uses"))
+        hot_keys = _hot_side(uses.orderBy(F.desc("_uses")).limit(HOT_KEYS))
+        hot_entries = _hot_side(self.table.join(hot_keys, self.keys, "left_semi"))
+        marked = rows.join(hot_keys, self.keys, "left")
+        hot = marked.where(F.isnotnull("_uses")).join(hot_entries, self.keys, how)
+        rest = marked.where(F.isnull("_uses")).join(self.table, self.keys, how)
+        return hot.unionByName(rest).drop("_uses")
 
 
 def join_groups(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:

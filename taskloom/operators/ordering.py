@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskloom.functions.columns import named
-from taskloom.operators.joins import join_groups
+from taskloom.operators.joins import Lookup, join_groups
 from taskloom.sources.workspace import materialize, reads_at_most
 
-# What is read from files of this size cannot overload a task, so ``percentile`` and windows are safe for it.
-SMALL_INPUT_BYTES = 16 * 1024**2
+# ``percentile`` is safe for groups of up to this many rows, and for whatever is read from files of this size.
+LARGE_GROUP_ROWS = 100_000
+PERCENTILE_BYTES = 16 * 1024**2
+# What is read from files of this size may be sorted in one task.
+WINDOW_BYTES = 1024**2
 
 
 def magnitude_block(value: Column, resolution: int = 16_384) -> Column:
@@ -52,21 +55,21 @@ def values_at(
     ``positions`` maps result columns to zero-based positions, which may refer to the column ``total``,
     the group's number of values. ``block`` must never fall as the value grows and cut its range finely.
     """
-    counted = values.dropna(subset="value").groupBy(*keys, "value").count().withColumn("block", block(F.col("value")))
-    blocks = counted.groupBy(*keys, "block").agg(F.sum("count").alias("size"))
-    wanted = with_offsets(blocks, keys).where(holds_any(positions.values()))
+    placed = values.dropna(subset="value").withColumn("block", block(F.col("value")))
+    blocks = with_offsets(placed.groupBy(*keys, "block").agg(F.count("*").alias("size")), keys)
+    wanted = Lookup(blocks.where(holds_any(positions.values())), [*keys, "block"])
+    inside = wanted.attach_to(placed).groupBy(*keys, "block", "earlier", "total", "value").count()
     reached = F.col("earlier") + F.sum("count").over(Window.partitionBy(*keys, "block").orderBy("value"))
     picks = {name: F.min(F.when(F.col("reached") > position, F.col("value"))) for name, position in positions.items()}
-    inside = join_groups(counted, wanted, [*keys, "block"]).withColumn("reached", reached)
-    return inside.groupBy(*keys, "total").agg(*named(**picks))
+    return inside.withColumn("reached", reached).groupBy(*keys, "total").agg(*named(**picks))
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Per group with a non-null ``value``, linearly interpolated quantiles, named as in ``fractions``."""
-    if reads_at_most(values, SMALL_INPUT_BYTES):
-        together = F.percentile("value", list(fractions.values())).alias("quantiles")
-        grouped = values.dropna(subset="value").groupBy(*keys).agg(together)
-        return grouped.select(*keys, *(F.get("quantiles", index).alias(name) for index, name in enumerate(fractions)))
+def _quantiles_in_one_buffer(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    grouped = values.groupBy(*keys).agg(F.percentile("value", list(fractions.values())).alias("quantiles"))
+    return grouped.select(*keys, *(F.get("quantiles", index).alias(name) for index, name in enumerate(fractions)))
+
+
+def _quantiles_by_blocks(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     positions, quantiles = {}, {}
     for name, fraction in fractions.items():
         place = fraction * (F.col("total") - 1)
@@ -76,12 +79,26 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[s
     return values_at(values, keys, positions).select(*keys, *named(**quantiles))
 
 
+def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Per group with a non-null ``value``, linearly interpolated quantiles, named as in ``fractions``.
+
+    Large groups are counted in blocks; all others are left to ``percentile``.
+    """
+    known = values.dropna(subset="value")
+    if reads_at_most(known, PERCENTILE_BYTES):
+        return _quantiles_in_one_buffer(known, keys, fractions)
+    large_groups = Lookup(known.groupBy(*keys).count().where(F.col("count") > LARGE_GROUP_ROWS), keys)
+    marked = large_groups.attach_to(known, "left")
+    ordinary = _quantiles_in_one_buffer(marked.where(F.isnull("count")), keys, fractions)
+    return ordinary.union(_quantiles_by_blocks(marked.where(F.isnotnull("count")).drop("count"), keys, fractions))
+
+
 def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each numeric column's non-null values, or 0 where there are none.
 
     Counting the blocks is enough when the middle ones each hold a single value, as with minutes and cents.
     """
-    if reads_at_most(table, SMALL_INPUT_BYTES):
+    if reads_at_most(table, PERCENTILE_BYTES):
         (medians,) = table.agg(*map(F.median, columns)).collect()
         return {column: median or 0.0 for column, median in zip(columns, medians)}
     values = table.select(F.posexplode(F.array(*columns)).alias("slot", "value")).dropna()
@@ -92,7 +109,8 @@ def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]
     middle = with_offsets(blocks, ["slot"]).where(holds_any([F.floor(centre), F.ceil(centre)]))
     found = dict(middle.groupBy("slot").agg(F.when(F.every(F.col("low") == F.col("high")), F.avg("low"))).collect())
     if unsettled := [slot for slot, median in found.items() if median is None]:
-        found.update(exact_quantiles(values.where(F.col("slot").isin(unsettled)), ["slot"], {"median": 0.5}).collect())
+        again = values.where(F.col("slot").isin(unsettled))
+        found.update(_quantiles_by_blocks(again, ["slot"], {"median": 0.5}).collect())
     return {column: found.get(slot, 0.0) for slot, column in enumerate(columns)}
 
 
@@ -116,7 +134,7 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     The rows are sorted by range over the whole cluster and stored with their place in their
     partition. Adding the group's rows in earlier partitions gives the rank.
     """
-    if reads_at_most(rows, SMALL_INPUT_BYTES):
+    if reads_at_most(rows, WINDOW_BYTES):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     numbered = materialize(rows.orderBy(*keys, *order).withColumns(places))

@@ -91,7 +91,9 @@ def _layout(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: boo
     cells = F.ceil(F.greatest(F.col("task_count") / size.tasks, F.col("head_count") / size.employees))
     seats = F.least(F.ceil(cells * (size.employees // 2) / F.col("head_count")), cells)
     if fit_longest:
-        seats = F.least(seats, F.when(F.col("longest") > 0, F.floor(F.col("most_room") / F.col("longest"))))
+        # The extra thousandth keeps rounding from leaving a seat just too small.
+        seat_minutes = 1.001 * F.col("longest")
+        seats = F.least(seats, F.when(seat_minutes > 0, F.floor(F.col("most_room") / seat_minutes)))
     return demand.join(supply, "site_id").select("site_id", *named(cells=cells, seats=F.greatest(seats, F.lit(1))))
 
 

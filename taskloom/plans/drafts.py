@@ -17,16 +17,16 @@ _VIOLATION_COLUMNS = ("site_id", "violation", "task_id", "employee_id", "observe
 def _judged(study: Study, lines: DataFrame) -> DataFrame:
     """The lines of the study's sites; ``permitted`` says whether a line names an allowed pair."""
 
-    def entry(array: str, key: str) -> Column:
-        return F.get(F.filter(array, lambda item: item[key] == F.col(key)), 0)
-
-    same_department = F.col("task.department") == F.col("candidate.primary_department")
-    permitted = F.isnotnull("task") & F.isnotnull("candidate") & (same_department | ~F.col("compatibility_enforced"))
-    return (
-        study.sites.attach_to(lines)
-        .withColumns({"task": entry("tasks", "task_id"), "candidate": entry("candidates", "employee_id")})
-        .select(*lines.columns, permitted.alias("permitted"))
-    )
+    def department_of(ids: str, departments: str, named_id: str) -> Column:
+        place = F.array_position(ids, F.col(named_id)).cast("int") - 1
+        return F.get(departments, place)
+
+    # Cleaned departments are never null, so null means that the line's task or employee is not in the study.
+    of_task = department_of("tasks.task_id", "tasks.department", "task_id")
+    of_employee = department_of("candidates.employee_id", "candidates.primary_department", "employee_id")
+    match = of_task == of_employee
+    permitted = match.isNotNull() & (match | ~F.col("compatibility_enforced"))
+    return study.sites.attach_to(lines).select(*lines.columns, permitted.alias("permitted"))
 
 
 def drafted_changes(study: Study, lines: DataFrame) -> DataFrame:

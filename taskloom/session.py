@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run generates far more than the default 100 classes, and many recur.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every message id they have seen, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

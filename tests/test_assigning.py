@@ -136,6 +136,12 @@ def test_the_rules_set_the_size_of_a_study(spark):
     assert study.targets.select("task_count", "task_limit").head() == (6, 6)
 
 
+@pytest.mark.parametrize("sizes", [(0, 12), (25, -1), (5000, 12)])
+def test_impossible_sizes_are_refused(sizes):
+    with pytest.raises(ValueError):
+        PlanningRules(*sizes)
+
+
 def test_the_backlog_is_placed_wherever_there_is_room(spark, awkward_tables, tmp_path):
     plan = frame_of(assigning.assign_backlog(spark, awkward_tables, tmp_path))
     options = run_sql(awkward_tables, assigning_sql.BACKLOG_OPTIONS).to_pandas()

@@ -1,6 +1,7 @@
 """Reading task exports and writing reports."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -23,6 +24,13 @@ def test_writing_loses_nothing_and_a_rerun_replaces(spark, tmp_path):
     assert_same_rows(write_csv(table, str(tmp_path / "report")), table)
 
 
+def test_any_short_run_of_awkward_characters_survives(spark, tmp_path):
+    awkward = 'a ,"\\#\t\r\n\x00\x1a\x85\u2028\ufeff'
+    texts = ["".join(run) for length in (1, 2, 3) for run in product(awkward, repeat=length)]
+    table = small_table(spark, [(text, text) for text in texts], "first STRING, last STRING")
+    assert_same_rows(write_csv(table, str(tmp_path / "report")), table)
+
+
 def test_an_exported_log_reads_back_as_the_same_records(spark, awkward_tables, tmp_path):
     log = task_log(spark, awkward_tables)
     write_csv(log, str(tmp_path / "export"))

@@ -1,5 +1,7 @@
 """Distributed quantiles, ranks, lookups and correlations against NumPy and pandas."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from taskloom.operators import joins
+from taskloom.operators import joins, ordering
 from taskloom.operators.distributions import correlations, histogram
 from taskloom.operators.ordering import column_medians, exact_quantiles, first_rows, rank_rows
 from taskloom.sources.tables import small_table
@@ -22,7 +24,8 @@ NUMBERS = st.floats(-1e300, 1e300) | st.integers(-2, 2).map(float) | st.floats(1
 @given(st.lists(st.lists(NUMBERS, min_size=1, max_size=30), min_size=15, max_size=15))
 def test_quantiles_are_exact(spark, groups):
     rows = [(key or None, value) for key, values in enumerate(groups) for value in (*values, None)]
-    found = exact_quantiles(small_table(spark, rows, "key INT, value DOUBLE"), ["key"], FRACTIONS).collect()
+    with patch.object(ordering, "LARGE_GROUP_ROWS", 2):
+        found = exact_quantiles(small_table(spark, rows, "key INT, value DOUBLE"), ["key"], FRACTIONS).collect()
     assert len(found) == len(groups)
     for key, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups[key or 0], list(FRACTIONS.values())), rel=1e-13)

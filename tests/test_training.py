@@ -10,6 +10,7 @@ import pytest
 from taskloom.jobs import learning, learning_sql, loading_sql, streams
 from taskloom.jobs.inputs import prepared_tasks
 from taskloom.operators.joins import Lookup
+from taskloom.parallel import map_concurrently
 from taskloom.prediction import metrics, site_models, training
 from taskloom.prediction.frame import with_all_features
 from taskloom.prediction.preprocessing import Encoder
@@ -109,6 +110,18 @@ def test_the_logistic_model_reaches_its_optimum(spark):
     assert auc(test[LABEL], test.delay_probability) >= max(0.68, auc(test[LABEL], test.employee_workload) + 0.01)
 
 
+def test_tree_models_beat_workload_alone_and_boosters_are_calibrated(spark):
+    jobs = (learning.train_stochastic_boosting, learning.train_gradient_boosting, learning.train_random_forest)
+    *boosted, forest = map_concurrently(spark, lambda job: frame_of(job(spark, sample_data("sf0.01"))), jobs)
+    for rows in (*boosted, forest):
+        assert rows.delay_probability.between(0, 1).all()
+        test = rows[rows.split == "test"]
+        assert auc(test[LABEL], test.delay_probability) >= max(0.68, auc(test[LABEL], test.employee_workload) + 0.01)
+    for rows in boosted:
+        train = rows[rows.split == "train"]
+        assert train.delay_probability.mean() == pytest.approx(train[LABEL].mean(), abs=0.03)
+
+
 def test_a_saved_model_scores_as_before(spark, awkward_tables):
     rows = frame_of(learning.model_round_trip(spark, awkward_tables))
     assert len(rows) == len(run_sql(awkward_tables, learning_sql.MODEL_FRAME))
