@@ -21,7 +21,7 @@ _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting.
 
-    Spark ML checkpoints its iterations there too, so the context is pointed to it if need be.
+    A context that has no checkpoint folder yet is pointed to it.
     """
     context = spark.sparkContext
     with _lock:
@@ -75,6 +75,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_table(table, scratch_path(table.sparkSession))
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a table whose partitions and row order must stay as they are."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` in full."""
     return bool(matching_paths(spark, f"{path}/_SUCCESS"))

@@ -1,4 +1,4 @@
-"""Reading task exports and writing reports."""
+"""Reading task exports and writing reports. The awkward texts are made up."""
 
 from datetime import datetime
 from itertools import product
