@@ -40,7 +40,7 @@ def steady_probability() -> Column:
 def listing_all(scored: DataFrame, model_names: Iterable[str]) -> DataFrame:
     """Add one unlabelled row per model, so that each is reported even if it scored nothing."""
     names = small_table(scored.sparkSession, [(name,) for name in model_names], "model_name STRING")
-    return scored.unionByName(names.coalesce(1), allowMissingColumns=True)
+    return scored.unionByName(names, allowMissingColumns=True)
 
 
 def _class_sizes() -> list[Column]:
@@ -92,21 +92,25 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     no task sorts more than one block's distinct scores or one group's block totals.
     """
     score, delayed, on_time = F.col("delay_probability"), F.col("delayed"), F.col("on_time")
+
+    def on_time_below(keys: Sequence[str], order: Column | str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (F.sum(on_time).over(so_far) - on_time).cast("double")
+
     blocks = (
         scored.groupBy(*by, score)
         .agg(*_class_sizes())
         .withColumn("block", F.floor(score * SCORE_BLOCKS))
-        .withColumn("beaten", F.sum(on_time).over(Window.partitionBy(*by, "block").orderBy(score)) - on_time / 2)
+        .withColumn("beaten", on_time_below([*by, "block"], score) + on_time / 2)
         .groupBy(*by, "block")
         .agg(
             *named(delayed=F.sum(delayed), on_time=F.sum(on_time), wins=F.sum(delayed * F.col("beaten"))),
             *_confusion_sums(score > 0.5, delayed, on_time),
         )
     )
-    in_lower_blocks = F.sum(on_time).over(Window.partitionBy(*by).orderBy("block")) - on_time
     wins, pairs = F.sum(F.col("wins") + delayed * F.col("beaten")), F.sum(delayed).cast("double") * F.sum(on_time)
     return (
-        blocks.withColumn("beaten", in_lower_blocks.cast("double"))
+        blocks.withColumn("beaten", on_time_below(by, "block"))
         .groupBy(*by)
         .agg(
             *named(delayed_count=F.sum(delayed), on_time_count=F.sum(on_time), roc_auc=F.try_divide(wins, pairs)),

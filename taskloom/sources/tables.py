@@ -49,7 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """Turn a few rows, such as a model's parameters, into a table without starting a Python worker."""
+    """Turn a few rows, such as a model's parameters, into one partition without starting a Python worker."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

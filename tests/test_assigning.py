@@ -24,7 +24,7 @@ def chosen(report: pd.DataFrame) -> pd.DataFrame:
     return report.rename(columns=lambda name: name.removeprefix("optimized_"))
 
 
-def judge(plan: pd.DataFrame, options: pd.DataFrame, unit=("site_id",), weights=Weights()) -> pd.DataFrame:
+def audit(plan: pd.DataFrame, options: pd.DataFrame, unit=("site_id",), weights=Weights()) -> pd.DataFrame:
     """Check a plan's risks, costs and limits, and return each unit's objective with a lower bound for its tasks."""
     placed = plan.dropna(subset="employee_id")[[*PAIR, "predicted_delay_risk", "estimated_cost"]]
     picks = placed.merge(options, on=PAIR)
@@ -71,7 +71,7 @@ def site_options(awkward_tables) -> pd.DataFrame:
 def test_every_site_is_planned_near_its_optimum(spark, awkward_tables, site_options, tmp_path):
     report = frame_of(assigning.optimize_sites(spark, awkward_tables, tmp_path))
     assert len(report) == site_options.is_original.sum()
-    results = judge(chosen(report), site_options)
+    results = audit(chosen(report), site_options)
     assert (results.objective <= 1.05 * results.bound).all()
     assert results.objective.sum() <= 1.02 * results.bound.sum()
     assert_unplanned_only_if_too_tight(chosen(report), site_options)
@@ -101,7 +101,7 @@ def test_the_organisation_is_planned_as_one_site(spark, awkward_tables):
     report = frame_of(assigning.optimize_assignments(spark, awkward_tables))
     assert len(report) == 25 and report.site_id.nunique() > 1
     options = run_sql(awkward_tables, assigning_sql.ORGANISATION_OPTIONS).to_pandas()
-    results = judge(chosen(report).assign(site_id=0), options)
+    results = audit(chosen(report).assign(site_id=0), options)
     assert results.objective.sum() <= 1.02 * results.bound.sum()
 
 
@@ -113,7 +113,7 @@ def test_departments_are_planned_on_their_own(spark, awkward_tables, site_option
     options = options.assign(max_cost=options.groupby("site_id").cost.transform("max"))
     assert len(report) == site_options.is_original.sum()
     assert set(report.site_id[~report.compatibility_enforced]) == set(site_options.site_id[~enforced]) != set()
-    results = judge(chosen(report), options, ("site_id", "team"))
+    results = audit(chosen(report), options, ("site_id", "team"))
     assert results.objective.sum() <= 1.02 * results.bound.sum()
     assert_unplanned_only_if_too_tight(chosen(report), options, ("site_id", "team"))
 
@@ -124,7 +124,7 @@ def test_each_weighting_is_planned_near_its_own_optimum(spark, awkward_tables, s
     for scenario, weights in PRIORITY_SCENARIOS.items():
         plan = plans[plans.scenario == scenario]
         assert len(plan) == site_options.is_original.sum()
-        results = judge(plan, site_options, weights=weights)
+        results = audit(plan, site_options, weights=weights)
         assert results.objective.sum() <= 1.02 * results.bound.sum()
 
 
@@ -147,7 +147,7 @@ def test_the_backlog_is_placed_wherever_there_is_room(spark, awkward_tables, tmp
     options = run_sql(awkward_tables, assigning_sql.BACKLOG_OPTIONS).to_pandas()
     assert len(plan) == len(run_sql(awkward_tables, "FROM open_tasks")) and plan.task_id.is_unique
     assert np.isfinite(plan.estimated_time_minutes).all()
-    results = judge(plan, options)
+    results = audit(plan, options)
     assert results.objective.sum() <= 1.05 * results.bound.sum()
     assert_nobody_has_room_left(plan, options)
     outcomes = frame_of(spark.read.parquet(str(tmp_path / "site_outcomes")))
@@ -171,7 +171,7 @@ def test_a_site_dealt_into_many_cells_is_still_planned_well(spark, tmp_path, his
     plan = frame_of(backlog.with_placements(tasks, placements))
     options = run_sql(tmp_path, assigning_sql.BACKLOG_OPTIONS).to_pandas()
     assert len(plan) == open_rows
-    results = judge(plan, options)
+    results = audit(plan, options)
     assert results.objective.sum() <= 1.05 * results.bound.sum()
     assert_nobody_has_room_left(plan, options)
 
@@ -189,7 +189,7 @@ def test_arriving_tasks_are_placed_on_top_of_earlier_ones(spark, tmp_path):
         return frame_of(plan), run_sql(tmp_path, once_each).to_pandas()
 
     early, options = deliver(queue[:120])
-    results = judge(early, options)
+    results = audit(early, options)
     assert results.objective.sum() <= 1.05 * results.bound.sum()
 
     final, options = deliver(queue[110:], queue[150:160])
@@ -198,6 +198,6 @@ def test_arriving_tasks_are_placed_on_top_of_earlier_ones(spark, tmp_path):
     # Capacities fall with the median task. Whoever holds more than the new one may keep it but get no more.
     held = early.groupby(["site_id", "employee_id"], as_index=False).agg(held=("estimated_time_minutes", "sum"))
     options = options.merge(held, how="left").assign(capacity=lambda pairs: np.fmax(pairs.capacity, pairs.held))
-    results = judge(final, options)
+    results = audit(final, options)
     assert results.objective.sum() <= 1.10 * results.bound.sum()
     assert_nobody_has_room_left(final, options)
