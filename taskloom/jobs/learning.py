@@ -14,7 +14,7 @@ from taskloom.prediction import metrics, site_models, training
 from taskloom.prediction.frame import class_weights, require_both_classes
 from taskloom.prediction.models import DelayModel
 from taskloom.prediction.preprocessing import Encoder, feature_statistics
-from taskloom.prediction.splits import sides, split_by_class, split_by_time
+from taskloom.prediction.splits import SEED, sides, split_by_class, split_by_time
 from taskloom.schema import FEATURES, LABEL, ROW_KEY
 from taskloom.sources.csv_files import write_reports
 from taskloom.sources.requests import invalid_requests
@@ -85,11 +85,14 @@ def train_stochastic_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_best_model(
-    tasks: DataFrame, folder: str, candidates: Sequence[training.Candidate] = training.STANDARD_CANDIDATES
+    tasks: DataFrame,
+    folder: str,
+    candidates: Sequence[training.Candidate] = training.STANDARD_CANDIDATES,
+    seed: int = SEED,
 ) -> tuple[DelayModel, dict[str, DataFrame]]:
     """Compare the candidates on prepared tasks, save the winner to ``delay_model`` and write the reports."""
     spark = tasks.sparkSession
-    comparison = training.compare_models(split_by_class(tasks), candidates)
+    comparison = training.compare_models(split_by_class(tasks, seed=seed), candidates, seed=seed)
     winner, leaderboard = comparison.winner, comparison.leaderboard
     reports = {
         "model_comparison": leaderboard.select("model_name", "model_rank", "train_rows", "test_rows", *_RESULTS),
@@ -108,10 +111,11 @@ def train_delay_models(
     data_dir: str,
     output_dir: str | None = None,
     candidates: Sequence[training.Candidate] = training.STANDARD_CANDIDATES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train three delay classifiers on one split, compare them on held-out tasks and save the best."""
     folder = output_folder(spark, output_dir, "train_delay_models")
-    _, reports = publish_best_model(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), folder, candidates)
+    _, reports = publish_best_model(prepared_tasks(spark, data_dir, *TRAINING_COLUMNS), folder, candidates, seed)
     return reports["model_comparison"]
 
 

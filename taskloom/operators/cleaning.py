@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.columns import exact_column
 from taskloom.functions.parsing import null_if_missing, parse_delay_flag, parse_number, parse_time
-from taskloom.operators.ordering import column_medians
+from taskloom.operators.quantiles import column_medians
 from taskloom.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS, ROW_KEY, TASK_COLUMNS, TIME_COLUMNS, UNKNOWN
 from taskloom.sources.workspace import materialize
 

@@ -9,7 +9,7 @@ from taskloom.functions.arithmetic import clip, finite
 from taskloom.functions.columns import exact_column
 from taskloom.operators.cleaning import overran
 from taskloom.operators.joins import Lookup
-from taskloom.operators.ordering import exact_quantiles
+from taskloom.operators.quantiles import exact_quantiles
 from taskloom.schema import MINUTE_COLUMNS
 from taskloom.sources.tables import small_table
 

@@ -21,7 +21,7 @@ def _hot_side(table: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """A stored table with at most one row per key, to be joined to a large and skewed one."""
+    """A stored table with at most one row per key, to be joined to a large and skewed one. Null matches no key."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
@@ -43,10 +43,3 @@ class Lookup:
         hot = marked.where(F.isnotnull("_uses")).join(hot_entries, self.keys, how)
         rest = marked.where(F.isnull("_uses")).join(self.table, self.keys, how)
         return hot.unionByName(rest).drop("_uses")
-
-
-def join_groups(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on ``keys`` under which null equals null, as it does in ``groupBy``."""
-    twins = {key: f"_same_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(figures.withColumnsRenamed(twins), same_group).drop(*twins.values())

@@ -1,120 +1,54 @@
-"""Exact quantiles, ranks and top rows for groups of any size.
+"""Running totals, ranks and top rows for groups of any size.
 
-Spark's ``percentile`` gathers a group's distinct values in one buffer, and a window sorts a whole
-group in one task. Here values are counted in narrow ordered *blocks* instead. The block sizes tell
-which block holds a wanted position, and only that block's distinct values are sorted.
+A window sorts a whole group in one task. These operators give the same results without doing so.
 """
 
-import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taskloom.functions.columns import named
-from taskloom.operators.joins import Lookup, join_groups
 from taskloom.sources.workspace import materialize, reads_at_most
 
-# ``percentile`` is safe for groups of up to this many rows, and for whatever is read from files of this size.
-LARGE_GROUP_ROWS = 100_000
-PERCENTILE_BYTES = 16 * 1024**2
 # What is read from files of this size may be sorted in one task.
 WINDOW_BYTES = 1024**2
 
+Order = Sequence[Column | str]
 
-def magnitude_block(value: Column, resolution: int = 16_384) -> Column:
-    """A block number that never falls as the value grows. A block spans 1/``resolution`` of its values' size."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+
+def _so_far(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def with_offsets(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """To rows of ``block`` and ``size``, add the group's ``total`` size and that of its ``earlier`` blocks."""
-    in_order = Window.partitionBy(*keys).orderBy("block")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.sum("size")
+    """To a group's few rows of ``block`` and ``size``, add its ``total`` size and that of the ``earlier`` blocks."""
+    so_far, size = _so_far(keys, ["block"]), F.sum("size")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return blocks.withColumns({"earlier": size.over(so_far) - F.col("size"), "total": size.over(whole)})
 
 
-def holds_any(positions: Iterable[Column]) -> Column:
-    """Whether a block of ``with_offsets`` holds one of some zero-based positions."""
-    first = F.col("earlier")
-    last = first + F.col("size") - 1
-    return reduce(operator.or_, (position.between(first, last) for position in positions))
-
-
-def values_at(
-    values: DataFrame,
-    keys: Sequence[str],
-    positions: Mapping[str, Column],
-    block: Callable[[Column], Column] = magnitude_block,
-) -> DataFrame:
-    """Per group, the non-null entries of the column ``value`` at given places in ascending order.
+def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over each group's rows in ``order``, up to and including the row.
 
-    ``positions`` maps result columns to zero-based positions, which may refer to the column ``total``,
-    the group's number of values. ``block`` must never fall as the value grows and cut its range finely.
+    The rows are cut into ordered ranges of equal size and stored, which fixes the cuts. A group's
+    *run* within one range is summed by a window, and the totals of its earlier runs are added.
     """
-    placed = values.dropna(subset="value").withColumn("block", block(F.col("value")))
-    blocks = with_offsets(placed.groupBy(*keys, "block").agg(F.count("*").alias("size")), keys)
-    wanted = Lookup(blocks.where(holds_any(positions.values())), [*keys, "block"])
-    inside = wanted.attach_to(placed).groupBy(*keys, "block", "earlier", "total", "value").count()
-    reached = F.col("earlier") + F.sum("count").over(Window.partitionBy(*keys, "block").orderBy("value"))
-    picks = {name: F.min(F.when(F.col("reached") > position, F.col("value"))) for name, position in positions.items()}
-    return inside.withColumn("reached", reached).groupBy(*keys, "total").agg(*named(**picks))
-
-
-def _quantiles_in_one_buffer(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    grouped = values.groupBy(*keys).agg(F.percentile("value", list(fractions.values())).alias("quantiles"))
-    return grouped.select(*keys, *(F.get("quantiles", index).alias(name) for index, name in enumerate(fractions)))
-
-
-def _quantiles_by_blocks(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    positions, quantiles = {}, {}
-    for name, fraction in fractions.items():
-        place = fraction * (F.col("total") - 1)
-        positions |= {f"{name}_below": F.floor(place), f"{name}_above": F.ceil(place)}
-        below, above, share = F.col(f"{name}_below"), F.col(f"{name}_above"), place % 1
-        quantiles[name] = F.when(below == above, below).otherwise(below * (1 - share) + above * share)
-    return values_at(values, keys, positions).select(*keys, *named(**quantiles))
-
-
-def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Per group with a non-null ``value``, linearly interpolated quantiles, named as in ``fractions``.
+    if reads_at_most(rows, WINDOW_BYTES):
+        return rows.withColumn(name, F.sum(amount).over(_so_far(keys, order)))
+    run = F.struct(*keys, F.spark_partition_id().alias("block"))
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_run", run))
+    runs = ranges.groupBy("_run").agg(F.sum(amount).alias("size")).select("*", "_run.*")
+    offsets = with_offsets(runs, keys).select("_run", F.col("earlier").alias("_offset"))
+    total = F.col("_offset") + F.sum(amount).over(_so_far(["_run"], order))
+    return ranges.join(offsets, "_run").withColumn(name, total).drop("_run", "_offset")
 
-    Large groups are counted in blocks; all others are left to ``percentile``.
-    """
-    known = values.dropna(subset="value")
-    if reads_at_most(known, PERCENTILE_BYTES):
-        return _quantiles_in_one_buffer(known, keys, fractions)
-    large_groups = Lookup(known.groupBy(*keys).count().where(F.col("count") > LARGE_GROUP_ROWS), keys)
-    marked = large_groups.attach_to(known, "left")
-    ordinary = _quantiles_in_one_buffer(marked.where(F.isnull("count")), keys, fractions)
-    return ordinary.union(_quantiles_by_blocks(marked.where(F.isnotnull("count")).drop("count"), keys, fractions))
 
+def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
+    """Number each group's rows from 1 in ``order``, which must leave no ties."""
+    return running_total(rows, keys, order, F.lit(1), name)
 
-def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each numeric column's non-null values, or 0 where there are none.
 
-    Counting the blocks is enough when the middle ones each hold a single value, as with minutes and cents.
-    """
-    if reads_at_most(table, PERCENTILE_BYTES):
-        (medians,) = table.agg(*map(F.median, columns)).collect()
-        return {column: median or 0.0 for column, median in zip(columns, medians)}
-    values = table.select(F.posexplode(F.array(*columns)).alias("slot", "value")).dropna()
-    blocks = values.groupBy("slot", magnitude_block(F.col("value")).alias("block")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    centre = (F.col("total") - 1) / 2
-    middle = with_offsets(blocks, ["slot"]).where(holds_any([F.floor(centre), F.ceil(centre)]))
-    found = dict(middle.groupBy("slot").agg(F.when(F.every(F.col("low") == F.col("high")), F.avg("low"))).collect())
-    if unsettled := [slot for slot, median in found.items() if median is None]:
-        again = values.where(F.col("slot").isin(unsettled))
-        found.update(_quantiles_by_blocks(again, ["slot"], {"median": 0.5}).collect())
-    return {column: found.get(slot, 0.0) for slot, column in enumerate(columns)}
-
-
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each group's first ``count`` rows, with their ``position`` from 1.
 
     Spark trims every partition to ``count`` rows per group before the shuffle, so a huge group does
@@ -126,20 +60,3 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     else:
         ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("position") <= count)
-
-
-def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number each group's rows from 1 by ``order``.
-
-    The rows are sorted by range over the whole cluster and stored with their place in their
-    partition. Adding the group's rows in earlier partitions gives the rank.
-    """
-    if reads_at_most(rows, WINDOW_BYTES):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
-    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    numbered = materialize(rows.orderBy(*keys, *order).withColumns(places))
-    runs = numbered.groupBy(*keys, "_part").agg(F.count("*").alias("size"), F.min("_place").alias("start"))
-    earlier = F.sum("size").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("size")
-    shifts = runs.select(*keys, "_part", (earlier - F.col("start") + 1).alias("_shift"))
-    ranked = join_groups(numbered, shifts, [*keys, "_part"]).withColumn(name, F.col("_place") + F.col("_shift"))
-    return ranked.drop("_part", "_place", "_shift")

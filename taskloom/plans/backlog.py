@@ -16,7 +16,8 @@ from taskloom.functions.arithmetic import finite
 from taskloom.functions.columns import named
 from taskloom.operators.features import derive_features
 from taskloom.operators.joins import Lookup
-from taskloom.operators.ordering import exact_quantiles, rank_rows
+from taskloom.operators.ordering import rank_rows
+from taskloom.operators.quantiles import exact_quantiles
 from taskloom.parallel import map_concurrently, run_concurrently, spread
 from taskloom.plans import pricing
 from taskloom.plans.comparison import with_objective

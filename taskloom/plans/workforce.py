@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.columns import named
 from taskloom.operators.joins import Lookup
-from taskloom.operators.ordering import exact_quantiles, rank_rows
+from taskloom.operators.ordering import rank_rows
+from taskloom.operators.quantiles import exact_quantiles
 from taskloom.schema import LABEL
 from taskloom.sources.workspace import materialize
 

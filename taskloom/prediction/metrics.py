@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.arithmetic import ratio_or_zero
 from taskloom.functions.columns import as_rows, named
+from taskloom.operators.ordering import running_total
 from taskloom.schema import DELAYED, LABEL, ON_TIME
 from taskloom.sources.tables import small_table
+from taskloom.sources.workspace import materialize
 
 CONFUSION_COUNTS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
 CLASS_MEASURES = ("precision", "recall", "f1_score")
@@ -21,8 +23,6 @@ QUALITY_MEASURES = ("accuracy", *CLASS_MEASURES, "roc_auc")
 # Models are compared on these measures, in this order.
 RANKING = ("f1_score", "recall", "roc_auc")
 
-# The range of probabilities is cut into this many blocks, each sorted on its own.
-SCORE_BLOCKS = 16_384
 # A class's scores are summed up by this many quantiles, each off by at most 1/SKETCH_ACCURACY in rank.
 SKETCH_POINTS = 500
 SKETCH_ACCURACY = 2000
@@ -87,37 +87,18 @@ def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: class sizes, confusion counts above 0.5, the measures from them, and the exact ROC AUC.
 
-    The AUC counts, for every delayed row, the on-time rows with a lower score, ties as half. These
-    are the on-time rows of all lower blocks plus those found by sorting the row's own block, so
-    no task sorts more than one block's distinct scores or one group's block totals.
+    The AUC counts, for every delayed row, the on-time rows with a lower score, ties as half. Equal
+    scores are merged first, and the rest is a running total over the whole cluster.
     """
     score, delayed, on_time = F.col("delay_probability"), F.col("delayed"), F.col("on_time")
-
-    def on_time_below(keys: Sequence[str], order: Column | str) -> Column:
-        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (F.sum(on_time).over(so_far) - on_time).cast("double")
-
-    blocks = (
-        scored.groupBy(*by, score)
-        .agg(*_class_sizes())
-        .withColumn("block", F.floor(score * SCORE_BLOCKS))
-        .withColumn("beaten", on_time_below([*by, "block"], score) + on_time / 2)
-        .groupBy(*by, "block")
-        .agg(
-            *named(delayed=F.sum(delayed), on_time=F.sum(on_time), wins=F.sum(delayed * F.col("beaten"))),
-            *_confusion_sums(score > 0.5, delayed, on_time),
-        )
-    )
-    wins, pairs = F.sum(F.col("wins") + delayed * F.col("beaten")), F.sum(delayed).cast("double") * F.sum(on_time)
-    return (
-        blocks.withColumn("beaten", on_time_below(by, "block"))
-        .groupBy(*by)
-        .agg(
-            *named(delayed_count=F.sum(delayed), on_time_count=F.sum(on_time), roc_auc=F.try_divide(wins, pairs)),
-            *(F.sum(name).alias(name) for name in CONFUSION_COUNTS),
-        )
-        .withColumns({"accuracy": _accuracy(), **_delayed_measures()})
+    scores = running_total(scored.groupBy(*by, score).agg(*_class_sizes()), by, [score], on_time, "on_time_so_far")
+    wins = F.sum(delayed * (F.col("on_time_so_far") - on_time / 2))
+    pairs = F.sum(delayed).cast("double") * F.sum(on_time)
+    totals = scores.groupBy(*by).agg(
+        *named(delayed_count=F.sum(delayed), on_time_count=F.sum(on_time), roc_auc=F.try_divide(wins, pairs)),
+        *_confusion_sums(score > 0.5, delayed, on_time),
     )
+    return totals.withColumns({"accuracy": _accuracy(), **_delayed_measures()})
 
 
 def rank_models(
@@ -192,7 +173,7 @@ def sketched_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     group = Window.partitionBy(*by)
     sizes = {"delayed_rows": F.sum("delayed").over(group), "on_time_rows": F.sum("on_time").over(group)}
-    points = sketches.withColumns(sizes).withColumn("delay_probability", F.explode("quantiles"))
+    points = materialize(sketches.withColumns(sizes)).withColumn("delay_probability", F.explode("quantiles"))
     return evaluate(points, [*by, *sizes]).select(
         *by,
         *named(delayed_count=F.col("delayed_rows"), on_time_count=F.col("on_time_rows"), approx_auc=F.col("roc_auc")),

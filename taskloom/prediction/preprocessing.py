@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.functions.columns import named
-from taskloom.operators.ordering import exact_quantiles
+from taskloom.operators.quantiles import exact_quantiles
 from taskloom.parallel import run_concurrently
 from taskloom.prediction.frame import with_all_features
 from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES, UNKNOWN

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from taskloom.operators import joins, ordering
+from taskloom.operators import joins, quantiles
 from taskloom.operators.distributions import correlations, histogram
-from taskloom.operators.ordering import column_medians, exact_quantiles, first_rows, rank_rows
+from taskloom.operators.ordering import first_rows, rank_rows
+from taskloom.operators.quantiles import column_medians, exact_quantiles
 from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, session_settings
 
@@ -24,11 +25,11 @@ NUMBERS = st.floats(-1e300, 1e300) | st.integers(-2, 2).map(float) | st.floats(1
 @given(st.lists(st.lists(NUMBERS, min_size=1, max_size=30), min_size=15, max_size=15))
 def test_quantiles_are_exact(spark, groups):
     rows = [(key or None, value) for key, values in enumerate(groups) for value in (*values, None)]
-    with patch.object(ordering, "LARGE_GROUP_ROWS", 2):
+    with patch.object(quantiles, "LARGE_GROUP_ROWS", 2):
         found = exact_quantiles(small_table(spark, rows, "key INT, value DOUBLE"), ["key"], FRACTIONS).collect()
     assert len(found) == len(groups)
-    for key, *quantiles in found:
-        assert quantiles == pytest.approx(np.quantile(groups[key or 0], list(FRACTIONS.values())), rel=1e-13)
+    for key, *figures in found:
+        assert figures == pytest.approx(np.quantile(groups[key or 0], list(FRACTIONS.values())), rel=1e-13)
 
 
 def test_medians_are_exact_even_if_all_values_share_a_block(spark):
@@ -39,7 +40,7 @@ def test_medians_are_exact_even_if_all_values_share_a_block(spark):
 
 @pytest.mark.parametrize("keys", [[], ["site"]])
 def test_ranks_continue_across_partitions(spark, keys):
-    rows = spark.range(5000).selectExpr("id", "IF(id % 2 = 0, 0, id % 37) AS site", "hash(id) % 5 AS score")
+    rows = spark.range(5000).selectExpr("id", "IF(id % 2 = 0, NULL, id % 37) AS site", "hash(id) % 5 AS score")
     window = f"{'PARTITION BY site' if keys else ''} ORDER BY score DESC, id"
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = rank_rows(rows, keys, [F.desc("score"), "id"])
