@@ -134,11 +134,15 @@ def complete_records(records: DataFrame) -> DataFrame:
 def typed_history(raw: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, float]]:
     """The distinct records, parsed but with their gaps, and the medians of their numeric columns.
 
-    The records are stored, so the export is read and shuffled once however often they are used.
+    Medians take a pass of their own. So records with numbers are stored, and the export is read and
+    shuffled once however often they are used.
     """
-    typed = materialize(parse_flags(parse_times(distinct_records(raw, columns).drop("copies"))))
+    typed = parse_flags(parse_times(distinct_records(raw, columns).drop("copies")))
     numeric = [column for column in NUMERIC_COLUMNS if column in typed.columns]
-    return typed, column_medians(typed, numeric) if numeric else {}
+    if not numeric:
+        return typed, {}
+    stored = materialize(typed)
+    return stored, column_medians(stored, numeric)
 
 
 def clean_history(raw: DataFrame) -> DataFrame:

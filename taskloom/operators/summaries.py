@@ -9,6 +9,7 @@ from taskloom.functions.calendar import month_label
 from taskloom.functions.columns import as_rows
 from taskloom.operators.ordering import rank_rows
 from taskloom.schema import DELAYED, LABEL, ON_TIME
+from taskloom.sources.workspace import materialize
 
 # The headline measures. The last is a fraction from 0 to 1, despite its name.
 KPI_NAMES = (
@@ -36,11 +37,12 @@ def dataset_counts(tasks: DataFrame) -> DataFrame:
 
 def sketched_monthly_counts(tasks: DataFrame) -> DataFrame:
     """Rows and estimated distinct workflows and employees per month. "All" merges the months' sketches."""
-    months = tasks.groupBy(month_label(F.col("task_start_time")).alias("start_month")).agg(
+    sketches = tasks.groupBy(month_label(F.col("task_start_time")).alias("start_month")).agg(
         F.count("*").alias("number_of_rows"),
         F.hll_sketch_agg("workflow_id", SKETCH_PRECISION).alias("workflows"),
         F.hll_sketch_agg("assigned_employee_id", SKETCH_PRECISION).alias("employees"),
     )
+    months = materialize(sketches)
     overall = months.agg(
         F.lit("All"),
         F.coalesce(F.sum("number_of_rows"), F.lit(0)),

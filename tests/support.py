@@ -49,6 +49,11 @@ def frame_of(table: DataFrame) -> pd.DataFrame:
     return table.toArrow().to_pandas()
 
 
+def physical_plan(table: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change some session settings for a while."""
