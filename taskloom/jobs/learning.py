@@ -196,7 +196,7 @@ def train_site_models(spark: SparkSession, data_dir: str, output_dir: str | None
     sites, (train, test) = run_concurrently(
         spark,
         lambda: Lookup(site_models.site_class_counts(frame), ["site_id"]),
-        lambda: sides(split_by_class(frame, ["site_id"])),
+        lambda: sides(materialize(split_by_class(frame, ["site_id"]))),
     )
     models = write_table(site_models.fit_site_models(train, sites), f"{folder}/site_models")
     return site_models.evaluate_sites(sites.table, test, models)

@@ -109,8 +109,8 @@ def _record_hashes(dtypes: tuple[tuple[str, str], ...]) -> dict[str, Column]:
     return {ROW_KEY: F.xxhash64(F.lit(1), *content), "_row_check": F.xxhash64(F.lit(2), *content)}
 
 
-def distinct_records(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per set of equal raw records, with numbers parsed and the set's size as ``copies``.
+def distinct_records(raw: DataFrame, columns: Sequence[str] | None = None, count_as: str = "copies") -> DataFrame:
+    """One row per set of equal raw records, with numbers parsed and the set's size in ``count_as``.
 
     Records are compared on all their columns: numbers by value where they parse, the rest as text.
     Only ``columns`` (default: all; may include ``ROW_KEY``) cross the shuffle. A 128-bit hash of the
@@ -123,7 +123,7 @@ def distinct_records(raw: DataFrame, columns: Sequence[str] | None = None) -> Da
     kept = records.columns if columns is None else columns
     helpers = [name for name in hashes if name not in kept]
     groups = parsed.withColumns(hashes).groupBy(*map(exact_column, kept), *helpers)
-    return groups.agg(F.count("*").alias("copies")).drop(*helpers)
+    return groups.agg(F.count("*").alias(count_as)).drop(*helpers)
 
 
 def complete_records(records: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def typed_history(raw: DataFrame, columns: Sequence[str] | None = None) -> tuple
     Medians take a pass of their own. So records with numbers are stored, and the export is read and
     shuffled once however often they are used.
     """
-    typed = parse_flags(parse_times(distinct_records(raw, columns).drop("copies")))
+    typed = parse_flags(parse_times(distinct_records(raw, columns, "_copies").drop("_copies")))
     numeric = [column for column in NUMERIC_COLUMNS if column in typed.columns]
     if not numeric:
         return typed, {}

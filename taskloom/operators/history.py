@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from taskloom.functions.columns import exact_column
-from taskloom.operators.cleaning import fill_gaps, typed_history
+from taskloom.operators.cleaning import conformed_names, fill_gaps, typed_history
 from taskloom.operators.features import DERIVED, derive_features
-from taskloom.schema import MINUTE_COLUMNS
+from taskloom.schema import MINUTE_COLUMNS, ROW_KEY
 
 
 class History(NamedTuple):
@@ -37,3 +37,9 @@ def prepare_history(raw: DataFrame, columns: Sequence[str] | None = None) -> His
     typed, medians = typed_history(raw, _raw_inputs(columns))
     tasks = derive_features(fill_gaps(typed, medians), [name for name in columns if name in DERIVED])
     return History(tasks.select(*map(exact_column, columns)), medians)
+
+
+def prepare_keyed_history(raw: DataFrame) -> History:
+    """Prepare all columns of an export and keep ``ROW_KEY``, by which rows are split for training."""
+    typed, medians = typed_history(raw, [*conformed_names(raw.columns), ROW_KEY])
+    return History(derive_features(fill_gaps(typed, medians)), medians)

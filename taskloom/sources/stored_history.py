@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.functions.columns import exact_column
-from taskloom.operators.cleaning import conformed_names
-from taskloom.operators.features import DERIVED
-from taskloom.operators.history import History, prepare_history
+from taskloom.operators.history import History, prepare_keyed_history
 from taskloom.schema import ROW_KEY
 from taskloom.sources.tables import small_table
 from taskloom.sources.workspace import is_complete, write_table
@@ -28,8 +26,7 @@ def _version(spark: SparkSession, log_path: str) -> int:
 def store_history(spark: SparkSession, log_path: str, folder: str) -> DataFrame:
     """Prepare the Parquet log at ``log_path``, replace the copy in ``folder`` and return the stored tasks."""
     version = _version(spark, log_path)
-    log = spark.read.parquet(log_path)
-    history = prepare_history(log, [*conformed_names(log.columns), *DERIVED, ROW_KEY])
+    history = prepare_keyed_history(spark.read.parquet(log_path))
     # The origin is cleared first and written last, so a copy that was cut short is never used.
     write_table(small_table(spark, [], _ORIGIN), f"{folder}/origin")
     tasks = write_table(history.tasks, f"{folder}/tasks")

@@ -92,6 +92,7 @@ def test_the_summary_and_the_evaluation_describe_the_same_plans(spark, awkward_t
     np.testing.assert_allclose(changes.before.total_cost, original.cost.sum())
     np.testing.assert_allclose(changes.after.total_cost, summary.total_cost_after)
     planned = summary.status == "planned"
+    assert not summary.feasible_before[summary.objective_after > summary.objective_before + 1e-9].any()
     assert changes.after.notna().all(axis=1).eq(planned).all()
     assert changes.improvement.average_workload[planned].eq(0).all()
     assert (summary.lower_bound <= summary.objective_after + 1e-9)[planned & (original.minutes.min() >= 0)].all()

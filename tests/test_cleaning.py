@@ -7,7 +7,7 @@ import pytest
 from taskloom.functions.parsing import parse_delay_flag, parse_number, parse_time
 from taskloom.operators.cleaning import clean_history, conform_columns, distinct_records
 from taskloom.operators.features import DERIVED
-from taskloom.operators.history import prepare_history
+from taskloom.operators.history import prepare_history, prepare_keyed_history
 from taskloom.sources.tables import small_table
 from tests.support import assert_same_rows, raw_table, raw_task
 
@@ -46,6 +46,12 @@ def test_headers_match_whatever_their_case_padding_and_spaces(spark):
     assert clean_history(shouted).columns == [*raw.columns[:16], "Clerk.`Note`"]
 
 
+def test_extra_columns_pass_through_unless_they_are_derived_anew(spark):
+    raw = raw_table(spark, raw_task(remarks="3")).withColumnsRenamed({"remarks": "copies", "site_id": "Start_Hour"})
+    tasks = prepare_keyed_history(raw).tasks
+    assert tasks.select("copies", "start_hour").collect() == [("3", 9)]
+
+
 def test_bad_headers_are_named(spark):
     raw = raw_table(spark, raw_task())
     with pytest.raises(ValueError, match="missing: task_id, cost_per_task"):

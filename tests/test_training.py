@@ -208,3 +208,13 @@ def test_large_and_ordinary_sites_both_reach_their_own_optimum(spark):
     assert sorted(len(rows) > 625 for _, rows in sites) == [False, False, True]
     for _, rows in sites:
         assert np.abs(rows.delay_probability - optimal_probabilities(rows)).max() < 0.002
+
+
+def test_a_site_with_too_many_categories_for_one_task_still_gets_its_model(spark):
+    tasks = prepared_tasks(spark, sample_data("sf0.001"), *learning.TRAINING_COLUMNS)
+    many = f"string(pmod({ROW_KEY}, {2 * site_models.MAX_SLOTS_IN_TASK})) AS department"
+    split = split_by_class(tasks.selectExpr("* EXCEPT (department)", many, "-7L AS site_id"))
+    models = site_models.fit_site_models(sides(split)[0], Lookup(site_models.site_class_counts(split), ["site_id"]))
+    assert len(models.head().terms.department.weights) > site_models.MAX_SLOTS_IN_TASK
+    rows = frame_of(site_models.score_by_site(split, models))
+    assert np.abs(rows.delay_probability - optimal_probabilities(rows)).max() < 0.002
