@@ -1,6 +1,6 @@
 """Ready-to-run jobs over a folder of Parquet tables.
 
-Every job takes ``(spark, data_dir)`` and returns its result as a DataFrame. Jobs that write
+Every job takes ``(spark, data_dir)`` and returns its result as a DataFrame. Jobs that write reports
 also take ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in DuckDB's SQL, and the tests compare the two.
 """

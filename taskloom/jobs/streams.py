@@ -3,14 +3,16 @@
 Run again with the same ``output_dir``, a job resumes where it stopped and takes only new files.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taskloom.jobs.inputs import current_scorecard, prepared_history, prepared_tasks
 from taskloom.jobs.learning import TRAINING_COLUMNS
 from taskloom.operators.cleaning import clean_arrivals
+from taskloom.operators.history import History
 from taskloom.plans import backlog, workforce
 from taskloom.prediction.models import DelayModel
 from taskloom.prediction.training import LOGISTIC, fit_models
@@ -23,20 +25,38 @@ from taskloom.streaming.monitor import ModelMonitor
 from taskloom.streaming.sinks import catch_up
 
 
-def _starting_point(
-    spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str] | None = ()
-) -> tuple[Callable[[], DataFrame], dict[str, float]]:
-    """The prepared history, on demand, and its medians. A resumed job reads these back instead of the log."""
-    wanted = None if columns is None else list(dict.fromkeys([*columns, *NUMERIC_COLUMNS]))
-    history = cache(lambda: prepared_history(spark, data_dir, wanted))
-    medians = write_once(
-        spark, f"{folder}/medians", lambda: small_table(spark, history().medians.items(), "name STRING, median DOUBLE")
-    )
-    return lambda: history().tasks, dict(medians.collect())
+@dataclass
+class _StartingPoint:
+    """What a stream job takes from the history: its medians, and the prepared ``columns`` (``None`` for all).
 
+    Only the first run reads the task log. It stores the medians, so every later run fills gaps alike.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    folder: str
+    columns: Sequence[str] | None = ()
+
+    @cached_property
+    def _history(self) -> History:
+        wanted = None if self.columns is None else list(dict.fromkeys([*self.columns, *NUMERIC_COLUMNS]))
+        return prepared_history(self.spark, self.data_dir, wanted)
+
+    def tasks(self) -> DataFrame:
+        """The prepared history."""
+        return self._history.tasks
+
+    def medians(self) -> dict[str, float]:
+        """The medians as they were at the job's first run."""
+
+        def from_history() -> DataFrame:
+            return small_table(self.spark, self._history.medians.items(), "name STRING, median DOUBLE")
+
+        return dict(write_once(self.spark, f"{self.folder}/medians", from_history).collect())
 
-def _cleaned_feed(spark: SparkSession, data_dir: str, medians: dict[str, float]) -> DataFrame:
-    return clean_arrivals(stream_table(spark, data_dir, "task_feed"), medians)
+    def cleaned_feed(self) -> DataFrame:
+        """The stream of messages about finished tasks, cleaned with those medians."""
+        return clean_arrivals(stream_table(self.spark, self.data_dir, "task_feed"), self.medians())
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,8 +99,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_prepare_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean finished-task messages with the history's medians, derive their features and append each once."""
     folder = output_folder(spark, output_dir, "stream_prepare_feed")
-    _, medians = _starting_point(spark, data_dir, folder)
-    prepared = intake.PreparedMessages(_cleaned_feed(spark, data_dir, medians), folder)
+    start = _StartingPoint(spark, data_dir, folder)
+    prepared = intake.PreparedMessages(start.cleaned_feed(), folder)
     catch_up(prepared.writer())
     return prepared.read()
 
@@ -88,9 +108,9 @@ def stream_prepare_feed(spark: SparkSession, data_dir: str, output_dir: str | No
 def merge_task_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the cleaned task table current by upserting new tasks and corrections from the feed."""
     folder = output_folder(spark, output_dir, "merge_task_feed")
-    history, medians = _starting_point(spark, data_dir, folder, columns=None)
-    tasks = feed.CurrentTasks(_cleaned_feed(spark, data_dir, medians), folder)
-    tasks.start_from(history)
+    start = _StartingPoint(spark, data_dir, folder, columns=None)
+    tasks = feed.CurrentTasks(start.cleaned_feed(), folder)
+    tasks.start_from(start.tasks)
     catch_up(tasks.writer())
     return tasks.read()
 
@@ -98,8 +118,8 @@ def merge_task_feed(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_department_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the department summary per day while finished tasks and their corrections arrive."""
     folder = output_folder(spark, output_dir, "stream_department_daily")
-    _, medians = _starting_point(spark, data_dir, folder)
-    days = feed.DailyDepartments(_cleaned_feed(spark, data_dir, medians), folder)
+    start = _StartingPoint(spark, data_dir, folder)
+    days = feed.DailyDepartments(start.cleaned_feed(), folder)
     catch_up(days.writer())
     return days.read()
 
@@ -107,9 +127,9 @@ def stream_department_daily(spark: SparkSession, data_dir: str, output_dir: str
 def stream_employee_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the employee profiles used for planning current as finished tasks and corrections arrive."""
     folder = output_folder(spark, output_dir, "stream_employee_history")
-    history, medians = _starting_point(spark, data_dir, folder, feed.EmployeeProfiles.HISTORY_COLUMNS)
-    profiles = feed.EmployeeProfiles(_cleaned_feed(spark, data_dir, medians), folder)
-    profiles.start_from(history)
+    start = _StartingPoint(spark, data_dir, folder, feed.EmployeeProfiles.HISTORY_COLUMNS)
+    profiles = feed.EmployeeProfiles(start.cleaned_feed(), folder)
+    profiles.start_from(start.tasks)
     catch_up(profiles.writer())
     return profiles.read()
 
@@ -117,8 +137,8 @@ def stream_employee_history(spark: SparkSession, data_dir: str, output_dir: str
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the current scorecard's predictions against real outcomes over a sliding week."""
     folder = output_folder(spark, output_dir, "stream_model_monitor")
-    _, medians = _starting_point(spark, data_dir, folder)
-    monitor = ModelMonitor(_cleaned_feed(spark, data_dir, medians), current_scorecard(spark, data_dir), folder)
+    start = _StartingPoint(spark, data_dir, folder)
+    monitor = ModelMonitor(start.cleaned_feed(), current_scorecard(spark, data_dir), folder)
     catch_up(monitor.writer())
     return monitor.read()
 
@@ -126,9 +146,9 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_assign_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each open task an employee of its site as it arrives, carrying everyone's load forward."""
     folder = output_folder(spark, output_dir, "stream_assign_tasks")
-    history, medians = _starting_point(spark, data_dir, folder, workforce.PROFILE_INPUTS)
-    employees = write_once(spark, f"{folder}/workforce", lambda: workforce.site_workforce(history()))
-    tasks = backlog.queued_tasks(stream_table(spark, data_dir, "open_tasks"), medians["estimated_time_minutes"])
+    start = _StartingPoint(spark, data_dir, folder, workforce.PROFILE_INPUTS)
+    employees = write_once(spark, f"{folder}/workforce", lambda: workforce.site_workforce(start.tasks()))
+    tasks = backlog.queued_tasks(stream_table(spark, data_dir, "open_tasks"), start.medians()["estimated_time_minutes"])
     dispatcher = Dispatcher(tasks, employees, current_scorecard(spark, data_dir), folder)
     catch_up(dispatcher.writer())
     return dispatcher.read()
