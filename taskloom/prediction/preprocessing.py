@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskloom.functions.arithmetic import finite
 from taskloom.functions.columns import named
 from taskloom.operators.quantiles import exact_quantiles
 from taskloom.parallel import run_concurrently
@@ -45,13 +46,14 @@ def _scalings(frame: DataFrame) -> DataFrame:
     """The fields of ``Scaling`` for each numeric ``feature``. A constant feature has scale 1.
 
     The filled column is a mixture of the known values and a constant, so its mean and variance
-    follow from theirs without another pass.
+    follow from theirs without another pass. Should the variance overflow, the largest size is the scale.
     """
     values = frame.select(F.posexplode(F.array(*NUMERIC_FEATURES).cast("array<double>")).alias("slot", "value"))
     known = values.groupBy("slot").agg(
         (F.count("value") / F.count("*")).alias("share"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
+        F.max(F.abs("value")).alias("largest"),
         (F.min("value") < F.max("value")).alias("varies"),
     )
     median, share, varies = F.coalesce("median", F.lit(0.0)), F.col("share"), F.col("varies")
@@ -61,7 +63,7 @@ def _scalings(frame: DataFrame) -> DataFrame:
         F.get(F.lit(list(NUMERIC_FEATURES)), "slot").alias("feature"),
         median.alias("fill_number"),
         F.when(varies, median + share * gap).otherwise(median).alias("center"),
-        F.when(varies & (deviation > 0), deviation).otherwise(1.0).alias("scale"),
+        F.when(varies & (deviation > 0), F.coalesce(finite(deviation), "largest")).otherwise(1.0).alias("scale"),
     )
 
 

@@ -71,6 +71,11 @@ def test_any_category_text_is_encoded_and_unusable_numbers_take_the_median(spark
     assert costs == pytest.approx([(2 - 3) / np.std([1, 2, 6])] * 2)
 
 
+def test_a_number_too_large_to_square_still_gets_a_finite_scale(spark):
+    history = small_table(spark, [(1.0,), (2.0,), (1e300,)], "cost_per_task DOUBLE")
+    assert Encoder.fit(with_all_features(history)).scalings["cost_per_task"] == pytest.approx((2, 1e300 / 3, 1e300))
+
+
 def test_the_split_keeps_every_row_and_is_even_across_features(spark):
     split = learning.stratified_split(spark, sample_data("sf0.01"))
     assert_same_rows(split.drop("split"), run_sql(sample_data("sf0.01"), learning_sql.MODEL_FRAME))
