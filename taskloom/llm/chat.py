@@ -112,7 +112,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     rows = turns.select(block, "turn", text_of("role").alias("role"), text_of().alias("text"))
 
     # The state and position in which the machine enters a block follow from one small row per earlier block.
-    blocks = rows.groupBy("block").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role"))["role"].alias("last"))
+    blocks = rows.groupBy("block").agg(*named(size=F.count("*"), last=F.max(F.struct("turn", "role"))["role"]))
     earlier = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     entries = blocks.select(
         "block", *named(offset=F.sum("size").over(earlier) - F.col("size"), state=F.lag("last").over(earlier))

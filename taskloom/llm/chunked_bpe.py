@@ -156,7 +156,8 @@ def _with_shared_chunks(texts: DataFrame, codec: Callable[[], ChunkCodec], mean_
     owned = shared.table.groupBy(F.col("owner").alias("holder")).agg(F.collect_list("digest").alias("owned"))
     owners = _with_lists(texts, owned, holders, "inner").dropDuplicates(["holder"])
     encoded = Lookup(owners.mapInArrow(encode_owned, "digest BINARY, ids BINARY"), ["digest"])
-    lists = encoded.attach_to(shared_uses).groupBy("holder").agg(F.collect_list(F.struct("digest", "ids")).alias("shared"))
+    entries = F.collect_list(F.struct("digest", "ids")).alias("shared")
+    lists = encoded.attach_to(shared_uses).groupBy("holder").agg(entries)
     return _with_lists(texts, lists, holders, "left").drop("holder")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from taskloom.functions.columns import named
 from taskloom.llm.batches import Batches, bounds_of, per_worker, ranges, starts_run, text_slices
 from taskloom.llm.frames import id_and_text, text_of, unpack_row, whole_row
 from taskloom.llm.shingles import Shingles, shared_weight, shingle_texts
@@ -136,7 +137,7 @@ class BenchmarkIndex:
 
     @staticmethod
     def _windows(shingles: Shingles, hits: np.ndarray, size: int, needed: float) -> np.ndarray:
-        """The starts of the windows whose hits weigh ``needed``. No other could be verified, so none is fingerprinted."""
+        """The starts of the windows whose hits weigh ``needed``. No other could pass the exact check."""
         weight_before = bounds_of(shingles.characters[hits])
         last = np.searchsorted(weight_before, weight_before[:-1] + max(needed, 1)) - 1
         first_hit, last_hit = hits[last < len(hits)], hits[last[last < len(hits)]]
@@ -188,8 +189,7 @@ def _search_part(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFra
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """A row per document row and item in it: ``doc_id``, ``item_id``, and of the best window its ``first_word``
-    (from 0), Hamming ``distance`` and ``similarity``.
+    """Per ``doc_id`` and ``item_id`` in it, the best window's ``first_word`` from 0, ``distance`` and ``similarity``.
 
     Case, white space and the punctuation around words do not matter. A text shorter than an item is one window. An item
     with fewer words than a shingle matches only a text that consists of it. Texts and items that are null or have no
@@ -205,9 +205,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Lookup:
-    worst = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
+    closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
     leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id")
-    columns = F.count_distinct("item_id").alias("n_items"), worst.alias("item_id"), F.max("similarity").alias("similarity")
+    columns = named(n_items=F.count_distinct("item_id"), item_id=closest, similarity=F.max("similarity"))
     return Lookup(leaks.agg(*columns), ["doc_id"])
 
 

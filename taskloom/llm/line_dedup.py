@@ -16,7 +16,7 @@ _BLANKS = " \t\r\f\v"
 
 
 def _sightings(docs: DataFrame, site: str) -> DataFrame:
-    """A stored row per line that is not blank: the digests of its ``document`` and of the ``line``, its number, its site."""
+    """A stored row per line that is not blank: its ``number``, and hashes of its ``document``, ``site`` and self."""
     lines = docs.select(text_of().alias("text"), F.col(site).cast("string").alias("site")).select(
         digest(F.col("text")).alias("document"),
         F.when(F.isnotnull("site"), F.xxhash64("site")).alias("site"),
@@ -41,7 +41,7 @@ def _widespread(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataF
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12) -> DataFrame:
-    """The lines found on ``min_sites`` or more sites: the digest of the ``line``, ``n_sites``, and whether that ``is_exact``.
+    """The lines on ``min_sites`` or more sites: the ``line``'s digest, ``n_sites``, and whether that ``is_exact``.
 
     Each line's sites are gathered in a HyperLogLog sketch of ``2 ** sketch_bits`` registers. Sketches merge before and
     after the shuffle, so a line on every page costs one small row per task. Only where the estimate is near the
@@ -70,7 +70,8 @@ def remove_widespread_lines(
     sightings = _sightings(docs, site)
     boilerplate = Lookup(_widespread(sightings, min_sites, sketch_bits).select("line"), ["line"])
     removals = boilerplate.attach_to(sightings).groupBy("document").agg(F.collect_set("number").alias("numbers"))
-    rows = Lookup(removals, ["document"]).attach_to(docs.select(digest(text_of()).alias("document"), whole_row(docs)), "left")
+    keyed = docs.select(digest(text_of()).alias("document"), whole_row(docs))
+    rows = Lookup(removals, ["document"]).attach_to(keyed, "left")
     text, numbers = F.col("row.text").cast("string"), F.col("numbers")
     results = {
         "text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),

@@ -62,12 +62,13 @@ def _bucket_members(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
             buckets = pa.array([sampler.buckets(*vector) for vector in _vectors(rows)], pa.list_(pa.int64()))
             yield rows.select(["node", "total", "common"]).append_column("buckets", buckets)
 
-    sketches = materialize(vectors.mapInArrow(sketch, "node BIGINT, total DOUBLE, common DOUBLE, buckets ARRAY<BIGINT>"))
+    schema = "node BIGINT, total DOUBLE, common DOUBLE, buckets ARRAY<BIGINT>"
+    sketches = materialize(vectors.mapInArrow(sketch, schema))
     return sketches.select(F.explode("buckets").alias("bucket"), "node", "total", "common", F.col("node").alias("root"))
 
 
 def _unsettled_buckets(members: DataFrame) -> Lookup:
-    """The buckets whose members are in several classes: their ``size``, and their ``largest`` class if it has several."""
+    """The buckets that hold several classes: their ``size``, and their ``largest`` class unless all are single."""
     classes = members.groupBy("bucket", "root").count()
     buckets = classes.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("top"))
     largest = F.when(F.col("top.count") > 1, F.col("top.root")).alias("largest")

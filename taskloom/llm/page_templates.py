@@ -123,8 +123,8 @@ def _deduce(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.05) -> DataFrame:
     """Per ``host``, its ``template``: the valid classes on ``min_pages`` and ``min_share`` of its pages or more.
 
-    A class has a ``class_id``, the ``parent_id`` of the class around it, its ``tokens`` in order, and for each start tag
-    the ``slot_chars`` beneath it over all pages. Class -1 is the page as a whole. A host whose pages are all but
+    A class has a ``class_id``, the ``parent_id`` of the class around it, its ``tokens`` in order, and for each start
+    tag the ``slot_chars`` beneath it over all pages. Class -1 is the page as a whole. A host whose pages are all but
     identical has no template.
     """
     return _deduce(_with_hosts(pages), min_pages, min_share)

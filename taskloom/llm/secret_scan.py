@@ -68,7 +68,7 @@ _SPAN = "STRUCT<start: BIGINT, rank: INT, end: BIGINT, kind: STRING, entropy: DO
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches: their ``value`` and their ``end`` in code points. Null if there are none."""
+    """The leftmost non-overlapping matches: their ``value`` and their ``end`` in code points. Null if none."""
 
     def locate(values: Column) -> Column:
         def ends_after(gaps: Column) -> Column:
@@ -142,7 +142,7 @@ def scan_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
-    """All rows and columns, with ``secrets``: the ``kind``, ``start``, ``end`` and ``entropy`` of each find in ``text``.
+    """All rows and columns, with the ``secrets`` in ``text``: their ``kind``, ``start``, ``end`` and ``entropy``.
 
     A span covers a signature's whole match or a class's whole run, in code points with the end excluded. Spans are
     ordered by start, then by kind as listed; those of different kinds may overlap. A candidate in which a pattern of

@@ -136,7 +136,9 @@ def _weigh(answers: pa.Table, corpus: CorpusSize, idf_power: float, least_common
     return _table(_VECTOR, node=nodes[wanted], total=total[wanted], common=common[wanted], **vectors)
 
 
-def weigh_shingles(texts: DataFrame, corpus: CorpusSize, width: int, idf_power: float, least_common: float) -> DataFrame:
+def weigh_shingles(
+    texts: DataFrame, corpus: CorpusSize, width: int, idf_power: float, least_common: float
+) -> DataFrame:
     """The TF-IDF vectors of distinct texts, given as ``node`` and ``text``.
 
     A shingle weighs ``tf * (1 + ln((1 + texts) / (1 + df))) ** idf_power``. A row holds a text's ``total`` weight, the

@@ -45,8 +45,8 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text and optionally source, in three partitions and with clashing columns."""
-    complete = [(*row, "web")[:3] for row in rows]
-    return with_clashing_columns(small_table(spark, complete, "doc_id BIGINT, text STRING, source STRING")).repartition(3)
+    table = small_table(spark, [(*row, "web")[:3] for row in rows], "doc_id BIGINT, text STRING, source STRING")
+    return with_clashing_columns(table).repartition(3)
 
 
 def awkward_rows() -> list[tuple]:
@@ -57,8 +57,8 @@ def awkward_rows() -> list[tuple]:
 
 def library_ids(name: str, texts: Iterable[str | None]) -> list[list[int]]:
     """The ids that the tokenizers library gives whole texts."""
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def id_list(ids: bytes) -> list[int]:

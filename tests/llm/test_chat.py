@@ -60,7 +60,8 @@ def test_the_machine_finds_faults_across_blocks(spark, monkeypatch):
 def test_the_audit_digests_odd_conversations(spark):
     conversations = {
         1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] ok [/INST]")],
-        2: [(0, None, "who"), (1, "assistant", None), *[(2, "assistant", "é")] * 2, (2, "user", ""), (None, "user", "z")],
+        2: [(0, None, "who"), (1, "assistant", None), (None, "user", "z")],
+        3: [(2, "assistant", "é"), (2, "assistant", "é"), (2, "user", "")],
         None: [(0, "assistant", prose(1, 50_000))],
         4: [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(5000)],
     }

@@ -39,7 +39,8 @@ def test_clean_documents_alone_are_encoded(spark, tmp_path, stage_columns):
 
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [*rows, *junk, *copies, leak], labels)).collect()
     assert len(encoded) == len(clean)
-    assert {row.doc_id: id_list(row.ids) for row in encoded} == dict(zip(clean, library_ids(BYTE_TOKENIZER, clean.values())))
+    expected = dict(zip(clean, library_ids(BYTE_TOKENIZER, clean.values())))
+    assert {row.doc_id: id_list(row.ids) for row in encoded} == expected
     assert all(columns[: len(stage_columns[0])] == stage_columns[0] for columns in stage_columns)
 
 

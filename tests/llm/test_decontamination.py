@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ def best_similarity(text: str, item: str, rules: LeakRules) -> float:
         return Counter({value: weight * n for (value, weight), n in Counter(window).items()})
 
     def simhash(weighted: Counter) -> int:
-        return sum((sum(w if value >> bit & 1 else -w for value, w in weighted.items()) > 0) << bit for bit in range(64))
+        votes = (sum(w if value >> bit & 1 else -w for value, w in weighted.items()) for bit in range(64))
+        return sum((vote > 0) << bit for bit, vote in enumerate(votes))
 
     in_text, size, wanted, best = shingles(text), len(shingles(item)), weights(shingles(item)), 0
     for start in range(max(len(in_text) - size, 0) + 1):
@@ -54,10 +56,11 @@ def test_leaks_equal_brute_force_when_the_benchmark_is_searched_in_parts(spark,
     monkeypatch.setattr(decontamination, "PART_BYTES", 600)
     draw, rules = random.Random(2), LeakRules()
     copies = [edited(item, *draw.sample(range(len(item.split())), edits)) for item in ITEMS[:5] for edits in range(6)]
-    cut_short = " ".join(ITEMS[4].split()[:48])
-    texts = [*(prose(n, n % 7) + copy + " " + prose(90 + n, n % 5) for n, copy in enumerate(copies)), cut_short, "Just two."]
+    texts = [prose(n, n % 7) + copy + " " + prose(90 + n, n % 5) for n, copy in enumerate(copies)]
+    texts += [" ".join(ITEMS[4].split()[:48]), "Just two."]
     found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(ITEMS)), rules).collect()
-    pairs = {(i, j): best_similarity(text, item or "", rules) for i, text in enumerate(texts) for j, item in enumerate(ITEMS)}
+    numbered = product(enumerate(texts), enumerate(ITEMS))
+    pairs = {(i, j): best_similarity(text, item or "", rules) for (i, text), (j, item) in numbered}
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == {k: v for k, v in pairs.items() if v}
     assert 12 < len(found) < len(texts)
 

@@ -24,7 +24,7 @@ def line(seed: int, words: int) -> str:
 
 
 def unmarked_page(n: int) -> tuple[str, str]:
-    """A page whose markup does not say what is furniture, and its article. That of page 0 is shorter than its replies."""
+    """A page whose markup does not name its furniture, and its article. On page 0 the replies are longer."""
     blocks = [line(n, 5), *(line(100 * n + k, 60 if n else 4) for k in range(1, 2 + n % 4))]
     offer = "<div class='k7'>Spring sale: three issues for the price of two.</div>" * (n % 2)
     replies = "".join(f"<div class='k5'><p>{line(5000 + 9 * n + k, 15)}</p></div>" for k in range(2))
@@ -39,7 +39,8 @@ def unmarked_page(n: int) -> tuple[str, str]:
     ("page", "blocks"),
     [
         ("plain &amp;amp; 1 < 2 &#x1F600;", ["plain &amp; 1 < 2 😀"]),
-        ("<P title='a>b'>one\n <B>t</B>wo<br>three<p>four<script>'</p>'</script><!-- <p>x -->!", ["one two three", "four!"]),
+        ("<P title='a>b'>one\n <B>t</B>wo<br>three", ["one two three"]),
+        ("<p>four<script>'</p>'</script><!-- <p>x -->!", ["four!"]),
         ("<nav>menu</nav><div class='ad top'>buy</div><article></article><footer>end</footer>", []),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1>by me</header><p>Text", ["Title", "Text"]),
         ("<article><p>Text <span class=ad>buy</span>on</p><section id=comments><p>First post, long", ["Text on"]),

@@ -25,7 +25,8 @@ def brute_force_counts(text: str) -> tuple:
 
 
 def test_counts_equal_brute_force(spark):
-    repeats = ["a " * 5, "a " * 6, "a b c d e f a b c d e\n#\n#\n# \n \n ", prose(1, 40) + prose(1, 5), "spam " * 30_000]
+    repeats = ["a " * 5, "a " * 6, "a b c d e f a b c d e\n#\n#\n# \n \n ", "spam " * 30_000]
+    repeats.append(prose(1, 40) + prose(1, 5))
     rows = [*awkward_rows(), *enumerate(repeats, 100)]
     judged = judge_quality(documents(spark, rows), DecisionList()).collect()
     assert len(judged) == len(rows)
@@ -54,13 +55,15 @@ def test_rules_are_accurate_on_held_out_labels(spark):
     docs, labels = (read_table(spark, sample_data("sf0.01"), name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id < 600"))
     judged = judge_quality(docs.join(labels.where("doc_id >= 600"), "doc_id"), rules)
-    kept_share = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    by_label = judged.where("NOT base_failed").groupBy("quality")
+    kept_share = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.98 and kept_share[0] < 0.1
 
 
 def test_the_first_matching_rule_is_named_and_columns_pass_through(spark):
     rules = DecisionList(((Condition("capital_share", True, 0.5),), (Condition("n_words", False, 20),)))
-    docs = documents(spark, enumerate([prose(1, 15).upper(), prose(2, 15), prose(3), None])).withColumn("kept", F.lit(7))
+    texts = [prose(1, 15).upper(), prose(2, 15), prose(3), None]
+    docs = documents(spark, enumerate(texts)).withColumn("kept", F.lit(7))
     named = [row.rejected_by for row in sorted(judge_quality(docs, rules).collect())]
     assert named == ["capital_share > 0.5", "n_words <= 20", None, None]
     assert_same_rows(drop_low_quality(docs, rules), docs.where("doc_id = 2"))

@@ -24,7 +24,8 @@ from taskloom.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, awkward_rows, documents, id_list, library_ids, prose
 
 FRAGMENTS = [*" \n\t'.,<|>!aZ09éİΣß́  　\x1f\x85😀語", "  ", "'s", "'ll", "<|endoftext|>", " the"]
-tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=120).map("".join), max_size=5)
+tricky_text = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=120).map("".join)
+tricky_texts = st.lists(tricky_text, max_size=5)
 
 
 @cache
