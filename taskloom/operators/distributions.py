@@ -1,17 +1,16 @@
-"""The tables behind charts of distributions: histograms, grids, box plots and correlations."""
+"""The tables behind charts of distributions: histograms, grids and box plots."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.functions.arithmetic import clip, finite
+from taskloom.functions.arithmetic import clip
 from taskloom.functions.columns import exact_column
 from taskloom.operators.cleaning import overran
 from taskloom.operators.joins import Lookup
 from taskloom.operators.quantiles import exact_quantiles
 from taskloom.schema import MINUTE_COLUMNS
-from taskloom.sources.tables import small_table
 
 BINS = 25
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -112,30 +111,3 @@ def sketched_quartiles(tasks: DataFrame, by: Sequence[str], column: str) -> Data
         *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
         F.max(column).alias("max_minutes"),
     )
-
-
-def correlations(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson's coefficient of every two columns (default: all int and double ones) where both are known.
-
-    One pass aggregates the upper triangle, which is then mirrored. A coefficient is null if either
-    column is constant on the pair's rows, where Spark's ``corr`` would fail.
-    """
-    columns = columns or [name for name, kind in table.dtypes if kind in ("int", "double")]
-    cells = (
-        table.select(F.array(*map(exact_column, columns)).cast("array<double>").alias("measures"))
-        .select("measures", F.posexplode("measures").alias("slot_a", "a"))
-        .select("slot_a", "a", F.posexplode("measures").alias("slot_b", "b"))
-        .where("slot_a <= slot_b AND a IS NOT NULL AND b IS NOT NULL")
-    )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = finite(F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
-    exact = F.when(F.col("slot_a") == F.col("slot_b"), 1.0).otherwise(clip(pearson, -1.0, 1.0))
-    triangle = cells.groupBy("slot_a", "slot_b").agg(
-        F.count("*").alias("pair_count"), F.when(both_vary & pearson.isNotNull(), exact).alias("correlation")
-    )
-    matrix = small_table(
-        table.sparkSession,
-        [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)],
-        "column_a STRING, column_b STRING, slot_a INT, slot_b INT",
-    )
-    return matrix.join(triangle, ["slot_a", "slot_b"], "left").drop("slot_a", "slot_b").fillna({"pair_count": 0})

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from taskloom.operators import joins, quantiles
-from taskloom.operators.distributions import correlations, histogram
+from taskloom.operators.correlation import correlations
+from taskloom.operators.distributions import histogram
 from taskloom.operators.ordering import first_rows, rank_rows
 from taskloom.operators.quantiles import column_medians, exact_quantiles
 from taskloom.sources.tables import small_table
