@@ -3,6 +3,9 @@
 Unusable text gives null, never an error, and no result depends on the session's time zone or locale.
 """
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,7 +42,8 @@ _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 # The years 1678 to 2261. Others are placeholders such as 9999, not readings of a clock.
 _YEAR = r"(2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89])"
 _ISO_TIME = _YEAR + r"-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
-_MONTH_FIRST_TIME = rf"(\d\d)/(\d\d)/{_YEAR} (\d\d:\d\d)"
+_TIME_FIELDS = {"yyyy": _YEAR, **dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), r"(\d\d)")}
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 def _whole(*patterns: str) -> str:
@@ -71,11 +75,38 @@ def parse_delay_flag(text: Column) -> Column:
     )
 
 
+class TimeLayout(NamedTuple):
+    """A way to write a time: a regular expression, and the replacement that turns its match into ISO form."""
+
+    name: str
+    pattern: str
+    iso_form: str
+
+    @classmethod
+    def of(cls, name: str, layout: str) -> "TimeLayout":
+        """A layout such as ``dd.MM.yyyy HH:mm``.
+
+        ``yyyy``, ``MM`` and ``dd`` are required, and ``HH``, ``mm`` and ``ss`` are 0 if absent. ``XXX`` is a zone,
+        which is dropped and not applied. Anything else stands for itself.
+        """
+        parts = re.findall(f"{'|'.join(_TIME_FIELDS)}|XXX|.", layout)
+        fields = [part for part in parts if part in _TIME_FIELDS]
+        if not {"yyyy", "MM", "dd"} <= set(fields):
+            raise ValueError(f"The time layout {layout!r} needs yyyy, MM and dd.")
+        groups = (f"${fields.index(field) + 1}" if field in fields else "00" for field in _TIME_FIELDS)
+        pattern = "".join(_ZONE if part == "XXX" else _TIME_FIELDS.get(part, re.escape(part)) for part in parts)
+        return cls(name, pattern, "{}-{}-{} {}:{}:{}".format(*groups))
+
+    def parse(self, text: Column) -> Column:
+        """The wall-clock time that a text in this layout shows."""
+        pattern = _whole(self.pattern)
+        in_iso_form = text if self.iso_form == "$0" else F.regexp_replace(text, pattern, self.iso_form)
+        return F.when(text.rlike(pattern), in_iso_form).try_cast("timestamp_ntz")
+
+
+STANDARD_LAYOUTS = (TimeLayout("iso", _ISO_TIME, "$0"), TimeLayout.of("month_first", "MM/dd/yyyy HH:mm"))
+
+
 def parse_time(text: Column) -> Column:
     """A wall-clock time written as ``yyyy-MM-dd[ HH:mm[:ss[.ffffff]]]`` or ``MM/dd/yyyy HH:mm``."""
-    month_first = _whole(_MONTH_FIRST_TIME)
-    return (
-        F.when(text.rlike(_whole(_ISO_TIME)), text)
-        .when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2 $4"))
-        .try_cast("timestamp_ntz")
-    )
+    return F.coalesce(*(layout.parse(text) for layout in STANDARD_LAYOUTS))

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.functions.calendar import month_label
+from taskloom.functions.columns import named
 from taskloom.jobs.inputs import prepared_tasks
 from taskloom.operators import distributions, quality, summaries
+from taskloom.operators.correlation import correlations
 from taskloom.operators.features import DERIVED
-from taskloom.parallel import map_concurrently
+from taskloom.operators.history import prepare_history
+from taskloom.parallel import map_concurrently, run_concurrently
 from taskloom.schema import LABEL, NUMERIC_COLUMNS
-from taskloom.sources.csv_files import write_csv
-from taskloom.sources.workspace import output_folder
+from taskloom.sources import uploads
+from taskloom.sources.csv_files import write_csv, write_reports
+from taskloom.sources.tables import read_table
+from taskloom.sources.workspace import frees_scratch, materialize, output_folder, write_table
 
 MEASURES = (*NUMERIC_COLUMNS, "delay_flag", *(name for name in DERIVED if name != "start_day_name"))
 
 # The tables of the operations report, by name, as functions of the prepared tasks.
 OPERATIONS_REPORTS = {
-    "correlation_matrix": partial(distributions.correlations, columns=MEASURES),
+    "correlation_matrix": partial(correlations, columns=MEASURES),
     "actual_time_box_stats": partial(distributions.box_stats, by=["department"], column="actual_time_minutes"),
     "duration_histogram": distributions.duration_bins,
     "estimate_actual_density": distributions.estimate_grid,
@@ -107,7 +112,7 @@ def top_delayed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of numeric task measures."""
-    return distributions.correlations(prepared_tasks(spark, data_dir, *MEASURES))
+    return correlations(prepared_tasks(spark, data_dir, *MEASURES))
 
 
 def estimate_actual_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +153,47 @@ def write_operations_reports(tasks: DataFrame, folder: str) -> dict[str, DataFra
     return dict(map_concurrently(tasks.sparkSession, write, OPERATIONS_REPORTS))
 
 
+@frees_scratch
 def operations_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole operations analysis, write its report tables and return the six headline KPIs."""
     folder = output_folder(spark, output_dir, "operations_report")
     return write_operations_reports(prepared_tasks(spark, data_dir), folder)["kpis"]
+
+
+@frees_scratch
+def analyze_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Go from raw CSV exports with differing headers to the prepared tasks and their operations reports.
+
+    The exports are the uploads in ``task_files``, or else the file or folder at ``csv_path``. A record that several
+    files hold counts once. Writes ``prepared_tasks``, ``analysis``, ``rejected_files``, ``overlong_records`` and
+    ``summary``, whose one row of counts and KPIs is returned.
+    """
+    files = read_table(spark, data_dir, "task_files") if csv_path is None else uploads.files_at(spark, csv_path)
+    folder = output_folder(spark, output_dir, "analyze_csv_exports")
+    records = materialize(uploads.split_uploads(files))
+    tasks = prepare_history(uploads.as_one_log(uploads.loaded_tasks(records))).tasks
+    accepted = F.col("status") == "accepted"
+    intake = named(
+        accepted_files=F.count_if(accepted),
+        rejected_files=F.count_if(~accepted),
+        quarantined_rows=F.coalesce(F.sum("quarantined_rows"), F.lit(0)),
+        loaded_rows=F.coalesce(F.sum("loaded_rows"), F.lit(0)),
+    )
+    tables = {
+        "prepared_tasks": tasks,
+        "rejected_files": uploads.rejected_files(records).join(files.select("file_id", "file_name"), "file_id"),
+        "overlong_records": uploads.overlong_records(records),
+    }
+    loaded, sizes, _, _ = run_concurrently(
+        spark,
+        uploads.upload_ledger(records).agg(*intake).head,
+        summaries.dataset_counts(tasks).head,
+        lambda: write_reports(folder, tables),
+        lambda: write_operations_reports(tasks, f"{folder}/analysis"),
+    )
+    counts = loaded.asDict()
+    counts |= {"repeated_rows": counts.pop("loaded_rows") - sizes.number_of_rows, **sizes.asDict()}
+    columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    return write_table(summaries.operations_kpis(tasks).select(*columns, *summaries.KPI_NAMES), f"{folder}/summary")

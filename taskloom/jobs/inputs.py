@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.operators.history import History, prepare_history
+from taskloom.prediction.frame import DelayPredictor
+from taskloom.prediction.models import DelayModel
 from taskloom.prediction.scorecards import Scorecard, load_scorecards
+from taskloom.schema import SOLE_SITE
+from taskloom.sources.csv_files import read_task_csv
 from taskloom.sources.deliveries import first_deliveries
 from taskloom.sources.requests import parse_requests
 from taskloom.sources.stored_history import load_history
 from taskloom.sources.tables import read_table, table_path
+from taskloom.sources.workspace import matching_paths
 
 # The name of the scorecard in production.
 CURRENT_SCORECARD = "current"
@@ -18,14 +23,25 @@ CURRENT_SCORECARD = "current"
 STORED_HISTORY = "prepared_history"
 
 
+def _log_path(spark: SparkSession, data_dir: str) -> str:
+    if str(data_dir).lower().endswith(".csv"):
+        return str(data_dir)
+    table, export = table_path(data_dir, "task_log"), f"{data_dir}/task_log.csv"
+    return export if not matching_paths(spark, table) and matching_paths(spark, export) else table
+
+
 def task_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw task history."""
-    return read_table(spark, data_dir, "task_log")
+    """The raw history: the folder's ``task_log.parquet`` or ``task_log.csv``, or a CSV export given in its place."""
+    if (path := _log_path(spark, data_dir)) == table_path(data_dir, "task_log"):
+        return read_table(spark, data_dir, "task_log")
+    export = read_task_csv(spark, path)
+    stated = F.col("site_id").try_cast("bigint") if "site_id" in map(str.lower, export.columns) else F.lit(None)
+    return export.withColumn("site_id", F.coalesce(stated, F.lit(SOLE_SITE).cast("bigint")))
 
 
 def prepared_history(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> History:
     """The stored history if it is up to date, or else the task log, prepared now for the named columns."""
-    stored = load_history(spark, table_path(data_dir, "task_log"), f"{data_dir}/{STORED_HISTORY}", columns)
+    stored = load_history(spark, _log_path(spark, data_dir), f"{data_dir}/{STORED_HISTORY}", columns)
     return stored or prepare_history(task_log(spark, data_dir), columns)
 
 
@@ -48,3 +64,8 @@ def current_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
     """The scoring rule in production. Without terms it gives every task one half."""
     terms = read_table(spark, data_dir, "scorecards").where(F.col("model_name") == CURRENT_SCORECARD)
     return load_scorecards(terms).get(CURRENT_SCORECARD, Scorecard(()))
+
+
+def delay_predictor(spark: SparkSession, data_dir: str, model_path: str | None) -> DelayPredictor:
+    """The model saved at ``model_path``, or without a path the scoring rule in production."""
+    return current_scorecard(spark, data_dir) if model_path is None else DelayModel.load(spark, model_path)

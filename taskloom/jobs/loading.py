@@ -1,15 +1,21 @@
 """Jobs that load, check and clean task records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from taskloom.functions.parsing import TimeLayout
 from taskloom.jobs.inputs import STORED_HISTORY, prepared_tasks, score_requests, task_log
-from taskloom.operators import cleaning, quality
+from taskloom.operators import cleaning, quality, time_layouts
 from taskloom.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TIME_COLUMNS
 from taskloom.sources import uploads
 from taskloom.sources.csv_files import write_csv, write_reports
 from taskloom.sources.stored_history import store_history
 from taskloom.sources.tables import read_table, table_path
-from taskloom.sources.workspace import materialize, output_folder, write_table
+from taskloom.sources.workspace import frees_scratch, materialize, output_folder, write_table
+
+# The layouts that sites are known to use besides the two standard ones.
+FURTHER_LAYOUTS = (TimeLayout.of("day_first", "dd/MM/yyyy HH:mm"), TimeLayout.of("zoned", "yyyy-MM-ddTHH:mm:ssXXX"))
 
 
 def validate_task_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +24,7 @@ def validate_task_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("file_id", "status", "missing_columns", "extra_columns", "record_count", "overlong_count")
 
 
+@frees_scratch
 def ingest_task_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load uploads with differing headers into one raw task table.
 
@@ -85,6 +92,24 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_times(records.select("site_id", "task_id", *TIME_COLUMNS))
 
 
+@frees_scratch
+def parse_custom_time_layouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layouts: Sequence[TimeLayout] = FURTHER_LAYOUTS
+) -> DataFrame:
+    """Read the times in further layouts too, and show per site which layouts occur and what stays unreadable.
+
+    Writes ``prepared_tasks`` with the times so read, ``unreadable_times`` and ``layout_usage``.
+    """
+    read = materialize(time_layouts.read_times(task_log(spark, data_dir), layouts))
+    tables = {
+        "layout_usage": time_layouts.layout_usage(read),
+        "unreadable_times": time_layouts.unreadable_times(read),
+        "prepared_tasks": time_layouts.prepare_with_times(read),
+    }
+    folder = output_folder(spark, output_dir, "parse_custom_time_layouts")
+    return write_reports(folder, tables, write_table)["layout_usage"]
+
+
 def clean_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw task log into a typed table without repeated rows or gaps."""
     return cleaning.clean_history(task_log(spark, data_dir))
@@ -96,6 +121,7 @@ def repeated_task_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ambiguous_task_ids(prepared_tasks(spark, data_dir, *columns))
 
 
+@frees_scratch
 def prepare_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the task log, add the derived features and store the result as CSV in ``prepared_tasks``."""
     folder = output_folder(spark, output_dir, "prepare_tasks")

@@ -38,3 +38,6 @@ ON_TIME, DELAYED = "On Time", "Delayed"
 
 # Optional column with a hash that identifies a distinct raw record, whatever the row order.
 ROW_KEY = "_row_key"
+
+# The site of the records in an export that names none.
+SOLE_SITE = 1

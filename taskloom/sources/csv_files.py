@@ -3,10 +3,13 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from taskloom.operators.cleaning import blank_missing_markers, conformed_names
 from taskloom.parallel import map_concurrently
-from taskloom.sources.workspace import matching_paths
+from taskloom.sources.uploads import split_fields
+from taskloom.sources.workspace import matching_paths, materialize
 
 # RFC 4180 with nothing trimmed, so that padding, quotes, line breaks and microseconds survive.
 _DIALECT = {
@@ -17,28 +20,54 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# A line whose quoted fields all end on it.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# The text of a record that has more or fewer fields than the header.
+_UNEVEN = "_uneven_record"
 
 
-def read_task_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the files, which are scanned in parallel, ends inside a quoted field."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(_CLOSED_LINE)).isEmpty()
+
+
+def read_task_csv(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read a task export, or a folder of exports with one header, as text columns.
 
-    Headers are matched to the task columns and missing markers become null. Spark cannot split
-    a file whose quoted fields may hold line breaks; pass ``multi_line=False`` for large files
-    that have none.
+    Headers are matched to the task columns, missing markers become null and short records are padded. A large file
+    is split over many tasks, unless some quoted field holds a line break. Records with more fields than the header
+    are written to ``quarantine_path`` and left out.
 
-    Raises ``FileNotFoundError`` for a missing path and ``ValueError`` for a bad header.
+    Raises ``FileNotFoundError`` for a missing path, and ``ValueError`` for a bad header or for overlong records
+    without a quarantine.
     """
-    if not matching_paths(spark, str(path)):
+    path = str(path)
+    if not matching_paths(spark, path):
         raise FileNotFoundError(f"No task export at {path}")
+    multi_line = _has_quoted_line_breaks(spark, path)
 
-    def reader(**options: bool) -> DataFrameReader:
+    def reader(**options: object) -> DataFrameReader:
         return spark.read.options(**{**_DIALECT, "multiLine": multi_line, **options})
 
     # Spark renames repeated headers, so the header is checked as a record.
-    header = reader(header=False).csv(str(path)).head() or ()
-    names = conformed_names([name or f"unnamed_{index}" for index, name in enumerate(header)])
+    header = reader(header=False).csv(path).head() or ()
+    headers = [name or f"unnamed_{index}" for index, name in enumerate(header)]
+    names = conformed_names(headers)
+    schema = StructType([StructField(name, StringType()) for name in (*headers, _UNEVEN)])
     # Unless a column is unnamed, Spark can verify that every file has that same header.
-    return blank_missing_markers(reader(enforceSchema=not all(header)).csv(str(path)).toDF(*names))
+    parsed = reader(enforceSchema=not all(header), columnNameOfCorruptRecord=_UNEVEN).csv(path, schema)
+    # Spark counts a record's fields only if all are read, so they are read once and stored.
+    records = materialize(parsed.toDF(*names, _UNEVEN))
+
+    is_overlong = F.isnotnull(_UNEVEN) & (F.size(split_fields(F.btrim(F.col(_UNEVEN), F.lit("\r\n")))) > len(names))
+    overlong = records.where(is_overlong).select(F.col(_UNEVEN).alias("record"))
+    if quarantine_path is not None:
+        write_csv(overlong, str(quarantine_path))
+    elif first := overlong.head():
+        raise ValueError(f"{overlong.count()} records have more fields than the header, such as: {first.record:.200}")
+    return blank_missing_markers(records.where(~is_overlong).drop(_UNEVEN))
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:

@@ -4,14 +4,15 @@ Spark's CSV reader needs files with a common header, so uploads are split by reg
 inside the JVM. Their quantifiers are possessive: they neither backtrack nor recurse on long fields.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskloom.functions.columns import named
 from taskloom.functions.parsing import null_if_missing, parse_number, trimmed
 from taskloom.operators.cleaning import blank_missing_markers
 from taskloom.parallel import spread
-from taskloom.schema import TASK_COLUMNS
+from taskloom.schema import SOLE_SITE, TASK_COLUMNS
+from taskloom.sources.workspace import matching_paths
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -21,7 +22,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 RECORDS_PER_PIECE = 1000
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
 
@@ -52,7 +53,7 @@ def _with_header_verdict(files: DataFrame) -> DataFrame:
         folded = F.translate(F.lower(plain), " ", "_")
         return F.when(F.array_contains(required, folded), folded).otherwise(plain)
 
-    names = F.coalesce(F.transform(_fields(F.get("lines", 0)), conformed), F.array())
+    names = F.coalesce(F.transform(split_fields(F.get("lines", 0)), conformed), F.array())
     placed_names = F.transform("names", lambda name, position: F.struct(*named(label=name, position=position)))
     missing = F.array_except(required, "names")
     status = (
@@ -71,6 +72,18 @@ def _with_header_verdict(files: DataFrame) -> DataFrame:
     return files.withColumn("names", names).withColumns(verdict).drop("names")
 
 
+def files_at(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or the files of a folder, as uploads of one site. Raises ``FileNotFoundError`` for a missing path.
+
+    Each file becomes one row; ``read_task_csv`` is the reader for exports too large for that.
+    """
+    if not matching_paths(spark, str(path)):
+        raise FileNotFoundError(f"No task export at {path}")
+    name, site = F.col("_metadata.file_path"), F.lit(SOLE_SITE).cast("bigint")
+    columns = named(file_id=F.xxhash64(name), site_id=site, file_name=name, csv_text=F.col("value"))
+    return spark.read.text(str(path), wholetext=True).select(*columns)
+
+
 def split_uploads(files: DataFrame) -> DataFrame:
     """Judge each file's header and split the file into records.
 
@@ -86,7 +99,8 @@ def split_uploads(files: DataFrame) -> DataFrame:
     return (
         spread(pieces, "file_id", "first_line")
         .select("*", F.posexplode_outer("lines").alias("step", "record"))
-        .withColumns({"record_number": F.col("first_line") + F.col("step") - 1, "fields": _fields(F.col("record"))})
+        .withColumn("record_number", F.col("first_line") + F.col("step") - 1)
+        .withColumn("fields", split_fields(F.col("record")))
         .withColumn("overlong", F.col("record").isNotNull() & (F.size("fields") > F.col("width")))
         .drop("lines", "first_line", "step", "width")
     )
@@ -127,6 +141,15 @@ def loaded_tasks(records: DataFrame) -> DataFrame:
     return blank_missing_markers(rows)
 
 
+def as_one_log(loaded: DataFrame) -> DataFrame:
+    """``loaded_tasks`` as a raw log, in which a record is the same whichever file and column order it came in.
+
+    ``extra_values`` becomes a JSON object of the stated values, ordered by name.
+    """
+    stated = F.array_sort(F.filter(F.map_entries("extra_values"), lambda entry: entry["value"].isNotNull()))
+    return loaded.drop("file_id").withColumn("extra_values", F.to_json(F.map_from_entries(stated)))
+
+
 def overlong_records(records: DataFrame) -> DataFrame:
     """The accepted files' records that have more fields than their header, as they were written."""
     return records.where("status = 'accepted' AND overlong").select("file_id", "site_id", "record_number", "record")

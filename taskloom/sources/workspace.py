@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def frees_scratch[Job: Callable](job: Job) -> Job:
+    """Run a job of ``(spark, ...)`` in a ``scratch_scope``. It must return only what it has written elsewhere."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``, mark it complete with ``_SUCCESS`` and return it as read back."""
     table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")

@@ -5,12 +5,13 @@ from itertools import product
 
 import pytest
 
+from taskloom.jobs import analysis, analysis_sql
 from taskloom.jobs.inputs import task_log
 from taskloom.operators.cleaning import blank_missing_markers
 from taskloom.schema import TASK_COLUMNS
 from taskloom.sources.csv_files import read_task_csv, write_csv
 from taskloom.sources.tables import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql, session_settings
 
 HEADER = ",".join(name.title().replace("_", " ") for name in TASK_COLUMNS)
 
@@ -38,13 +39,42 @@ def test_an_exported_log_reads_back_as_the_same_records(spark, awkward_tables, t
     assert_same_rows(read_task_csv(spark, tmp_path / "export"), as_text)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_spreadsheet_export_is_read(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_overlong_records_are_refused_or_quarantined(spark, tmp_path, gap):
+    sound = 'W1,"Setup,%sphase 1",T1,Intake,Routine,Billing,E1,,,60,90,Yes,Self,4,180' % gap
+    overlong = [sound.replace("180", "1,250"), "W2,Setup, phase 2,T2,Intake,Routine,Billing,E1,,,60,90,Yes,Self,4,"]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, overlong[0], sound, "W3,short", overlong[1], ""]))
+    with pytest.raises(ValueError, match="2 records have more fields"):
+        read_task_csv(spark, tmp_path / "export.csv")
+    kept = read_task_csv(spark, tmp_path / "export.csv", tmp_path / "quarantine").select("workflow_id", "cost_per_task")
+    assert sorted(kept.collect()) == [("W1", "180"), ("W3", None)]
+    quarantined = spark.read.csv(str(tmp_path / "quarantine"), header=True, multiLine=True, escape='"')
+    assert sorted(row.record.strip() for row in quarantined.collect()) == overlong
+
+
+def test_a_large_export_is_split_unless_any_field_holds_a_line_break(spark, tmp_path):
+    records = [HEADER, *(f'W{n},"a, ""b""",5" disk' for n in range(20_000))]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        for name, last, is_split in (("plain.csv", "W,end", True), ("broken.csv", 'W,"the\nend"', False)):
+            (tmp_path / name).write_text("\n".join([*records, last]))
+            read = read_task_csv(spark, tmp_path / name)
+            assert (read.count(), len(read.inputFiles()) > 1) == (20_001, is_split)
+
+
+def test_a_single_job_runs_on_an_export(spark, awkward_tables, tmp_path):
+    write_csv(task_log(spark, awkward_tables), str(tmp_path / "task_log.csv"))
+    expected = run_sql(awkward_tables, analysis_sql.DEPARTMENT_SUMMARY)
+    for source in (tmp_path, tmp_path / "task_log.csv"):
+        assert_same_rows(analysis.department_summary(spark, source), expected)
+
+
+@pytest.mark.parametrize("gap", [" ", "\r\n"])
+def test_a_spreadsheet_export_is_read(spark, tmp_path, gap):
     path = tmp_path / "export.csv"
-    path.write_bytes(f'\ufeff{HEADER}, Note ,\r\nW1,"Returns, ""fast""",N/A\r\n\r\n'.encode())
-    (row,) = read_task_csv(spark, path, multi_line).collect()
+    path.write_bytes(f'\ufeff{HEADER}, Note ,\r\nW1,"Returns,{gap}""fast""",N/A\r\n\r\n'.encode())
+    (row,) = read_task_csv(spark, path).collect()
     expected = dict.fromkeys((*TASK_COLUMNS, "Note", "unnamed_16"))
-    assert row.asDict() == expected | {"workflow_id": "W1", "process_name": 'Returns, "fast"'}
+    assert row.asDict() == expected | {"workflow_id": "W1", "process_name": f'Returns,{gap[-1]}"fast"'}
 
 
 def test_unusable_exports_are_refused(spark, tmp_path):
