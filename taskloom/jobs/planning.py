@@ -1,16 +1,19 @@
-"""Jobs that profile employees, pose the reassignment study and judge planners' drafts."""
+"""Jobs that profile employees, pose the reassignment study and judge planners' drafts.
+
+Delay risks come from the scorecard in production, or from the saved model at ``model_path`` if one is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskloom.jobs.inputs import current_scorecard, prepared_tasks
+from taskloom.jobs.inputs import delay_predictor, prepared_tasks
 from taskloom.plans import comparison, drafts, pricing, workforce
 from taskloom.plans.rules import PlanningRules
 from taskloom.plans.selection import STUDY_INPUTS, Selection, latest_tasks
 from taskloom.plans.study import Study
 from taskloom.sources.csv_files import write_reports
 from taskloom.sources.tables import read_table
-from taskloom.sources.workspace import materialize, output_folder
+from taskloom.sources.workspace import frees_scratch, materialize, output_folder
 
 _PROFILE_COLUMNS = (
     "assigned_employee_id",
@@ -67,7 +70,7 @@ def candidate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     history = prepared_tasks(spark, data_dir, *STUDY_INPUTS)
     selection = Selection.from_history(history)
     rates = workforce.typical_cost_rates(selection.profiles, history)
-    return workforce.with_cost_rates(selection.ranked_candidates().join(rates, "site_id")).select(
+    return workforce.with_cost_rates(selection.ranked_candidates().join(rates, "site_id", "left")).select(
         "site_id",
         "assigned_employee_id",
         "pool_position",
@@ -92,9 +95,9 @@ def compatible_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.pairs().select(*_PAIR_COLUMNS, "compatibility_enforced")
 
 
-def pair_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_risk(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predict each recent task's delay risk under each candidate, adjusted for their record, load and department."""
-    pairs = pricing.with_risk(site_study(spark, data_dir).pairs(), current_scorecard(spark, data_dir))
+    pairs = pricing.with_risk(site_study(spark, data_dir).pairs(), delay_predictor(spark, data_dir, model_path))
     return pairs.select(*_PAIR_KEY, pricing.COST, "base_predicted_delay_risk", pricing.RISK)
 
 
@@ -109,9 +112,9 @@ def planning_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_study(spark, data_dir).targets.drop("base_capacity_minutes", "load_scale", "compatibility_enforced")
 
 
-def plan_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_lower_bound(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Tell before any search how good each site's assignment can at best be, and whether some task fits nobody."""
-    return comparison.objective_bounds(site_study(spark, data_dir), current_scorecard(spark, data_dir))
+    return comparison.objective_bounds(site_study(spark, data_dir), delay_predictor(spark, data_dir, model_path))
 
 
 def plan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +128,10 @@ def _drafted(spark: SparkSession, data_dir: str) -> tuple[Study, DataFrame]:
     return study, study.chosen_pairs(drafts.drafted_changes(study, read_table(spark, data_dir, "draft_assignments")))
 
 
-def _assessed(spark: SparkSession, data_dir: str) -> tuple[Study, DataFrame]:
+def _assessed(spark: SparkSession, data_dir: str, model_path: str | None) -> tuple[Study, DataFrame]:
     """The study, and its original and drafted assignments with their risks and costs."""
     study, pairs = _drafted(spark, data_dir)
-    return study, comparison.assess(pairs, current_scorecard(spark, data_dir))
+    return study, comparison.assess(pairs, delay_predictor(spark, data_dir, model_path))
 
 
 def _workloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,30 +140,30 @@ def _workloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.employee_loads(study, comparison.assess(pairs))
 
 
-def scenario_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_assignments(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Show each recent task's employee, minutes, risk and cost under the original and the drafted assignment."""
-    return _assessed(spark, data_dir)[1]
+    return _assessed(spark, data_dir, model_path)[1]
 
 
-def scenario_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_totals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Total the risk and cost of the original and drafted assignments over the whole organisation."""
-    return comparison.organisation_totals(scenario_assignments(spark, data_dir))
+    return comparison.organisation_totals(scenario_assignments(spark, data_dir, model_path))
 
 
-def reassignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassignment_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Show for each recent task who had it, who gets it in the draft, and how its risk and cost change."""
-    return comparison.reassignments(*_assessed(spark, data_dir))
+    return comparison.reassignments(*_assessed(spark, data_dir, model_path))
 
 
-def plan_objective(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_objective(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score each site's original and drafted assignment on the weighted goal of risk, cost and balance."""
-    objectives = comparison.plan_objectives(comparison.employee_loads(*_assessed(spark, data_dir)))
+    objectives = comparison.plan_objectives(comparison.employee_loads(*_assessed(spark, data_dir, model_path)))
     return objectives.select("site_id", "scenario", "risk_term", "cost_term", "balance_term", "objective", "feasible")
 
 
-def scenario_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Summarise load, risk, cost and overload for each site's original and drafted assignment."""
-    return comparison.plan_metrics(comparison.employee_loads(*_assessed(spark, data_dir)))
+    return comparison.plan_metrics(comparison.employee_loads(*_assessed(spark, data_dir, model_path)))
 
 
 def employee_workload_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +181,12 @@ def workload_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.workload_spread(_workloads(spark, data_dir))
 
 
-def before_vs_after(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def before_vs_after(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Evaluate every site's draft against the original on workload, risk and cost, and write the comparison."""
-    study, assessed = _assessed(spark, data_dir)
+    study, assessed = _assessed(spark, data_dir, model_path)
     assignments = materialize(assessed)
     reports = comparison.comparison_reports(assignments, materialize(comparison.employee_loads(study, assignments)))
     return write_reports(output_folder(spark, output_dir, "before_vs_after"), reports)["before_vs_after"]

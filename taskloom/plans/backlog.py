@@ -1,11 +1,16 @@
 """Assigning a whole backlog across each site's whole workforce, however large the site.
 
-Pairing every task with every employee would grow quadratically. Instead a site is dealt into cells
+Pairing every task with every employee would grow quadratically. Instead a *team* is dealt into cells
 like cards: tasks from the longest, employees from the one with most room, so that every cell is
-a small likeness of the site. Cells are priced and searched in parallel. What they leave over is
-dealt again to those who still have room, until no waiting task fits anybody at its site.
+a small likeness of the team. Cells are priced and searched in parallel.
+
+1. A site that fits one cell is one team. In a larger site each department is a team.
+2. What is left over is dealt again across the site, until no waiting task fits anybody there.
+3. In the larger sites, employees are dealt at random into new cells together with their tasks, and
+   every cell is replanned. This is repeated for as long as it lowers the site's objective noticeably.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,28 +21,35 @@ from taskloom.functions.arithmetic import finite
 from taskloom.functions.columns import named
 from taskloom.operators.features import derive_features
 from taskloom.operators.joins import Lookup
-from taskloom.operators.ordering import rank_rows
-from taskloom.operators.quantiles import exact_quantiles
+from taskloom.operators.ordering import rank_rows, running_total
 from taskloom.parallel import map_concurrently, run_concurrently, spread
 from taskloom.plans import pricing
 from taskloom.plans.comparison import with_objective
 from taskloom.plans.rules import PlanningRules, Weights
-from taskloom.plans.search import SLACK, choose_pairs
+from taskloom.plans.search import SLACK, placed_pairs, search_units
 from taskloom.prediction.frame import DelayPredictor
 from taskloom.schema import START_FEATURES, TEXT_FEATURES
 from taskloom.sources.workspace import materialize
 
 # A cell's search ends at its first vain attempt. Further ones take far longer than they are worth.
 CELL_PATIENCE = 1
+# A site is replanned in new cells until that gains less than this share of its objective.
+WORTHWHILE_PASS = 0.005
 
 _MINUTES = "estimated_time_minutes"
 _TASK = ["site_id", "task_id"]
-_CELL = ["site_id", "cell"]
+_EMPLOYEE = ["site_id", "employee_id"]
+_TEAM = ["site_id", "team"]
+_CELL = [*_TEAM, "cell"]
+_PLACEMENT = [*_TASK, "employee_id", "predicted_delay_risk", "estimated_cost", "assigned_minutes"]
 PLACEMENT_SCHEMA = (
     "site_id BIGINT, task_id STRING, employee_id STRING, "
     "predicted_delay_risk DOUBLE, estimated_cost DOUBLE, assigned_minutes DOUBLE"
 )
 
+# Prices and searches the pairs within cells; the flag says whether each cell must be placed whole.
+_Search = Callable[[DataFrame, bool], DataFrame]
+
 
 @dataclass(frozen=True)
 class CellSize:
@@ -53,53 +65,85 @@ def queued_tasks(open_tasks: DataFrame, typical_minutes: float) -> DataFrame:
     return derive_features(open_tasks, START_FEATURES).select(*_TASK, *TEXT_FEATURES, minutes, *START_FEATURES)
 
 
+def count_minutes(tasks: DataFrame) -> DataFrame:
+    """How many ``tasks`` of each length every site has, which is all that its targets need to know of them."""
+    return tasks.groupBy("site_id", _MINUTES).agg(F.count("*").alias("tasks"))
+
+
+def _demand(counts: DataFrame) -> DataFrame:
+    """The columns of ``pricing.demand`` and the ``median`` minutes per site, from ``count_minutes``."""
+    minutes, tasks = F.col(_MINUTES), F.col("tasks")
+    figures = named(
+        task_count=F.sum(tasks),
+        total_task_minutes=F.sum(minutes * tasks),
+        shortest=F.min(minutes),
+        longest=F.max(minutes),
+    )
+    sites = Lookup(counts.groupBy("site_id").agg(*figures), ["site_id"])
+    beyond_half = 2 * F.col("so_far") - F.col("task_count")
+    lower, upper = F.min(F.when(beyond_half >= 0, minutes)), F.min(F.when(beyond_half > 0, minutes))
+    ordered = sites.attach_to(running_total(counts, ["site_id"], [_MINUTES], tasks, "so_far"))
+    return ordered.groupBy(sites.table.columns).agg((lower / 2 + upper / 2).alias("median"))
+
+
 def staff_for(tasks: DataFrame, workforce: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
     """All employees of the sites that have tasks, with the targets and capacities for those tasks.
 
     ``room``, ``slots`` and ``surplus`` are the minutes and tasks they can still take and their load
     above the target; ``after_placing`` keeps them current.
     """
+    return staff_for_counts(count_minutes(tasks), workforce, rules)
+
+
+def staff_for_counts(counts: DataFrame, workforce: DataFrame, rules: PlanningRules = PlanningRules()) -> DataFrame:
+    """``staff_for`` the tasks that ``count_minutes`` has counted."""
     candidates = pricing.as_candidates(workforce)
-    demand = tasks.groupBy("site_id").agg(*pricing.demand())
     supply = candidates.groupBy("site_id").agg(*pricing.supply())
-    medians = exact_quantiles(tasks.select("site_id", F.col(_MINUTES).alias("value")), ["site_id"], {"median": 0.5})
-    sites = pricing.with_targets(demand.join(supply, "site_id").join(medians, "site_id"), rules.tasks_per_employee)
+    sites = pricing.with_targets(_demand(counts).join(supply, "site_id"), rules.tasks_per_employee)
     targets = Lookup(sites.select("site_id", *pricing.TARGET_COLUMNS), ["site_id"])
     return pricing.with_headroom(pricing.with_capacity(targets.attach_to(candidates)))
 
 
+def loads_of(placements: DataFrame) -> DataFrame:
+    """The ``minutes`` and the number of tasks ``held`` by every employee who has any."""
+    return placements.groupBy(_EMPLOYEE).agg(*named(minutes=F.sum("assigned_minutes"), held=F.count("*")))
+
+
 def after_placing(staff: DataFrame, placements: DataFrame) -> DataFrame:
     """The staff with their room, slots and surplus once they hold the placed tasks."""
-    employee = ["site_id", "employee_id"]
-    given = placements.groupBy(employee).agg(F.sum("assigned_minutes").alias("minutes"), F.count("*").alias("held"))
+    return with_loads(staff, loads_of(placements))
+
+
+def with_loads(staff: DataFrame, loads: DataFrame) -> DataFrame:
+    """The staff with their room, slots and surplus once they carry ``loads_of`` some placements."""
     minutes = F.coalesce("minutes", F.lit(0.0))
     headroom = {
         "room": F.greatest(F.col("room") - minutes, F.lit(0.0)),
         "slots": F.col("slots") - F.coalesce("held", F.lit(0)),
         "surplus": F.col("surplus") + minutes,
     }
-    return staff.join(given, employee, "left").withColumns(headroom).drop("minutes", "held")
+    return staff.join(loads, _EMPLOYEE, "left").withColumns(headroom).drop("minutes", "held")
 
 
 def _layout(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool) -> DataFrame:
-    """Per site, the number of ``cells`` and of ``seats``, the cells that each employee takes part in.
+    """Per team, the number of ``cells`` and of ``seats``, the cells that each employee takes part in.
 
     There are several seats only where employees are too few to go around. ``fit_longest`` keeps the
     roomiest employee's seats large enough for the longest task.
     """
-    demand = tasks.groupBy("site_id").agg(F.count("*").alias("task_count"), F.max(_MINUTES).alias("longest"))
-    supply = staff.groupBy("site_id").agg(F.count("*").alias("head_count"), F.max("room").alias("most_room"))
+    demand = tasks.groupBy(_TEAM).agg(F.count("*").alias("task_count"), F.max(_MINUTES).alias("longest"))
+    supply = staff.groupBy(_TEAM).agg(F.count("*").alias("head_count"), F.max("room").alias("most_room"))
     cells = F.ceil(F.greatest(F.col("task_count") / size.tasks, F.col("head_count") / size.employees))
     seats = F.least(F.ceil(cells * (size.employees // 2) / F.col("head_count")), cells)
     if fit_longest:
         # The extra thousandth keeps rounding from leaving a seat just too small.
         seat_minutes = 1.001 * F.col("longest")
         seats = F.least(seats, F.when(seat_minutes > 0, F.floor(F.col("most_room") / seat_minutes)))
-    return demand.join(supply, "site_id").select("site_id", *named(cells=cells, seats=F.greatest(seats, F.lit(1))))
+    return demand.join(supply, _TEAM).select(*_TEAM, *named(cells=cells, seats=F.greatest(seats, F.lit(1))))
 
 
 def _seated(staff: DataFrame) -> DataFrame:
-    """One row per seat of employees with a ``position`` and their site's layout, with the seat's ``cell``.
+    """One row per seat of employees with a ``position`` and their team's layout, with the seat's ``cell``.
 
     An employee's slots, room and surplus are divided between their seats, so no choice in one
     cell can break their limits. Turning the seats by position spreads the larger first ones over all cells.
@@ -116,23 +160,57 @@ def _seated(staff: DataFrame) -> DataFrame:
     return each_seat.withColumns(share).drop("position", "cells", "seats", "seat")
 
 
+def _as_one_team(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("team", F.lit(""))
+
+
+def _pairs_in_cells(tasks: DataFrame, seats: DataFrame) -> DataFrame:
+    # Joining without a broadcast leaves the pairs partitioned by cell, ready for the search.
+    return spread(tasks, *_CELL).join(spread(seats, *_CELL).hint("merge"), _CELL)
+
+
 def _deal(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool) -> DataFrame:
     """The pairs within cells.
 
-    A site's longest task meets its roomiest employee in the first cell. So with ``fit_longest``, at
+    A team's longest task meets its roomiest employee in the first cell. So with ``fit_longest``, at
     least one task gets placed wherever that task fits anybody.
     """
     layout, tasks_in_order, staff_in_order = run_concurrently(
         tasks.sparkSession,
-        lambda: Lookup(_layout(tasks, staff, size, fit_longest), ["site_id"]),
-        lambda: rank_rows(tasks, ["site_id"], [F.desc(_MINUTES), "task_id"]),
-        lambda: rank_rows(staff, ["site_id"], [F.desc("room"), "surplus", "employee_id"]),
+        lambda: Lookup(_layout(tasks, staff, size, fit_longest), _TEAM),
+        lambda: rank_rows(tasks, _TEAM, [F.desc(_MINUTES), "task_id"]),
+        lambda: rank_rows(staff, _TEAM, [F.desc("room"), "surplus", "employee_id"]),
     )
     cell = (F.col("position") - 1) % F.col("cells")
     dealt = layout.attach_to(tasks_in_order).select(*tasks.columns, cell.alias("cell"))
-    seated = _seated(layout.attach_to(staff_in_order))
-    # Joining without a broadcast leaves the pairs partitioned by cell, ready for the search.
-    return spread(dealt, *_CELL).join(spread(seated, *_CELL).hint("merge"), _CELL)
+    return _pairs_in_cells(dealt, _seated(layout.attach_to(staff_in_order)))
+
+
+def _deal_again(tasks: DataFrame, staff: DataFrame, placements: DataFrame, size: CellSize, seed: int) -> DataFrame:
+    """The pairs within new cells, in which each task ``is_original`` with a seat of the employee who holds it.
+
+    A seat gets its tasks back on top of an even share of the employee's free room, free slots and surplus. The seats'
+    imbalances then add up to the employee's, and later to no less, so whatever a cell gains the site gains too.
+    """
+    held = _as_one_team(tasks.join(placements.select(*_TASK, "employee_id"), _TASK))
+    staff = _as_one_team(after_placing(staff, placements))
+    layout = Lookup(_layout(held, staff, size, fit_longest=False), _TEAM)
+    held = layout.attach_to(held).withColumn("seat", F.pmod(F.xxhash64("task_id", F.lit(seed)), "seats"))
+    own = held.groupBy(*_EMPLOYEE, "seat").agg(*named(own_minutes=F.sum(_MINUTES), own_tasks=F.count("*")))
+
+    shuffled = rank_rows(layout.attach_to(staff), _TEAM, [F.xxhash64("employee_id", F.lit(seed)), "employee_id"])
+    seat, seats, minutes = F.col("seat"), F.col("seats"), F.coalesce("own_minutes", F.lit(0.0))
+    share = {
+        "cell": ((F.col("position") - 1) * seats + seat) % F.col("cells"),
+        "room": F.col("room") / seats + minutes,
+        "surplus": F.col("surplus") / seats - minutes,
+        "slots": F.ceil((F.col("slots") - seat) / seats) + F.coalesce("own_tasks", F.lit(0)),
+    }
+    each_seat = shuffled.withColumn("seat", F.explode(F.sequence(F.lit(0), seats - 1)))
+    seated = materialize(each_seat.join(own, [*_EMPLOYEE, "seat"], "left").withColumns(share))
+    dealt = held.join(seated.select(*_EMPLOYEE, "seat", "cell"), [*_EMPLOYEE, "seat"])
+    pairs = _pairs_in_cells(dealt.select(*tasks.columns, "team", "cell", F.col("employee_id").alias("holder")), seated)
+    return pairs.withColumn("is_original", F.col("employee_id") == F.col("holder"))
 
 
 def _open_sites(waiting: DataFrame, free: DataFrame) -> DataFrame:
@@ -142,25 +220,18 @@ def _open_sites(waiting: DataFrame, free: DataFrame) -> DataFrame:
     return shortest.join(most_room, "site_id").where(F.col("shortest") <= F.col("most_room") + SLACK)
 
 
-def place_backlog(
-    tasks: DataFrame,
-    staff: DataFrame,
-    predictor: DelayPredictor,
-    weights: Weights = Weights(),
-    size: CellSize = CellSize(),
-) -> DataFrame:
-    """*Placements*: the employee, minutes, risk and cost of every task for which somebody has room.
+def _place(tasks: DataFrame, staff: DataFrame, large_sites: Lookup, search: _Search, size: CellSize) -> DataFrame:
+    """Placements that leave out only tasks for which nobody has room. Later passes see only the sites still open."""
 
-    Each pass is stored, and later passes see only the sites that still have something to gain.
-    """
-    prices = {"price": pricing.pair_price(weights), "balance_price": pricing.balance_price(weights)}
-    waiting = fitting = tasks
-    free = able = materialize(staff.where("slots > 0"))
-    passes = []
+    def in_teams(rows: DataFrame, department: str) -> DataFrame:
+        team = F.when(F.col("is_large"), F.col(department)).otherwise("")
+        return large_sites.attach_to(rows, "left").withColumn("team", team).drop("is_large").dropna(subset="team")
+
+    waiting, free, passes = tasks, staff, []
+    fitting, able = in_teams(tasks, "department"), in_teams(staff, "primary_department")
     while True:
-        pairs = pricing.with_risk(pricing.with_cost(_deal(fitting, able, size, fit_longest=bool(passes))), predictor)
-        picks = choose_pairs(pairs.withColumns(prices), _CELL, whole_units=False, patience=CELL_PATIENCE)
-        placed = materialize(picks.drop("cell"))
+        searched = search(_deal(fitting, able, size, fit_longest=bool(passes)), False)
+        placed = materialize(placed_pairs(searched).select(_PLACEMENT))
         passes.append(placed)
 
         left_over = (waiting.join(placed, _TASK, "left_anti"), after_placing(free, placed).where("slots > 0"))
@@ -168,11 +239,46 @@ def place_backlog(
         if sites.table.isEmpty():
             return reduce(DataFrame.unionByName, passes)
         waiting, free = map_concurrently(tasks.sparkSession, lambda rows: materialize(sites.attach_to(rows)), left_over)
-        fitting = waiting.where(F.col(_MINUTES) <= F.col("most_room") + SLACK)
-        able = free.where(F.col("shortest") <= F.col("room") + SLACK)
+        fitting = _as_one_team(waiting.where(F.col(_MINUTES) <= F.col("most_room") + SLACK))
+        able = _as_one_team(free.where(F.col("shortest") <= F.col("room") + SLACK))
         waiting, free, fitting, able = (rows.drop("shortest", "most_room") for rows in (waiting, free, fitting, able))
 
 
+def _improve(
+    tasks: DataFrame, staff: DataFrame, placements: DataFrame, sites: Lookup, search: _Search, size: CellSize
+) -> DataFrame:
+    """Replan the given sites in ever new cells. A site drops out with the first pass that gains it little."""
+    settled = []
+    while not sites.table.isEmpty():
+        settled.append(sites.attach_to(placements, "left_anti"))
+        pairs = _deal_again(tasks, staff, sites.attach_to(placements, "left_semi"), size, seed=len(settled))
+        searched = materialize(search(pairs, True))
+        net_gain = F.sum("gain") - WORTHWHILE_PASS * F.abs(F.sum("objective"))
+        gains = searched.groupBy("site_id").agg(net_gain.alias("net"))
+        placements, sites = searched.select(_PLACEMENT), Lookup(gains.where(F.col("net") > SLACK), ["site_id"])
+    return reduce(DataFrame.unionByName, settled, placements)
+
+
+def place_backlog(
+    tasks: DataFrame,
+    staff: DataFrame,
+    predictor: DelayPredictor,
+    weights: Weights = Weights(),
+    size: CellSize = CellSize(),
+) -> DataFrame:
+    """*Placements*: the employee, minutes, risk and cost of every task for which somebody has room."""
+    prices = {"price": pricing.pair_price(weights), "balance_price": pricing.balance_price(weights)}
+
+    def search(pairs: DataFrame, whole_cells: bool) -> DataFrame:
+        priced = pricing.with_risk(pricing.with_cost(pairs), predictor).withColumns(prices)
+        return search_units(priced, _CELL, whole_cells, CELL_PATIENCE)
+
+    staff = materialize(staff.where("slots > 0"))
+    layout = _layout(_as_one_team(tasks), _as_one_team(staff), size, fit_longest=False)
+    large_sites = Lookup(layout.where("cells > 1").select("site_id", F.lit(True).alias("is_large")), ["site_id"])
+    return _improve(tasks, staff, _place(tasks, staff, large_sites, search, size), large_sites, search, size)
+
+
 def with_placements(tasks: DataFrame, placements: DataFrame) -> DataFrame:
     """One row per task with its estimate and its placement's columns, which are null if it has none."""
     listing = tasks.select("task_id", "site_id", _MINUTES)

@@ -21,9 +21,6 @@ OVERLOAD_FACTOR = 1.15
 # The scenario names of the original assignment and of the plan that is compared with it.
 BEFORE, AFTER = "Before", "After"
 
-# A site's study is searched as a whole inside one task, so its tasks and shortlist may be no more than this.
-MAX_STUDY_SIZE = 1000
-
 
 @dataclass(frozen=True)
 class Weights:
@@ -40,18 +37,20 @@ class PlanningRules:
 
     ``shortlist_size`` is no cap: the tasks' original employees are always candidates.
     ``tasks_per_employee`` rises where the tasks would not fit otherwise; ``None`` lifts the limit.
+    A site's study is searched as a whole inside one task, so sizes above ``max_study_size`` are refused.
     """
 
     task_count: int = 25
     shortlist_size: int = 12
     tasks_per_employee: int | None = 4
     within_departments: bool = False
+    max_study_size: int = 1000
 
     def __post_init__(self):
         if self.task_count < 1 or self.shortlist_size < 0:
             raise ValueError("A study needs at least one task and a shortlist size that is not negative.")
-        if max(self.task_count, self.shortlist_size) > MAX_STUDY_SIZE:
-            raise ValueError(f"A study is limited to a size of {MAX_STUDY_SIZE}; plan more tasks as a backlog.")
+        if max(self.task_count, self.shortlist_size) > self.max_study_size:
+            raise ValueError(f"A study is limited to a size of {self.max_study_size}; plan more tasks as a backlog.")
 
 
 PRIORITY_SCENARIOS = {

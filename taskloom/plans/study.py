@@ -56,7 +56,7 @@ class Study:
         """Pose and store the study of every site of some prepared tasks."""
         selection = Selection.from_history(history, rules)
         typical_rates = workforce.typical_cost_rates(selection.profiles, history)
-        candidates = workforce.with_cost_rates(selection.candidates().join(typical_rates, "site_id"))
+        candidates = workforce.with_cost_rates(selection.candidates().join(typical_rates, "site_id", "left"))
         pool = F.sort_array(F.collect_list(F.struct(*pricing.CANDIDATE_COLUMNS)))
         pools = pricing.as_candidates(candidates).groupBy("site_id").agg(*pricing.supply(), pool.alias("candidates"))
         sites = pricing.with_targets(pools.join(selection.sites, "site_id"), rules.tasks_per_employee)

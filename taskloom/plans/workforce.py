@@ -49,7 +49,14 @@ def employee_profiles(tasks: DataFrame) -> DataFrame:
 
 
 def typical_cost_rates(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per site, the median employee's cost per task over the median task's minutes (at least 1)."""
+    """Per site, the median employee's cost per task over the median task's minutes (at least 1).
+
+    Only the sites that need it get a row: those with an employee whose mean time is 0.
+    """
+    sites = Lookup(profiles.where(F.col("average_actual_task_time") == 0).select("site_id").distinct(), ["site_id"])
+    if sites.table.isEmpty():
+        return sites.table.withColumn("typical_rate", F.lit(0.0))
+    profiles, tasks = (sites.attach_to(rows, "left_semi") for rows in (profiles, tasks))
     costs = profiles.select("site_id", *named(is_cost=True, value=F.col("average_cost_per_task")))
     minutes = tasks.select("site_id", *named(is_cost=False, value=F.col("actual_time_minutes")))
     medians = exact_quantiles(costs.union(minutes), ["site_id", "is_cost"], {"median": 0.5})
@@ -66,7 +73,7 @@ def with_cost_rates(profiles: DataFrame) -> DataFrame:
 def site_workforce(tasks: DataFrame) -> DataFrame:
     """The profiles of all employees of every site, with their cost rates."""
     profiles = materialize(employee_profiles(tasks))
-    return with_cost_rates(Lookup(typical_cost_rates(profiles, tasks), ["site_id"]).attach_to(profiles))
+    return with_cost_rates(Lookup(typical_cost_rates(profiles, tasks), ["site_id"]).attach_to(profiles, "left"))
 
 
 def busiest_first() -> list[Column | str]:

@@ -14,7 +14,7 @@ from taskloom.plans.rules import PRIORITY_SCENARIOS, PlanningRules, Weights
 from taskloom.plans.study import Study
 from taskloom.sources.tables import read_table
 from tests.optimality import least_objective, lower_bound, objectives, unit_of
-from tests.support import add_file, frame_of, raw_table, raw_task, run_sql, sample_table
+from tests.support import RAW_SCHEMA, add_file, frame_of, raw_table, raw_task, run_sql, sample_table
 
 PAIR = ["site_id", "task_id", "employee_id"]
 
@@ -63,6 +63,19 @@ def assert_nobody_has_room_left(plan: pd.DataFrame, options: pd.DataFrame) -> No
     assert not ((waiting["sum"] + waiting.minutes <= waiting.capacity) & (waiting["size"] < waiting.task_limit)).any()
 
 
+def assert_like_is_compared_with_like(spark, folder) -> None:
+    names = ("assignments", "scenario_totals", "plan_summary")
+    moves, totals, summary = (frame_of(spark.read.parquet(str(folder / name))) for name in names)
+    placed, totals = moves[moves.plan_found], totals.set_index("scenario").loc[["Before", "After"]]
+    costs = placed[["original_estimated_cost", "optimized_estimated_cost"]].sum()
+    assert totals.task_count.tolist() == [len(placed)] * 2 and len(placed) < len(moves)
+    np.testing.assert_allclose(totals.total_cost, costs)
+    np.testing.assert_allclose(summary[["total_cost_before", "total_cost_after"]].sum(), costs)
+    assert summary.unplaced_tasks.sum() == len(moves) - len(placed)
+    assert summary.unplaced_minutes.sum() == pytest.approx(moves.estimated_time_minutes[~moves.plan_found].sum())
+    assert not (summary.lower_bound > summary.objective_after).any()
+
+
 @pytest.fixture(scope="module")
 def site_options(awkward_tables) -> pd.DataFrame:
     return run_sql(awkward_tables, assigning_sql.SITE_OPTIONS).to_pandas()
@@ -79,8 +92,9 @@ def test_every_site_is_planned_near_its_optimum(spark, awkward_tables, site_opti
     unplaceable = spark.read.parquet(str(tmp_path / "unplaceable_tasks")).collect()
     assert "T906-0" in {row.task_id for row in unplaceable}
     summary = frame_of(spark.read.parquet(str(tmp_path / "plan_summary"))).set_index("site_id")
-    assert (summary.status[901], summary.status[906]) == ("planned", "not_planned")
+    assert (summary.status[901], summary.status[906]) == ("planned", "infeasible")
     assert summary.objective_after.sum() == pytest.approx(results.objective.sum())
+    assert_like_is_compared_with_like(spark, tmp_path)
 
 
 def test_the_summary_and_the_evaluation_describe_the_same_plans(spark, awkward_tables, site_options):
@@ -88,13 +102,14 @@ def test_the_summary_and_the_evaluation_describe_the_same_plans(spark, awkward_t
     summary, changes = map_concurrently(spark, lambda job: frame_of(job(spark, awkward_tables)), jobs)
     summary, changes = summary.set_index("site_id").sort_index(), changes.pivot(index="site_id", columns="metric")
     original = site_options[site_options.is_original].groupby("site_id")
-    np.testing.assert_allclose(summary.total_risk_before, original.risk.sum())
-    np.testing.assert_allclose(changes.before.total_cost, original.cost.sum())
-    np.testing.assert_allclose(changes.after.total_cost, summary.total_cost_after)
     planned = summary.status == "planned"
+    np.testing.assert_allclose(summary.original_total_risk, original.risk.sum())
+    np.testing.assert_allclose(summary.total_risk_before, original.risk.sum().where(planned))
+    np.testing.assert_allclose(changes.before.total_cost, original.cost.sum()[planned])
+    np.testing.assert_allclose(changes.after.total_cost, summary.total_cost_after[planned])
     assert not summary.feasible_before[summary.objective_after > summary.objective_before + 1e-9].any()
-    assert changes.after.notna().all(axis=1).eq(planned).all()
-    assert changes.improvement.average_workload[planned].eq(0).all()
+    assert changes.after.notna().all(axis=None) and changes.index.equals(summary.index[planned])
+    assert changes.improvement.average_workload.eq(0).all()
     assert (summary.lower_bound <= summary.objective_after + 1e-9)[planned & (original.minutes.min() >= 0)].all()
 
 
@@ -106,8 +121,9 @@ def test_the_organisation_is_planned_as_one_site(spark, awkward_tables):
     assert results.objective.sum() <= 1.02 * results.bound.sum()
 
 
-def test_departments_are_planned_on_their_own(spark, awkward_tables, site_options):
-    report = frame_of(assigning.optimize_within_departments(spark, awkward_tables))
+def test_departments_are_planned_on_their_own(spark, awkward_tables, site_options, tmp_path):
+    report = frame_of(assigning.optimize_within_departments(spark, awkward_tables, tmp_path))
+    assert_like_is_compared_with_like(spark, tmp_path)
     enforced = site_options.groupby("site_id").department_match.transform("any")
     options = site_options.assign(team=site_options.department.where(enforced, ""))
     options = options[options.department_match | ~enforced]
@@ -177,6 +193,26 @@ def test_a_site_dealt_into_many_cells_is_still_planned_well(spark, tmp_path, his
     assert_nobody_has_room_left(plan, options)
 
 
+def test_a_site_with_many_small_departments_is_planned_near_its_bound(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    same = {"employee_workload": "1", "actual_time_minutes": "60", "cost_per_task": "60"}
+    history = [
+        raw_task(task_id=f"T{n}", assigned_employee_id=f"E{n % 450}", department=f"D{n % 150}", delay_flag=flag, **same)
+        for n, flag in enumerate(chance.choice(["No", "Yes"], 4500, p=[0.8, 0.2]))
+    ]
+    queue = [
+        {"task_id": f"O{n}", "site_id": 1, "department": f"D{n % 150}", "estimated_time_minutes": minutes}
+        for n, minutes in enumerate(chance.uniform(55, 65, 900))
+    ]
+    add_file(tmp_path, "task_log", pa.Table.from_pylist(history, RAW_SCHEMA))
+    add_file(tmp_path, "open_tasks", pa.Table.from_pylist(queue, sample_table("open_tasks").schema))
+    add_file(tmp_path, "scorecards", sample_table("scorecards"))
+    (site,) = assigning.backlog_site_outcomes(spark, str(tmp_path)).collect()
+    bound = lower_bound(unit_of(run_sql(tmp_path, assigning_sql.BACKLOG_OPTIONS).to_pandas())[0], site.objective)
+    assert (site.open_tasks, site.placed_tasks, site.employees) == (900, 900, 450)
+    assert bound <= site.objective <= 1.02 * bound
+
+
 def test_arriving_tasks_are_placed_on_top_of_earlier_ones(spark, tmp_path):
     queue = sample_table("open_tasks")
     once_each = assigning_sql.BACKLOG_OPTIONS.replace("FROM open_tasks", "FROM (SELECT DISTINCT * FROM open_tasks)")
