@@ -1,6 +1,8 @@
 """Joining per-group figures back to their rows when one group may hold much of the table."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ class Lookup:
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup without sending all rows of a frequent key to one task.
 
-        If the lookup is too large to broadcast, the rows of the most frequent keys still stay where
-        they are and meet a broadcast of their few entries. Only the other rows are shuffled.
+        If the lookup is too large to broadcast, the rows of the most frequent keys and those with a null key
+        still stay where they are and meet a broadcast of a few entries. Only the other rows are shuffled.
         """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
@@ -40,6 +42,7 @@ class Lookup:
         hot_keys = _hot_side(uses.orderBy(F.desc("_uses")).limit(HOT_KEYS))
         hot_entries = _hot_side(self.table.join(hot_keys, self.keys, "left_semi"))
         marked = rows.join(hot_keys, self.keys, "left")
-        hot = marked.where(F.isnotnull("_uses")).join(hot_entries, self.keys, how)
-        rest = marked.where(F.isnull("_uses")).join(self.table, self.keys, how)
+        stays = reduce(operator.or_, map(F.isnull, self.keys), F.isnotnull("_uses"))
+        hot = marked.where(stays).join(hot_entries, self.keys, how)
+        rest = marked.where(~stays).join(self.table, self.keys, how)
         return hot.unionByName(rest).drop("_uses")

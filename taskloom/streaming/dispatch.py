@@ -1,15 +1,25 @@
 """Giving open tasks an employee as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from taskloom.operators.joins import Lookup
+from taskloom.parallel import run_concurrently
 from taskloom.plans import backlog
 from taskloom.prediction.frame import DelayPredictor
-from taskloom.streaming.sinks import BatchTable, for_each_batch
+from taskloom.sources.workspace import materialize
+from taskloom.streaming.sinks import BatchTable, UpsertTable, for_each_batch
 
 _TASK = ["site_id", "task_id"]
+_COUNTS = "site_id BIGINT, estimated_time_minutes DOUBLE, tasks BIGINT"
+_LOADS = "site_id BIGINT, employee_id STRING, minutes DOUBLE, held BIGINT"
+
+
+def _added_up(table: UpsertTable, earlier: DataFrame, more: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
+    return earlier.unionByName(more).groupBy(table.key).agg(*sums)
 
 
 class Dispatcher:
@@ -18,23 +28,50 @@ class Dispatcher:
     A site's targets and capacities follow from all tasks it has received so far. Should a capacity
     fall below what an employee already holds, they get no more minutes. A task for which nobody has
     room waits and is tried again when its site next gets work. A task that arrives again is ignored.
+
+    Between batches it keeps each employee's load, each site's counts of task lengths and the waiting tasks,
+    so that no batch works through the earlier placements again.
     """
 
     def __init__(self, tasks: DataFrame, workforce: DataFrame, predictor: DelayPredictor, folder: str):
         spark = tasks.sparkSession
         self.tasks, self.workforce, self.predictor, self.folder = tasks, workforce, predictor, folder
-        self.arrivals = BatchTable(spark, f"{folder}/arrivals", tasks.schema)
+        self.arrivals = UpsertTable(spark, f"{folder}/arrivals", tasks.schema, _TASK)
         self.placements = BatchTable(spark, f"{folder}/placements", StructType.fromDDL(backlog.PLACEMENT_SCHEMA))
 
+        def by_site(name: str, schema: StructType, key: str, live: str = "true") -> UpsertTable:
+            return UpsertTable(spark, f"{folder}/{name}", schema, ["site_id", key], live, ["site_id"])
+
+        self.counts = by_site("counts", StructType.fromDDL(_COUNTS), "estimated_time_minutes")
+        self.loads = by_site("loads", StructType.fromDDL(_LOADS), "employee_id")
+        self.waiting = by_site("waiting", StructType([*tasks.schema]).add("waits", "boolean"), "task_id", "waits")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Place the new and the waiting tasks of the sites in a batch."""
-        active_sites = Lookup(batch.select("site_id").distinct(), ["site_id"])
-        known = active_sites.attach_to(self.arrivals.before(batch_id))
-        placed = active_sites.attach_to(self.placements.before(batch_id))
-        new = self.arrivals.write(batch.dropDuplicates(_TASK).join(known, _TASK, "left_anti"), batch_id)
-        staff = backlog.after_placing(backlog.staff_for(new.unionByName(known), self.workforce), placed)
-        waiting = new.unionByName(known.join(placed, _TASK, "left_anti"))
-        self.placements.write(backlog.place_backlog(waiting, staff, self.predictor), batch_id)
+        known = self.arrivals.read(before=batch_id, matching=batch.select(_TASK))
+        new = self.arrivals.upsert(batch.dropDuplicates(_TASK).join(known, _TASK, "left_anti"), batch_id)
+        sites = Lookup(batch.select("site_id").distinct(), ["site_id"])
+
+        def so_far(table: UpsertTable) -> DataFrame:
+            return table.read(before=batch_id, matching=sites.table)
+
+        def recount() -> DataFrame:
+            return self.counts.upsert(_added_up(self.counts, so_far(self.counts), backlog.count_minutes(new)), batch_id)
+
+        counts, loads, queue = run_concurrently(
+            batch.sparkSession,
+            recount,
+            lambda: materialize(so_far(self.loads)),
+            lambda: materialize(new.unionByName(so_far(self.waiting).drop("waits"))),
+        )
+        staff = backlog.with_loads(backlog.staff_for_counts(counts, sites.attach_to(self.workforce)), loads)
+        placed = self.placements.write(backlog.place_backlog(queue, staff, self.predictor), batch_id)
+        served = placed.select(*_TASK, F.lit(False).alias("waits"))
+        run_concurrently(
+            batch.sparkSession,
+            lambda: self.loads.upsert(_added_up(self.loads, loads, backlog.loads_of(placed)), batch_id),
+            lambda: self.waiting.upsert(queue.join(served, _TASK, "left").fillna({"waits": True}), batch_id),
+        )
 
     def writer(self) -> DataStreamWriter:
         """Place tasks as they arrive."""

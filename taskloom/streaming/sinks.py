@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from taskloom.operators.joins import Lookup
 from taskloom.parallel import map_concurrently
 from taskloom.sources.workspace import matching_paths, scratch_path, scratch_scope, write_table
 
 # An upsert table writes a new snapshot once this many batches of changes have piled up.
 BATCHES_PER_SNAPSHOT = 50
+# A snapshot is ordered by this many buckets of its key.
+KEY_BUCKETS = 4096
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -73,23 +76,38 @@ class UpsertTable:
 
     Batches store only their changes, which are merged over the latest snapshot on reading. A row
     that fails the SQL condition ``live`` deletes its key. Superseded folders are left in place.
+    Snapshots are ordered by a hash of ``looked_up_by``: the key, or the part of it that ``read`` is to match.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], live: str = "true"):
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        live: str = "true",
+        looked_up_by: Sequence[str] = (),
+    ):
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", StructType([*schema]).add("key_bucket", "long"))
         self.changes = BatchTable(spark, f"{path}/changes", schema)
         self.columns, self.key, self.live = schema.names, list(key), live
+        self._bucket = F.pmod(F.xxhash64(*(looked_up_by or key)), F.lit(KEY_BUCKETS))
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        # The hash of the whole row lets a crowded bucket span several tasks.
+        ranges = rows.withColumn("key_bucket", self._bucket).repartitionByRange("key_bucket", F.xxhash64(*self.columns))
+        self.snapshots.write(ranges.sortWithinPartitions("key_bucket"), batch_id)
 
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Store the table's first rows, unless an earlier run has done so."""
         if not self.snapshots.batches():
-            self.snapshots.write(rows(), _BEFORE_FIRST_BATCH)
+            self._write_snapshot(rows(), _BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Apply a batch's changes, one row per key, and return them as stored."""
         # A snapshot holds only earlier batches, as this one may yet be replayed.
         if len(self._parts(batch_id)[1]) >= BATCHES_PER_SNAPSHOT:
-            self.snapshots.write(self.read(before=batch_id), batch_id - 1)
+            self._write_snapshot(self.read(before=batch_id), batch_id - 1)
         return self.changes.write(rows, batch_id)
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
@@ -98,16 +116,27 @@ class UpsertTable:
         newest = max(snapshot, default=_BEFORE_FIRST_BATCH)
         return snapshot, [batch for batch in self.changes.batches() if newest < batch < before]
 
+    def _in_buckets_of(self, keys: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """A filter that Parquet's statistics answer, so that the other buckets are not read."""
+        buckets = [str(bucket) for (bucket,) in keys.select(self._bucket).distinct().collect()]
+        # Snapshots of earlier versions have no buckets.
+        return snapshot.where(f"key_bucket IN ({', '.join(buckets) or -1}) OR key_bucket IS NULL")
+
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table now or just before a batch; with ``matching``, only rows that agree with it on its key columns."""
         snapshot_ids, change_ids = self._parts(before)
         rows, changes = self.snapshots.read(snapshot_ids), self.changes.read(change_ids)
         if matching is not None:
-            rows, changes = (part.join(matching.distinct(), matching.columns, "left_semi") for part in (rows, changes))
+            wanted = Lookup(matching.distinct(), matching.columns)
+            if snapshot_ids:
+                rows = self._in_buckets_of(wanted.table, rows)
+            rows, changes = (wanted.attach_to(part, "left_semi") for part in (rows, changes))
         if len(change_ids) > 1:
             changes = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), "batch").alias("last")).select("last.*")
         if change_ids:
-            rows = rows.join(changes, self.key, "left_anti").unionByName(changes)
+            if snapshot_ids:
+                rows = Lookup(changes.select(self.key), self.key).attach_to(rows, "left_anti")
+            rows = rows.drop("key_bucket").unionByName(changes)
         return rows.where(self.live).select(self.columns)
 
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskloom.operators import joins
 from taskloom.operators.cleaning import distinct_records
 from taskloom.operators.ordering import rank_rows
 from taskloom.operators.quality import ambiguous_task_ids
 from taskloom.plans.selection import latest_tasks
 from taskloom.plans.workforce import employee_profiles
+from taskloom.streaming.sinks import UpsertTable
 from tests.support import physical_plan, raw_task, session_settings
 
 ROWS = 60_000
@@ -77,3 +79,24 @@ def test_copies_merge_before_the_shuffle_and_unwanted_columns_stay_behind(spark)
     departments = distinct_records(raw, ["department"])
     assert most_rows_shuffled_to_one_task(departments) < ROWS / 20
     assert not [line for line in physical_plan(departments).splitlines() if "Exchange" in line and "remarks" in line]
+
+
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
+def test_merging_changes_over_a_snapshot_spreads_a_hot_or_missing_key(spark, tmp_path, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = hot_half(spark).withColumn("key", F.expr(hot_key))
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["key"])
+    table.start_from(lambda: rows)
+    table.upsert(rows.where("key % 3 = 1"), 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert most_rows_shuffled_to_one_task(merged := table.read()) < ROWS / 6
+    assert merged.count() == ROWS
+
+
+def test_a_small_batch_reads_only_its_buckets_of_the_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), hot_half(spark).schema, ["id"])
+    table.start_from(lambda: hot_half(spark))
+    found = table.read(matching=spark.range(5, 7))
+    assert sorted(found.collect()) == [(5, 5), (6, 0)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert 0 < leaves.apply(0).metrics().apply("numOutputRows").value() < ROWS / 8
