@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from taskloom.functions.calendar import wall_clock
 from taskloom.functions.columns import named
-from taskloom.jobs.inputs import prepared_tasks, score_requests
+from taskloom.jobs.inputs import prepared_history, prepared_tasks, score_requests
+from taskloom.operators.cleaning import clean_arrivals
+from taskloom.operators.features import derive_features
 from taskloom.operators.joins import Lookup
 from taskloom.parallel import run_concurrently
 from taskloom.prediction import metrics, site_models, training
 from taskloom.prediction.frame import class_weights, require_both_classes
 from taskloom.prediction.models import DelayModel
-from taskloom.prediction.preprocessing import Encoder, feature_statistics
+from taskloom.prediction.preprocessing import feature_statistics, slot_values
 from taskloom.prediction.splits import SEED, sides, split_by_class, split_by_time
-from taskloom.schema import FEATURES, LABEL, ROW_KEY
+from taskloom.schema import FEATURES, LABEL, ROW_KEY, UNKNOWN
 from taskloom.sources.csv_files import write_reports
 from taskloom.sources.requests import invalid_requests
-from taskloom.sources.workspace import materialize, output_folder, write_table
+from taskloom.sources.tables import read_table
+from taskloom.sources.workspace import frees_scratch, matching_paths, materialize, output_folder, write_table
+from taskloom.streaming.feed import latest_messages
 
 FRAME_COLUMNS = ("site_id", "task_id", *FEATURES, LABEL)
 TRAINING_COLUMNS = (*FEATURES, LABEL, ROW_KEY)
@@ -49,12 +53,12 @@ def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, one-hot encode and standardise the scoring requests with statistics learned from history."""
-    encoder, requests = run_concurrently(
+    history, requests = run_concurrently(
         spark,
-        lambda: Encoder.fit(prepared_tasks(spark, data_dir, *FEATURES)),
+        lambda: prepared_tasks(spark, data_dir, *FEATURES),
         lambda: materialize(score_requests(spark, data_dir).select("request_id", "is_valid", *FEATURES)),
     )
-    return encoder.slot_values(requests.where("is_valid"), "request_id")
+    return slot_values(history, requests.where("is_valid"), "request_id")
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, candidate: training.Candidate) -> DataFrame:
@@ -106,6 +110,7 @@ def publish_best_model(
     return winner, written
 
 
+@frees_scratch
 def train_delay_models(
     spark: SparkSession,
     data_dir: str,
@@ -119,13 +124,14 @@ def train_delay_models(
     return reports["model_comparison"]
 
 
-def _saved_model(spark: SparkSession, data_dir: str, folder: str, model_path: str | None) -> DelayModel:
+def saved_model(spark: SparkSession, data_dir: str, folder: str, model_path: str | None) -> DelayModel:
     """The model at ``model_path``. Without a path, the best model is first trained and saved in ``folder``."""
     if model_path is None:
         train_delay_models(spark, data_dir, folder)
     return DelayModel.load(spark, model_path or f"{folder}/delay_model")
 
 
+@frees_scratch
 def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -141,6 +147,7 @@ def feature_importance(
     return reports["feature_importance"]
 
 
+@frees_scratch
 def classify_new_tasks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -152,7 +159,7 @@ def classify_new_tasks(
     folder = output_folder(spark, output_dir, "classify_new_tasks")
     model, requests = run_concurrently(
         spark,
-        lambda: _saved_model(spark, data_dir, folder, model_path),
+        lambda: saved_model(spark, data_dir, folder, model_path),
         lambda: materialize(score_requests(spark, data_dir)),
     )
     verdict = (F.col("delay_probability") >= 0.5).cast("int").alias("predicted_class")
@@ -200,3 +207,48 @@ def train_site_models(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     models = write_table(site_models.fit_site_models(train, sites), f"{folder}/site_models")
     return site_models.evaluate_sites(sites.table, test, models)
+
+
+def _updated_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The history after all messages of the feed, in two parts: the dated tasks that are new, and all other rows."""
+    key, columns = ["site_id", "task_id"], (*FRAME_COLUMNS, "task_start_time", ROW_KEY)
+    history = prepared_history(spark, data_dir, columns)
+    messages = derive_features(clean_arrivals(read_table(spark, data_dir, "task_feed"), history.medians))
+    messages = messages.withColumn(ROW_KEY, F.xxhash64("message_id")).select(*columns, "message_id", "sent_at")
+    known = history.tasks.select(*key, F.lit(True).alias("is_known")).distinct()
+    latest = materialize(Lookup(known, key).attach_to(latest_messages(messages), "left"))
+
+    has_id = F.col("task_id") != UNKNOWN
+    is_new = has_id & F.isnull("is_known") & F.isnotnull("task_start_time")
+    unchanged = Lookup(latest.where(has_id).select(key), key).attach_to(history.tasks, "left_anti")
+    return latest.where(is_new).select(*columns), unchanged.unionByName(latest.where(~is_new).select(*columns))
+
+
+@frees_scratch
+def refresh_delay_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Retrain the saved delay model with the feed's tasks, test both on the newest fifth of these, and keep the better.
+
+    Without ``model_path``, the best model is first trained and saved. Writes ``refresh_comparison`` and saves the
+    better model, on a tie the old one, as ``kept_model``. The model at ``model_path`` is never written to.
+    """
+    folder = output_folder(spark, output_dir, "refresh_delay_model")
+    saved, (new, others) = run_concurrently(
+        spark, lambda: saved_model(spark, data_dir, folder, model_path), lambda: _updated_history(spark, data_dir)
+    )
+    if model_path and matching_paths(spark, str(model_path)) == matching_paths(spark, f"{folder}/kept_model"):
+        raise ValueError("Choose another output folder: a stopped run would leave the saved model half replaced.")
+    split, cutoff = split_by_time(new)
+    earlier, test = sides(split)
+    candidates = {kind.name: kind for kind in (*training.STANDARD_CANDIDATES, training.STOCHASTIC_BOOSTING)}
+    (retrained,) = training.fit_models(materialize(others.unionByName(earlier.drop("split"))), [candidates[saved.name]])
+
+    models = {"saved": saved, "retrained": retrained}
+    comparison = training.rank_on(test, models).select(
+        *named(role=F.col("model_name"), model_name=saved.name, cutoff_time=wall_clock(cutoff)),
+        *("train_rows", "test_rows", F.col("delayed_count").alias("test_delayed"), *_RESULTS),
+        (F.col("model_rank") == 1).alias("kept"),
+    )
+    models[comparison.where("kept").head().role].save(spark, f"{folder}/kept_model")
+    return write_table(comparison, f"{folder}/refresh_comparison")

@@ -15,7 +15,7 @@ from taskloom.sources.workspace import matching_paths
 
 _DESCRIPTION = (
     "model_name STRING, feature_columns ARRAY<STRING>, text_features ARRAY<STRING>, "
-    "numeric_features ARRAY<STRING>, slot_names ARRAY<STRING>"
+    "numeric_features ARRAY<STRING>, slot_names ARRAY<STRING>, training_rows BIGINT"
 )
 _IMPORTANCES = "feature STRING, model_name STRING, importance DOUBLE, position INT, in_top_15 BOOLEAN"
 
@@ -27,6 +27,7 @@ class DelayModel:
     name: str
     transformer: PipelineModel
     slot_names: list[str]
+    training_rows: int | None
 
     @property
     def classifier(self) -> ProbabilisticClassificationModel:
@@ -50,7 +51,7 @@ class DelayModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the stages and then, to mark the model complete, its name and feature lists."""
         self.transformer.write().overwrite().save(f"{path}/stages")
-        description = [(self.name, FEATURES, TEXT_FEATURES, NUMERIC_FEATURES, self.slot_names)]
+        description = [(self.name, FEATURES, TEXT_FEATURES, NUMERIC_FEATURES, self.slot_names, self.training_rows)]
         small_table(spark, description, _DESCRIPTION).write.json(f"{path}/description", mode="overwrite")
 
     @staticmethod
@@ -64,4 +65,5 @@ class DelayModel:
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"No saved delay model at {path}")
         description = spark.read.json(f"{path}/description", _DESCRIPTION).head()
-        return cls(description.model_name, PipelineModel.load(f"{path}/stages"), description.slot_names)
+        stages = PipelineModel.load(f"{path}/stages")
+        return cls(description.model_name, stages, description.slot_names, description.training_rows)

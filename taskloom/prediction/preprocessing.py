@@ -1,24 +1,29 @@
 """Filling, one-hot encoding and standardising features with statistics from training rows."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taskloom.functions.arithmetic import finite
-from taskloom.functions.columns import named
+from taskloom.functions.columns import as_rows, named
+from taskloom.operators.joins import Lookup
+from taskloom.operators.ordering import rank_rows
 from taskloom.operators.quantiles import exact_quantiles
 from taskloom.parallel import run_concurrently
 from taskloom.prediction.frame import with_all_features
 from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES, UNKNOWN
-from taskloom.sources.tables import small_table
+from taskloom.sources.workspace import materialize
 
 # Categories become model parameters, which every executor holds, so their number is checked.
 MAX_CATEGORIES = 200_000
+# In units of this size, the square of any double is finite.
+_HUGE_UNIT = 2.0**600
 
 
 class Vocabulary(NamedTuple):
@@ -35,6 +40,10 @@ class Scaling(NamedTuple):
     center: float
     scale: float
 
+    def apply(self, column: str) -> Column:
+        """A column filled and standardised."""
+        return (F.coalesce(finite(F.col(column).cast("double")), F.lit(self.fill_number)) - self.center) / self.scale
+
 
 def _category_uses(frame: DataFrame) -> DataFrame:
     """How many rows have each ``value`` of each text ``feature``."""
@@ -46,40 +55,73 @@ def _scalings(frame: DataFrame) -> DataFrame:
     """The fields of ``Scaling`` for each numeric ``feature``. A constant feature has scale 1.
 
     The filled column is a mixture of the known values and a constant, so its mean and variance
-    follow from theirs without another pass. Should the variance overflow, the largest size is the scale.
+    follow from theirs without another pass. Should the variance overflow, it is taken in larger units.
     """
     values = frame.select(F.posexplode(F.array(*NUMERIC_FEATURES).cast("array<double>")).alias("slot", "value"))
     known = values.groupBy("slot").agg(
         (F.count("value") / F.count("*")).alias("share"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
-        F.max(F.abs("value")).alias("largest"),
+        F.var_pop(F.col("value") / _HUGE_UNIT).alias("huge_variance"),
         (F.min("value") < F.max("value")).alias("varies"),
     )
     median, share, varies = F.coalesce("median", F.lit(0.0)), F.col("share"), F.col("varies")
     gap = F.col("mean") - median
-    deviation = F.sqrt(share * F.col("variance") + share * (1 - share) * gap * gap)
+    deviation = F.coalesce(
+        *(
+            finite(unit * F.sqrt(share * F.col(variance) + share * (1 - share) * (gap / unit) * (gap / unit)))
+            for unit, variance in ((1.0, "variance"), (_HUGE_UNIT, "huge_variance"))
+        )
+    )
     return known.join(exact_quantiles(values, ["slot"], {"median": 0.5}), "slot", "left").select(
         F.get(F.lit(list(NUMERIC_FEATURES)), "slot").alias("feature"),
         median.alias("fill_number"),
         F.when(varies, median + share * gap).otherwise(median).alias("center"),
-        F.when(varies & (deviation > 0), F.coalesce(finite(deviation), "largest")).otherwise(1.0).alias("scale"),
+        F.when(varies & (deviation > 0), deviation).otherwise(1.0).alias("scale"),
     )
 
 
+def _text_statistics(uses: DataFrame) -> DataFrame:
+    commonest = F.min_by("value", F.struct(-F.col("uses"), "value"))
+    return uses.groupBy("feature").agg(*named(fill_category=commonest, category_count=F.count("*")))
+
+
 def feature_statistics(frame: DataFrame) -> DataFrame:
     """What preprocessing learns from training rows, as one row per feature."""
-    texts = _category_uses(frame).groupBy("feature").agg(
-        F.min_by("value", F.struct(-F.col("uses"), "value")).alias("fill_category"),
-        F.count("*").alias("category_count"),
-    )
-    return texts.unionByName(_scalings(frame), allowMissingColumns=True)
+    return _text_statistics(_category_uses(frame)).unionByName(_scalings(frame), allowMissingColumns=True)
+
+
+def slot_values(history: DataFrame, tasks: DataFrame, id_column: str) -> DataFrame:
+    """Tasks in the slots of an ``Encoder`` of ``history``: every numeric slot, and the category slots that are set.
+
+    The slots stay a table, so there may be any number of them.
+    """
+    features = F.lit(list(TEXT_FEATURES))
+    uses = _category_uses(history).withColumn("place", F.array_position(features, F.col("feature")))
+    uses, rows = run_concurrently(history.sparkSession, lambda: materialize(uses), _scalings(history).collect)
+    learned, scalings = {row.feature: row for row in _text_statistics(uses).collect()}, _by_feature(rows)
+    tasks = with_all_features(tasks)
+
+    slot, name = (F.col("position") - 1).cast("int"), F.concat_ws("=", "feature", "value")
+    slots = Lookup(rank_rows(uses, [], ["place", "value"]).select(*named(slot=slot, slot_name=name)), ["slot_name"])
+    names = (F.concat(F.lit(f"{text}="), F.coalesce(text, F.lit(row.fill_category))) for text, row in learned.items())
+    categories = tasks.select(id_column, F.explode(F.array(*names).cast("array<string>")).alias("slot_name"))
+
+    numbered = enumerate(scalings.items(), sum(row.category_count for row in learned.values()))
+    numbers = ({"slot": slot, "slot_name": name, "value": scaling.apply(name)} for slot, (name, scaling) in numbered)
+    indicators = slots.attach_to(categories).withColumn("value", F.lit(1.0))
+    return tasks.select(id_column, as_rows(*numbers)).unionByName(indicators)
 
 
-def _vocabularies(frame: DataFrame) -> dict[str, Vocabulary]:
-    uses = _category_uses(frame).orderBy(F.desc("uses"), "value").limit(MAX_CATEGORIES + 1).collect()
-    if len(uses) > MAX_CATEGORIES:
-        raise ValueError(f"The text features have more than {MAX_CATEGORIES} categories, too many to encode.")
+def _by_feature(rows: Iterable[Row]) -> dict[str, Scaling]:
+    found = {feature: Scaling(*figures) for feature, *figures in rows}
+    return {name: found.get(name, Scaling(0.0, 0.0, 1.0)) for name in NUMERIC_FEATURES}
+
+
+def _vocabularies(frame: DataFrame, max_categories: int) -> dict[str, Vocabulary]:
+    uses = _category_uses(frame).orderBy(F.desc("uses"), "value").limit(max_categories + 1).collect()
+    if len(uses) > max_categories:
+        raise ValueError(f"The text features have more than {max_categories} categories, too many to encode.")
     commonest_first = defaultdict(list)
     for row in uses:
         commonest_first[row.feature].append(row.value)
@@ -100,12 +142,12 @@ class Encoder:
     scalings: dict[str, Scaling]
 
     @classmethod
-    def fit(cls, frame: DataFrame) -> "Encoder":
-        """Learn from training rows."""
-        spark = frame.sparkSession
-        vocabularies, rows = run_concurrently(spark, lambda: _vocabularies(frame), _scalings(frame).collect)
-        found = {feature: Scaling(*figures) for feature, *figures in rows}
-        return cls(vocabularies, {name: found.get(name, Scaling(0.0, 0.0, 1.0)) for name in NUMERIC_FEATURES})
+    def fit(cls, frame: DataFrame, max_categories: int = MAX_CATEGORIES) -> "Encoder":
+        """Learn from training rows. Raises ``ValueError`` if they have more than ``max_categories``."""
+        vocabularies, rows = run_concurrently(
+            frame.sparkSession, lambda: _vocabularies(frame, max_categories), _scalings(frame).collect
+        )
+        return cls(vocabularies, _by_feature(rows))
 
     @property
     def category_slots(self) -> list[str]:
@@ -138,14 +180,3 @@ class Encoder:
             CountVectorizerModel.from_vocabulary(self.category_slots, inputCol="_categories", outputCol="_indicators"),
             VectorAssembler(inputCols=["_indicators", *scaled], outputCol="_features"),
         ]
-
-    def slot_values(self, tasks: DataFrame, id_column: str) -> DataFrame:
-        """The encoded tasks in long form: every numeric slot, and the category slots that are set."""
-        encoded = PipelineModel(self.stages()).transform(with_all_features(tasks))
-        set_slots = F.unwrap_udt("_indicators")["indices"]
-        indicators = F.transform(set_slots, lambda slot: F.struct(*named(slot=slot, value=1.0)))
-        numbered = enumerate(self.scalings, len(self.category_slots))
-        numbers = F.array(*(F.struct(*named(slot=slot, value=F.col(f"_scaled_{name}"))) for slot, name in numbered))
-        names = small_table(tasks.sparkSession, enumerate(self.slot_names), "slot INT, slot_name STRING")
-        slots = encoded.select(id_column, F.inline(F.concat(indicators, numbers)))
-        return slots.join(F.broadcast(names), "slot").select(id_column, "slot", "slot_name", "value")

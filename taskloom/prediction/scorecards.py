@@ -61,11 +61,11 @@ class Scorecard:
         return with_all_features(tasks).withColumn("delay_probability", self.probability())
 
 
-def load_scorecards(terms: DataFrame) -> dict[str, Scorecard]:
-    """Group a table of terms into scorecards by ``model_name``."""
-    rows = terms.orderBy("term_id").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"The scorecards have more than {MAX_TERMS} terms.")
+def load_scorecards(terms: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, Scorecard]:
+    """Group a table of terms into scorecards by ``model_name``. More than ``max_terms`` are refused."""
+    rows = terms.orderBy("term_id").limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"The scorecards have more than {max_terms} terms.")
     grouped = defaultdict(list)
     for row in rows:
         grouped[row.model_name].append(Term(row.feature, row.category, row.weight, row.fill_value))

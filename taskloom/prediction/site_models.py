@@ -97,7 +97,11 @@ def _fit_in_task(rows: pa.Table) -> pa.Table:
     for name in NUMERIC_FEATURES:
         median = pc.quantile(rows[name], 0.5)[0].as_py() or 0.0
         filled = rows[name].cast(pa.float64()).fill_null(median).to_numpy()
-        center, scale = (filled.mean(), filled.std() or 1.0) if np.ptp(filled) else (median, 1.0)
+        center, scale = median, 1.0
+        if filled.min() < filled.max():
+            # As shares of the largest size, the values have finite squares.
+            largest = np.abs(filled).max()
+            center, scale = largest * (filled / largest).mean(), largest * (filled / largest).std() or 1.0
         scalings[name] = (median, center, scale)
         columns.append((filled - center) / scale)
     solution = newton_logistic(np.column_stack([*columns, np.ones(len(rows))]), rows[LABEL].to_numpy())

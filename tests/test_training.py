@@ -13,7 +13,7 @@ from taskloom.operators.joins import Lookup
 from taskloom.parallel import map_concurrently
 from taskloom.prediction import metrics, site_models, training
 from taskloom.prediction.frame import with_all_features
-from taskloom.prediction.preprocessing import Encoder
+from taskloom.prediction.preprocessing import Encoder, slot_values
 from taskloom.prediction.scorecards import Scorecard, Term
 from taskloom.prediction.splits import sides, split_by_class
 from taskloom.schema import LABEL, NUMERIC_FEATURES, ROW_KEY, TEXT_FEATURES
@@ -64,16 +64,25 @@ def test_any_category_text_is_encoded_and_unusable_numbers_take_the_median(spark
     columns = "id INT, department STRING, cost_per_task DOUBLE"
     history = small_table(spark, [(1, odd, 1.0), (2, odd, 2.0), (3, "A", 6.0)], columns)
     arrivals = small_table(spark, [(4, None, math.nan), (5, "unseen", -math.inf)], columns)
-    slots = Encoder.fit(with_all_features(history)).slot_values(arrivals, "id").collect()
+    slots = slot_values(with_all_features(history), arrivals, "id").collect()
     departments = [(row.id, row.slot_name) for row in slots if row.slot_name.startswith("department")]
     assert departments == [(4, f"department={odd}")]
     costs = [row.value for row in slots if row.slot_name == "cost_per_task"]
     assert costs == pytest.approx([(2 - 3) / np.std([1, 2, 6])] * 2)
 
 
-def test_a_number_too_large_to_square_still_gets_a_finite_scale(spark):
+def test_a_number_too_large_to_square_still_gets_its_true_deviation(spark):
     history = small_table(spark, [(1.0,), (2.0,), (1e300,)], "cost_per_task DOUBLE")
-    assert Encoder.fit(with_all_features(history)).scalings["cost_per_task"] == pytest.approx((2, 1e300 / 3, 1e300))
+    expected = (2, 1e300 / 3, 1e300 * np.std([0, 0, 1]))
+    assert Encoder.fit(with_all_features(history)).scalings["cost_per_task"] == pytest.approx(expected)
+
+
+def test_requests_are_encoded_against_more_categories_than_a_model_may_have(spark):
+    history = with_all_features(spark.range(210_000).selectExpr("id", "lpad(id, 6, '0') AS department"))
+    slots = {row.slot_name: row.slot for row in slot_values(history, history.where("id = 205000"), "id").collect()}
+    assert (slots["department=205000"], slots[NUMERIC_FEATURES[0]]) == (205_000, 210_000)
+    with pytest.raises(ValueError, match="more than 10 categories"):
+        Encoder.fit(history.limit(11), max_categories=10)
 
 
 def test_the_split_keeps_every_row_and_is_even_across_features(spark):
@@ -132,6 +141,7 @@ def test_a_saved_model_scores_as_before(spark, awkward_tables):
     assert len(rows) == len(run_sql(awkward_tables, learning_sql.MODEL_FRAME))
     assert rows.probability_before.between(0, 1).all()
     assert rows.probability_before.equals(rows.probability_after)
+    assert auc(rows[LABEL], rows.probability_after) >= 0.68
 
 
 def test_a_missing_model_is_an_error(spark, awkward_tables, tmp_path):
@@ -223,3 +233,15 @@ def test_a_site_with_too_many_categories_for_one_task_still_gets_its_model(spark
     assert len(models.head().terms.department.weights) > site_models.MAX_SLOTS_IN_TASK
     rows = frame_of(site_models.score_by_site(split, models))
     assert np.abs(rows.delay_probability - optimal_probabilities(rows)).max() < 0.002
+
+
+def test_both_ways_of_fitting_a_site_agree_despite_a_huge_cost(spark):
+    tasks = prepared_tasks(spark, sample_data("sf0.001"), *learning.TRAINING_COLUMNS).orderBy(ROW_KEY).limit(60)
+    cost = f"IF(pmod({ROW_KEY}, 3) = 0 AND {LABEL} = 1, 1e200D, cost_per_task) AS cost_per_task"
+    site = spark.createDataFrame(tasks.selectExpr("* EXCEPT (cost_per_task)", cost, "1L AS site_id").toArrow())
+    counts = Lookup(site_models.site_class_counts(site), ["site_id"])
+    in_task, across = (
+        frame_of(site_models.score_by_site(site, site_models.fit_site_models(site, counts, limit))).set_index(ROW_KEY)
+        for limit in (100, 0)
+    )
+    assert (in_task.delay_probability - across.delay_probability).abs().max() < 0.01
