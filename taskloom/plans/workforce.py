@@ -56,7 +56,7 @@ def typical_cost_rates(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
     sites = Lookup(profiles.where(F.col("average_actual_task_time") == 0).select("site_id").distinct(), ["site_id"])
     if sites.table.isEmpty():
         return sites.table.withColumn("typical_rate", F.lit(0.0))
-    profiles, tasks = (sites.attach_to(rows, "left_semi") for rows in (profiles, tasks))
+    profiles, tasks = sites.attach_to(profiles), sites.attach_to(tasks)
     costs = profiles.select("site_id", *named(is_cost=True, value=F.col("average_cost_per_task")))
     minutes = tasks.select("site_id", *named(is_cost=False, value=F.col("actual_time_minutes")))
     medians = exact_quantiles(costs.union(minutes), ["site_id", "is_cost"], {"median": 0.5})
