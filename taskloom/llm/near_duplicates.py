@@ -6,6 +6,7 @@
 3. Consistent weighted samples of the rest are banded into buckets.
 4. The members of a bucket are compared exactly with a few *pivots* at a time, until no two members that are not yet
    in one class remain uncompared. A million near copies take a million comparisons, and no link is lost to a cap.
+   Only a member that fails against the pivots is held against the whole bucket, by an exact bound first.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskloom.llm.batches import Batches, text_slices
+from taskloom.llm.batches import Batches, scramble, text_slices
 from taskloom.llm.components import connected_components
 from taskloom.llm.frames import broadcast_if_small, digest, id_and_text, unpack_row, whole_row
 from taskloom.llm.shingle_weights import CorpusSize, weigh_shingles
@@ -31,6 +32,9 @@ PIVOT_GROWTH, MOST_PIVOTS = 64, 1000
 PAIRS_PER_COPY = 64
 # Similarities are sums of single-precision weights; this much below the threshold still counts as reaching it.
 _ROUNDING = 1e-6
+# What a node takes into its buckets, so that most pairs can be ruled out without their vectors.
+PARITY_BITS = 512
+_PROFILE = ("node", "total", "common", "lightest", "parity")
 
 
 @dataclass(frozen=True)
@@ -53,18 +57,25 @@ def _vectors(rows: pa.RecordBatch, prefix: str = "") -> list[tuple[np.ndarray, n
     return [(np.frombuffer(shingles, np.int64), np.frombuffer(weights, np.float32)) for shingles, weights in columns]
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. Two nodes differ in at least as many shingles as bits."""
+    places = (scramble(shingles.view(np.uint64)) % PARITY_BITS).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) % 2).view(np.int64)
+
+
 def _bucket_members(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """A row per node and band. Each node starts as its own ``root``."""
+    """A row per node and band, with the node's profile. Each node starts as its own ``root``."""
     sampler = WeightedMinHash(rules.bands, rules.rows_per_band)
 
     def sketch(batches: Batches) -> Batches:
         for rows in text_slices(batches, "shingles"):
-            buckets = pa.array([sampler.buckets(*vector) for vector in _vectors(rows)], pa.list_(pa.int64()))
-            yield rows.select(["node", "total", "common"]).append_column("buckets", buckets)
+            figures = [(float(w.min()), _parity(s), sampler.buckets(s, w)) for s, w in _vectors(rows)]
+            columns = [rows["node"], rows["total"], rows["common"], *map(pa.array, zip(*figures))]
+            yield pa.record_batch(columns, [*_PROFILE, "buckets"])
 
-    schema = "node BIGINT, total DOUBLE, common DOUBLE, buckets ARRAY<BIGINT>"
+    schema = "node BIGINT, total DOUBLE, common DOUBLE, lightest DOUBLE, parity ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
     sketches = materialize(vectors.mapInArrow(sketch, schema))
-    return sketches.select(F.explode("buckets").alias("bucket"), "node", "total", "common", F.col("node").alias("root"))
+    return sketches.select(F.explode("buckets").alias("bucket"), *_PROFILE, F.col("node").alias("root"))
 
 
 def _unsettled_buckets(members: DataFrame) -> Lookup:
@@ -79,22 +90,26 @@ def _with_pivots(members: DataFrame, count: int) -> DataFrame:
     """Add each bucket's ``pivots``: its most typical members outside the largest class, which needs none."""
     eligible = members.where(~F.col("root").eqNullSafe(F.col("largest")))
     chosen = first_rows(eligible, ["bucket"], [(F.col("common") / F.col("total")).desc(), "node"], count)
-    pivots = chosen.groupBy("bucket").agg(F.collect_list(F.struct("node", "root", "total", "common")).alias("pivots"))
+    pivots = chosen.groupBy("bucket").agg(F.collect_list(F.struct(*_PROFILE, "root")).alias("pivots"))
     is_pivot = F.array_contains(F.col("pivots.node"), F.col("node"))
     return Lookup(pivots, ["bucket"]).attach_to(members).withColumn("is_pivot", is_pivot)
 
 
 def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Each ``node`` with the ``pivot``s of other classes that its weights allow it to resemble."""
+    """Each ``node`` with the ``pivot``s of other classes that its profile allows it to resemble."""
 
     def is_worth_comparing(pivot: Column) -> Column:
-        most_shared = F.least(pivot["common"], F.col("common"))
-        may_reach = most_shared >= threshold * (pivot["total"] + F.col("total") - most_shared)
+        flips = sum(F.bit_count(pivot["parity"][i].bitwiseXOR(F.col("parity")[i])) for i in range(PARITY_BITS // 64))
+        unshared = flips * F.least(pivot["lightest"], F.col("lightest"))
+        most_shared = F.least(pivot["common"], F.col("common"), (pivot["common"] + F.col("common") - unshared) / 2)
+        may_reach = most_shared * (1 + threshold) >= threshold * (pivot["total"] + F.col("total"))
         return (pivot["root"] != F.col("root")) & (~F.col("is_pivot") | (pivot["node"] < F.col("node"))) & may_reach
 
-    pairs = members.select("node", "size", F.explode(F.filter("pivots", is_worth_comparing)["node"]).alias("pivot"))
-    copies = F.ceil(F.max("size") / PAIRS_PER_COPY)
-    return materialize(pairs.groupBy("pivot", "node").agg(F.pmod(F.xxhash64("node"), copies).alias("copy")))
+    # Near copies share most of their buckets, so a node's pivots are merged before any pair is formed.
+    pivots = F.array_distinct(F.flatten(F.collect_set(F.filter("pivots", is_worth_comparing)["node"])))
+    copy = F.pmod(F.xxhash64("node"), F.ceil(F.max("size") / PAIRS_PER_COPY))
+    nodes = members.groupBy("node").agg(pivots.alias("pivots"), copy.alias("copy"))
+    return materialize(nodes.select(F.explode("pivots").alias("pivot"), "node", "copy"))
 
 
 def _verified_links(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -129,7 +144,7 @@ def _link_nodes(vectors: DataFrame, rules: NearDuplicateRules) -> Lookup | None:
         if not links.isEmpty():
             roots = connected_components(links.union(roots.table) if roots else links)
         # A pivot has now met everyone in its bucket.
-        members = _with_roots(members.where(~F.col("is_pivot")).select("bucket", "node", "total", "common"), roots)
+        members = _with_roots(members.where(~F.col("is_pivot")).select("bucket", *_PROFILE), roots)
         pivot_count = min(pivot_count * PIVOT_GROWTH, MOST_PIVOTS)
     return roots
 
