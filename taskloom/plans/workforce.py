@@ -53,10 +53,14 @@ def typical_cost_rates(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
 
     Only the sites that need it get a row: those with an employee whose mean time is 0.
     """
-    sites = Lookup(profiles.where(F.col("average_actual_task_time") == 0).select("site_id").distinct(), ["site_id"])
-    if sites.table.isEmpty():
-        return sites.table.withColumn("typical_rate", F.lit(0.0))
-    profiles, tasks = sites.attach_to(profiles), sites.attach_to(tasks)
+    has_no_rate = F.bool_or(F.col("average_actual_task_time") == 0).alias("in_need")
+    sites = profiles.groupBy("site_id").agg(has_no_rate)
+    some, every = sites.agg(F.bool_or("in_need"), F.bool_and("in_need")).head()
+    if not some:
+        return profiles.select("site_id", F.lit(0.0).alias("typical_rate")).limit(0)
+    if not every:
+        in_need = Lookup(sites.where("in_need"), ["site_id"])
+        profiles, tasks = (in_need.attach_to(rows, "left_semi") for rows in (profiles, tasks))
     costs = profiles.select("site_id", *named(is_cost=True, value=F.col("average_cost_per_task")))
     minutes = tasks.select("site_id", *named(is_cost=False, value=F.col("actual_time_minutes")))
     medians = exact_quantiles(costs.union(minutes), ["site_id", "is_cost"], {"median": 0.5})
