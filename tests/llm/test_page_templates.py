@@ -48,7 +48,7 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ("<div><a href=/>Home</a> | <a href=/x>News</a></div><p>Text</div></b><p hidden>no<p>cut <a", ["Text", "cut"]),
         ("<div>" * 20_000 + "deep" + "<" * 20_000, ["deep" + "<" * 20_000]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_without_a_template_is_judged_by_its_markup(page, blocks):
     assert Slots(Outline(page), ()).article({}) == blocks
