@@ -53,6 +53,38 @@ def test_shuffled_overlapping_batches_and_a_failure_change_nothing(spark, awkwar
     assert_same_rows(job(spark, str(tmp_path), tmp_path / "out"), run_sql(awkward_tables, statement))
 
 
+def test_an_intake_that_stops_between_its_tables_loads_every_file_once(spark, awkward_tables, tmp_path, monkeypatch):
+    files, write = run_sql(awkward_tables, "FROM task_files"), sinks.BatchTable.write
+
+    def write_all_but_the_ledger(table, batch, batch_id):
+        if table.path.endswith("ledger"):
+            raise OSError("made-up failure")
+        return write(table, batch, batch_id)
+
+    add_file(tmp_path, "task_files", files[: len(files) // 2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(sinks.BatchTable, "write", write_all_but_the_ledger)
+        streams.stream_ingest_files(spark, str(tmp_path), tmp_path / "resumed")
+    add_file(tmp_path, "task_files", files[len(files) // 2 :])
+    folders = (tmp_path / "resumed", tmp_path / "unbroken")
+    assert_same_rows(*(streams.stream_ingest_files(spark, str(tmp_path), folder) for folder in folders))
+    assert_same_rows(*(spark.read.parquet(str(folder / "raw_tasks")).drop("batch") for folder in folders))
+
+
+def test_requests_are_classified_by_the_model_that_the_first_run_trained(spark, awkward_tables, tmp_path, monkeypatch):
+    add_file(tmp_path, "task_log", run_sql(awkward_tables, "FROM task_log"))
+    requests = run_sql(awkward_tables, "FROM score_requests")
+    add_file(tmp_path, "score_requests", requests[: len(requests) // 2])
+    first = streams.stream_classify_requests(spark, str(tmp_path), tmp_path / "out").collect()
+
+    monkeypatch.setattr(streams, "fit_models", lambda *arguments: pytest.fail("The model was trained again."))
+    add_file(tmp_path, "score_requests", requests[len(requests) // 3 :])
+    both = streams.stream_classify_requests(spark, str(tmp_path), tmp_path / "out").collect()
+    valid = run_sql(awkward_tables, streams_sql.REQUEST_PREDICTIONS)["request_id"].to_pylist()
+    assert set(first) < set(both) and sorted(row.request_id for row in both) == sorted(valid)
+    assert all(0 <= row.delay_probability <= 1 for row in both)
+
+
 def test_upserts_replace_delete_and_survive_snapshots_and_replays(spark, tmp_path, monkeypatch):
     def rows(*pairs):
         return small_table(spark, pairs, "name STRING, amount INT")

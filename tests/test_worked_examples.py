@@ -12,10 +12,12 @@ from taskloom.operators import distributions, time_layouts
 from taskloom.operators.correlation import correlations
 from taskloom.operators.history import prepare_history
 from taskloom.plans import comparison
+from taskloom.plans.drafts import draft_violations
 from taskloom.plans.optimization import optimization_reports
 from taskloom.plans.rules import PlanningRules
 from taskloom.plans.study import Study
-from taskloom.schema import TASK_COLUMNS
+from taskloom.prediction.metrics import sweep_thresholds
+from taskloom.schema import LABEL, TASK_COLUMNS
 from taskloom.sources.tables import small_table
 from tests.support import physical_plan, raw_table, raw_task, session_settings
 
@@ -27,7 +29,8 @@ class WorkloadRule:
         return tasks.withColumn("delay_probability", 0.3 + 0.1 * F.col("employee_workload"))
 
 
-def test_four_tasks_and_three_employees(spark):
+def small_study(spark, **rules) -> Study:
+    """The tasks T2 to T5, of 60, 40, 30 and 50 minutes, and the employees E1 to E3."""
     # Workload, minutes spent and cost give loads of 200, 100 and 120 minutes and rates of 2, 1.5 and 1.
     habits = {"E1": ("5", "40", "80"), "E2": ("2", "50", "75"), "E3": ("3", "40", "40")}
     tasks = [("E2", "IT", "9", "1"), ("E2", "IT", "9", "0"), ("E1", "IT", "60", "1"), ("E1", "IT", "40", "1")]
@@ -38,7 +41,11 @@ def test_four_tasks_and_three_employees(spark):
         raw_task(task_id=f"T{n}", task_start_time=f"2025-01-1{n}", **dict(zip(names, task + habits[task[0]])))
         for n, task in enumerate(tasks)
     )
-    study = Study.from_history(prepare_history(raw_table(spark, *log)).tasks, PlanningRules(task_count=4))
+    return Study.from_history(prepare_history(raw_table(spark, *log)).tasks, PlanningRules(task_count=4, **rules))
+
+
+def test_four_tasks_and_three_employees(spark):
+    study = small_study(spark)
     capacities = dict(study.candidates.select("employee_id", "planning_capacity_minutes").collect())
     assert capacities == pytest.approx({"E1": 118.125, "E2": 123.75, "E3": 129.375})
     assert comparison.objective_bounds(study, WorkloadRule()).head().lower_bound == pytest.approx(1.789)
@@ -58,6 +65,30 @@ def test_four_tasks_and_three_employees(spark):
     }
 
 
+def test_a_draft_that_breaks_every_rule(spark):
+    pairs = [("T2", "E1"), ("T2", "E1"), ("T3", "E1"), ("T4", "E1"), ("T4", "E2"), ("T5", "E9"), (None, "E2")]
+    lines = small_table(spark, [(1, *pair) for pair in pairs], "site_id BIGINT, task_id STRING, employee_id STRING")
+    found = draft_violations(small_study(spark, tasks_per_employee=2), lines).drop("site_id")
+    assert sorted(found.collect()) == [
+        ("over_capacity", None, "E1", 130, pytest.approx(118.125)),
+        ("over_task_limit", None, "E1", 3, 2),
+        ("pair_not_allowed", "T5", "E9", None, None),
+        ("task_repeated", "T4", None, 2, 1),
+        ("task_unassigned", "T5", None, 0, 1),
+    ]
+
+
+def test_a_score_at_the_threshold_is_delayed_and_the_lowest_of_equal_thresholds_wins(spark):
+    # In floating point, 100 times 0.29 or 0.57 falls just short of the whole percent.
+    scores = [("m", 0.1, 0), ("m", 0.29, 0), ("m", 0.29, 1), ("m", 0.57, 1)]
+    scored = small_table(spark, scores, f"model STRING, delay_probability DOUBLE, {LABEL} INT")
+    sweep = {row.threshold_percent: row for row in sweep_thresholds(scored, ["model"]).collect()}
+    f1_scores = [sweep[percent].f1_score for percent in (10, 11, 29, 30, 57, 58)]
+    assert f1_scores == pytest.approx([2 / 3, 0.8, 0.8, 2 / 3, 2 / 3, 0])
+    assert {percent for percent, row in sweep.items() if row.balanced_accuracy == 0.75} == set(range(11, 58))
+    assert [percent for percent, row in sweep.items() if row.is_best] == [11]
+
+
 def test_whiskers_end_at_the_furthest_value_within_reach(spark):
     values = small_table(spark, [("a", float(n)) for n in (-30, 1, 3, 4, 5, 6, 7, 13, 14)], "team STRING, x DOUBLE")
     assert distributions.box_stats(values, ["team"], "x").head() == ("a", 9, 3, 5, 7, 1, 13, 2)
