@@ -1,5 +1,8 @@
 """Statistics that tell prose from junk, computed within each row by Spark's own functions."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,27 +14,35 @@ SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """The number of words covered by the windows that occur more than once."""
+def _with_twins(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """The starts whose key some other start has too, or null if there are none."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["window"] == F.get(ordered, i - 1)["window"]) | (
-                entry["window"] == F.get(ordered, i + 1)["window"]
-            )
+            return (entry["key"] == F.get(ordered, i - 1)["key"]) | (entry["key"] == F.get(ordered, i + 1)["key"])
+
+        return F.filter(ordered, has_twin)["start"]
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def among(keys: Column) -> Column:
+        entries = F.zip_with(keys, starts, lambda value, start: F.struct(*named(key=value, start=start)))
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), let(F.sort_array(entries), twins))
 
-    entries = F.transform(windows, lambda window, start: F.struct(*named(window=window, start=start)))
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(F.sort_array(entries), covered))
+    return let(F.transform(starts, key), among)
 
 
 def _repeat_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, _words_in_repeats)), F.lit(0))
+    """The number of words in windows that occur more than once. Only windows with equal hashes are spelled out."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def confirmed(suspects: Column) -> Column:
+        return _with_twins(suspects, lambda start: F.concat_ws(" ", *window(start)))
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    repeated = let(_with_twins(starts, lambda start: F.xxhash64(*window(start))), confirmed)
+    places = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1)))
+    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, F.array_size(F.array_distinct(places))), F.lit(0))
 
 
 def text_counts(text: Column) -> Column:
@@ -43,15 +54,15 @@ def text_counts(text: Column) -> Column:
     that occur twice or more, the first occurrence included.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
         values = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
-            "n_marks": F.regexp_count(text, F.lit(r"\p{Punct}")),
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_digits": F.regexp_count(unusual, F.lit("[0-9]")),
+            "n_marks": F.regexp_count(unusual, F.lit(r"\p{Punct}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
@@ -60,7 +71,9 @@ def text_counts(text: Column) -> Column:
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+    # Most of a text is in none of the counted classes, so those are sought in the little that is left.
+    rest = F.regexp_replace(text, "[a-z ]+", "")
+    return let(all_words, lambda words: let(worded_lines, lambda lines: let(rest, partial(counts, words, lines))))
 
 
 def text_features(counts: Column) -> dict[str, Column]:

@@ -35,6 +35,13 @@ def test_counts_equal_brute_force(spark):
         assert row.kept != row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words)
 
 
+def test_windows_with_equal_hashes_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.length(words[0]))
+    judged = judge_quality(documents(spark, [(1, prose(1, 60)), (2, prose(1, 40) + prose(1, 5))]), DecisionList())
+    for row in judged.collect():
+        assert row.n_repeat_words == brute_force_counts(row.text)[-1]
+
+
 def test_the_job_matches_its_sql_without_python_or_a_shuffle(spark):
     verdicts = jobs.quality_verdicts(spark, sample_data("sf0.001"))
     assert_same_rows(verdicts.drop("kept", "rejected_by"), run_sql(sample_data("sf0.001"), jobs_sql.TEXT_STATISTICS))
