@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.llm.batches import Batches, bounds_of, cut_bytes, flat_bytes, per_worker, scramble, text_slices
-from taskloom.llm.frames import fits_broadcast, id_and_text
+from taskloom.llm.frames import id_and_text, split_by_keys
 from taskloom.llm.pretokens import ID_TYPE, PieceEncoder, read_definition
 from taskloom.operators.joins import Lookup
 from taskloom.sources.workspace import materialize
@@ -120,15 +120,6 @@ class ChunkCodec:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _with_lists(texts: DataFrame, lists: DataFrame, holders: DataFrame, how: str) -> DataFrame:
-    """Join texts to their lists of chunks. If the ``holders`` of lists are few, no other text is shuffled."""
-    if not fits_broadcast(holders):
-        return texts.join(lists, "holder", how)
-    listed = texts.join(F.broadcast(holders), "holder", "left_semi").join(lists, "holder", how)
-    others = texts.join(F.broadcast(holders), "holder", "left_anti")
-    return listed if how == "inner" else listed.unionByName(others, allowMissingColumns=True)
-
-
 def _with_shared_chunks(texts: DataFrame, codec: Callable[[], ChunkCodec], mean_bytes: int) -> DataFrame:
     """Add ``shared``: the digests and ids of each text's chunks that another document has too."""
 
@@ -151,14 +142,15 @@ def _with_shared_chunks(texts: DataFrame, codec: Callable[[], ChunkCodec], mean_
     ends = uses.groupBy("digest").agg(F.min("holder").alias("owner"), F.max("holder").alias("last"))
     shared = Lookup(ends.where(F.col("owner") != F.col("last")).drop("last"), ["digest"])
     shared_uses = materialize(shared.attach_to(uses).select("holder", "digest").distinct())
-    holders = materialize(shared_uses.select("holder").distinct())
+    # Only the texts that may share a chunk are shuffled to their lists.
+    sharing, others = split_by_keys(texts, materialize(shared_uses.select("holder").distinct()), "holder")
 
     owned = shared.table.groupBy(F.col("owner").alias("holder")).agg(F.collect_list("digest").alias("owned"))
-    owners = _with_lists(texts, owned, holders, "inner").dropDuplicates(["holder"])
+    owners = sharing.join(owned, "holder").dropDuplicates(["holder"])
     encoded = Lookup(owners.mapInArrow(encode_owned, "digest BINARY, ids BINARY"), ["digest"])
     entries = F.collect_list(F.struct("digest", "ids")).alias("shared")
     lists = encoded.attach_to(shared_uses).groupBy("holder").agg(entries)
-    return _with_lists(texts, lists, holders, "left").drop("holder")
+    return sharing.join(lists, "holder", "left").unionByName(others, allowMissingColumns=True).drop("holder")
 
 
 def encode_documents(

@@ -9,6 +9,9 @@ from taskloom.functions.columns import exact_column
 from taskloom.operators import joins
 from taskloom.sources.workspace import reads_at_most
 
+# Keys that are too many to broadcast are marked in a bitmap of at most this many 64-bit words.
+BITMAP_WORDS = 2**20
+
 
 def text_of(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -44,3 +47,19 @@ def fits_broadcast(stored: DataFrame) -> bool:
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored table as a join side: broadcast if its files are small, shuffled otherwise."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def split_by_keys(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in a stored table, and those whose key surely is not. No row is shuffled.
+
+    With a table small enough to broadcast, the split is exact. Otherwise its keys are hashed into a bitmap of bounded
+    size, and the fuller that is, the more other rows land in the first part.
+    """
+    if fits_broadcast(stored):
+        known, matches = stored.select(key), key
+    else:
+        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+        known = stored.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(known), matches, "left_semi"), rows.join(F.broadcast(known), matches, "left_anti")
