@@ -1,7 +1,7 @@
 """Filling, one-hot encoding and standardising features with statistics from training rows."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from taskloom.functions.columns import as_rows, named
 from taskloom.operators.joins import Lookup
 from taskloom.operators.ordering import rank_rows
 from taskloom.operators.quantiles import exact_quantiles
-from taskloom.parallel import run_concurrently
+from taskloom.parallel import map_concurrently, run_concurrently
 from taskloom.prediction.frame import with_all_features
 from taskloom.schema import NUMERIC_FEATURES, TEXT_FEATURES, UNKNOWN
 from taskloom.sources.workspace import materialize
@@ -45,20 +45,21 @@ class Scaling(NamedTuple):
         return (F.coalesce(finite(F.col(column).cast("double")), F.lit(self.fill_number)) - self.center) / self.scale
 
 
-def _category_uses(frame: DataFrame) -> DataFrame:
+def _category_uses(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows have each ``value`` of each text ``feature``."""
-    values = frame.unpivot([], TEXT_FEATURES, "feature", "value").dropna()
-    return values.groupBy("feature", "value").agg(F.count("*").alias("uses"))
+    values = frame.unpivot(list(by), TEXT_FEATURES, "feature", "value").dropna()
+    return values.groupBy(*by, "feature", "value").agg(F.count("*").alias("uses"))
 
 
-def _scalings(frame: DataFrame) -> DataFrame:
+def _scalings(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The fields of ``Scaling`` for each numeric ``feature``. A constant feature has scale 1.
 
     The filled column is a mixture of the known values and a constant, so its mean and variance
     follow from theirs without another pass. Should the variance overflow, it is taken in larger units.
     """
-    values = frame.select(F.posexplode(F.array(*NUMERIC_FEATURES).cast("array<double>")).alias("slot", "value"))
-    known = values.groupBy("slot").agg(
+    values = frame.select(*by, F.posexplode(F.array(*NUMERIC_FEATURES).cast("array<double>")).alias("slot", "value"))
+    keys = [*by, "slot"]
+    known = values.groupBy(keys).agg(
         (F.count("value") / F.count("*")).alias("share"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
@@ -73,7 +74,8 @@ def _scalings(frame: DataFrame) -> DataFrame:
             for unit, variance in ((1.0, "variance"), (_HUGE_UNIT, "huge_variance"))
         )
     )
-    return known.join(exact_quantiles(values, ["slot"], {"median": 0.5}), "slot", "left").select(
+    return known.join(exact_quantiles(values, keys, {"median": 0.5}), keys, "left").select(
+        *by,
         F.get(F.lit(list(NUMERIC_FEATURES)), "slot").alias("feature"),
         median.alias("fill_number"),
         F.when(varies, median + share * gap).otherwise(median).alias("center"),
@@ -81,9 +83,36 @@ def _scalings(frame: DataFrame) -> DataFrame:
     )
 
 
+def _commonest() -> Column:
+    return F.min_by("value", F.struct(-F.col("uses"), "value"))
+
+
 def _text_statistics(uses: DataFrame) -> DataFrame:
-    commonest = F.min_by("value", F.struct(-F.col("uses"), "value"))
-    return uses.groupBy("feature").agg(*named(fill_category=commonest, category_count=F.count("*")))
+    return uses.groupBy("feature").agg(*named(fill_category=_commonest(), category_count=F.count("*")))
+
+
+def _too_many_categories(max_categories: int) -> ValueError:
+    return ValueError(f"The text features have more than {max_categories} categories, too many to encode.")
+
+
+def group_encoders(frame: DataFrame, by: Sequence[str], max_categories: int = MAX_CATEGORIES) -> DataFrame:
+    """What an ``Encoder`` would learn from each group's rows: per feature a struct like ``Vocabulary`` or ``Scaling``.
+
+    Raises ``ValueError`` if a group has more than ``max_categories``.
+    """
+    uses, scalings = map_concurrently(frame.sparkSession, materialize, (_category_uses(frame, by), _scalings(frame, by)))
+    if not uses.groupBy(*by).count().where(F.col("count") > max_categories).isEmpty():
+        raise _too_many_categories(max_categories)
+
+    def learned(feature: str, fields: Sequence[str]) -> Column:
+        return F.first(F.when(F.col("feature") == feature, F.struct(*fields)), ignorenulls=True)
+
+    found = named(fill_category=_commonest(), categories=F.sort_array(F.collect_list("value")))
+    unknown = F.struct(*named(fill_category=F.lit(UNKNOWN), categories=F.lit([UNKNOWN])))
+    texts = (F.coalesce(learned(name, Vocabulary._fields), unknown).alias(name) for name in TEXT_FEATURES)
+    numbers = (learned(name, Scaling._fields).alias(name) for name in NUMERIC_FEATURES)
+    vocabularies = uses.groupBy(*by, "feature").agg(*found)
+    return vocabularies.unionByName(scalings, allowMissingColumns=True).groupBy(*by).agg(*texts, *numbers)
 
 
 def feature_statistics(frame: DataFrame) -> DataFrame:
@@ -121,7 +150,7 @@ def _by_feature(rows: Iterable[Row]) -> dict[str, Scaling]:
 def _vocabularies(frame: DataFrame, max_categories: int) -> dict[str, Vocabulary]:
     uses = _category_uses(frame).orderBy(F.desc("uses"), "value").limit(max_categories + 1).collect()
     if len(uses) > max_categories:
-        raise ValueError(f"The text features have more than {max_categories} categories, too many to encode.")
+        raise _too_many_categories(max_categories)
     commonest_first = defaultdict(list)
     for row in uses:
         commonest_first[row.feature].append(row.value)

@@ -1,13 +1,14 @@
 """A separate logistic delay model for every site.
 
-Splitting, scoring and evaluation run for all sites at once as grouped Spark work. Fitting takes one
-of two ways to the same optimum: an ordinary site is solved inside one task, and a site with too
-many rows or categories for that is given to Spark ML.
+Splitting, preprocessing, scoring and evaluation run for all sites at once as grouped Spark work, and every site is
+fitted by the same Newton steps. An ordinary site takes them inside one task. All larger sites take each step together:
+their rows are summed in packs across the cluster, and only the merged sums of a site meet in one task.
 
 A model is one row: ``site_id``, ``intercept`` and, per feature, a struct of its preprocessing and weights.
 """
 
-from itertools import batched
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +18,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from taskloom.functions.arithmetic import finite
-from taskloom.functions.columns import exact_column
+from taskloom.functions.columns import exact_column, named
 from taskloom.operators.joins import Lookup
-from taskloom.parallel import CONCURRENT_ACTIONS, map_concurrently, ship_with_tasks, spread
-from taskloom.prediction import metrics
+from taskloom.parallel import run_concurrently, ship_with_tasks, spread
+from taskloom.prediction import metrics, newton
 from taskloom.prediction.frame import with_all_features
-from taskloom.prediction.preprocessing import Encoder
-from taskloom.prediction.training import LOGISTIC, fit_models
+from taskloom.prediction.preprocessing import MAX_CATEGORIES, group_encoders
 from taskloom.schema import FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
-from taskloom.sources.workspace import scratch_path, write_table
+from taskloom.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
 # A site is trained if each class has this many rows, so that one is left after the split.
 MIN_CLASS_ROWS = 2
-# A site with more rows, or more encoded features, than this is not fitted inside one task.
+# A site with more rows is cut into parts of about this size. That changes the plan, but not the model.
 MAX_ROWS_IN_TASK = 50_000
-MAX_SLOTS_IN_TASK = 400
+# Encoded rows are stored and summed this many at a time.
+PACK_ROWS = 2000
 
-_TEXT_TERM = pa.struct({"fill_category": pa.string(), "weights": pa.map_(pa.string(), pa.float64())})
-_NUMBER_TERM = pa.struct(dict.fromkeys(("fill_number", "center", "scale", "weight"), pa.float64()))
-_TERMS = pa.struct(dict.fromkeys(TEXT_FEATURES, _TEXT_TERM) | dict.fromkeys(NUMERIC_FEATURES, _NUMBER_TERM))
-_MODEL = pa.schema({"site_id": pa.int64(), "intercept": pa.float64(), "terms": _TERMS})
+_SET_SLOTS = len(FEATURES) + 1
+_EXAMPLE = np.dtype([("slots", "<i4", _SET_SLOTS), ("values", "<f8", _SET_SLOTS), ("delayed", "?"), ("weight", "<f8")])
+_PACK = pa.schema({"site_id": pa.int64(), "examples": pa.binary()})
+_SOLUTION = pa.schema({"site_id": pa.int64(), "trial": pa.list_(pa.float64())})
+_PROGRESS = pa.schema([*_SOLUTION, ("best", pa.list_(pa.float64())), ("loss", pa.float64()), ("done", pa.bool_())])
+_SITE_SUMS = newton.SUMS.append(_PACK.field("site_id"))
 
 
 def site_class_counts(frame: DataFrame) -> DataFrame:
@@ -50,96 +53,118 @@ def site_class_counts(frame: DataFrame) -> DataFrame:
     )
 
 
-def _model_row(site_id: int, vocabularies: dict, scalings: dict, coefficients: np.ndarray, intercept: float) -> dict:
-    """A site's model from the two parts of an ``Encoder`` and one coefficient per slot."""
-    weights = iter(coefficients.tolist())
-    texts = {
-        name: (fill_category, [(category, next(weights)) for category in categories])
-        for name, (fill_category, categories) in vocabularies.items()
-    }
-    numbers = {name: (*scaling, next(weights)) for name, scaling in scalings.items()}
-    return {"site_id": site_id, "intercept": intercept, "terms": texts | numbers}
-
-
-def newton_logistic(design: np.ndarray, delayed: np.ndarray) -> np.ndarray:
-    """Minimise class-balanced log loss plus half the squared coefficients. The last column is the free intercept."""
-    weights = np.where(delayed == 1, 0.5 / delayed.mean(), 0.5 / (1 - delayed.mean()))
-    penalty = np.append(np.ones(design.shape[1] - 1), 0)
-
-    def loss(solution: np.ndarray) -> float:
-        margins = design @ solution
-        return weights @ (np.logaddexp(0, margins) - delayed * margins) + penalty @ solution**2 / 2
-
-    solution = np.zeros(design.shape[1])
-    for _ in range(100):
-        fitted = (1 + np.tanh(design @ solution / 2)) / 2
-        gradient = design.T @ (weights * (fitted - delayed)) + penalty * solution
-        curvature = (design.T * (weights * fitted * (1 - fitted))) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-8:
-            break
-        current = loss(solution)
-        while loss(solution - step) > current:
-            step /= 2
-        solution = solution - step
-    return solution
-
-
-def _fit_in_task(rows: pa.Table) -> pa.Table:
-    """The model of one site's cleaned training rows, or no row if they have too many categories."""
-    vocabularies, scalings, columns = {}, {}, []
-    if sum(pc.count_distinct(rows[name]).as_py() for name in TEXT_FEATURES) > MAX_SLOTS_IN_TASK:
-        return _MODEL.empty_table()
+def _site_encoders(rows: DataFrame, max_rows_in_task: int, max_categories: int) -> DataFrame:
+    """Per site: its preprocessing, its ``delayed_share``, and its numbers of ``unknowns`` and ``parts``."""
+    parts = F.ceil(F.count("*") / max_rows_in_task)
+    sizes = rows.groupBy("site_id").agg(*named(delayed_share=F.avg(LABEL), parts=parts))
+    unknowns = sum(F.size(F.col(name)["categories"]) for name in TEXT_FEATURES) + len(NUMERIC_FEATURES) + 1
+    encoders = group_encoders(rows, ["site_id"], max_categories).withColumn("unknowns", unknowns)
+    return materialize(encoders.join(sizes, "site_id"))
+
+
+def _encode(rows: pa.Table, site: dict) -> list[np.ndarray]:
+    """Some of a site's distinct rows as packs of examples, weighted by their copies and to balance the classes."""
+    examples, first = np.ones(len(rows), _EXAMPLE), 0
+    for place, name in enumerate(TEXT_FEATURES):
+        categories, filled = pa.array(site[name]["categories"]), rows[name].fill_null(site[name]["fill_category"])
+        examples["slots"][:, place] = first + pc.index_in(filled, categories).to_numpy()
+        first += len(categories)
+    for place, name in enumerate(NUMERIC_FEATURES, len(TEXT_FEATURES)):
+        filled = rows[name].fill_null(site[name]["fill_number"]).to_numpy()
+        examples["values"][:, place] = (filled - site[name]["center"]) / site[name]["scale"]
+    examples["slots"][:, len(TEXT_FEATURES) :] = np.arange(first, site["unknowns"])
+    examples["delayed"] = rows[LABEL].to_numpy() == 1
+    class_share = np.where(examples["delayed"], site["delayed_share"], 1 - site["delayed_share"])
+    examples["weight"] = rows["copies"].to_numpy() / (2 * class_share)
+    return [examples[start : start + PACK_ROWS] for start in range(0, len(examples), PACK_ROWS)]
+
+
+def _for_each_part(
+    rows: DataFrame, encoders: DataFrame, work: Callable[[list[np.ndarray], dict], list[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Store the rows that ``work`` makes of each part of the encoders' sites, given its packs and its site."""
+
+    def apply(part: pa.Table, encoder: pa.Table) -> pa.Table:
+        (site,) = encoder.to_pylist()
+        made = work(_encode(part, site), site) if len(part) else []
+        return pa.Table.from_pylist([{"site_id": site["site_id"], **row} for row in made], schema)
+
+    # Equal rows merge before the shuffle, so the hash of a row deals even a much-repeated one evenly.
+    sized = Lookup(encoders.select("site_id", "parts"), ["site_id"]).attach_to(rows)
+    distinct = sized.groupBy(sized.columns).agg(F.count("*").alias("copies"))
+    dealt = distinct.withColumn("part", F.pmod(F.xxhash64(*FEATURES), "parts"))
+    copied = encoders.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    left, right = (spread(side, "site_id", "part").groupBy("site_id", "part") for side in (dealt, copied))
+    return materialize(left.cogroup(right).applyInArrow(apply, from_arrow_schema(schema)))
+
+
+def _solved(packs: list[np.ndarray], site: dict) -> list[dict]:
+    return [{"trial": newton.solve(packs, site["unknowns"])}]
+
+
+def _packed(packs: list[np.ndarray], site: dict) -> list[dict]:
+    return [{"examples": pack.tobytes()} for pack in packs]
+
+
+def _sum_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for site_id, examples, trial in zip(batch["site_id"], batch["examples"], batch["trial"]):
+            sums = newton.loss_sums(np.frombuffer(examples.as_buffer(), _EXAMPLE), trial.values.to_numpy())
+            yield from sums.append_column("site_id", pa.repeat(site_id, len(sums))).to_batches()
+
+
+def _advance_site(sums: pa.Table, progress: pa.Table) -> pa.Table:
+    (site,) = progress.to_pylist()
+    before = newton.Progress(np.array(site["trial"]), np.array(site["best"]), site["loss"], site["done"])
+    return pa.Table.from_pylist([site | newton.advance(before, sums)._asdict()], _PROGRESS)
+
+
+def _solve_across_cluster(rows: DataFrame, encoders: DataFrame) -> list[DataFrame]:
+    """The solutions of the encoders' sites. Each pass over the packs takes one step for all that are not done."""
+    if encoders.isEmpty():
+        return []
+    packs, solved, zeros = _for_each_part(rows, encoders, _packed, _PACK), [], F.array_repeat(F.lit(0.0), "unknowns")
+    progress = encoders.select("site_id", *named(trial=zeros, best=zeros, loss=F.lit(np.inf), done=F.lit(False)))
+    while not (unfinished := progress.where("NOT done")).isEmpty():
+        trials = Lookup(unfinished.select(_SOLUTION.names), ["site_id"])
+        sums = trials.attach_to(packs).mapInArrow(_sum_packs, from_arrow_schema(_SITE_SUMS))
+        merged = sums.groupBy("site_id", "row", "column").agg(F.sum("sum").alias("sum"))
+        by_site = merged.groupBy("site_id").cogroup(unfinished.groupBy("site_id"))
+        progress = materialize(by_site.applyInArrow(_advance_site, from_arrow_schema(_PROGRESS)))
+        solved.append(progress.where("done").select(_SOLUTION.names))
+    return solved
+
+
+def _as_models(solved: DataFrame) -> DataFrame:
+    """Models from encoders joined to their solutions."""
+    terms, first = {}, F.lit(1)
     for name in TEXT_FEATURES:
-        categories, codes, uses = np.unique(rows[name].to_numpy(), return_inverse=True, return_counts=True)
-        vocabularies[name] = (categories[uses.argmax()], categories)
-        columns.append(np.eye(len(categories))[codes])
-    for name in NUMERIC_FEATURES:
-        median = pc.quantile(rows[name], 0.5)[0].as_py() or 0.0
-        filled = rows[name].cast(pa.float64()).fill_null(median).to_numpy()
-        center, scale = median, 1.0
-        if filled.min() < filled.max():
-            # As shares of the largest size, the values have finite squares.
-            largest = np.abs(filled).max()
-            center, scale = largest * (filled / largest).mean(), largest * (filled / largest).std() or 1.0
-        scalings[name] = (median, center, scale)
-        columns.append((filled - center) / scale)
-    solution = newton_logistic(np.column_stack([*columns, np.ones(len(rows))]), rows[LABEL].to_numpy())
-    model = _model_row(rows["site_id"][0].as_py(), vocabularies, scalings, solution[:-1], solution[-1])
-    return pa.Table.from_pylist([model], _MODEL)
-
-
-def _fit_across_cluster(training: DataFrame, site_id: int) -> dict:
-    """The model of one site's training rows, however many they are."""
-    encoder = Encoder.fit(training)
-    fitted = fit_models(training, [LOGISTIC], encoder)[0].classifier
-    return _model_row(site_id, encoder.vocabularies, encoder.scalings, fitted.coefficients.toArray(), fitted.intercept)
-
-
-def _append_large_sites(training: DataFrame, sites: DataFrame, models_path: str) -> None:
-    """Fit the sites a few at a time, each reading only its own part of the training rows."""
-    spark, rows_path, large = training.sparkSession, scratch_path(training.sparkSession), Lookup(sites, ["site_id"])
-    large.attach_to(training, "left_semi").write.partitionBy("site_id").parquet(rows_path)
-
-    def fit(site_id: int) -> dict:
-        return _fit_across_cluster(spark.read.parquet(f"{rows_path}/site_id={site_id}"), site_id)
-
-    for batch in batched((site.site_id for site in large.table.toLocalIterator()), CONCURRENT_ACTIONS):
-        models = pa.Table.from_pylist(map_concurrently(spark, fit, batch), _MODEL)
-        spark.createDataFrame(models).write.parquet(models_path, mode="append")
-
-
-def fit_site_models(training: DataFrame, sites: Lookup, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
-    """The model of every site that ``sites``, a lookup of ``site_class_counts``, marks as ``trained``."""
-    spark, schema = training.sparkSession, from_arrow_schema(_MODEL)
-    path = scratch_path(spark)
-    ordinary = sites.attach_to(training).where(F.col("trained") & (F.col("row_count") <= max_rows_in_task))
-    by_site = spread(ordinary.select("site_id", LABEL, *FEATURES), "site_id").groupBy("site_id")
-    fitted = write_table(by_site.applyInArrow(_fit_in_task, schema), path)
-    remaining = sites.table.where("trained").join(fitted, "site_id", "left_anti")
-    if not remaining.isEmpty():
-        _append_large_sites(training, remaining, path)
-    return spark.read.schema(schema).parquet(path)
+        categories = F.col(name)["categories"]
+        weights = F.map_from_arrays(categories, F.slice("trial", first, F.size(categories)))
+        terms[name] = F.col(name).withField("weights", weights).dropFields("categories")
+        first += F.size(categories)
+    for place, name in enumerate(NUMERIC_FEATURES):
+        terms[name] = F.col(name).withField("weight", F.element_at("trial", first + place))
+    return solved.select("site_id", *named(intercept=F.element_at("trial", -1), terms=F.struct(*named(**terms))))
+
+
+def fit_site_models(
+    training: DataFrame, sites: Lookup, max_rows_in_task: int = MAX_ROWS_IN_TASK, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
+    """The model of every site that ``sites``, a lookup of ``site_class_counts``, marks as ``trained``.
+
+    Raises ``ValueError`` if one of them has more than ``max_categories``.
+    """
+    numbers = (finite(F.col(name).cast("double")).alias(name) for name in NUMERIC_FEATURES)
+    trained = sites.attach_to(training).where("trained")
+    rows = trained.select(F.col("site_id").cast("long").alias("site_id"), LABEL, *TEXT_FEATURES, *numbers)
+    encoders = _site_encoders(rows, max_rows_in_task, max_categories)
+    ordinary, large = run_concurrently(
+        training.sparkSession,
+        lambda: _for_each_part(rows, encoders.where("parts = 1"), _solved, _SOLUTION),
+        lambda: _solve_across_cluster(rows, encoders.where("parts > 1")),
+    )
+    return _as_models(encoders.join(reduce(DataFrame.union, large, ordinary), "site_id"))
 
 
 def score_by_site(tasks: DataFrame, models: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from taskloom.jobs import learning, learning_sql, loading_sql, streams
@@ -35,11 +36,35 @@ def design_matrix(rows: pd.DataFrame, train: pd.DataFrame) -> np.ndarray:
     return np.column_stack([*columns, np.ones(len(rows))]).astype(float)
 
 
+def dense_optimum(design: np.ndarray, delayed: np.ndarray) -> np.ndarray:
+    """Minimise class-balanced log loss plus half the squared coefficients. The last column is the free intercept."""
+    weights = np.where(delayed == 1, 0.5 / delayed.mean(), 0.5 / (1 - delayed.mean()))
+    penalty = np.append(np.ones(design.shape[1] - 1), 0)
+
+    def loss(solution: np.ndarray) -> float:
+        margins = design @ solution
+        return weights @ (np.logaddexp(0, margins) - delayed * margins) + penalty @ solution**2 / 2
+
+    solution = np.zeros(design.shape[1])
+    for _ in range(100):
+        fitted = (1 + np.tanh(design @ solution / 2)) / 2
+        gradient = design.T @ (weights * (fitted - delayed)) + penalty * solution
+        curvature = (design.T * (weights * fitted * (1 - fitted))) @ design + np.diag(penalty)
+        step = np.linalg.solve(curvature, gradient)
+        if gradient @ step < 1e-8:
+            break
+        current = loss(solution)
+        while loss(solution - step) > current:
+            step /= 2
+        solution = solution - step
+    return solution
+
+
 def optimal_probabilities(rows: pd.DataFrame) -> np.ndarray:
     """The probabilities at the optimum of the balanced, penalised log loss, confirmed by a vanishing gradient."""
     train = rows[rows.split == "train"]
     design, delayed = design_matrix(train, train), train[LABEL].to_numpy()
-    solution = site_models.newton_logistic(design, delayed)
+    solution = dense_optimum(design, delayed)
     weights = len(delayed) / (2 * np.bincount(delayed)[delayed])
     gradient = design.T @ (weights * (1 / (1 + np.exp(-design @ solution)) - delayed)) + np.append(solution[:-1], 0)
     assert np.abs(gradient).max() < 1e-2
@@ -225,12 +250,12 @@ def test_large_and_ordinary_sites_both_reach_their_own_optimum(spark):
         assert np.abs(rows.delay_probability - optimal_probabilities(rows)).max() < 0.002
 
 
-def test_a_site_with_too_many_categories_for_one_task_still_gets_its_model(spark):
+def test_a_site_with_hundreds_of_categories_gets_its_model(spark):
     tasks = prepared_tasks(spark, sample_data("sf0.001"), *learning.TRAINING_COLUMNS)
-    many = f"string(pmod({ROW_KEY}, {2 * site_models.MAX_SLOTS_IN_TASK})) AS department"
+    many = f"string(pmod({ROW_KEY}, 800)) AS department"
     split = split_by_class(tasks.selectExpr("* EXCEPT (department)", many, "-7L AS site_id"))
     models = site_models.fit_site_models(sides(split)[0], Lookup(site_models.site_class_counts(split), ["site_id"]))
-    assert len(models.head().terms.department.weights) > site_models.MAX_SLOTS_IN_TASK
+    assert len(models.head().terms.department.weights) > 400
     rows = frame_of(site_models.score_by_site(split, models))
     assert np.abs(rows.delay_probability - optimal_probabilities(rows)).max() < 0.002
 
@@ -242,6 +267,20 @@ def test_both_ways_of_fitting_a_site_agree_despite_a_huge_cost(spark):
     counts = Lookup(site_models.site_class_counts(site), ["site_id"])
     in_task, across = (
         frame_of(site_models.score_by_site(site, site_models.fit_site_models(site, counts, limit))).set_index(ROW_KEY)
-        for limit in (100, 0)
+        for limit in (100, 1)
     )
-    assert (in_task.delay_probability - across.delay_probability).abs().max() < 0.01
+    assert (in_task.delay_probability - across.delay_probability).abs().max() < 1e-6
+
+
+def test_many_large_sites_are_fitted_together_despite_repeated_rows_and_gaps(spark):
+    tasks = frame_of(prepared_tasks(spark, sample_data("sf0.001"), *learning.TRAINING_COLUMNS)).sort_values(ROW_KEY)
+    tasks = pd.concat([tasks, tasks.iloc[[0] * 500]]).assign(site_id=lambda rows: rows[ROW_KEY] % 12, split="train")
+    split = spark.createDataFrame(pa.Table.from_pandas(tasks, preserve_index=False))
+    counts = Lookup(site_models.site_class_counts(split), ["site_id"])
+    models = site_models.fit_site_models(split, counts, max_rows_in_task=40)
+    sites = frame_of(site_models.score_by_site(split, models)).groupby("site_id")
+    assert len(sites) == 12
+    for _, rows in sites:
+        assert np.abs(rows.delay_probability - optimal_probabilities(rows)).max() < 0.002
+    with pytest.raises(ValueError, match="more than 5 categories"):
+        site_models.fit_site_models(split, counts, max_categories=5)
