@@ -186,15 +186,14 @@ def _deal(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool)
     return _pairs_in_cells(dealt, _seated(layout.attach_to(staff_in_order)))
 
 
-def _deal_again(tasks: DataFrame, staff: DataFrame, placements: DataFrame, size: CellSize, seed: int) -> DataFrame:
-    """The pairs within new cells, in which each task ``is_original`` with a seat of the employee who holds it.
+def _deal_again(tasks: DataFrame, staff: DataFrame, placements: DataFrame, layout: Lookup, seed: int) -> DataFrame:
+    """The pairs within new cells of the layout's sites. Each task ``is_original`` with a seat of its holder.
 
     A seat gets its tasks back on top of an even share of the employee's free room, free slots and surplus. The seats'
     imbalances then add up to the employee's, and later to no less, so whatever a cell gains the site gains too.
     """
-    held = _as_one_team(tasks.join(placements.select(*_TASK, "employee_id"), _TASK))
-    staff = _as_one_team(after_placing(staff, placements))
-    layout = Lookup(_layout(held, staff, size, fit_longest=False), _TEAM)
+    held = tasks.join(placements.select(*_TASK, "employee_id"), _TASK)
+    staff = after_placing(staff, placements)
     held = layout.attach_to(held).withColumn("seat", F.pmod(F.xxhash64("task_id", F.lit(seed)), "seats"))
     own = held.groupBy(*_EMPLOYEE, "seat").agg(*named(own_minutes=F.sum(_MINUTES), own_tasks=F.count("*")))
 
@@ -224,8 +223,8 @@ def _place(tasks: DataFrame, staff: DataFrame, large_sites: Lookup, search: _Sea
     """Placements that leave out only tasks for which nobody has room. Later passes see only the sites still open."""
 
     def in_teams(rows: DataFrame, department: str) -> DataFrame:
-        team = F.when(F.col("is_large"), F.col(department)).otherwise("")
-        return large_sites.attach_to(rows, "left").withColumn("team", team).drop("is_large").dropna(subset="team")
+        team = F.when(F.isnotnull("cells"), F.col(department)).otherwise("").alias("team")
+        return large_sites.attach_to(rows, "left").select(*rows.columns, team).dropna(subset="team")
 
     waiting, free, passes = tasks, staff, []
     fitting, able = in_teams(tasks, "department"), in_teams(staff, "primary_department")
@@ -244,18 +243,17 @@ def _place(tasks: DataFrame, staff: DataFrame, large_sites: Lookup, search: _Sea
         waiting, free, fitting, able = (rows.drop("shortest", "most_room") for rows in (waiting, free, fitting, able))
 
 
-def _improve(
-    tasks: DataFrame, staff: DataFrame, placements: DataFrame, sites: Lookup, search: _Search, size: CellSize
-) -> DataFrame:
-    """Replan the given sites in ever new cells. A site drops out with the first pass that gains it little."""
+def _improve(tasks: DataFrame, staff: DataFrame, placements: DataFrame, sites: Lookup, search: _Search) -> DataFrame:
+    """Replan the sites of a layout in ever new cells. A site drops out with the first pass that gains it little."""
     settled = []
     while not sites.table.isEmpty():
         settled.append(sites.attach_to(placements, "left_anti"))
-        pairs = _deal_again(tasks, staff, sites.attach_to(placements, "left_semi"), size, seed=len(settled))
+        pairs = _deal_again(tasks, staff, sites.attach_to(placements, "left_semi"), sites, seed=len(settled))
         searched = materialize(search(pairs, True))
         net_gain = F.sum("gain") - WORTHWHILE_PASS * F.abs(F.sum("objective"))
-        gains = searched.groupBy("site_id").agg(net_gain.alias("net"))
-        placements, sites = searched.select(_PLACEMENT), Lookup(gains.where(F.col("net") > SLACK), ["site_id"])
+        gaining = searched.groupBy("site_id").agg(net_gain.alias("net")).where(F.col("net") > SLACK)
+        placements = searched.select(_PLACEMENT)
+        sites = Lookup(sites.table.join(gaining, "site_id", "left_semi"), ["site_id"])
     return reduce(DataFrame.unionByName, settled, placements)
 
 
@@ -271,12 +269,12 @@ def place_backlog(
 
     def search(pairs: DataFrame, whole_cells: bool) -> DataFrame:
         priced = pricing.with_risk(pricing.with_cost(pairs), predictor).withColumns(prices)
-        return search_units(priced, _CELL, whole_cells, CELL_PATIENCE)
+        return search_units(priced, _CELL, whole_cells, CELL_PATIENCE, bounded=False)
 
     staff = materialize(staff.where("slots > 0"))
     layout = _layout(_as_one_team(tasks), _as_one_team(staff), size, fit_longest=False)
-    large_sites = Lookup(layout.where("cells > 1").select("site_id", F.lit(True).alias("is_large")), ["site_id"])
-    return _improve(tasks, staff, _place(tasks, staff, large_sites, search, size), large_sites, search, size)
+    large_sites = Lookup(layout.where("cells > 1"), ["site_id"])
+    return _improve(tasks, staff, _place(tasks, staff, large_sites, search, size), large_sites, search)
 
 
 def with_placements(tasks: DataFrame, placements: DataFrame) -> DataFrame:
