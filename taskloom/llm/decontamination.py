@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from taskloom.functions.columns import named
 from taskloom.llm.batches import Batches, bounds_of, per_worker, ranges, starts_run, text_slices
-from taskloom.llm.frames import id_and_text, text_of, unpack_row, whole_row
+from taskloom.llm.frames import attach_to_few, id_and_text, text_of, unpack_row, whole_row
 from taskloom.llm.shingles import Shingles, shared_weight, shingle_texts
 from taskloom.operators.joins import Lookup
 from taskloom.operators.ordering import running_total
@@ -215,7 +215,7 @@ def _marked(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, carried: Da
     """The ``carried`` columns as ``row``, with their leaks. Rows go by a hash of id and text, as ids may be missing."""
     key = F.xxhash64(F.col("doc_id").cast("long"), text_of()).alias("doc_id")
     leaks = _leaks_by_document(docs.select(key, "text"), benchmark, rules)
-    return leaks.attach_to(docs.select(key, whole_row(carried)), "left")
+    return attach_to_few(leaks, docs.select(key, whole_row(carried)))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Conventions that the text operators share for their input and output tables."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from taskloom.functions.columns import exact_column
 from taskloom.operators import joins
 from taskloom.sources.workspace import reads_at_most
 
-# Keys that are too many to broadcast are marked in a bitmap of at most this many 64-bit words.
-BITMAP_WORDS = 2**20
+# Keys that are too many to broadcast are marked in a bitmap of at most this many 64-bit words,
+# each by so many bits of one word.
+BITMAP_WORDS, BITS_PER_KEY = 2**20, 3
 
 
 def text_of(name: str = "text") -> Column:
@@ -49,6 +51,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def _marks(key: str) -> tuple[Column, Column]:
+    """The word of the bitmap in which a key is marked, and its bits there."""
+
+    def bit(number: int) -> Column:
+        place = F.shiftright(F.xxhash64(key), 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6 * BITS_PER_KEY), F.lit(BITMAP_WORDS))
+    return word, reduce(lambda bits, another: bits.bitwiseOR(another), map(bit, range(BITS_PER_KEY)))
+
+
 def split_by_keys(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in a stored table, and those whose key surely is not. No row is shuffled.
 
@@ -58,8 +71,18 @@ def split_by_keys(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFra
     if fits_broadcast(stored):
         known, matches = stored.select(key), key
     else:
-        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
-        known = stored.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        word, bits = _marks(key)
+        known = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        matches = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
     return rows.join(F.broadcast(known), matches, "left_semi"), rows.join(F.broadcast(known), matches, "left_anti")
+
+
+def attach_to_few(lookup: joins.Lookup, rows: DataFrame) -> DataFrame:
+    """Left-join bulky rows to a lookup with one key. However large that is, only rows that may be in it are shuffled."""
+    if fits_broadcast(lookup.table):
+        return lookup.attach_to(rows, "left")
+    (key,) = lookup.keys
+    possible, others = split_by_keys(rows, lookup.table, key)
+    joined = lookup.attach_to(possible, "left")
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in lookup.table.drop(key).schema}
+    return joined.union(others.withColumns(nulls).select(joined.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.llm.expressions import let
-from taskloom.llm.frames import digest, text_of, unpack_row, whole_row
+from taskloom.llm.frames import attach_to_few, digest, text_of, unpack_row, whole_row
 from taskloom.operators.joins import Lookup
 from taskloom.sources.workspace import materialize
 
@@ -71,7 +71,7 @@ def remove_widespread_lines(
     boilerplate = Lookup(_widespread(sightings, min_sites, sketch_bits).select("line"), ["line"])
     removals = boilerplate.attach_to(sightings).groupBy("document").agg(F.collect_set("number").alias("numbers"))
     keyed = docs.select(digest(text_of()).alias("document"), whole_row(docs))
-    rows = Lookup(removals, ["document"]).attach_to(keyed, "left")
+    rows = attach_to_few(Lookup(removals, ["document"]), keyed)
     text, numbers = F.col("row.text").cast("string"), F.col("numbers")
     results = {
         "text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from taskloom.llm.batches import Batches, scramble, text_slices
 from taskloom.llm.components import connected_components
-from taskloom.llm.frames import broadcast_if_small, digest, id_and_text, unpack_row, whole_row
+from taskloom.llm.frames import attach_to_few, broadcast_if_small, digest, id_and_text, unpack_row, whole_row
 from taskloom.llm.shingle_weights import CorpusSize, weigh_shingles
 from taskloom.llm.shingles import shared_weight
 from taskloom.llm.weighted_minhash import WeightedMinHash
@@ -167,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDupl
     corpus = CorpusSize(*texts.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first())
     copied = Lookup(texts.where(F.col("copies") > 1).select("digest", "node").hint("rebalance"), ["digest"])
 
-    marked = copied.attach_to(named, "left")
+    marked = attach_to_few(copied, named)
     singles = marked.where(F.isnull("node")).select(F.col("doc_id").alias("node"), "text")
     originals = marked.where(F.col("node") == F.col("doc_id")).select("node", "text").distinct()
     weighed = weigh_shingles(
@@ -186,6 +186,6 @@ def drop_near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDuplic
     classes = near_duplicate_classes(docs, rules).where(F.isnotnull("doc_id"))
     ids = classes.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = Lookup(ids.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"), ["doc_id"])
-    marked = exceptions.attach_to(docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_row(docs)), "left")
+    marked = attach_to_few(exceptions, docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_row(docs)))
     once_each = first_rows(marked.where("kept"), ["doc_id"], [F.to_json("row")], 1)
     return unpack_row(marked.where(F.isnull("kept")).select("row").union(once_each.select("row")), {})

@@ -29,7 +29,10 @@ def stage_columns(monkeypatch) -> list[list[str]]:
     return seen
 
 
-def test_clean_documents_alone_are_encoded(spark, tmp_path, stage_columns):
+@pytest.mark.parametrize("broadcasts", [True, False], ids=["small lookups", "large lookups"])
+def test_clean_documents_alone_are_encoded(spark, tmp_path, stage_columns, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
     clean = {n: " ".join(prose(n).split()) for n in range(20)} | {20: prose(20, 30_000), None: prose(21)}
     rows = [(n, f"{NOTICE}\n{text}", f"site{n}") for n, text in clean.items()]
     junk = [(30 + n, prose(30 + n).replace(" ", "### ")) for n in range(8)] + [(40, None), (41, ""), (42, "spam " * 99)]

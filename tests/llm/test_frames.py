@@ -3,6 +3,7 @@
 import pytest
 
 from taskloom.llm import frames
+from taskloom.operators.joins import Lookup
 from taskloom.sources.workspace import materialize
 
 
@@ -13,3 +14,11 @@ def test_a_bitmap_misses_no_key(spark, without_broadcasts, monkeypatch, words, m
     maybe, others = ([row.id for row in part.collect()] for part in parts)
     assert sorted(maybe + others) == list(range(2000))
     assert set(maybe) >= set(range(0, 2000, 20)) and len(maybe) <= 100 + most_strays
+
+
+def test_a_crowded_bitmap_leaves_a_left_join_whole(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(frames, "BITMAP_WORDS", 4)
+    rows = spark.range(600).selectExpr("id AS number", "CASE id % 3 WHEN 0 THEN 20 WHEN 1 THEN id END AS id")
+    lookup = Lookup(spark.range(0, 2000, 20).selectExpr("id", "-id AS value"), ["id"])
+    expected = rows.join(lookup.table, "id", "left").orderBy("number").collect()
+    assert frames.attach_to_few(lookup, rows).orderBy("number").collect() == expected
