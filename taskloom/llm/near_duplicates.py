@@ -28,6 +28,8 @@ from taskloom.sources.workspace import materialize
 
 # A bucket has one pivot in the first pass and this many times more in each later one, up to MOST_PIVOTS a pass.
 PIVOT_GROWTH, MOST_PIVOTS = 64, 1000
+# A pass picks a bucket's pivots among about this many members at most, so that no task ranks a huge bucket.
+PIVOT_POOL = 50_000
 # A pivot's vector is copied so that one task compares it with about this many others.
 PAIRS_PER_COPY = 64
 # Similarities are sums of single-precision weights; this much below the threshold still counts as reaching it.
@@ -79,20 +81,23 @@ def _bucket_members(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
 
 
 def _unsettled_buckets(members: DataFrame) -> Lookup:
-    """The buckets that hold several classes: their ``size``, and their ``largest`` class unless all are single."""
+    """The buckets with several classes: their ``size``, their ``largest`` class if not single, and the ``others``."""
     classes = members.groupBy("bucket", "root").count()
     buckets = classes.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("top"))
     largest = F.when(F.col("top.count") > 1, F.col("top.root")).alias("largest")
-    return Lookup(buckets.where(F.col("size") > F.col("top.count")).select("bucket", "size", largest), ["bucket"])
+    others = (F.col("size") - F.col("top.count")).alias("others")
+    return Lookup(buckets.select("bucket", "size", largest, others).where("others > 0"), ["bucket"])
 
 
-def _with_pivots(members: DataFrame, count: int) -> DataFrame:
+def _with_pivots(members: DataFrame, pass_number: int) -> DataFrame:
     """Add each bucket's ``pivots``: its most typical members outside the largest class, which needs none."""
-    eligible = members.where(~F.col("root").eqNullSafe(F.col("largest")))
+    count = min(PIVOT_GROWTH**pass_number, MOST_PIVOTS)
+    lot = F.pmod(F.xxhash64("node", F.lit(pass_number)), F.lit(2**52)) / 2**52
+    eligible = members.where(~F.col("root").eqNullSafe(F.col("largest")) & (lot * F.col("others") < PIVOT_POOL))
     chosen = first_rows(eligible, ["bucket"], [(F.col("common") / F.col("total")).desc(), "node"], count)
     pivots = chosen.groupBy("bucket").agg(F.collect_list(F.struct(*_PROFILE, "root")).alias("pivots"))
-    is_pivot = F.array_contains(F.col("pivots.node"), F.col("node"))
-    return Lookup(pivots, ["bucket"]).attach_to(members).withColumn("is_pivot", is_pivot)
+    is_pivot = F.coalesce(F.array_contains(F.col("pivots.node"), F.col("node")), F.lit(False))
+    return Lookup(pivots, ["bucket"]).attach_to(members, "left").withColumn("is_pivot", is_pivot)
 
 
 def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
@@ -137,15 +142,15 @@ def _with_roots(rows: DataFrame, roots: Lookup | None) -> DataFrame:
 
 def _link_nodes(vectors: DataFrame, rules: NearDuplicateRules) -> Lookup | None:
     """The root of every linked node, or None if no two nodes are similar."""
-    members, roots, pivot_count, threshold = _bucket_members(vectors, rules), None, 1, rules.threshold - _ROUNDING
+    members, roots, pass_number, threshold = _bucket_members(vectors, rules), None, 0, rules.threshold - _ROUNDING
     while not (unsettled := _unsettled_buckets(members)).table.isEmpty():
-        members = _with_pivots(materialize(unsettled.attach_to(members).hint("rebalance")), pivot_count)
+        members = _with_pivots(materialize(unsettled.attach_to(members).hint("rebalance")), pass_number)
         links = _verified_links(_candidate_pairs(members, threshold), vectors, threshold)
         if not links.isEmpty():
             roots = connected_components(links.union(roots.table) if roots else links)
         # A pivot has now met everyone in its bucket.
         members = _with_roots(members.where(~F.col("is_pivot")).select("bucket", *_PROFILE), roots)
-        pivot_count = min(pivot_count * PIVOT_GROWTH, MOST_PIVOTS)
+        pass_number += 1
     return roots
 
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from taskloom.llm import near_duplicates
 from taskloom.llm.components import connected_components
 from taskloom.llm.near_duplicates import NearDuplicateRules, drop_near_duplicates, near_duplicate_classes
 from taskloom.llm.shingles import TRIMMED
@@ -59,7 +60,9 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     assert dict(roots.collect()) == {node: root for node, root in expected.items() if node != root}
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("pivot_pool", [near_duplicates.PIVOT_POOL, 8])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, pivot_pool):
+    monkeypatch.setattr(near_duplicates, "PIVOT_POOL", pivot_pool)
     draw, base, long = random.Random(5), prose(1, 200), prose(2, 20_000)
     family = [edited(base, *draw.sample(range(200), draw.randint(1, 5)), mark=f"m{n % 9}") for n in range(45)]
     chain = [edited(prose(3, 200), *range(10, 10 + 20 * n, 10)) for n in range(6)]
