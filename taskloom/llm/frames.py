@@ -78,7 +78,7 @@ def split_by_keys(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFra
 
 
 def attach_to_few(lookup: joins.Lookup, rows: DataFrame) -> DataFrame:
-    """Left-join bulky rows to a lookup with one key. However large that is, only rows that may be in it are shuffled."""
+    """Left-join bulky rows to a lookup of any size with one key. Only rows that may be in it are shuffled."""
     if fits_broadcast(lookup.table):
         return lookup.attach_to(rows, "left")
     (key,) = lookup.keys
