@@ -80,7 +80,11 @@ def advance(progress: Progress, sums: pa.Table) -> Progress:
 
     rows, columns, values = rows[inner], columns[inner], values[inner]
     diagonal = np.bincount(rows, values * (rows == columns), size) + penalty
-    step = _conjugate_gradients(lambda x: np.bincount(rows, values * x[columns], size) + penalty * x, diagonal, gradient)
+
+    def curvature_times(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * vector[columns], size) + penalty * vector
+
+    step = _conjugate_gradients(curvature_times, diagonal, gradient)
     return Progress(trial - step, trial, loss, bool(gradient @ step < LAST_STEP_GAIN))
 
 

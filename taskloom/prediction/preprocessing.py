@@ -100,7 +100,8 @@ def group_encoders(frame: DataFrame, by: Sequence[str], max_categories: int = MA
 
     Raises ``ValueError`` if a group has more than ``max_categories``.
     """
-    uses, scalings = map_concurrently(frame.sparkSession, materialize, (_category_uses(frame, by), _scalings(frame, by)))
+    statistics = (_category_uses(frame, by), _scalings(frame, by))
+    uses, scalings = map_concurrently(frame.sparkSession, materialize, statistics)
     if not uses.groupBy(*by).count().where(F.col("count") > max_categories).isEmpty():
         raise _too_many_categories(max_categories)
 
