@@ -6,8 +6,12 @@ a small likeness of the team. Cells are priced and searched in parallel.
 
 1. A site that fits one cell is one team. In a larger site each department is a team.
 2. What is left over is dealt again across the site, until no waiting task fits anybody there.
-3. In the larger sites, employees are dealt at random into new cells together with their tasks, and
-   every cell is replanned. This is repeated for as long as it lowers the site's objective noticeably.
+3. A larger site at which other tasks took the room that a waiting one needs starts afresh with its
+   long tasks, and keeps the new plan if that places more.
+4. In the larger sites, employees are dealt at random into new cells together with their tasks and the
+   waiting ones, and every cell is replanned. This is repeated for as long as it places another task or
+   lowers the site's objective noticeably.
+5. The room that this has freed is offered to the waiting tasks as in step 2.
 """
 
 from collections.abc import Callable
@@ -26,7 +30,7 @@ from taskloom.parallel import map_concurrently, run_concurrently, spread
 from taskloom.plans import pricing
 from taskloom.plans.comparison import with_objective
 from taskloom.plans.rules import PlanningRules, Weights
-from taskloom.plans.search import SLACK, placed_pairs, search_units
+from taskloom.plans.search import NO_ROOM, SLACK, placed_pairs, search_units
 from taskloom.prediction.frame import DelayPredictor
 from taskloom.schema import START_FEATURES, TEXT_FEATURES
 from taskloom.sources.workspace import materialize
@@ -47,7 +51,7 @@ PLACEMENT_SCHEMA = (
     "predicted_delay_risk DOUBLE, estimated_cost DOUBLE, assigned_minutes DOUBLE"
 )
 
-# Prices and searches the pairs within cells; the flag says whether each cell must be placed whole.
+# Prices and searches the pairs within cells; the flag says whether the cells have a plan to be improved.
 _Search = Callable[[DataFrame, bool], DataFrame]
 
 
@@ -186,11 +190,14 @@ def _deal(tasks: DataFrame, staff: DataFrame, size: CellSize, fit_longest: bool)
     return _pairs_in_cells(dealt, _seated(layout.attach_to(staff_in_order)))
 
 
-def _deal_again(tasks: DataFrame, staff: DataFrame, placements: DataFrame, layout: Lookup, seed: int) -> DataFrame:
+def _deal_again(
+    tasks: DataFrame, waiting: DataFrame, staff: DataFrame, placements: DataFrame, layout: Lookup, seed: int
+) -> DataFrame:
     """The pairs within new cells of the layout's sites. Each task ``is_original`` with a seat of its holder.
 
     A seat gets its tasks back on top of an even share of the employee's free room, free slots and surplus. The seats'
     imbalances then add up to the employee's, and later to no less, so whatever a cell gains the site gains too.
+    The ``waiting`` tasks have no holder and go to random cells.
     """
     held = tasks.join(placements.select(*_TASK, "employee_id"), _TASK)
     staff = after_placing(staff, placements)
@@ -208,8 +215,11 @@ def _deal_again(tasks: DataFrame, staff: DataFrame, placements: DataFrame, layou
     each_seat = shuffled.withColumn("seat", F.explode(F.sequence(F.lit(0), seats - 1)))
     seated = materialize(each_seat.join(own, [*_EMPLOYEE, "seat"], "left").withColumns(share))
     dealt = held.join(seated.select(*_EMPLOYEE, "seat", "cell"), [*_EMPLOYEE, "seat"])
-    pairs = _pairs_in_cells(dealt.select(*tasks.columns, "team", "cell", F.col("employee_id").alias("holder")), seated)
-    return pairs.withColumn("is_original", F.col("employee_id") == F.col("holder"))
+    dealt = dealt.select(*tasks.columns, "team", "cell", F.col("employee_id").alias("holder"))
+    any_cell = F.pmod(F.xxhash64("task_id", F.lit(seed)), "cells").alias("cell")
+    offered = layout.attach_to(waiting).select(*tasks.columns, "team", any_cell)
+    pairs = _pairs_in_cells(dealt.unionByName(offered, allowMissingColumns=True), seated)
+    return pairs.withColumn("is_original", F.col("employee_id").eqNullSafe(F.col("holder")))
 
 
 def _open_sites(waiting: DataFrame, free: DataFrame) -> DataFrame:
@@ -219,20 +229,10 @@ def _open_sites(waiting: DataFrame, free: DataFrame) -> DataFrame:
     return shortest.join(most_room, "site_id").where(F.col("shortest") <= F.col("most_room") + SLACK)
 
 
-def _place(tasks: DataFrame, staff: DataFrame, large_sites: Lookup, search: _Search, size: CellSize) -> DataFrame:
-    """Placements that leave out only tasks for which nobody has room. Later passes see only the sites still open."""
-
-    def in_teams(rows: DataFrame, department: str) -> DataFrame:
-        team = F.when(F.isnotnull("cells"), F.col(department)).otherwise("").alias("team")
-        return large_sites.attach_to(rows, "left").select(*rows.columns, team).dropna(subset="team")
-
-    waiting, free, passes = tasks, staff, []
-    fitting, able = in_teams(tasks, "department"), in_teams(staff, "primary_department")
+def _fill(tasks: DataFrame, staff: DataFrame, placed: DataFrame, search: _Search, size: CellSize) -> DataFrame:
+    """Add to the ``placed`` tasks until nobody has room for another. Each pass sees only the sites still open."""
+    waiting, free, passes = tasks, staff, [placed]
     while True:
-        searched = search(_deal(fitting, able, size, fit_longest=bool(passes)), False)
-        placed = materialize(placed_pairs(searched).select(_PLACEMENT))
-        passes.append(placed)
-
         left_over = (waiting.join(placed, _TASK, "left_anti"), after_placing(free, placed).where("slots > 0"))
         sites = Lookup(_open_sites(*left_over), ["site_id"])
         if sites.table.isEmpty():
@@ -241,18 +241,63 @@ def _place(tasks: DataFrame, staff: DataFrame, large_sites: Lookup, search: _Sea
         fitting = _as_one_team(waiting.where(F.col(_MINUTES) <= F.col("most_room") + SLACK))
         able = _as_one_team(free.where(F.col("shortest") <= F.col("room") + SLACK))
         waiting, free, fitting, able = (rows.drop("shortest", "most_room") for rows in (waiting, free, fitting, able))
+        searched = search(_deal(fitting, able, size, fit_longest=True), False)
+        placed = materialize(placed_pairs(searched).select(_PLACEMENT))
+        passes.append(placed)
+
+
+def _place(tasks: DataFrame, staff: DataFrame, large_sites: Lookup, search: _Search, size: CellSize) -> DataFrame:
+    """Placements that leave out only tasks for which nobody has room. Large sites begin by department."""
+
+    def in_teams(rows: DataFrame, department: str) -> DataFrame:
+        team = F.when(F.isnotnull("cells"), F.col(department)).otherwise("").alias("team")
+        return large_sites.attach_to(rows, "left").select(*rows.columns, team).dropna(subset="team")
+
+    pairs = _deal(in_teams(tasks, "department"), in_teams(staff, "primary_department"), size, fit_longest=False)
+    return _fill(tasks, staff, materialize(placed_pairs(search(pairs, False)).select(_PLACEMENT)), search, size)
+
+
+def _crowded_out(tasks: DataFrame, staff: DataFrame, placements: DataFrame, sites: Lookup) -> DataFrame:
+    """The waiting tasks of some sites that somebody could take, were it not for the placed ones."""
+    most_room = Lookup(staff.groupBy("site_id").agg(F.max("room").alias("most_room")), ["site_id"])
+    waiting = most_room.attach_to(sites.attach_to(tasks, "left_semi").join(placements, _TASK, "left_anti"))
+    return materialize(waiting.where(F.col(_MINUTES) <= F.col("most_room") + SLACK).select(tasks.columns))
+
+
+def _restart_crowded(
+    tasks: DataFrame, staff: DataFrame, placements: DataFrame, sites: Lookup, search: _Search, size: CellSize
+) -> DataFrame:
+    """Place sites afresh, first all tasks as long as one that was crowded out, for as long as that places more.
+
+    Replanning cannot do this where employees have several seats, as a cell then sees only a part of their room.
+    """
+    while not (waiting := _crowded_out(tasks, staff, placements, sites)).isEmpty():
+        crowded = Lookup(waiting.groupBy("site_id").agg(F.min(_MINUTES).alias("shortest")), ["site_id"])
+        queue, team, before = (crowded.attach_to(rows, "left_semi") for rows in (tasks, staff, placements))
+        long = crowded.attach_to(tasks).where(F.col(_MINUTES) >= F.col("shortest")).drop("shortest")
+        first = _fill(long, team, placements.limit(0), search, size)
+        rest = (queue.join(first, _TASK, "left_anti"), after_placing(team, first).where("slots > 0"))
+        after = first.unionByName(_place(*map_concurrently(tasks.sparkSession, materialize, rest), sites, search, size))
+
+        now, then = (rows.groupBy("site_id").count() for rows in (after, before))
+        counts = now.join(then.withColumnRenamed("count", "earlier"), "site_id")
+        sites = Lookup(sites.table.join(counts.where("count > earlier"), "site_id", "left_semi"), ["site_id"])
+        kept = sites.attach_to(placements, "left_anti")
+        placements = materialize(kept.unionByName(sites.attach_to(after, "left_semi")))
+    return placements
 
 
 def _improve(tasks: DataFrame, staff: DataFrame, placements: DataFrame, sites: Lookup, search: _Search) -> DataFrame:
-    """Replan the sites of a layout in ever new cells. A site drops out with the first pass that gains it little."""
-    settled = []
+    """Replan the sites of a layout in ever new cells. A site drops out once a pass places no more and gains little."""
+    settled, crowded_out = [], _crowded_out(tasks, staff, placements, sites)
     while not sites.table.isEmpty():
         settled.append(sites.attach_to(placements, "left_anti"))
-        pairs = _deal_again(tasks, staff, sites.attach_to(placements, "left_semi"), sites, seed=len(settled))
+        waiting = crowded_out.join(placements, _TASK, "left_anti")
+        pairs = _deal_again(tasks, waiting, staff, sites.attach_to(placements, "left_semi"), sites, seed=len(settled))
         searched = materialize(search(pairs, True))
         net_gain = F.sum("gain") - WORTHWHILE_PASS * F.abs(F.sum("objective"))
         gaining = searched.groupBy("site_id").agg(net_gain.alias("net")).where(F.col("net") > SLACK)
-        placements = searched.select(_PLACEMENT)
+        placements = searched.where(F.col("outcome") != NO_ROOM).select(_PLACEMENT)
         sites = Lookup(sites.table.join(gaining, "site_id", "left_semi"), ["site_id"])
     return reduce(DataFrame.unionByName, settled, placements)
 
@@ -267,14 +312,18 @@ def place_backlog(
     """*Placements*: the employee, minutes, risk and cost of every task for which somebody has room."""
     prices = {"price": pricing.pair_price(weights), "balance_price": pricing.balance_price(weights)}
 
-    def search(pairs: DataFrame, whole_cells: bool) -> DataFrame:
+    def search(pairs: DataFrame, replan: bool) -> DataFrame:
         priced = pricing.with_risk(pricing.with_cost(pairs), predictor).withColumns(prices)
-        return search_units(priced, _CELL, whole_cells, CELL_PATIENCE, bounded=False)
+        return search_units(priced, _CELL, whole_units=False, patience=CELL_PATIENCE, replan=replan)
 
     staff = materialize(staff.where("slots > 0"))
     layout = _layout(_as_one_team(tasks), _as_one_team(staff), size, fit_longest=False)
     large_sites = Lookup(layout.where("cells > 1"), ["site_id"])
-    return _improve(tasks, staff, _place(tasks, staff, large_sites, search, size), large_sites, search)
+    placements = _place(tasks, staff, large_sites, search, size)
+    if large_sites.table.isEmpty():
+        return placements
+    placements = _restart_crowded(tasks, staff, placements, large_sites, search, size)
+    return _fill(tasks, staff, _improve(tasks, staff, placements, large_sites, search), search, size)
 
 
 def with_placements(tasks: DataFrame, placements: DataFrame) -> DataFrame:

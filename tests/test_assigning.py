@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from taskloom.jobs import assigning, assigning_sql, streams
 from taskloom.jobs.inputs import current_scorecard, task_log
@@ -213,6 +214,43 @@ def test_a_site_with_many_small_departments_is_planned_near_its_bound(spark, tmp
     assert bound <= site.objective <= 1.02 * bound
 
 
+def add_like_employees(folder, employees: int, queue: list[tuple[str | None, float]]) -> None:
+    """One site whose employees are alike and all in Sales, and open tasks of these departments and minutes."""
+    same = {"department": "Sales", "employee_workload": "1", "actual_time_minutes": "60", "delay_flag": "No"}
+    history = [raw_task(task_id=f"T{n}", assigned_employee_id=f"E{n}", **same) for n in range(employees)]
+    tasks = [
+        {"task_id": f"O{n}", "site_id": 1, "department": department, "estimated_time_minutes": minutes}
+        for n, (department, minutes) in enumerate(queue)
+    ]
+    add_file(folder, "task_log", pa.Table.from_pylist(history, RAW_SCHEMA))
+    add_file(folder, "open_tasks", pa.Table.from_pylist(tasks, sample_table("open_tasks").schema))
+    add_file(folder, "scorecards", sample_table("scorecards"))
+
+
+@pytest.mark.parametrize(
+    ("employees", "short_tasks", "long_task"),
+    [(100, 200, (None, 170.0)), (40, 130, ("Unstaffed", 350.0))],
+    ids=["one seat each", "several seats each"],
+)
+def test_a_large_site_makes_room_for_a_long_task_of_no_team(spark, tmp_path, employees, short_tasks, long_task):
+    add_like_employees(tmp_path, employees, [("Sales", 60.0)] * short_tasks + [long_task])
+    plan = frame_of(assigning.assign_backlog(spark, str(tmp_path), tmp_path / "out"))
+    assert plan.employee_id.count() == len(plan) == short_tasks + 1
+    audit(plan, run_sql(tmp_path, assigning_sql.BACKLOG_OPTIONS).to_pandas())
+
+
+def test_room_freed_by_replanning_is_offered_to_waiting_tasks(spark, tmp_path, monkeypatch):
+    def vacate(tasks, staff, placements, *_):
+        three_each = F.expr("concat('E', cast(substr(task_id, 2) AS INT) div 3)")
+        return placements.where("assigned_minutes = 60").withColumn("employee_id", three_each)
+
+    monkeypatch.setattr(backlog, "_improve", vacate)
+    add_like_employees(tmp_path, 100, [("Sales", 60.0)] * 200 + [("Sales", 170.0)])
+    plan = frame_of(assigning.assign_backlog(spark, str(tmp_path), tmp_path / "out"))
+    assert plan.employee_id.count() == len(plan) == 201
+    audit(plan, run_sql(tmp_path, assigning_sql.BACKLOG_OPTIONS).to_pandas())
+
+
 def test_arriving_tasks_are_placed_on_top_of_earlier_ones(spark, tmp_path):
     queue = sample_table("open_tasks")
     once_each = assigning_sql.BACKLOG_OPTIONS.replace("FROM open_tasks", "FROM (SELECT DISTINCT * FROM open_tasks)")
