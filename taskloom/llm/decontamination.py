@@ -1,9 +1,10 @@
 """Finding the documents that contain an item of an evaluation benchmark, verbatim or lightly edited.
 
-Every window of a document that is as long as some item gets a SimHash fingerprint of its word shingles. A multi-index
-over blocks of the items' fingerprints (Norouzi et al., 2012) returns every item within a Hamming radius, and the
-exact weighted Jaccard similarity decides. A shingle weighs as much as it has characters, each time it occurs, so runs
-of short function words count for little. The items are broadcast in bounded parts; no document is shuffled.
+Every window of a document that is as long as some item is held against the items with which it shares enough word
+shingles, and the exact weighted Jaccard similarity decides. A shingle weighs as much as it has characters, each time it
+occurs, so runs of short function words count for little. On request the items are instead looked up by SimHash, in a
+multi-index over blocks of their fingerprints (Norouzi et al., 2012) that returns all within a Hamming radius. The items
+are broadcast in bounded parts; no document is shuffled.
 """
 
 from collections.abc import Iterator
@@ -44,15 +45,15 @@ _MATCH = pa.schema(
 
 @dataclass(frozen=True)
 class LeakRules:
-    """A window leaks an item if at most ``radius`` of 64 bits differ and their similarity reaches ``threshold``.
+    """A window leaks an item if their similarity reaches ``threshold``. By default every such window is found.
 
-    The default radius admits every verbatim copy, over 99% of the windows at a similarity of 0.8 and about 80% of
-    those at 0.6. ``blocks`` affects only the speed of the search.
+    A ``radius`` also demands that at most so many of their fingerprints' 64 bits differ. That keeps every verbatim
+    copy but loses edited ones: at 17, about 20% of those at 0.6. ``blocks`` affects only the speed of that search.
     """
 
     shingle_words: int = 3
     threshold: float = 0.6
-    radius: int = 17
+    radius: int | None = None
     blocks: int = 6
 
 
@@ -100,13 +101,39 @@ class HammingIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
+class OverlapIndex:
+    """Finds all ``members`` of some items whose shingles make up the weight that is ``needed`` of a window."""
+
+    def __init__(self, items: Shingles, members: np.ndarray, needed: np.ndarray):
+        starts, stops = items.bounds[members], items.bounds[members + 1]
+        hashes, entries = items.hashes[ranges(starts, stops)], np.repeat(np.arange(len(members)), stops - starts)
+        order = np.lexsort((entries, hashes))
+        order = order[starts_run(hashes[order], entries[order])]
+        self._hashes, self._entries, self._needed = hashes[order], entries[order], np.maximum(needed, 1)
+
+    def overlapping(self, shingles: Shingles, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A row of window number and member number for every such pair."""
+        places = _covered(starts, stops)
+        low, high = (np.searchsorted(self._hashes, shingles.hashes[places], side) for side in ("left", "right"))
+        places, entries = np.repeat(places, high - low), self._entries[ranges(low, high)]
+        in_all_windows = np.bincount(entries, shingles.characters[places], len(self._needed))
+        order = np.argsort(entries, kind="stable")
+        places, entries, found = places[order], entries[order], [np.empty((0, 2), np.int64)]
+        for entry in np.flatnonzero(in_all_windows >= self._needed):
+            hits = places[slice(*np.searchsorted(entries, (entry, entry + 1)))]
+            before, through = bounds_of(shingles.characters[hits])[np.searchsorted(hits, (starts, stops))]
+            windows = np.flatnonzero(through - before >= self._needed[entry])
+            found.append(np.column_stack((windows, np.full_like(windows, entry))))
+        return np.concatenate(found)
+
+
 def _weighted_set(shingles: Shingles, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, ranks = np.unique(shingles.hashes[start:stop], return_inverse=True)
     return hashes, np.bincount(ranks, shingles.characters[start:stop])
 
 
 class BenchmarkIndex:
-    """The fingerprints of some items, with one Hamming index for each item size."""
+    """The fingerprints of some items, with one index for each item size."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules, self._item_ids = rules, items["item_id"].to_pylist()
@@ -118,7 +145,12 @@ class BenchmarkIndex:
             members = np.flatnonzero(sizes == size)
             parts = np.array_split(members, len(members) // _WINDOWS_AT_ONCE + 1)
             prints = np.concatenate([fingerprints(self._items, bounds[part], bounds[part + 1]) for part in parts])
-            self._by_size[size] = members, weights[members].min(), HammingIndex(prints, rules.radius, rules.blocks)
+            needed = np.floor(rules.threshold * weights[members])
+            if rules.radius is None:
+                index = OverlapIndex(self._items, members, needed)
+            else:
+                index = HammingIndex(prints, rules.radius, rules.blocks)
+            self._by_size[size] = members, prints, needed.min(), index
 
         # Which item sizes each shingle occurs in, behind a table that turns most other shingles away.
         shingle_sizes = np.repeat(sizes, sizes)
@@ -149,15 +181,22 @@ class BenchmarkIndex:
         return _covered(earliest[fits], latest[fits] + 1) if fits.any() else earliest[:0]
 
     def _candidates(self, shingles: Shingles) -> Iterator[tuple[int, int, int, int, int]]:
-        """The text, item, window start, window stop and Hamming distance of each pair within the radius."""
+        """The text, item, window start, window stop and Hamming distance of each pair that may be a leak."""
         for size, hits in self._hits_by_size(shingles):
-            members, least_weight, index = self._by_size[size]
-            all_starts = self._windows(shingles, hits, size, np.floor(self._rules.threshold * least_weight))
+            members, item_prints, least_needed, index = self._by_size[size]
+            all_starts = self._windows(shingles, hits, size, least_needed)
             for first in range(0, len(all_starts), _WINDOWS_AT_ONCE):
                 starts = all_starts[first : first + _WINDOWS_AT_ONCE]
                 texts = np.searchsorted(shingles.bounds, starts, "right") - 1
                 stops = np.minimum(starts + size, shingles.bounds[texts + 1])
-                distances, windows, entries = index.within_radius(fingerprints(shingles, starts, stops)).T
+                prints = fingerprints(shingles, starts, stops)
+                if self._rules.radius is None:
+                    pairs = index.overlapping(shingles, starts, stops)
+                    distances = np.bitwise_count(prints[pairs[:, 0]] ^ item_prints[pairs[:, 1]])
+                    nearest_first = np.unique(np.column_stack((distances, pairs)), axis=0)
+                else:
+                    nearest_first = index.within_radius(prints)
+                distances, windows, entries = nearest_first.T
                 columns = (texts[windows], members[entries], starts[windows], stops[windows], distances)
                 yield from zip(*(column.tolist() for column in columns))
 

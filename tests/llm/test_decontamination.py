@@ -37,7 +37,9 @@ def best_similarity(text: str, item: str, rules: LeakRules) -> float:
     for start in range(max(len(in_text) - size, 0) + 1):
         window = weights(in_text[start : start + size])
         similarity = (window & wanted).total() / max((window | wanted).total(), 1)
-        if similarity >= rules.threshold and (simhash(window) ^ simhash(wanted)).bit_count() <= rules.radius:
+        if similarity < rules.threshold:
+            continue
+        if rules.radius is None or (simhash(window) ^ simhash(wanted)).bit_count() <= rules.radius:
             best = max(best, similarity)
     return best
 
@@ -52,9 +54,10 @@ def test_the_index_returns_every_fingerprint_within_the_radius(radius, blocks):
     assert found.tolist() == sorted(pair for pair in pairs if pair[0] <= radius)
 
 
-def test_leaks_equal_brute_force_when_the_benchmark_is_searched_in_parts(spark, monkeypatch):
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(radius=17)], ids=["default", "within a radius"])
+def test_leaks_equal_brute_force_when_the_benchmark_is_searched_in_parts(spark, monkeypatch, rules):
     monkeypatch.setattr(decontamination, "PART_BYTES", 600)
-    draw, rules = random.Random(2), LeakRules()
+    draw = random.Random(2)
     copies = [edited(item, *draw.sample(range(len(item.split())), edits)) for item in ITEMS[:5] for edits in range(6)]
     texts = [prose(n, n % 7) + copy + " " + prose(90 + n, n % 5) for n, copy in enumerate(copies)]
     texts += [" ".join(ITEMS[4].split()[:48]), "Just two."]
@@ -65,6 +68,15 @@ def test_leaks_equal_brute_force_when_the_benchmark_is_searched_in_parts(spark,
     assert 12 < len(found) < len(texts)
 
 
+def test_every_copy_that_reaches_the_threshold_is_found_however_far_its_fingerprint(spark):
+    draw, items = random.Random(3), [prose(700 + n, 40) for n in range(5)]
+    texts = [f"{prose(n, n % 7)} {edited(items[n % 5], *draw.sample(range(40), 3))}" for n in range(300)]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
+    pairs = {(n, n % 5): best_similarity(text, items[n % 5], LeakRules(radius=64)) for n, text in enumerate(texts)}
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == {k: v for k, v in pairs.items() if v}
+    assert max(row.distance for row in found) > 17
+
+
 def test_only_rows_with_a_leak_are_flagged_and_dropped(spark):
     shouted = prose(1) + ITEMS[1].upper().replace(" ", "!!\n") + ITEMS[0]
     leaking = [(100, shouted), (100, shouted), (None, prose(7, 30_000) + ITEMS[3]), (9, ITEMS[2])]
