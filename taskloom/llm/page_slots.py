@@ -90,6 +90,8 @@ class Slots:
         content = [block for block in page.blocks if block.element not in furniture]
         self._blocks = [block for block in content if block.token not in fixed]
         prose = [block for block in content if not block.is_link and block.element not in self._headers]
+        # Equal for copies of a page, whatever their furniture, headers and links.
+        self.content_hash = hash(tuple(block.token for block in prose))
         self.fixed_characters = sum(len(block.text) for block in prose if block.token in fixed)
         self.characters = _characters_within(page, (block for block in prose if block.token not in fixed))
 

@@ -5,14 +5,15 @@ each page of the site. Tokens that one piece of a template prints have equal vec
 class*. The classes that keep one order and nest properly in every page are the template. What they leave are slots,
 and the article is the part of the template in which the site's slot text gathers.
 
-Pages are read three times where they lie. Only sums per token are shuffled, so a site may be of any size.
+Copies of a page share one page's weight, or their article would pass for template. Pages are read three times where
+they lie. Only sums per token and per content hash are shuffled, so a site may be of any size.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,11 +24,12 @@ from taskloom.llm.frames import text_of
 from taskloom.llm.html_outline import Outline
 from taskloom.llm.page_slots import MIN_SLOT_SHARE, Slots, class_orders, nest_classes
 from taskloom.operators.joins import Lookup
+from taskloom.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 _PAGE_CLASS = -1
 _EVIDENCE = (
-    "host STRING, evidence ARRAY<STRUCT<"
+    "host STRING, content BIGINT, evidence ARRAY<STRUCT<"
     "class_id: INT, parent_id: INT, position: INT, token: BIGINT, slot_chars: BIGINT, fixed_chars: BIGINT>>"
 )
 
@@ -50,26 +52,37 @@ def _map_pages(pages: DataFrame, read: Callable[[dict, Outline], Iterable[tuple]
     return pages.mapInArrow(read_all, ddl)
 
 
-def _equivalence_classes(pages: DataFrame, min_pages: int, min_share: float) -> Lookup:
+def _count_tokens(pages: DataFrame) -> DataFrame:
+    """Per page, the hash of its ``content`` and the ``counts`` of its tokens."""
+
+    def count(row: dict, page: Outline) -> Iterable[tuple]:
+        return [(row["host"], row["page"], Slots(page, ()).content_hash, list(Counter(page.tokens).items()))]
+
+    keyed = pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
+    return materialize(_map_pages(keyed, count, "host STRING, page BIGINT, content BIGINT, counts MAP<BIGINT, INT>"))
+
+
+def _sum_once(characters: str) -> Column:
+    """The sum of some characters over pages, to which the ``copies`` of a page add their mean."""
+    return F.round(F.sum(F.col(characters) / F.coalesce("copies", F.lit(1)))).cast("long")
+
+
+def _equivalence_classes(counted: DataFrame, min_pages: int, min_share: float) -> Lookup:
     """Per host, the ``classes`` of frequent tokens that include markup, the most widespread first.
 
     A host has at most ``1 / min_share`` times as many frequent tokens as its average page has tokens.
     """
-
-    def count_tokens(row: dict, page: Outline) -> Iterable[tuple]:
-        return [(row["host"], row["page"], list(Counter(page.tokens).items()))]
-
-    keyed = pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
-    counted = _map_pages(keyed, count_tokens, "host STRING, page BIGINT, counts MAP<BIGINT, INT>")
-    occurrences = counted.select("host", "page", F.explode("counts").alias("token", "count"))
+    occurrences = counted.select("host", "page", "copies", F.explode("counts").alias("token", "count"))
     # A sum of hashes stands for the occurrence vector and, unlike it, merges before the shuffle.
     vector = F.sum(F.xxhash64("page", "count").cast("decimal(20, 0)"))
-    tokens = occurrences.groupBy("host", "token").agg(*named(vector=vector, pages=F.count("*")))
+    distinct_pages = F.count_if(F.isnull("copies")) + F.round(F.coalesce(F.sum(1 / F.col("copies")), F.lit(0)), 4)
+    tokens = occurrences.groupBy("host", "token").agg(*named(vector=vector, pages=distinct_pages))
 
-    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= min_pages)
+    hosts = counted.groupBy("host").agg(distinct_pages.alias("host_pages")).where(F.col("host_pages") >= min_pages)
     frequent = Lookup(hosts, ["host"]).attach_to(tokens.where(F.col("pages") >= min_pages))
     frequent = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
-    classes = frequent.groupBy("host", "vector", "pages").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    members = named(pages=F.max("pages"), tokens=F.sort_array(F.collect_list("token")))
+    classes = frequent.groupBy("host", "vector").agg(*members)
     has_markup = F.col("tokens")[0] < 0
     ranked = F.sort_array(F.collect_list(F.struct("pages", F.size("tokens"), "tokens")), asc=False)["tokens"]
     return Lookup(classes.where(has_markup).groupBy("host").agg(ranked.alias("classes")), ["host"])
@@ -89,19 +102,23 @@ def _check_classes(row: dict, page: Outline) -> Iterable[tuple]:
             evidence += [(number, parents[number], i, token, characters[token], 0) for i, token in enumerate(order)]
         else:
             evidence.append((number, None, None, None, 0, 0))
-    return [(row["host"], evidence)]
+    return [(row["host"], slots.content_hash, evidence)]
 
 
 def _deduce(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     pages = pages.where(F.isnotnull("host"))
-    classified = _equivalence_classes(pages, min_pages, min_share).attach_to(pages.select("host", "html"))
-    evidence = _map_pages(classified, _check_classes, _EVIDENCE).select("host", F.inline("evidence"))
+    counted = _count_tokens(pages)
+    contents = counted.groupBy("host", "content").agg(F.count("*").alias("copies"))
+    repeated = Lookup(contents.where("copies > 1"), ["host", "content"])
+    candidates = _equivalence_classes(repeated.attach_to(counted, "left"), min_pages, min_share)
+    checked = _map_pages(candidates.attach_to(pages.select("host", "html")), _check_classes, _EVIDENCE)
+    evidence = repeated.attach_to(materialize(checked), "left").select("host", "copies", F.inline("evidence"))
     tokens = evidence.groupBy("host", "class_id", "token").agg(
         *named(
             position=F.when(F.min("position") == F.max("position"), F.min("position")),
             parent_id=F.min("parent_id"),
-            slot_chars=F.sum("slot_chars"),
-            fixed_chars=F.sum("fixed_chars"),
+            slot_chars=_sum_once("slot_chars"),
+            fixed_chars=_sum_once("fixed_chars"),
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "token", "slot_chars")))
@@ -125,7 +142,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
 
     A class has a ``class_id``, the ``parent_id`` of the class around it, its ``tokens`` in order, and for each start
     tag the ``slot_chars`` beneath it over all pages. Class -1 is the page as a whole. A host whose pages are all but
-    identical has no template.
+    identical has no template. Pages that differ only in furniture, headers and links count once throughout.
     """
     return _deduce(_with_hosts(pages), min_pages, min_share)
 
@@ -137,7 +154,8 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     line. Text of the template is dropped, as are slots outside the article and those whose markup calls them menus,
     adverts, comments and the like. A page whose URL is null or has no host, or whose host has no template, is judged by
     its own markup and text alone. Null or empty HTML gives an empty text, and HTML of any length is read whole.
-    Repeated rows each count as a page. Other columns are ignored. An empty table gives no rows.
+    Copies of a page each get their row but count once towards the template. Other columns are ignored. An empty table
+    gives no rows.
     """
 
     def extract(row: dict, page: Outline) -> Iterable[tuple]:

@@ -70,6 +70,21 @@ def test_the_template_removes_what_the_markup_does_not_reveal(spark):
     assert host == "gazette.example" and any(part.parent_id == 0 for part in template)
 
 
+@pytest.mark.parametrize("copies", [10, 500])
+def test_a_repeated_page_with_markup_of_its_own_keeps_its_article(spark, copies):
+    def page(n: int, seed: int, start_tag: str, closing: str) -> tuple[str, str]:
+        blocks = [line(seed, 5), line(100 + seed, 60), line(200 + seed, 60)]
+        return (
+            f"<html><body><div class='k1'>The Invented Gazette</div><aside>{line(300 + n, 6)}</aside>"
+            f"{start_tag}<h1>{blocks[0]}</h1><p>{blocks[1]}<p>{blocks[2]}{closing}</article></body></html>"
+        ), "\n\n".join(blocks)
+
+    site = [page(n, n, "<article>", "<div class='k9'>Thanks for reading!</div>") for n in range(20)]
+    site += [page(20 + n, 20, "<article id='annual-report'>", "") for n in range(copies)]
+    table = pages(spark, [(n, f"https://gazette.example/{n}", markup) for n, (markup, _) in enumerate(site)])
+    assert [row.text for row in sorted(extract_articles(table).collect())] == [article for _, article in site]
+
+
 def test_odd_pages(spark):
     long = [line(n, 30) for n in range(3000)]
     cases = [
