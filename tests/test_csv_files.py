@@ -86,3 +86,11 @@ def test_unusable_exports_are_refused(spark, tmp_path):
         (tmp_path / f"{number}.csv").write_text(header)
         with pytest.raises(ValueError, match=complaint):
             read_task_csv(spark, tmp_path / f"{number}.csv")
+
+
+def test_a_long_partition_is_written_as_files_that_several_tasks_read(spark, tmp_path):
+    table = spark.range(0, 450_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS text")
+    written = write_csv(table, str(tmp_path / "report"))
+    per_file = written.where("text = 'two\\nlines'").groupBy("_metadata.file_name").count().collect()
+    assert sorted(count for _, count in per_file) == [50_000, 200_000, 200_000]
+    assert written.rdd.getNumPartitions() > 1
