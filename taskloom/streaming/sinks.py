@@ -5,21 +5,25 @@ failure therefore sees the same input and replaces its own output.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from taskloom.functions.blocks import in_blocks
 from taskloom.operators.joins import Lookup
 from taskloom.parallel import map_concurrently
 from taskloom.sources.workspace import matching_paths, scratch_path, scratch_scope, write_table
 
 # An upsert table writes a new snapshot once this many batches of changes have piled up.
 BATCHES_PER_SNAPSHOT = 50
-# A snapshot is ordered by this many buckets of its key.
-KEY_BUCKETS = 4096
+# A snapshot is ordered by this many buckets of its key, in runs of this size, which need no shuffle and never spill.
+KEY_BUCKETS, RUN_BYTES = 4096, 64 * 1024**2
+# A lookup reads about one page per bucket and run, so pages are short.
+_SNAPSHOT_OPTIONS = {"parquet.page.row.count.limit": 512}
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -48,8 +52,8 @@ def catch_up(writer: DataStreamWriter) -> None:
 class BatchTable:
     """An append-only table, partitioned by the ``batch`` that wrote the rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, **write_options: object):
+        self.spark, self.path, self.schema, self.write_options = spark, path, schema, write_options
 
     def batches(self) -> list[int]:
         """The ids of the batches that were written completely, in order."""
@@ -58,7 +62,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows, replacing any from an earlier attempt, and return them as stored."""
-        return write_table(rows, f"{self.path}/batch={batch_id}")
+        return write_table(rows, f"{self.path}/batch={batch_id}", **self.write_options)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches (default: all complete ones), with their ``batch``."""
@@ -76,7 +80,7 @@ class UpsertTable:
 
     Batches store only their changes, which are merged over the latest snapshot on reading. A row
     that fails the SQL condition ``live`` deletes its key. Superseded folders are left in place.
-    Snapshots are ordered by a hash of ``looked_up_by``: the key, or the part of it that ``read`` is to match.
+    A snapshot's runs are ordered by a hash of ``looked_up_by``: the key, or the part of it that ``read`` is to match.
     """
 
     def __init__(
@@ -88,15 +92,19 @@ class UpsertTable:
         live: str = "true",
         looked_up_by: Sequence[str] = (),
     ):
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", StructType([*schema]).add("key_bucket", "long"))
+        with_bucket = StructType([*schema]).add("key_bucket", "long")
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", with_bucket, **_SNAPSHOT_OPTIONS)
         self.changes = BatchTable(spark, f"{path}/changes", schema)
         self.columns, self.key, self.live = schema.names, list(key), live
         self._bucket = F.pmod(F.xxhash64(*(looked_up_by or key)), F.lit(KEY_BUCKETS))
 
     def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
-        # The hash of the whole row lets a crowded bucket span several tasks.
-        ranges = rows.withColumn("key_bucket", self._bucket).repartitionByRange("key_bucket", F.xxhash64(*self.columns))
-        self.snapshots.write(ranges.sortWithinPartitions("key_bucket"), batch_id)
+        def in_ordered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in in_blocks(batches, RUN_BYTES):
+                yield from run.take(run["key_bucket"].to_numpy().argsort()).to_batches(max_chunksize=10_000)
+
+        bucketed = rows.withColumn("key_bucket", self._bucket)
+        self.snapshots.write(bucketed.mapInArrow(in_ordered_runs, bucketed.schema), batch_id)
 
     def start_from(self, rows: Callable[[], DataFrame]) -> None:
         """Store the table's first rows, unless an earlier run has done so."""

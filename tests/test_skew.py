@@ -100,3 +100,18 @@ def test_a_small_batch_reads_only_its_buckets_of_the_snapshot(spark, tmp_path):
     assert sorted(found.collect()) == [(5, 5), (6, 0)]
     leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
     assert 0 < leaves.apply(0).metrics().apply("numOutputRows").value() < ROWS / 8
+
+
+def test_a_snapshot_is_written_without_shuffling_or_sorting_the_table(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), hot_half(spark).schema, ["id"])
+    plans, write = [], table.snapshots.write
+
+    def note_and_write(rows, batch_id):
+        plans.append(physical_plan(rows))
+        return write(rows, batch_id)
+
+    monkeypatch.setattr(table.snapshots, "write", note_and_write)
+    monkeypatch.setattr("taskloom.streaming.sinks.RUN_BYTES", 1)
+    table.start_from(lambda: hot_half(spark))
+    assert "Exchange" not in plans[0] and "Sort" not in plans[0]
+    assert table.read().toArrow().sort_by("id").to_pydict() == hot_half(spark).toArrow().to_pydict()
