@@ -3,10 +3,11 @@
 1. Exact copies collapse into one *node*, named by their smallest id.
 2. Every shingle of every node is weighed. Shingles that only one node has can never match, so they count towards its
    total weight and need not travel further; a node with too little other weight cannot reach the threshold.
-3. Consistent weighted samples of the rest are banded into buckets.
+3. Consistent weighted samples of the rest are banded into buckets. Of buckets with the same members, one is enough.
 4. The members of a bucket are compared exactly with a few *pivots* at a time, until no two members that are not yet
    in one class remain uncompared. A million near copies take a million comparisons, and no link is lost to a cap.
-   Only a member that fails against the pivots is held against the whole bucket, by an exact bound first.
+   A member that shares too little to resemble even the lightest one leaves its bucket uncompared. Any other that
+   fails against the pivots is held against the whole bucket, by an exact bound first.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskloom.functions.columns import named
 from taskloom.llm.batches import Batches, scramble, text_slices
 from taskloom.llm.components import connected_components
 from taskloom.llm.frames import attach_to_few, broadcast_if_small, digest, id_and_text, unpack_row, whole_row
@@ -81,12 +83,25 @@ def _bucket_members(vectors: DataFrame, rules: NearDuplicateRules) -> DataFrame:
 
 
 def _unsettled_buckets(members: DataFrame) -> Lookup:
-    """The buckets with several classes: their ``size``, their ``largest`` class if not single, and the ``others``."""
-    classes = members.groupBy("bucket", "root").count()
-    buckets = classes.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("top"))
-    largest = F.when(F.col("top.count") > 1, F.col("top.root")).alias("largest")
-    others = (F.col("size") - F.col("top.count")).alias("others")
-    return Lookup(buckets.select("bucket", "size", largest, others).where("others > 0"), ["bucket"])
+    """The buckets with several classes, one for each set of members, which 128 bits stand for.
+
+    A row has the bucket's ``size``, its ``largest`` class if not single, the ``others`` and the ``least_total``.
+    """
+    halves = {half: F.sum(F.xxhash64(F.lit(half), *_PROFILE).cast("decimal(20, 0)")) for half in ("low", "high")}
+    classes = members.groupBy("bucket", "root").agg(*named(count=F.count("*"), total=F.min("total"), **halves))
+    buckets = classes.groupBy("bucket").agg(
+        *named(size=F.sum("count"), top=F.max(F.struct("count", "root")), least_total=F.min("total")),
+        *(F.sum(half).alias(half) for half in halves),
+    )
+    largest, others = F.when(F.col("top.count") > 1, F.col("top.root")), F.col("size") - F.col("top.count")
+    alike = buckets.where(others > 0).groupBy(*halves, "size", "least_total", *named(largest=largest, others=others))
+    return Lookup(alike.agg(F.min("bucket").alias("bucket")).drop(*halves), ["bucket"])
+
+
+def _open_members(members: DataFrame, unsettled: Lookup, threshold: float) -> DataFrame:
+    """The members of unsettled buckets whose common weight could reach the threshold with some member there."""
+    may_reach = F.col("common") * (1 + threshold) >= threshold * (F.col("total") + F.col("least_total"))
+    return materialize(unsettled.attach_to(members).where(may_reach).hint("rebalance"))
 
 
 def _with_pivots(members: DataFrame, pass_number: int) -> DataFrame:
@@ -144,7 +159,7 @@ def _link_nodes(vectors: DataFrame, rules: NearDuplicateRules) -> Lookup | None:
     """The root of every linked node, or None if no two nodes are similar."""
     members, roots, pass_number, threshold = _bucket_members(vectors, rules), None, 0, rules.threshold - _ROUNDING
     while not (unsettled := _unsettled_buckets(members)).table.isEmpty():
-        members = _with_pivots(materialize(unsettled.attach_to(members).hint("rebalance")), pass_number)
+        members = _with_pivots(_open_members(members, unsettled, threshold), pass_number)
         links = _verified_links(_candidate_pairs(members, threshold), vectors, threshold)
         if not links.isEmpty():
             roots = connected_components(links.union(roots.table) if roots else links)
@@ -163,16 +178,16 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDupl
     class is null and it is kept. An empty table gives no rows, and other columns are ignored.
     """
     rows = id_and_text(docs).withColumn("digest", digest(F.col("text")))
-    named = rows.where(F.isnotnull("doc_id"))
+    with_id = rows.where(F.isnotnull("doc_id"))
     texts = materialize(
-        named.groupBy("digest").agg(
+        with_id.groupBy("digest").agg(
             F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes")
         )
     )
     corpus = CorpusSize(*texts.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first())
     copied = Lookup(texts.where(F.col("copies") > 1).select("digest", "node").hint("rebalance"), ["digest"])
 
-    marked = attach_to_few(copied, named)
+    marked = attach_to_few(copied, with_id)
     singles = marked.where(F.isnull("node")).select(F.col("doc_id").alias("node"), "text")
     originals = marked.where(F.col("node") == F.col("doc_id")).select("node", "text").distinct()
     weighed = weigh_shingles(

@@ -90,3 +90,15 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
+
+
+def test_equal_buckets_are_worked_through_once_and_without_their_hopeless_members(spark):
+    buckets = {**dict.fromkeys(range(20), (1, 2, 3)), 20: (1, 2), 21: (1, 4), 22: (4,)}
+    common = {1: 100.0, 2: 95.0, 3: 85.0, 4: 89.0}
+    rows = [(bucket, node, 100.0, common[node], 1.0, [0], node) for bucket, nodes in buckets.items() for node in nodes]
+    profile = "node BIGINT, total DOUBLE, common DOUBLE, lightest DOUBLE, parity ARRAY<BIGINT>"
+    members = small_table(spark, rows, f"bucket BIGINT, {profile}, root BIGINT")
+    unsettled = near_duplicates._unsettled_buckets(members)
+    assert sorted(row.bucket for row in unsettled.table.collect()) == [0, 20, 21]
+    found = near_duplicates._open_members(members, unsettled, 0.8).select("bucket", "node").collect()
+    assert sorted(found) == [(0, 1), (0, 2), (20, 1), (20, 2), (21, 1), (21, 4)]
