@@ -1,5 +1,6 @@
 """Working storage and the stored history."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 
 from taskloom.jobs import analysis, analysis_sql, loading, loading_sql
 from taskloom.jobs.inputs import STORED_HISTORY, prepared_history
+from taskloom.operators import cleaning
 from taskloom.parallel import run_concurrently
 from taskloom.sources.workspace import materialize, reads_at_most, scratch_scope, shared_folder, write_table
 from tests.support import RAW_SCHEMA, add_file, assert_same_rows, raw_task, run_sql, sample_table
@@ -38,6 +40,21 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_cleaning_leaves_neither_its_shuffle_nor_a_changed_setting(spark, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(cleaning, "column_medians", lambda *arguments: {})
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    cleaning.typed_history(spark.createDataFrame(pa.Table.from_pylist([raw_task()] * 3, RAW_SCHEMA)))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier and spark.conf.getAll == settings
+
+
 def test_only_small_files_count_as_small_input(spark, tmp_path):
     stored = write_table(spark.range(0, 1000, numPartitions=2), str(tmp_path / "with space and 100%"))
     size = sum(file.stat().st_size for file in tmp_path.glob("*/*.parquet"))
