@@ -94,3 +94,12 @@ def test_a_long_partition_is_written_as_files_that_several_tasks_read(spark, tmp
     per_file = written.where("text = 'two\\nlines'").groupBy("_metadata.file_name").count().collect()
     assert sorted(count for _, count in per_file) == [50_000, 200_000, 200_000]
     assert written.rdd.getNumPartitions() > 1
+
+
+def test_a_compressed_export_is_smaller_and_reads_back_the_same(spark, tmp_path):
+    columns = (f"concat('line one\\nline ', id % 7) AS {name}" for name in TASK_COLUMNS)
+    table = spark.range(0, 300, numPartitions=1).selectExpr(*columns)
+    assert_same_rows(write_csv(table, str(tmp_path / "export"), compressed=True), table)
+    (file,) = (tmp_path / "export").glob("part-*.csv.gz")
+    assert file.stat().st_size < 300 * len(TASK_COLUMNS)
+    assert_same_rows(read_task_csv(spark, tmp_path / "export"), table)
