@@ -11,14 +11,15 @@
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskloom.functions.columns import named
-from taskloom.llm.batches import Batches, scramble, text_slices
+from taskloom.llm.batches import Batches, bounds_of, scramble, text_slices
 from taskloom.llm.components import connected_components
 from taskloom.llm.frames import attach_to_few, broadcast_if_small, digest, id_and_text, unpack_row, whole_row
 from taskloom.llm.shingle_weights import CorpusSize, weigh_shingles
@@ -32,6 +33,8 @@ from taskloom.sources.workspace import materialize
 PIVOT_GROWTH, MOST_PIVOTS = 64, 1000
 # A pass picks a bucket's pivots among about this many members at most, so that no task ranks a huge bucket.
 PIVOT_POOL = 50_000
+# A bucket's members meet its pivots in packs of about this many, so the pivots are not copied to every member.
+PACK_MEMBERS = 256
 # A pivot's vector is copied so that one task compares it with about this many others.
 PAIRS_PER_COPY = 64
 # Similarities are sums of single-precision weights; this much below the threshold still counts as reaching it.
@@ -101,32 +104,75 @@ def _unsettled_buckets(members: DataFrame) -> Lookup:
 def _open_members(members: DataFrame, unsettled: Lookup, threshold: float) -> DataFrame:
     """The members of unsettled buckets whose common weight could reach the threshold with some member there."""
     may_reach = F.col("common") * (1 + threshold) >= threshold * (F.col("total") + F.col("least_total"))
-    return materialize(unsettled.attach_to(members).where(may_reach).hint("rebalance"))
+    return materialize(unsettled.attach_to(members).where(may_reach))
 
 
-def _with_pivots(members: DataFrame, pass_number: int) -> DataFrame:
-    """Add each bucket's ``pivots``: its most typical members outside the largest class, which needs none."""
+def _pivots(members: DataFrame, pass_number: int) -> Lookup:
+    """Each bucket's ``pivots``: its most typical members outside the largest class, which needs none."""
     count = min(PIVOT_GROWTH**pass_number, MOST_PIVOTS)
     lot = F.pmod(F.xxhash64("node", F.lit(pass_number)), F.lit(2**52)) / 2**52
     eligible = members.where(~F.col("root").eqNullSafe(F.col("largest")) & (lot * F.col("others") < PIVOT_POOL))
     chosen = first_rows(eligible, ["bucket"], [(F.col("common") / F.col("total")).desc(), "node"], count)
     pivots = chosen.groupBy("bucket").agg(F.collect_list(F.struct(*_PROFILE, "root")).alias("pivots"))
-    is_pivot = F.coalesce(F.array_contains(F.col("pivots.node"), F.col("node")), F.lit(False))
-    return Lookup(pivots, ["bucket"]).attach_to(members, "left").withColumn("is_pivot", is_pivot)
-
-
-def _candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Each ``node`` with the ``pivot``s of other classes that its profile allows it to resemble."""
-
-    def is_worth_comparing(pivot: Column) -> Column:
-        flips = sum(F.bit_count(pivot["parity"][i].bitwiseXOR(F.col("parity")[i])) for i in range(PARITY_BITS // 64))
-        unshared = flips * F.least(pivot["lightest"], F.col("lightest"))
-        most_shared = F.least(pivot["common"], F.col("common"), (pivot["common"] + F.col("common") - unshared) / 2)
-        may_reach = most_shared * (1 + threshold) >= threshold * (pivot["total"] + F.col("total"))
-        return (pivot["root"] != F.col("root")) & (~F.col("is_pivot") | (pivot["node"] < F.col("node"))) & may_reach
-
+    return Lookup(pivots, ["bucket"])
+
+
+def _packs(members: DataFrame, pivots: Lookup) -> DataFrame:
+    """A row per pack of a bucket's ``members``, with the bucket's ``size`` and its ``pivots`` if it has any."""
+    pack = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / PACK_MEMBERS)).alias("pack")
+    packs = members.groupBy("bucket", "size", pack).agg(F.collect_list(F.struct(*_PROFILE, "root")).alias("members"))
+    return pivots.attach_to(packs.drop("pack"), "left")
+
+
+def _profiles(lists: pa.ListArray) -> list[dict[str, np.ndarray]]:
+    """Each list of profiles as an array per field."""
+    flat = lists.flatten()
+    fields = {name: flat.field(name).to_numpy() for name in (*_PROFILE, "root") if name != "parity"}
+    fields["parity"] = flat.field("parity").flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_BITS // 64)
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return [{name: values[start:stop] for name, values in fields.items()} for start, stop in pairwise(bounds)]
+
+
+def _worth_comparing(members: dict, pivot: dict, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each member is a pivot, and which pivots of other classes its profile allows it to resemble."""
+    own = {name: values[:, None] for name, values in members.items()}
+    flips = np.bitwise_count(pivot["parity"] ^ own["parity"]).sum(axis=2)
+    unshared = flips * np.minimum(pivot["lightest"], own["lightest"])
+    most_shared = np.minimum(pivot["common"], own["common"])
+    most_shared = np.minimum(most_shared, (pivot["common"] + own["common"] - unshared) / 2)
+    may_reach = most_shared * (1 + threshold) >= threshold * (pivot["total"] + own["total"])
+    is_pivot = (pivot["node"] == own["node"]).any(axis=1)
+    return is_pivot, (pivot["root"] != own["root"]) & (~is_pivot[:, None] | (pivot["node"] < own["node"])) & may_reach
+
+
+def _screened(packs: DataFrame, threshold: float) -> DataFrame:
+    """A row per member again, with ``is_pivot`` and the nodes of the ``pivots`` that are worth comparing it with."""
+
+    def screen(batches: Batches) -> Batches:
+        for rows in filter(len, batches):
+            start, found, pairs = 0, [], 0
+            for stop, (members, pivots) in enumerate(zip(_profiles(rows["members"]), _profiles(rows["pivots"])), 1):
+                is_pivot, worth = _worth_comparing(members, pivots, threshold)
+                found.append((is_pivot, worth.sum(axis=1), pivots["node"][worth.nonzero()[1]]))
+                if (pairs := pairs + worth.size) >= PACK_MEMBERS * MOST_PIVOTS or stop == len(rows):
+                    yield unpacked(rows[start:stop], *map(np.concatenate, zip(*found)))
+                    start, found, pairs = stop, [], 0
+
+    def unpacked(rows: pa.RecordBatch, is_pivot: np.ndarray, counts: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        sizes = rows["members"].value_lengths().to_numpy()
+        columns = {name: np.repeat(rows[name].to_numpy(), sizes) for name in ("bucket", "size")}
+        pivots = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), nodes)
+        return pa.record_batch(columns | {"member": rows["members"].flatten(), "is_pivot": is_pivot, "pivots": pivots})
+
+    member = packs.schema["members"].dataType.elementType.simpleString()
+    schema = f"bucket BIGINT, size BIGINT, member {member}, is_pivot BOOLEAN, pivots ARRAY<BIGINT>"
+    return materialize(packs.mapInArrow(screen, schema).select("bucket", "size", "member.*", "is_pivot", "pivots"))
+
+
+def _candidate_pairs(members: DataFrame) -> DataFrame:
+    """Each screened ``node`` with every ``pivot`` that it may resemble."""
     # Near copies share most of their buckets, so a node's pivots are merged before any pair is formed.
-    pivots = F.array_distinct(F.flatten(F.collect_set(F.filter("pivots", is_worth_comparing)["node"])))
+    pivots = F.array_distinct(F.flatten(F.collect_set("pivots")))
     copy = F.pmod(F.xxhash64("node"), F.ceil(F.max("size") / PAIRS_PER_COPY))
     nodes = members.groupBy("node").agg(pivots.alias("pivots"), copy.alias("copy"))
     return materialize(nodes.select(F.explode("pivots").alias("pivot"), "node", "copy"))
@@ -159,8 +205,9 @@ def _link_nodes(vectors: DataFrame, rules: NearDuplicateRules) -> Lookup | None:
     """The root of every linked node, or None if no two nodes are similar."""
     members, roots, pass_number, threshold = _bucket_members(vectors, rules), None, 0, rules.threshold - _ROUNDING
     while not (unsettled := _unsettled_buckets(members)).table.isEmpty():
-        members = _with_pivots(_open_members(members, unsettled, threshold), pass_number)
-        links = _verified_links(_candidate_pairs(members, threshold), vectors, threshold)
+        members = _open_members(members, unsettled, threshold)
+        members = _screened(_packs(members, _pivots(members, pass_number)), threshold)
+        links = _verified_links(_candidate_pairs(members), vectors, threshold)
         if not links.isEmpty():
             roots = connected_components(links.union(roots.table) if roots else links)
         # A pivot has now met everyone in its bucket.

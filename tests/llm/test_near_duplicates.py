@@ -102,3 +102,17 @@ def test_equal_buckets_are_worked_through_once_and_without_their_hopeless_member
     assert sorted(row.bucket for row in unsettled.table.collect()) == [0, 20, 21]
     found = near_duplicates._open_members(members, unsettled, 0.8).select("bucket", "node").collect()
     assert sorted(found) == [(0, 1), (0, 2), (20, 1), (20, 2), (21, 1), (21, 4)]
+
+
+def test_a_large_bucket_meets_its_pivots_in_few_rows_and_loses_no_pair(spark):
+    # Nodes of one kind have equal bitmaps, and the two kinds differ in every bit. All from 10 on are in one class.
+    profile = ("id AS node", "100D AS total", "100D AS common", "1D AS lightest", "array_repeat(-(id % 2), 8) parity")
+    bucket = ("7L AS bucket", "2000L AS size", "10L AS largest", "10L AS others")
+    members = spark.range(0, 2000, numPartitions=2).selectExpr(*profile, *bucket, "least(id, 10) AS root")
+    without_pivots = members.where("node = 10").replace(7, 8, "bucket")
+    packs = near_duplicates._packs(members.union(without_pivots), near_duplicates._pivots(members, 1))
+    assert packs.count() == math.ceil(2000 / near_duplicates.PACK_MEMBERS) + 1
+    found = near_duplicates._screened(packs, 0.8).collect()
+    expected = [(7, node, node < 10, list(range(node % 2, min(node, 10), 2))) for node in range(2000)]
+    rows = sorted((row.bucket, row.node, row.is_pivot, sorted(row.pivots)) for row in found)
+    assert rows == [*expected, (8, 10, False, [])]
