@@ -1,17 +1,19 @@
 """What jobs hold on disk at one time. All tasks and requests are made up."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taskloom.jobs import learning
+from taskloom.jobs import assigning, learning, planning
 from taskloom.jobs.inputs import task_log
 from taskloom.operators import cleaning
+from taskloom.plans import selection
 from taskloom.sources import workspace
-from tests.support import RAW_SCHEMA, add_file, assert_same_rows, raw_task
+from tests.support import RAW_SCHEMA, add_file, assert_same_rows, physical_plan, raw_task, session_settings
 
 MODEL = SimpleNamespace(
     name="By workload", score=lambda tasks: tasks.withColumn("delay_probability", F.col("employee_workload") / 10)
@@ -48,6 +50,10 @@ def watch(monkeypatch, module, name: str, measure) -> list:
     return seen
 
 
+def stored_tables(spark) -> set[Path]:
+    return {file.parent for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")}
+
+
 def test_a_large_log_is_shuffled_in_slices_that_keep_copies_together(spark, tables, monkeypatch):
     log = task_log(spark, tables).withColumnRenamed("task_id", " Task ID")
     whole = cleaning.clean_history(log).toArrow()
@@ -67,3 +73,22 @@ def test_requests_are_stored_once_there_is_a_model_and_without_valid_payloads(sp
     assert learning.classify_new_tasks(spark, tables, tmp_path).collect() == [(1, None, 0.8, 1)]
     assert stored == [{None, "{broken"}]
     assert spark.read.parquet(f"{tmp_path}/invalid_requests").collect() == [(2, datetime(2026, 1, 1), "{broken")]
+
+
+def test_a_large_study_is_selected_in_slices_and_leaves_only_its_sites(spark, tables, monkeypatch):
+    whole, earlier = planning.site_study(spark, tables).sites.table, stored_tables(spark)
+    monkeypatch.setattr(workspace, "UNSLICED_BYTES", 0, raising=False)
+    sizes = watch(monkeypatch, selection, "latest_tasks", lambda tasks, _: tasks.count())
+    assert_same_rows(planning.site_study(spark, tables).sites.table, whole)
+    assert max(sizes) < sum(sizes) == 241
+    assert len(stored_tables(spark) - earlier) == 1
+
+
+def test_scored_pairs_get_their_plan_without_being_shuffled(spark, tables, monkeypatch):
+    monkeypatch.setattr(assigning, "saved_model", lambda *arguments: MODEL)
+    plans = watch(monkeypatch, assigning, "write_table", lambda table, _: physical_plan(table))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = assigning.plan_with_saved_model(spark, tables)
+    assert plans[-1].index("Generate") < plans[-1].index("Exchange")
+    tasks = pairs.groupBy("site_id", "task_id").agg(F.count_if("is_chosen"), F.every("plan_found")).collect()
+    assert [task[2:] for task in tasks] == [(1, True)] * 200
