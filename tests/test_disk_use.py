@@ -1,5 +1,6 @@
 """What jobs hold on disk at one time. All tasks and requests are made up."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from taskloom.jobs import assigning, learning, planning
 from taskloom.jobs.inputs import task_log
 from taskloom.operators import cleaning
 from taskloom.plans import selection
+from taskloom.prediction import training
 from taskloom.sources import workspace
 from tests.support import RAW_SCHEMA, add_file, assert_same_rows, physical_plan, raw_task, session_settings
 
@@ -92,3 +94,17 @@ def test_scored_pairs_get_their_plan_without_being_shuffled(spark, tables, monke
     assert plans[-1].index("Generate") < plans[-1].index("Exchange")
     tasks = pairs.groupBy("site_id", "task_id").agg(F.count_if("is_chosen"), F.every("plan_found")).collect()
     assert [task[2:] for task in tasks] == [(1, True)] * 200
+
+
+def test_validation_bins_before_it_encodes_and_leaves_only_its_result(spark, tables, monkeypatch):
+    logistic = replace(training.LOGISTIC, settings={"maxIter": 2})
+    forest = replace(training.RANDOM_FOREST, settings={"trees": 2, "max_depth": 1})
+    earlier = stored_tables(spark)
+    monkeypatch.setattr(training, "MAX_COPIED_ROWS", 100)
+    binned, store = [], training.BinnedRows.store
+    monkeypatch.setattr(training.BinnedRows, "store", lambda *arguments: binned.append(store(*arguments)) or binned[0])
+    after_binning = watch(monkeypatch, training, "materialize", lambda _: bool(binned))
+    result = learning.time_split_validation(spark, tables, [logistic, forest])
+    assert after_binning == [True, True]
+    assert len(stored_tables(spark) - earlier) == 1
+    assert [row.train_rows + row.test_rows for row in result.collect()] == [241, 241]
