@@ -322,8 +322,16 @@ def place_backlog(
     placements = _place(tasks, staff, large_sites, search, size)
     if large_sites.table.isEmpty():
         return placements
+    # The other sites are done, so the further passes need not read and join their rows.
+    settled = large_sites.attach_to(placements, "left_anti")
+    tasks, staff, placements = map_concurrently(
+        tasks.sparkSession,
+        lambda rows: materialize(large_sites.attach_to(rows, "left_semi")),
+        (tasks, staff, placements),
+    )
     placements = _restart_crowded(tasks, staff, placements, large_sites, search, size)
-    return _fill(tasks, staff, _improve(tasks, staff, placements, large_sites, search), search, size)
+    placements = _improve(tasks, staff, placements, large_sites, search)
+    return settled.unionByName(_fill(tasks, staff, placements, search, size))
 
 
 def with_placements(tasks: DataFrame, placements: DataFrame) -> DataFrame:

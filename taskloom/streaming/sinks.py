@@ -134,7 +134,7 @@ class UpsertTable:
         """The table now or just before a batch; with ``matching``, only rows that agree with it on its key columns."""
         snapshot_ids, change_ids = self._parts(before)
         rows, changes = self.snapshots.read(snapshot_ids), self.changes.read(change_ids)
-        if matching is not None:
+        if matching is not None and (snapshot_ids or change_ids):
             wanted = Lookup(matching.distinct(), matching.columns)
             if snapshot_ids:
                 rows = self._in_buckets_of(wanted.table, rows)

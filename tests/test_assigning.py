@@ -251,6 +251,22 @@ def test_room_freed_by_replanning_is_offered_to_waiting_tasks(spark, tmp_path, m
     audit(plan, run_sql(tmp_path, assigning_sql.BACKLOG_OPTIONS).to_pandas())
 
 
+def test_replanning_reads_no_rows_of_sites_that_fit_one_cell(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def note_sites(tasks, staff, placements, *_):
+        seen.extend({row.site_id for row in rows.select("site_id").collect()} for rows in (tasks, staff, placements))
+        return placements
+
+    monkeypatch.setattr(backlog, "_improve", note_sites)
+    add_like_employees(tmp_path, 100, [("Sales", 60.0)] * 150)
+    for name in ("task_log", "open_tasks"):
+        add_file(tmp_path, name, run_sql(tmp_path, f"SELECT * REPLACE (-7::BIGINT AS site_id) FROM {name} LIMIT 5"))
+    plan = frame_of(streams.stream_assign_tasks(spark, str(tmp_path), tmp_path / "out"))
+    assert plan.employee_id.count() == len(plan) == 155
+    assert seen == [set(plan.site_id) - {-7}] * 3
+
+
 def test_arriving_tasks_are_placed_on_top_of_earlier_ones(spark, tmp_path):
     queue = sample_table("open_tasks")
     once_each = assigning_sql.BACKLOG_OPTIONS.replace("FROM open_tasks", "FROM (SELECT DISTINCT * FROM open_tasks)")
