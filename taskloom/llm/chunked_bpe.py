@@ -23,6 +23,8 @@ from taskloom.sources.workspace import materialize
 # The rolling hash sees this many bytes, which is also the least distance between two cuts.
 HASH_WINDOW = 32
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
+# Encoding keeps several 64-bit numbers per token, so it takes less text at a time than other steps.
+ENCODED_SLICE_BYTES = 512 * 1024
 
 
 class Chunks:
@@ -130,7 +132,7 @@ def _with_shared_chunks(texts: DataFrame, codec: Callable[[], ChunkCodec], mean_
             yield pa.record_batch({"holder": rows["holder"].take(chunks.text_numbers), "digest": digests})
 
     def encode_owned(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=ENCODED_SLICE_BYTES):
             chunks, owned = Chunks(rows["text"], mean_bytes), rows["owned"].flatten().unique()
             numbers = dict(zip(chunks.digests, range(len(chunks.digests))))
             ids = codec().encoder.encode(chunks.contents.take([numbers[digest] for digest in owned.to_pylist()]))
@@ -167,7 +169,7 @@ def encode_documents(
     codec = per_worker(docs.sparkSession, ChunkCodec, _byte_level_definition(tokenizer_path))
 
     def assemble(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=ENCODED_SLICE_BYTES):
             chunks, shared = Chunks(rows["text"], mean_chunk_bytes), rows["shared"].flatten()
             known = dict(zip(shared.field("digest").to_pylist(), shared.field("ids").to_pylist()))
             reused = np.array([digest in known for digest in chunks.digests], bool)

@@ -15,14 +15,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from taskloom.llm.batches import cut_bytes, flat_bytes
+from taskloom.llm.batches import cut_bytes, flat_bytes, text_slices
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # A worker remembers this many pieces, of at most this many bytes each.
 CACHED_PIECES, CACHED_PIECE_BYTES = 600_000, 48
+# The library's answers take many times the room of their text, so it is given about this much at a time.
+LIBRARY_CALL_BYTES = 16 * 1024
 
 # The normalizers and the split pattern under which the cuts above are safe.
 _LOCAL_NORMALIZERS = (
@@ -114,6 +117,61 @@ class PieceCutter:
         return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
+def _objects(values: pa.Array) -> list:
+    """What ``to_pylist`` gives for strings or binaries, several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+class _Binaries:
+    """Byte strings end to end, in buffers that grow in place. The first is empty."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flat_bytes(values)
+        self._bounds.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, numbers: np.ndarray | pa.Array) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(numbers)
+
+
+class PieceCache:
+    """The ids of short pieces, in flat buffers: as Python objects they take several times the room.
+
+    A piece's hash names the one slot that can point to it. The earlier entries stay when a slot is taken or the cache
+    is full, since a piece that took long to turn up is likely to be rare.
+    """
+
+    def __init__(self):
+        self._pieces, self._ids = _Binaries(), _Binaries()
+        # Free slots point to the first entry: the empty piece, which has no ids.
+        self._entries = np.zeros(3 * CACHED_PIECES, np.int32)
+
+    def _slots(self, pieces: pa.Array) -> np.ndarray:
+        return np.fromiter(map(hash, _objects(pieces)), np.int64, len(pieces)) % len(self._entries)
+
+    def get(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each piece, or null if they are not known."""
+        entries = self._entries[self._slots(pieces)]
+        return self._ids.take(pc.if_else(pc.equal(self._pieces.take(entries), pieces), entries, None))
+
+    def add(self, pieces: pa.LargeBinaryArray, ids: pa.LargeBinaryArray) -> None:
+        """Remember the ids of those pieces for which there is room."""
+        if room := CACHED_PIECES + 1 - len(self._pieces):
+            short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= CACHED_PIECE_BYTES)
+            slots, firsts = np.unique(self._slots(pieces.take(short)), return_index=True)
+            free = np.flatnonzero(self._entries[slots] == 0)[:room]
+            self._entries[slots[free]] = len(self._pieces) + np.arange(len(free))
+            self._pieces.extend(pieces.take(short[firsts[free]]))
+            self._ids.extend(ids.take(short[firsts[free]]))
+
+
 class PieceEncoder:
     """Gives the library's ids without added special tokens, truncation or padding, and caches those of pieces."""
 
@@ -124,25 +182,28 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = PieceCache()
+
+    def _ask_library(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        encoded = []
+        for rows in text_slices([pa.record_batch({"text": pieces.cast(pa.large_string())})], size=LIBRARY_CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(_objects(rows["text"]), add_special_tokens=False)
+            encoded += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return pa.array(encoded, pa.large_binary())
+
+    def _ids_of(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        known = self._cache.get(pieces)
+        missing = pieces.filter(known.is_null())
+        fresh = self._ask_library(missing)
+        self._cache.add(missing, fresh)
+        return pc.replace_with_mask(known, known.is_null(), fresh)
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece."""
-        encoded = list(map(self._cache.get, pieces))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        texts = [pieces[number].decode() for number in missing]
-        # The newest entries make room: a piece that took long to turn up is likely to be rare.
-        for _ in range(len(self._cache) - CACHED_PIECES):
-            self._cache.popitem()
-        for number, encoding in zip(missing, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            encoded[number] = array("I", encoding.ids).tobytes()
-            if len(pieces[number]) <= CACHED_PIECE_BYTES:
-                self._cache[pieces[number]] = encoded[number]
-        return encoded
+        return _objects(self._ids_of(pa.array(pieces, pa.large_binary())))
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text."""
         pieces, text_bounds = self.cutter.pieces(texts)
-        known = pa.array(self.encode_pieces(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids, piece_bounds = flat_bytes(known.take(pieces.indices))
+        ids, piece_bounds = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return cut_bytes(ids, piece_bounds[text_bounds])

@@ -1,8 +1,10 @@
 """Stored, chunked and counted tokens equal those of the tokenizers library."""
 
 import json
+import tracemalloc
 from collections import Counter
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taskloom.llm import token_counts
+from taskloom.llm import pretokens, token_counts
 from taskloom.llm.chunked_bpe import ChunkCodec, Chunks, decode_documents, encode_documents
 from taskloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from taskloom.llm.planes import BIT_PLANES, BYTE_PLANES, pack_planes, unpack_planes
@@ -61,6 +63,42 @@ def test_texts_are_not_cut_for_an_unknown_kind_of_tokenizer():
     assert id_list(encoded[0].as_py()) == Tokenizer.from_str(json.dumps(definition)).encode("a, b.\nc").ids
 
 
+def distinct_pieces(count: int) -> list[str]:
+    return [f" {number}" for number in range(10**6, 10**6 + count)]
+
+
+def test_a_remembered_piece_takes_little_more_room_than_its_text_and_ids():
+    encoder, pieces = PieceEncoder(read_definition(tokenizer_file(BYTE_TOKENIZER))), distinct_pieces(30_000)
+    texts, in_arrow = pa.array(["".join(pieces)]), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        content = texts.nbytes + encoder.encode(texts).nbytes
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert kept < content + 32 * len(pieces)
+
+
+def test_the_library_is_given_little_text_at_a_time_and_few_pieces_twice():
+    encoder, pieces = PieceEncoder(read_definition(tokenizer_file(BYTE_TOKENIZER))), distinct_pieces(30_000)
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    texts = ["".join(pieces)]
+    for _ in range(2):
+        assert list(map(id_list, encoder.encode(pa.array(texts)).to_pylist())) == library_ids(BYTE_TOKENIZER, texts)
+    sizes = [len("".join(call.args[0])) for call in library.encode_batch_fast.call_args_list]
+    assert max(sizes) < 20_000
+    assert sum(sizes) < 1.05 * len(texts[0])
+
+
+@pytest.mark.parametrize("room", [1, 50])
+def test_a_crowded_cache_changes_no_id(monkeypatch, room):
+    monkeypatch.setattr(pretokens, "CACHED_PIECES", room)
+    encoder = PieceEncoder(read_definition(tokenizer_file(BYTE_TOKENIZER)))
+    texts = [*ODD_TEXTS[1:], *map(prose, range(5))] * 2
+    encoded = [id_list(encoder.encode(pa.array([text]))[0].as_py()) for text in texts]
+    assert encoded == library_ids(BYTE_TOKENIZER, texts)
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 3)), st.sampled_from([BIT_PLANES, BYTE_PLANES]))
 def test_planes_round_trip(values, plane_bits):
     frames = pack_planes(np.array(values, np.uint32), plane_bits)
